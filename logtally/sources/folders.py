@@ -1,0 +1,133 @@
+"""Folders on whatever file system Spark is configured for, and the shared scratch space."""
+
+import posixpath
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API, so HDFS and object stores work too."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def uri(self) -> str:
+        """The absolute path with its file system, the same however the folder was spelled."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
+    def names(self) -> list[str]:
+        """The names of the entries, in order; none if the folder does not exist."""
+        system, path = self._locate()
+        if not system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+    def has(self, name: str) -> bool:
+        """Whether an entry of that name exists."""
+        system, path = (self / name)._locate()
+        return system.exists(path)
+
+    def create(self) -> "Folder":
+        """Make the folder if it is absent."""
+        system, path = self._locate()
+        system.mkdirs(path)
+        return self
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file."""
+        system, path = (self / name)._locate()
+        system.createNewFile(path)
+
+    def write_note(self, name: str, text: str) -> None:
+        """Leave a new small text file, which appears whole or not at all."""
+        system, path = (self / name)._locate()
+        draft = path.suffix(f".{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not system.rename(draft, path):
+            raise OSError(f"could not write {path.toString()}")
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file, or None if it does not exist."""
+        system, path = (self / name)._locate()
+        if not system.exists(path):
+            return None
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _locate(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder under a name that this process just made up. No other folder is ever removed."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        system, path = self._locate()
+        system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        system, path = self._locate()
+        system.deleteOnExit(path)
+
+
+def escape_glob(path: str) -> str:
+    """A path as a pattern that matches only itself; Spark's readers take every path as one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def stream_pattern(path: str) -> str:
+    """A path for a file stream. Given as a pattern, it may be a single file or not exist yet."""
+    parent, name = posixpath.split(escape_glob(path.rstrip("/")))
+    return posixpath.join(parent, "{" + name.replace(",", r"\,") + "}")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that all executors can reach, kept until the application ends."""
+    folder = OwnFolder(Folder(spark, _shared_root(spark)), label)
+    folder.create()
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to the scratch space and read them back.
+
+    This cuts the lineage in a way that survives lost executors, and gives the planner the true
+    size of the rows.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-"))
+    return context.getCheckpointDir()

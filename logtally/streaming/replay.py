@@ -1,0 +1,29 @@
+"""Feed recorded tables to streaming jobs, at once or delivery by delivery."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logtally.functions.utc import Instant, in_period
+from logtally.sources.datasets import read_table, stream_table
+from logtally.sources.folders import scratch_folder
+from logtally.sources.topics import FolderTopic
+
+
+def backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded topic as a stream of one batch, read in place."""
+    return stream_table(spark, data_dir, "topic_messages")
+
+
+class Replay:
+    """Re-enacts the arrival of the recorded topic, so that a job can stop and resume along it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.recording = read_table(spark, data_dir, "topic_messages")
+        self.topic = FolderTopic(scratch_folder(spark, "topic"))
+        self._now: Instant | None = None
+
+    def advance(self, until: Instant | None = None) -> DataFrame:
+        """Deliver what reached the broker before ``until``, or all the rest; return the stream."""
+        self.topic.deliver(self.recording.where(in_period("broker_time", self._now, until)))
+        self._now = until
+        return self.topic.read_stream(self.spark)
