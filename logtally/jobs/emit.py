@@ -1,6 +1,7 @@
-"""Serve emit requests: validate them, publish their events and account for what was sent."""
+"""Publish events to the topic: those that emit requests ask for, or a whole stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.events import encode
 from logtally.operators.stats import count_pairs
@@ -8,6 +9,7 @@ from logtally.operators.synthesis import expand_requests, is_accepted, judge_req
 from logtally.sources.datasets import SCHEMAS
 from logtally.sources.tables import AppendTable
 from logtally.sources.topics import Topic
+from logtally.streaming.running import launch, write_batches
 
 
 class Emitter:
@@ -33,3 +35,11 @@ class Emitter:
         self.topic.publish(encode(events))
         self.published.append(count_pairs(events))
         return events
+
+
+def publish_stream(
+    events: DataFrame, topic: Topic, checkpoint: str, trigger_seconds: int | None = 1
+) -> StreamingQuery:
+    """Publish a stream of events in the background. A batch cut short by a crash is sent again."""
+    writer = write_batches(encode(events), lambda batch, _: topic.publish(batch))
+    return launch(writer, checkpoint, trigger_seconds)

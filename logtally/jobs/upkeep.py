@@ -93,7 +93,7 @@ def expire(table: DailyTable, errors_before: Instant, others_before: Instant) ->
     cutoff = F.when(is_error(), at(errors_before)).otherwise(at(others_before))
     expired = F.col("received_at") < cutoff
     last_day = max(instant(errors_before), instant(others_before)).date()
-    old = table.read([day for day in table.days() if day is not None and day <= last_day])
+    old = table.read([day for day in table.days() if day <= last_day.isoformat()])
     removed = materialize(
         old.where(expired)
         .groupBy(table.day.alias("received_date"), "service")

@@ -1,28 +1,32 @@
 """Learn each service's normal behaviour, and score minutes for departing from it.
 
-An event is judged in four aspects: which message it is, and, given that message, its status, its
-latency band and, within the minute, which message it follows. Each is worth a number of bits of
-surprise by how rarely the service did that before. A minute's score in an aspect is how many
-standard deviations its total surprise lies above what the service's normal events add up to.
+An event has an outcome in each of four aspects: its message pattern, that pattern together with
+the one before it in the minute, its status, and its latency band. History gives each outcome's
+usual share. A minute's score in an aspect is in bits: were the service behaving as usual, the most
+over-represented outcome would be that frequent with a probability of at most 2 to the minus score.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import zero_if_null
 from logtally.functions.grading import latency_band
 from logtally.functions.text import message_pattern
 from logtally.functions.utc import MINUTE, floor_time
 from logtally.operators.events import named, plausibly_timed
 from logtally.operators.ordered import with_preceding
-from logtally.operators.skew import join_back, lookup, salts_seen, with_salt
+from logtally.operators.skew import lookup
 from logtally.schema import LOG_ORDER
 from logtally.sources.folders import materialize
 
 ASPECTS = ("message", "order", "status", "latency")
-UNUSUAL_SCORE = 6.0
+
+# About one in a million.
+UNUSUAL_BITS = 20.0
 
 TRAIT_COLUMNS = "service string, event_time timestamp, pattern bigint, status_code int, band_ms int"
 SCORE_SCHEMA = (
@@ -31,20 +35,15 @@ SCORE_SCHEMA = (
     + "score double, cause string, unusual boolean"
 )
 
-# Keeps a service that always does the same from getting an unbounded score.
-_LEAST_VARIANCE = 0.25
+_MINUTE_KEY = ("service", "minute_start")
 
 
 @dataclass(frozen=True)
 class Habits:
-    """What was learned, as two tables.
-
-    ``surprises`` has the bits of each outcome seen. ``norms`` has, per service and aspect, their
-    mean and variance, and the bits of an outcome never seen.
-    """
+    """Per service and aspect, how often each outcome was ``seen``, and how many were ``tried``."""
 
-    surprises: DataFrame
-    norms: DataFrame
+    outcomes: DataFrame
+    totals: DataFrame
 
 
 def traits(events: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -55,72 +54,60 @@ def traits(events: DataFrame, arrival: Sequence[str]) -> DataFrame:
 
 
 def learn_habits(logs: DataFrame) -> Habits:
-    """Count what each service did in the stored logs, and turn the counts into surprises."""
-    context = ["service", "aspect", "context"]
-    counts = _observations(traits(plausibly_timed(logs), LOG_ORDER), LOG_ORDER)
-    counts = counts.groupBy(*context, "outcome").agg(F.count("*").alias("seen"))
-    counts = with_salt(materialize(counts, "habit-counts"), "outcome")
-    totals = counts.groupBy(*context).agg(F.sum("seen").alias("tried"), salts_seen())
-
-    seen, tried = F.col("seen"), F.col("tried")
-    # The norm judges each training event as if it had been left out, as a live event will be.
-    bits = {"bits": F.log2((tried + 1) / (seen + 0.5)), "held_out": F.log2(tried / (seen - 0.5))}
-    surprises = materialize(join_back(counts, totals, context).withColumns(bits), "surprises")
-
-    mean = F.sum(seen * F.col("held_out")) / F.sum(seen)
-    variance = F.sum(seen * F.col("held_out") ** 2) / F.sum(seen) - mean**2
-    norms = surprises.groupBy("service", "aspect").agg(
-        mean.alias("mean_bits"),
-        F.greatest(variance, F.lit(_LEAST_VARIANCE)).alias("variance"),
-        F.log2(2 * (F.max(tried) + 1)).alias("unseen_bits"),
-    )
-    return Habits(surprises.select(*context, "outcome", "bits"), materialize(norms, "norms"))
+    """Count what each service did in the stored logs."""
+    observed = _observations(traits(plausibly_timed(logs), LOG_ORDER), LOG_ORDER)
+    counts = observed.groupBy("service", "aspect", "outcome").agg(F.count("*").alias("seen"))
+    outcomes = materialize(counts, "habits")
+    return Habits(outcomes, outcomes.groupBy("service", "aspect").agg(F.sum("seen").alias("tried")))
 
 
 def score_minutes(events: DataFrame, arrival: Sequence[str], habits: Habits) -> DataFrame:
     """Score each service's minutes of ``traits`` rows.
 
-    ``score`` is that of the worst aspect, which ``cause`` names. A service without a history has
-    no score, and is unusual for that reason.
+    ``score`` is that of the worst aspect, which ``cause`` names if the minute is ``unusual``. A
+    service without a history has no score, and is unusual for that reason.
     """
-    observed = _observations(events, arrival)
-    priced = lookup(observed, habits.surprises, ["service", "aspect", "context", "outcome"])
-    priced = lookup(priced, habits.norms, ["service", "aspect"])
-    excess = F.coalesce("bits", "unseen_bits") - F.col("mean_bits")
-
-    def aspect_score(aspect: str) -> Column:
-        own = F.col("aspect") == aspect
-        return F.sum(F.when(own, excess)) / F.sqrt(F.sum(F.when(own, F.col("variance"))))
-
-    minutes = priced.groupBy("service", "minute_start").agg(
-        F.count_if(F.col("aspect") == "message").alias("events"),
-        *(aspect_score(aspect).alias(f"{aspect}_score") for aspect in ASPECTS),
+    counts = _observations(events, arrival).groupBy(*_MINUTE_KEY, "aspect", "outcome").count()
+    # Of the outcomes that came equally often only the rarest matters. That leaves a minute of n
+    # events at most the square root of 2n rows per aspect, however varied it is.
+    rarest = (
+        lookup(counts, habits.outcomes, ["service", "aspect", "outcome"])
+        .groupBy(*_MINUTE_KEY, "aspect", "count")
+        .agg(F.min(zero_if_null("seen")).alias("seen"), F.sum("count").alias("all_counts"))
     )
-    score = F.greatest(*(f"{aspect}_score" for aspect in ASPECTS))
-    causes = (F.when(F.col(f"{aspect}_score") == score, aspect) for aspect in ASPECTS)
-    return minutes.withColumns(
-        {
-            "score": score,
-            "cause": F.coalesce(*causes, F.lit("unknown_service")),
-            "unusual": score.isNull() | (score > UNUSUAL_SCORE),
-        }
+    aspect, count = F.col("aspect"), F.col("count")
+    size = F.sum(F.when(aspect == "message", F.col("all_counts"))).over(Window.partitionBy(*_MINUTE_KEY))
+    judged = lookup(rarest, habits.totals, ["service", "aspect"]).withColumn("events", size)
+
+    trials = F.col("events") - (aspect == "order").cast("int")
+    expected = trials * (F.col("seen") + 0.5) / (F.col("tried") + 1)
+    chernoff = (count * F.ln(count / expected) - (count - expected)) / math.log(2)
+    bits = F.when(count <= expected, 0.0).otherwise(chernoff)
+    minutes = judged.groupBy(*_MINUTE_KEY, "events").agg(
+        *(F.max(F.when(aspect == name, bits)).alias(f"{name}_score") for name in ASPECTS)
     )
 
+    score = F.greatest(*(f"{name}_score" for name in ASPECTS))
+    unusual = score.isNull() | (score > UNUSUAL_BITS)
+    causes = (F.when(F.col(f"{name}_score") == score, name) for name in ASPECTS)
+    cause = F.when(unusual, F.coalesce(*causes, F.lit("unknown_service")))
+    return minutes.withColumns({"score": score, "cause": cause, "unusual": unusual})
+
 
 def _observations(events: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """A row per event and aspect: the ``outcome`` that came about in its ``context``."""
+    """A row per event and aspect with a fingerprint of its ``outcome``."""
     order = ["event_time", *arrival]
     entries = events.withColumns(
         {"minute_start": floor_time("event_time", MINUTE), "entry": F.struct(*order, "pattern")}
     )
-    sequenced = with_preceding(entries, ["service", "minute_start"], order, maxima=["entry"])
-    pattern = F.col("pattern")
-    given = {
-        "message": (F.lit(0), pattern),
-        "order": (F.col("entry_before.pattern"), pattern),
-        "status": (pattern, F.xxhash64("status_code")),
-        "latency": (pattern, F.xxhash64("band_ms")),
-    }
-    cells = [c for a, (context, outcome) in given.items() for c in (F.lit(a), context.cast("long"), outcome)]
-    aspects = F.stack(F.lit(len(given)), *cells).alias("aspect", "context", "outcome")
-    return sequenced.select("service", "minute_start", aspects).where(F.col("context").isNotNull())
+    sequenced = with_preceding(entries, _MINUTE_KEY, order, maxima=["entry"])
+    previous = F.col("entry_before.pattern")
+    outcomes = (
+        F.col("pattern"),
+        F.when(previous.isNotNull(), F.xxhash64(previous, "pattern")),
+        F.xxhash64("status_code"),
+        F.xxhash64("band_ms"),
+    )
+    cells = [cell for name, outcome in zip(ASPECTS, outcomes) for cell in (F.lit(name), outcome)]
+    aspects = F.stack(F.lit(len(ASPECTS)), *cells).alias("aspect", "outcome")
+    return sequenced.select(*_MINUTE_KEY, aspects).where(F.col("outcome").isNotNull())

@@ -1,18 +1,26 @@
-"""Learn an event's level from its other fields, to fill in missing levels and expose wrong ones."""
+"""Learn an event's level from its other fields, to fill in missing levels and expose wrong ones.
+
+Two models compete. A rule on the status code alone is hard to beat when messages say little; a
+regression on all fields replaces it only if it is clearly better on examples that neither has seen.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.grading import has_level, latency_band
 from logtally.functions.text import mask_numbers
+from logtally.operators.skew import lookup
 from logtally.schema import INFO, LEVELS
 from logtally.sources.folders import materialize
 
+_TRAITS = ("wording", "service_term", "status_term", "latency_term")
+_HELD_OUT_ONE_IN = 5
+
 # Terms are hashed into this many features, so the model's size does not follow the vocabulary.
 _FEATURES = 1 << 14
 _ITERATIONS = 25
@@ -20,53 +28,96 @@ _REGULARIZATION = 1e-4
 
 
 @dataclass(frozen=True)
-class LevelModel:
-    """A multinomial logistic regression on message words, service, status code and latency band.
+class StatusRule:
+    """Each status code's most frequent level, ties going by name; INFO for a code never seen."""
 
-    ``fitted`` is None if there was nothing to learn from; every event is then taken for INFO.
-    """
+    choices: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "StatusRule":
+        """Count the levels of each status code."""
+        counts = examples.groupBy("status_term", "level").agg(F.sum("count").alias("events"))
+        choices = counts.groupBy("status_term").agg(
+            F.min_by("level", F.struct(-F.col("events"), "level")).alias("predicted_level"),
+            ((F.max("events") + 1) / (F.sum("events") + len(LEVELS))).alias("confidence"),
+        )
+        return cls(choices)
 
-    fitted: LogisticRegressionModel | None
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_level`` and ``confidence`` to rows that have the traits."""
+        unseen = {"predicted_level": INFO, "confidence": 1 / len(LEVELS)}
+        return lookup(rows, self.choices, ["status_term"]).fillna(unseen)
 
-    def predict(self, events: DataFrame) -> DataFrame:
-        """Add ``predicted_level`` and its ``confidence``. Scoring needs no shuffle."""
-        if self.fitted is None:
-            return events.withColumns({"predicted_level": F.lit(INFO), "confidence": F.lit(1 / len(LEVELS))})
-        scored = self.fitted.transform(_with_features(events.withColumns(_traits())))
-        chances = scored.withColumn("chances", vector_to_array("probability"))
+
+@dataclass(frozen=True)
+class TermRegression:
+    """A multinomial logistic regression on message words, service, status code and latency band."""
+
+    fitted: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "TermRegression":
+        """Fit on the weighted examples."""
+        label = (F.array_position(F.lit(list(LEVELS)), F.col("level")) - 1).cast("double")
+        learner = LogisticRegression(
+            family="multinomial", weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
+        )
+        return cls(learner.fit(_with_features(examples).withColumn("label", label)))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_level`` and ``confidence`` to rows that have the traits."""
+        scored = self.fitted.transform(_with_features(rows))
         confidence = F.array_max("chances")
-        likeliest = F.element_at(F.lit(list(LEVELS)), F.array_position("chances", confidence).cast("int"))
-        return chances.select(*events.columns, likeliest.alias("predicted_level"), confidence.alias("confidence"))
+        label = F.array_position("chances", confidence).cast("int")
+        return scored.withColumn("chances", vector_to_array("probability")).select(
+            *rows.columns,
+            F.element_at(F.lit(list(LEVELS)), label).alias("predicted_level"),
+            confidence.alias("confidence"),
+        )
 
 
-def learn_levels(logs: DataFrame) -> LevelModel:
-    """Fit a model on the events that have one of the three levels.
+def learn_levels(logs: DataFrame) -> StatusRule | TermRegression:
+    """Fit both models on the events that have one of the three levels, and return the better.
 
     Events that look alike once their numbers are masked become one weighted example, so the
     optimiser's passes read those and not the logs.
     """
-    label = (F.array_position(F.lit(list(LEVELS)), F.col("level")) - 1).cast("double")
-    traits = [trait.alias(name) for name, trait in _traits().items()]
-    examples = logs.where(has_level()).groupBy(label.alias("label"), *traits).count()
+    examples = _with_traits(logs.where(has_level())).groupBy("level", *_TRAITS).count()
     examples = materialize(examples, "level-examples")
-    if examples.isEmpty():
-        return LevelModel(None)
-    learner = LogisticRegression(
-        family="multinomial", weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
+    is_held_out = F.pmod(F.xxhash64(*_TRAITS), _HELD_OUT_ONE_IN) == 0
+    training = examples.where(~is_held_out)
+    if not training.isEmpty():
+        regression = TermRegression.fit(training)
+        if _is_clearly_better(regression, StatusRule.fit(training), examples.where(is_held_out)):
+            return regression
+    return StatusRule.fit(examples)
+
+
+def predict_levels(model: StatusRule | TermRegression, events: DataFrame) -> DataFrame:
+    """Add ``predicted_level`` and its ``confidence``. The events are not shuffled."""
+    return model.score(_with_traits(events)).select(*events.columns, "predicted_level", "confidence")
+
+
+def _is_clearly_better(challenger: TermRegression, rule: StatusRule, examples: DataFrame) -> bool:
+    """Whether the challenger gets more events right, and more examples by three standard errors."""
+    is_right = (F.col("predicted_level") == F.col("level")).cast("int")
+    tried = challenger.score(examples).select(*examples.columns, is_right.alias("challenger_right"))
+    gain = F.col("challenger_right") - is_right
+    better = (F.sum(gain * F.col("count")) > 0) & (F.sum(gain) > 3 * F.sqrt(F.sum(F.abs(gain))))
+    return bool(rule.score(tried).agg(better).first()[0])
+
+
+def _with_traits(events: DataFrame) -> DataFrame:
+    traits = (
+        mask_numbers(F.lower(F.coalesce("message", F.lit("")))),
+        F.concat_ws(" ", F.lit("service"), "service"),
+        F.concat_ws(" ", F.lit("status code"), F.col("status_code").cast("string")),
+        F.concat_ws(" ", F.lit("latency band"), latency_band().cast("string")),
     )
-    return LevelModel(learner.fit(_with_features(examples)))
-
-
-def _traits() -> dict[str, Column]:
-    return {
-        "wording": mask_numbers(F.lower(F.coalesce("message", F.lit("")))),
-        "service_term": F.format_string("service %s", "service"),
-        "status_term": F.format_string("status %s", "status_code"),
-        "latency_term": F.format_string("latency %s", latency_band()),
-    }
+    return events.withColumns(dict(zip(_TRAITS, traits)))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    terms = F.concat(F.split("wording", r"\s+"), F.array("service_term", "status_term", "latency_term"))
+    terms = F.concat(F.split("wording", r"\s+"), F.array(*_TRAITS[1:]))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
     return hashing.transform(rows.withColumn("terms", terms))

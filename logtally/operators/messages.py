@@ -102,8 +102,10 @@ def frequent_messages(logs: DataFrame, share: float = 0.003) -> DataFrame:
     )
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), items)
     leaders = F.call_function("approx_top_k_estimate", combined, F.lit(int(2 / share)))
-    total, candidates = sketches.agg(F.sum("events"), leaders).first()
-    counts = texts.where(F.col("fingerprint").isin([c.item for c in candidates or []]))
+    # Without a grouping key, Spark would ask empty partitions for a sketch, which they cannot give.
+    summary = sketches.groupBy(F.lit(True)).agg(F.sum("events"), leaders).first()
+    _, total, candidates = summary or (True, 0, [])
+    counts = texts.where(F.col("fingerprint").isin([candidate.item for candidate in candidates]))
     return (
         counts.groupBy("message")
         .agg(F.count("*").alias("events"))

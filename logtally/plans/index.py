@@ -31,14 +31,14 @@ def check_sql(query: Query) -> str | None:
     Timestamps in the result are zoneless UTC.
     """
     source = resources.files(query.__module__) / f"{query.__name__}.sql"
-    return _with_fragments(source.read_text(encoding="utf-8")) if source.is_file() else None
+    return with_fragments(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 
-def _with_fragments(sql: str) -> str:
+def with_fragments(sql: str) -> str:
     """Replace each ``{{name}}`` by the text of ``fragments/name.sql``."""
 
     def fragment(mention: re.Match) -> str:
         source = resources.files(plans) / "fragments" / f"{mention[1]}.sql"
-        return _with_fragments(source.read_text(encoding="utf-8"))
+        return with_fragments(source.read_text(encoding="utf-8"))
 
     return re.sub(r"\{\{(\w+)\}\}", fragment, sql)

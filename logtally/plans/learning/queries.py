@@ -15,7 +15,8 @@ def predict_log_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn levels from February's events and predict later ones, exposing missing or wrong ones."""
     logs = read_table(spark, data_dir, "service_logs")
     is_training = F.col("received_at") < at("2024-03-01")
-    predicted = levels.learn_levels(logs.where(is_training)).predict(logs.where(~is_training))
+    model = levels.learn_levels(logs.where(is_training))
+    predicted = levels.predict_levels(model, logs.where(~is_training))
     return predicted.select("log_id", "level", "predicted_level", "confidence")
 
 

@@ -4,9 +4,14 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, so HDFS and object stores work too."""
@@ -103,13 +108,24 @@ def stream_pattern(path: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that all executors can reach, kept until the application ends."""
+    """A new folder that all executors can reach, kept until the application or a scope ends."""
     folder = OwnFolder(Folder(spark, _shared_root(spark)), label)
     folder.create()
-    folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, as an endless job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the scratch space and read them back.
 

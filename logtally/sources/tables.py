@@ -2,11 +2,11 @@
 
 Overwriting a folder in place loses data if the job dies halfway. Here each write goes to a new
 folder, ``<number>-<attempt>``, and counts once its marker file exists. The number is the caller's
-batch or load number, so a repeated write is recognised and skipped. The four classes differ only
+batch or load number, so a repeated write is recognised and skipped. The kinds of table differ only
 in which folders a reader takes. A table has one writer at a time and any number of readers.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Container, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,47 +16,53 @@ from pyspark.sql.types import StructType
 from logtally.functions.utc import utc_date
 from logtally.sources.folders import Folder, OwnFolder, escape_glob
 
+# A replaced folder outlives this many later writes, so that running readers can finish.
+GRACE_WRITES = 100
+
 _MARKER = "_COMMITTED"
+_DAY_PREFIX = "day="
 _UNDATED = "undated"
 
-# A replaced folder outlives this many later writes, so that running readers can finish.
-GRACE_WRITES = 100
+# A date, or its text as ``days_of`` gives it; text also covers years that Python's dates do not.
+Day = date | str
 
 
-class _Table:
+class NumberedWrites:
     """Numbered, write-once Parquet folders under one root."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.root = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self._committed: set[str] = set()
         self._own: dict[int, OwnFolder] = {}
 
+    def folders(self) -> dict[int, Folder]:
+        """The completed writes by number, in order."""
+        names = self.root.names()
+        self._committed = {n for n in names if n in self._committed or (self.root / n).has(_MARKER)}
+        return {int(name.split("-")[0]): self.root / name for name in sorted(self._committed)}
+
     def numbers(self) -> list[int]:
         """The numbers of the completed writes, in order."""
-        return list(self._writes())
+        return list(self.folders())
 
     def last_number(self) -> int:
         """The number of the newest completed write, or -1."""
-        return max(self._writes(), default=-1)
+        return max(self.folders(), default=-1)
 
-    def _writes(self) -> dict[int, Folder]:
-        names = self.root.names()
-        unchecked = set(names) - self._committed
-        self._committed.update(name for name in unchecked if (self.root / name).has(_MARKER))
-        return {int(name.split("-")[0]): self.root / name for name in names if name in self._committed}
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in the table's types."""
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _write(
+    def write(
         self,
         rows: DataFrame,
         number: int | None,
         partition_by: Sequence[str] = (),
         subfolders: Collection[str] = (),
     ) -> None:
+        """Write a new folder, by default under the next number, unless the table is already past it."""
         last = self.last_number()
         number = last + 1 if number is None else number
         if number <= last:
@@ -68,105 +74,97 @@ class _Table:
         folder.mark(_MARKER)
         self._own[number] = folder
 
-    def _scan(self, folders: Collection[Folder]) -> DataFrame:
+    def scan(self, folders: Collection[Folder]) -> DataFrame:
+        """The rows in these folders."""
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
         paths = [escape_glob(folder.path) for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.fieldNames())
 
-    def _release(self, numbers: Collection[int]) -> None:
-        """Of these replaced writes, remove the ones that this very object made long enough ago."""
+    def release(self, needed: Container[int]) -> None:
+        """Remove the writes that this very object made and that are not ``needed``, once they are old."""
         limit = max(self._own, default=0) - GRACE_WRITES
-        for number in [n for n in self._own if n < limit and n in numbers]:
+        for number in [n for n in self._own if n < limit and n not in needed]:
             self._own.pop(number).remove()
 
 
-class SnapshotTable(_Table):
+class SnapshotTable(NumberedWrites):
     """A table whose whole contents are replaced by each write."""
 
-    def replace(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def replace(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Replace the contents. ``rows`` may be computed from the table itself."""
-        self._write(self._typed(rows), number, partition_by)
-        self._release(sorted(self._own)[:-2])
+        self.write(self.typed(rows), number, partition_by)
+        # A replay of this write will start from the one before it again.
+        self.release(needed=sorted(self._own)[-2:])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest contents, or those that write number ``before`` started from."""
-        folders = [folder for n, folder in self._writes().items() if before is None or n < before]
-        return self._scan(folders[-1:]).select(self.schema.fieldNames())
+        return self.scan([folder for n, folder in self.folders().items() if before is None or n < before][-1:])
 
 
-class AppendTable(_Table):
+class AppendTable(NumberedWrites):
     """A table to which each write adds rows."""
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows, unless a write of this number has already completed."""
-        self._write(self._typed(rows), number)
+        self.write(self.typed(rows), number)
 
-    def read(self, numbers: Collection[int] | None = None) -> DataFrame:
+    def read(self, numbers: Container[int] | None = None) -> DataFrame:
         """All rows, or those of the given writes."""
-        writes = self._writes()
-        return self._scan([writes[n] for n in writes if numbers is None or n in numbers])
+        return self.scan([folder for n, folder in self.folders().items() if numbers is None or n in numbers])
 
 
-class DailyTable(_Table):
-    """A table with a folder per day, in which a write replaces some days and keeps the others."""
+class DailyTable(NumberedWrites):
+    """A table with a folder per ``day``, in which a write replaces some days and keeps the others."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
         super().__init__(spark, path, schema)
         self.day = day
-        self._listed: dict[str, list[str]] = {}
+        self.day_text = F.coalesce(day.cast("string"), F.lit(_UNDATED))
+        self._contents: dict[int, list[str]] = {}
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[date | None] = (), number: int | None = None
-    ) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[Day] = (), number: int | None = None) -> None:
         """Replace the days that occur in ``rows``. Any of ``days`` without rows becomes empty."""
-        label = F.coalesce(self.day.cast("string"), F.lit(_UNDATED))
         # Rebalancing gives a small day one file and spreads a large day over several tasks.
-        by_day = self._typed(rows).withColumn("day", label).hint("rebalance", "day")
-        self._write(by_day, number, ["day"], [_day_folder(day) for day in days])
-        self._release(set(self._own) - {n for n, _ in self._days().values()})
+        by_day = self.typed(rows).withColumn("day", self.day_text).hint("rebalance", "day")
+        self.write(by_day, number, ["day"], [f"{_DAY_PREFIX}{day}" for day in days])
+        self.release(needed={max(versions) for versions in self._versions().values()})
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of the given days. No other day's files are opened."""
-        current = self._days()
-        names = current if days is None else current.keys() & set(map(_day_folder, days))
-        return self._scan([current[name][1] for name in sorted(names)])
+        versions = self._versions()
+        chosen = versions.keys() if days is None else versions.keys() & set(map(str, days))
+        return self.scan([versions[day][max(versions[day])] for day in sorted(chosen)])
 
-    def days(self) -> list[date | None]:
-        """The days that have a folder; None stands for the rows without a day."""
-        labels = sorted(name.removeprefix("day=") for name in self._days())
-        return [None if label == _UNDATED else date.fromisoformat(label) for label in labels]
+    def days(self) -> list[str]:
+        """The days that have a folder, in order."""
+        return sorted(self._versions())
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
+    def days_of(self, rows: DataFrame) -> list[str]:
         """The days that ``rows`` fall on. The calendar bounds how many there are."""
-        return [row[0] for row in rows.select(self.day).distinct().collect()]
+        return [row[0] for row in rows.select(self.day_text).distinct().collect()]
 
     def replaced_folders(self) -> list[str]:
         """The day folders that no reader opens any more, for the storage's owner to reclaim."""
-        current = {folder.path for _, folder in self._days().values()}
-        return [folder.path for _, _, folder in self._day_folders() if folder.path not in current]
+        return [folder.path for versions in self._versions().values() for folder in [*versions.values()][:-1]]
 
-    def _days(self) -> dict[str, tuple[int, Folder]]:
-        return {name: (number, folder) for name, number, folder in self._day_folders()}
-
-    def _day_folders(self) -> list[tuple[str, int, Folder]]:
-        found = []
-        for number, write in self._writes().items():
-            if write.path not in self._listed:
-                self._listed[write.path] = [n for n in write.names() if n.startswith("day=")]
-            found += [(name, number, write / name) for name in self._listed[write.path]]
-        return found
+    def _versions(self) -> dict[str, dict[int, Folder]]:
+        versions = {}
+        for number, write in self.folders().items():
+            if number not in self._contents:
+                self._contents[number] = [name for name in write.names() if name.startswith(_DAY_PREFIX)]
+            for name in self._contents[number]:
+                versions.setdefault(name.removeprefix(_DAY_PREFIX), {})[number] = write / name
+        return versions
 
 
 class UpsertTable:
     """A table with one row per key, updated batch by batch.
 
     A batch only appends its changed rows. Every ``fold_every`` batches these are folded into the
-    days that they touch, so neither writing nor reading gets slower as history grows. Of a key's
-    rows, the one with the greatest ``version`` wins; by default that is the latest batch's.
+    days of ``time_key`` that they touch, so neither writing nor reading gets slower as history
+    grows. Of a key's rows, the one with the greatest ``version`` wins: by default, the latest.
     """
 
     def __init__(
@@ -175,7 +173,7 @@ class UpsertTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        time_key: str | None = None,
+        time_key: str,
         version: str = "batch_id",
         fold_every: int = 30,
     ):
@@ -184,10 +182,9 @@ class UpsertTable:
         self.keys = list(keys)
         self.version = version
         self.fold_every = fold_every
-        stored = StructType.fromDDL(f"{schema}, batch_id bigint")
-        day = utc_date(time_key) if time_key else F.lit(None).cast("date")
+        stored = f"{schema}, batch_id bigint"
         self._changes = AppendTable(spark, f"{path}/changes", stored)
-        self._folded = DailyTable(spark, f"{path}/days", stored, day)
+        self._folded = DailyTable(spark, f"{path}/days", stored, utc_date(time_key))
 
     def create(self) -> "UpsertTable":
         """Create the table with its fixed types if absent. An existing one must have the same."""
@@ -211,23 +208,23 @@ class UpsertTable:
             changes = self._changes.read(pending)
             merged = self._folded.read(self._folded.days_of(changes)).unionByName(changes)
             self._folded.replace_days(self._winners(merged), number=pending[-1])
-            self._changes._release(range(pending[0]))
+            self._changes.release(needed=pending)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The current row of each key, on all days or the given ones.
 
         Only the days that pending batches touch are shuffled.
         """
         pending = self._pending()
-        changes = self._changes.read(pending)
+        changes, folded_days = self._changes.read(pending), set(self._folded.days())
         if days is not None:
-            changes = changes.where(self._folded.day.isin(list(days)))
-        if not self._folded.numbers():
+            wanted = set(map(str, days))
+            changes, folded_days = changes.where(self._folded.day_text.isin(wanted)), folded_days & wanted
+        if not folded_days:
             return (self._winners(changes) if len(pending) > 1 else changes).drop("batch_id")
         touched = self._folded.days_of(changes)
         merged = self._winners(self._folded.read(touched).unionByName(changes))
-        settled = self._folded.read(set(self._folded.days() if days is None else days) - set(touched))
-        return settled.unionByName(merged).drop("batch_id")
+        return self._folded.read(folded_days - set(touched)).unionByName(merged).drop("batch_id")
 
     def _pending(self) -> list[int]:
         folded = self._folded.last_number()
@@ -236,7 +233,3 @@ class UpsertTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(c, self.version).alias(c) for c in rows.columns if c not in self.keys]
         return rows.groupBy(self.keys).agg(*values).select(rows.columns)
-
-
-def _day_folder(day: date | None) -> str:
-    return f"day={day or _UNDATED}"

@@ -3,9 +3,8 @@
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.functions.columns import wide
 from logtally.functions.grading import CRITICAL_ERRORS, WARNING_ERRORS, severity
@@ -16,18 +15,10 @@ from logtally.operators.counts import traffic
 from logtally.operators.events import decode_levels, named, timed
 from logtally.operators.precursors import escalations
 from logtally.operators.skew import lookup
-from logtally.schema import (
-    ENVELOPE_COLUMNS,
-    ERROR,
-    LATENESS_SECONDS,
-    MESSAGE_ID,
-    MESSAGE_ORDER,
-    WARN,
-)
+from logtally.schema import ERROR, MESSAGE_ID, MESSAGE_ORDER, WARN
 from logtally.sources.folders import materialize
-from logtally.sources.tables import SnapshotTable, UpsertTable
-from logtally.streaming.carry import carry_open_events
-from logtally.streaming.running import StreamJob, write_batches
+from logtally.sources.tables import UpsertTable
+from logtally.streaming.carry import OpenEventsJob
 from logtally.streaming.series import WindowJob
 from logtally.streaming.windows import (
     aggregate_windows,
@@ -109,61 +100,47 @@ class BaselineDeviations(WindowJob):
 
 
 @dataclass
-class WarningEscalations(StreamJob):
+class WarningEscalations(OpenEventsJob):
     """The warnings that their service follows with errors within seconds, as soon as it does."""
 
     within_seconds: int = 10
-    lateness_seconds: int = LATENESS_SECONDS
+    event_columns = "service string, level string, event_time timestamp"
 
     @cached_property
     def table(self) -> UpsertTable:
-        """One row per escalating warning."""
         schema = (
             "partition_id bigint, msg_offset bigint, service string, warning_time timestamp, "
             "errors bigint, first_error timestamp"
         )
         return UpsertTable(self.spark, f"{self.folder}/escalations", schema, MESSAGE_ID, "warning_time")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        table = self.table.create()
-        schema = f"{ENVELOPE_COLUMNS}, service string, level string, event_time timestamp"
-        signals = SnapshotTable(self.spark, f"{self.folder}/open-events", schema)
-        closes = add_seconds("event_time", self.within_seconds)
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            events = carry_open_events(signals, batch, batch_id, closes, self.lateness_seconds)
-            table.upsert(escalations(events, self.within_seconds), batch_id)
+    def events(self, messages: DataFrame) -> DataFrame:
+        return timed(named(decode_levels(messages, WARN, ERROR)))
 
-        return write_batches(timed(named(decode_levels(stream, WARN, ERROR))), store)
+    def closes(self) -> Column:
+        return add_seconds("event_time", self.within_seconds)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def results(self, events: DataFrame) -> DataFrame:
+        return escalations(events, self.within_seconds)
 
 
 @dataclass
-class AnomalyScores(StreamJob):
+class AnomalyScores(OpenEventsJob):
     """Scores each service's live minutes against its learned ``habits``, anew as events come in."""
 
     habits: anomalies.Habits = field(kw_only=True)
-    lateness_seconds: int = LATENESS_SECONDS
+    event_columns = anomalies.TRAIT_COLUMNS
 
     @cached_property
     def table(self) -> UpsertTable:
-        """One row per service and minute."""
         keys = ("service", "minute_start")
-        return UpsertTable(self.spark, f"{self.folder}/scores", anomalies.SCORE_SCHEMA, keys, keys[1])
+        return UpsertTable(self.spark, f"{self.folder}/scores", anomalies.SCORE_SCHEMA, keys, "minute_start")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        table = self.table.create()
-        schema = f"{ENVELOPE_COLUMNS}, {anomalies.TRAIT_COLUMNS}"
-        open_minutes = SnapshotTable(self.spark, f"{self.folder}/open-events", schema)
-        closes = add_seconds(floor_time("event_time", MINUTE), MINUTE)
+    def events(self, messages: DataFrame) -> DataFrame:
+        return anomalies.traits(all_events(messages), MESSAGE_ORDER)
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            events = carry_open_events(open_minutes, batch, batch_id, closes, self.lateness_seconds)
-            table.upsert(anomalies.score_minutes(events, MESSAGE_ORDER, self.habits), batch_id)
+    def closes(self) -> Column:
+        return add_seconds(floor_time("event_time", MINUTE), MINUTE)
 
-        return write_batches(anomalies.traits(all_events(stream), MESSAGE_ORDER), store)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def results(self, events: DataFrame) -> DataFrame:
+        return anomalies.score_minutes(events, MESSAGE_ORDER, self.habits)

@@ -1,15 +1,24 @@
-"""State for stream jobs whose results need each open event, not just a running aggregate.
+"""Stream jobs whose results need each open event, not just a running aggregate.
 
 Spark's arbitrary state hands all of a key's rows to one task, which a hot service would overrun.
-Here the open events are a small table that each batch extends, so the job can apply any batch
+Here the open events are a small table that each batch extends, so a job can apply any batch
 operator to them, with partial aggregation and skew handling.
 """
 
+from abc import abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.functions.utc import add_seconds
-from logtally.sources.tables import SnapshotTable
+from logtally.schema import ENVELOPE_COLUMNS, LATENESS_SECONDS
+from logtally.sources.folders import scratch_scope
+from logtally.sources.tables import SnapshotTable, UpsertTable
+from logtally.streaming.running import StreamJob, write_batches
 
 
 def watermark_before(table: SnapshotTable, batch_id: int, lateness_seconds: int) -> Column | None:
@@ -20,18 +29,52 @@ def watermark_before(table: SnapshotTable, batch_id: int, lateness_seconds: int)
     return None if latest is None else add_seconds(F.timestamp_micros(F.lit(latest)), -lateness_seconds)
 
 
-def carry_open_events(
-    table: SnapshotTable, batch: DataFrame, batch_id: int, closes: Column, lateness_seconds: int
-) -> DataFrame:
-    """Add a batch to the open events and return them, each once.
+@dataclass
+class OpenEventsJob(StreamJob):
+    """After each batch, recomputes and upserts the results of the events that are still open.
 
-    An event is open until the watermark reaches ``closes``. After that it leaves the table, or is
-    dropped as late if it only arrives then. A replayed batch gets the same events again.
+    An event is open until the watermark reaches ``closes``. Then it is forgotten, or dropped as
+    late if it only arrives by then. A redelivered message is taken once.
     """
-    carried = table.read(before=batch_id)
-    events = carried.unionByName(batch.select(carried.columns))
-    watermark = watermark_before(table, batch_id, lateness_seconds)
-    if watermark is not None:
-        events = events.where(closes > watermark)
-    table.replace(events.distinct(), batch_id)
-    return table.read(before=batch_id + 1)
+
+    lateness_seconds: int = LATENESS_SECONDS
+    event_columns: ClassVar[str]
+
+    @property
+    @abstractmethod
+    def table(self) -> UpsertTable:
+        """Where the results are kept."""
+
+    @abstractmethod
+    def events(self, messages: DataFrame) -> DataFrame:
+        """The events that matter, with their message's envelope and the event columns."""
+
+    @abstractmethod
+    def closes(self) -> Column:
+        """The last event time that can still change the results of an event."""
+
+    @abstractmethod
+    def results(self, events: DataFrame) -> DataFrame:
+        """The results of the open events."""
+
+    @cached_property
+    def open_events(self) -> SnapshotTable:
+        """The open events after each batch."""
+        schema = f"{ENVELOPE_COLUMNS}, {self.event_columns}"
+        return SnapshotTable(self.spark, f"{self.folder}/open-events", schema)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self.table.create()
+        return write_batches(self.open_events.typed(self.events(stream)), self._store)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        events = self.open_events.read(before=batch_id).unionByName(batch)
+        watermark = watermark_before(self.open_events, batch_id, self.lateness_seconds)
+        if watermark is not None:
+            events = events.where(self.closes() > watermark)
+        self.open_events.replace(events.distinct(), batch_id)
+        with scratch_scope():
+            self.table.upsert(self.results(self.open_events.read(before=batch_id + 1)), batch_id)
