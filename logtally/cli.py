@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.jobs import ingest
 from logtally.jobs.emit import Emitter, publish_stream
 from logtally.operators import catalog, synthesis
 from logtally.operators.dashboard import View, error_status
@@ -16,6 +17,7 @@ from logtally.operators.events import encode
 from logtally.operators.ordered import top
 from logtally.operators.stats import recent
 from logtally.plans.index import all_queries
+from logtally.plans.outputs import OUTPUT_DIR_SETTING
 from logtally.schema import LATENESS_SECONDS, MESSAGE_ORDER, TRIGGER_SECONDS, WINDOW_SECONDS
 from logtally.session import build_session
 from logtally.sources.datasets import SCHEMAS
@@ -25,6 +27,7 @@ from logtally.sources.topics import open_topic
 from logtally.streaming import alerts, archive, boards, series
 from logtally.streaming.monitor import MonitorConfig, run_monitor, start_afresh
 from logtally.streaming.running import supervise
+from logtally.streaming.windows import Tolerance
 
 STREAM_JOBS = {
     "archive": archive.LakeArchive,
@@ -100,6 +103,7 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     query = command(_query, shown)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--keep", help="keep the tables that the job writes in this folder")
 
     monitor = command(_monitor, topic, paced)
     monitor.add_argument("--checkpoint", required=True, help="a durable folder that all executors share")
@@ -107,6 +111,7 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     monitor.add_argument("--requests", default=search + deployment["ES_REQUEST_INDEX"])
     monitor.add_argument("--window", type=int, default=WINDOW_SECONDS, help="in seconds")
     monitor.add_argument("--lateness", type=int, default=LATENESS_SECONDS, help="in seconds")
+    monitor.add_argument("--earliness", type=int, help="ignore events dated over this many seconds ahead")
     monitor.add_argument("--single-pass", action="store_true", help="feed both series from one query")
     monitor.add_argument("--fresh", action="store_true", help="clear the results and skip the backlog")
 
@@ -133,6 +138,13 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     sql.add_argument("lake")
     sql.add_argument("statement")
 
+    compact = command(_compact)
+    compact.add_argument("lake")
+    compact.add_argument("table", help="the folder of the Parquet table")
+    command(_repair, topic, shown).add_argument("lake", help="a folder of the topic's raw payloads as lines")
+    command(_publish, topic).add_argument("lines", help="a JSON-lines file, or a folder of them")
+    command(_validate, topic, shown).add_argument("folder", help="where the two tables are written")
+
     command(_services, drawn, shown)
 
     emit = command(_emit, topic, drawn, shown)
@@ -152,6 +164,8 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-to-run query on the tables of a data folder."""
+    if args.keep:
+        spark.conf.set(OUTPUT_DIR_SETTING, args.keep)
     return all_queries()[args.name](spark, args.data_dir)
 
 
@@ -163,7 +177,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         request_target=args.requests,
         checkpoint=args.checkpoint,
         window_seconds=args.window,
-        lateness_seconds=args.lateness,
+        tolerance=Tolerance(args.lateness, args.earliness),
         trigger_seconds=None if args.once else args.trigger,
         max_per_batch=args.max_per_batch,
         single_pass=args.single_pass,
@@ -210,6 +224,28 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a lake's JSON lines as a Parquet table by event date."""
+    ingest.CompactedLake(spark, args.table).load(Lake(spark, args.lake))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the topic's messages that a lake lacks, and show them."""
+    return ingest.repair(Lake(spark, args.lake), open_topic(args.topic).read(spark))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each line of JSON-lines files as one message, unchanged."""
+    open_topic(args.topic).publish(Lake(spark, args.lines).lines().toDF("payload"))
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Split the topic's messages into a clean table and a quarantine, and count the reasons."""
+    tables = ingest.ValidatedMessages(spark, args.folder)
+    tables.load(open_topic(args.topic).read(spark))
+    return tables.quarantine().groupBy("reason").count()
+
+
 def _services(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the catalog's services with their actions."""
     return catalog.service_listing(_catalog(spark, args))

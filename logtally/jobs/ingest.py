@@ -7,12 +7,14 @@ from logtally.functions.utc import utc_date
 from logtally.operators.events import decode, utf8_text, with_event_time
 from logtally.operators.ordered import with_preceding
 from logtally.operators.quality import with_rejection
-from logtally.operators.skew import join_back, salts_seen, with_salt
+from logtally.operators.skew import look_back, salts_seen, with_salt
 from logtally.schema import LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA
 from logtally.sources.folders import materialize
 from logtally.sources.lake import Lake
 from logtally.sources.tables import SnapshotTable
 
+_MISSING_COLUMNS = (*MESSAGE_ID, "broker_time", "in_topic", "in_lake", "line_text")
+
 
 class ValidatedMessages:
     """A clean table and a quarantine table, in the folders ``table=clean`` and ``table=quarantine``.
@@ -83,7 +85,7 @@ def missing_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines carry no offsets, so they are matched by content: of ``in_topic`` messages with equal
     payloads, the ``in_lake`` earliest count as archived. Everything is compared as counts first;
-    only the payloads that come up short are parsed and put in order.
+    only the payloads that come up short are parsed.
     """
     line_text = F.col("line_text")
     texts = messages.select(*MESSAGE_ORDER, utf8_text("payload").alias("line_text"))
@@ -99,12 +101,15 @@ def missing_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     short = decode(tally.where(F.col("in_topic") > F.col("in_lake")), "line_text").where("is_object")
-    short = materialize(short.select(tally.columns), "short-payloads")
-
-    copies = join_back(sent, short, ["line_text"]).distinct().withColumn("copies", F.lit(1))
-    ranked = with_preceding(copies, ["line_text"], MESSAGE_ORDER, sums=["copies"])
-    missing = ranked.where(F.col("copies_before") >= F.col("in_lake"))
-    return missing.select(*MESSAGE_ID, "broker_time", "in_topic", "in_lake", "line_text")
+    candidates = look_back(sent, short.select(tally.columns), ["line_text"]).distinct()
+    candidates = materialize(candidates.select(*_MISSING_COLUMNS), "short-messages")
+
+    # Only a payload that the lake has some copies of needs its messages put in order.
+    partly_stored = candidates.where(F.col("in_lake") > 0)
+    copies = partly_stored.withColumns({"digest": F.sha2(line_text, 256), "copies": F.lit(1)})
+    ranked = with_preceding(copies, ["digest"], MESSAGE_ORDER, sums=["copies"])
+    surplus = ranked.where(F.col("copies_before") >= F.col("in_lake")).select(*_MISSING_COLUMNS)
+    return candidates.where(F.col("in_lake") == 0).unionByName(surplus)
 
 
 def repair(lake: Lake, messages: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def merge_load(table: DailyTable, logs: DataFrame, load: int) -> None:
 
 def log_table(spark: SparkSession, path: str) -> DailyTable:
     """Stored logs, laid out by the date of their arrival."""
-    return DailyTable(spark, path, SCHEMAS["service_logs"], utc_date("received_at"))
+    return DailyTable(spark, path, SCHEMAS["service_logs"], utc_date("received_at"), in_day_order=True)
 
 
 def expire(table: DailyTable, errors_before: Instant, others_before: Instant) -> DataFrame:

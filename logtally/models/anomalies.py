@@ -71,7 +71,7 @@ def score_minutes(events: DataFrame, arrival: Sequence[str], habits: Habits) ->
     # Of the outcomes that came equally often only the rarest matters. That leaves a minute of n
     # events at most the square root of 2n rows per aspect, however varied it is.
     rarest = (
-        lookup(counts, habits.outcomes, ["service", "aspect", "outcome"])
+        counts.join(habits.outcomes, ["service", "aspect", "outcome"], "left")
         .groupBy(*_MINUTE_KEY, "aspect", "count")
         .agg(F.min(zero_if_null("seen")).alias("seen"), F.sum("count").alias("all_counts"))
     )

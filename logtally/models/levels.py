@@ -23,7 +23,7 @@ _HELD_OUT_ONE_IN = 5
 
 # Terms are hashed into this many features, so the model's size does not follow the vocabulary.
 _FEATURES = 1 << 14
-_ITERATIONS = 25
+_ITERATIONS = 15
 _REGULARIZATION = 1e-4
 
 
@@ -77,7 +77,7 @@ class TermRegression:
 
 
 def learn_levels(logs: DataFrame) -> StatusRule | TermRegression:
-    """Fit both models on the events that have one of the three levels, and return the better.
+    """Choose a model by a hold-out trial, and fit it on all events that have one of the three levels.
 
     Events that look alike once their numbers are masked become one weighted example, so the
     optimiser's passes read those and not the logs.
@@ -85,12 +85,8 @@ def learn_levels(logs: DataFrame) -> StatusRule | TermRegression:
     examples = _with_traits(logs.where(has_level())).groupBy("level", *_TRAITS).count()
     examples = materialize(examples, "level-examples")
     is_held_out = F.pmod(F.xxhash64(*_TRAITS), _HELD_OUT_ONE_IN) == 0
-    training = examples.where(~is_held_out)
-    if not training.isEmpty():
-        regression = TermRegression.fit(training)
-        if _is_clearly_better(regression, StatusRule.fit(training), examples.where(is_held_out)):
-            return regression
-    return StatusRule.fit(examples)
+    wins = _regression_wins(examples.where(~is_held_out), examples.where(is_held_out))
+    return (TermRegression if wins else StatusRule).fit(examples)
 
 
 def predict_levels(model: StatusRule | TermRegression, events: DataFrame) -> DataFrame:
@@ -98,13 +94,15 @@ def predict_levels(model: StatusRule | TermRegression, events: DataFrame) -> Dat
     return model.score(_with_traits(events)).select(*events.columns, "predicted_level", "confidence")
 
 
-def _is_clearly_better(challenger: TermRegression, rule: StatusRule, examples: DataFrame) -> bool:
-    """Whether the challenger gets more events right, and more examples by three standard errors."""
+def _regression_wins(training: DataFrame, held_out: DataFrame) -> bool:
+    """Whether it gets more events right than the rule, and more examples by three standard errors."""
+    if training.isEmpty():
+        return False
     is_right = (F.col("predicted_level") == F.col("level")).cast("int")
-    tried = challenger.score(examples).select(*examples.columns, is_right.alias("challenger_right"))
-    gain = F.col("challenger_right") - is_right
+    tried = TermRegression.fit(training).score(held_out).select(*held_out.columns, is_right.alias("rival"))
+    gain = F.col("rival") - is_right
     better = (F.sum(gain * F.col("count")) > 0) & (F.sum(gain) > 3 * F.sqrt(F.sum(F.abs(gain))))
-    return bool(rule.score(tried).agg(better).first()[0])
+    return bool(StatusRule.fit(training).score(tried).agg(better).first()[0])
 
 
 def _with_traits(events: DataFrame) -> DataFrame:

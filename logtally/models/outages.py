@@ -5,15 +5,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import zero_if_null
-from logtally.functions.utc import HOUR, MINUTE, Instant, at
+from logtally.functions.grading import ALARM_PERCENT
+from logtally.functions.utc import MINUTE, Instant, at
 from logtally.operators.counts import by_bucket, traffic
 from logtally.operators.events import plausibly_timed
 from logtally.operators.incidents import by_minute
 from logtally.sources.folders import materialize
 
 _RECENT_SECONDS = 5 * MINUTE
-_QUIET_PRIOR_MINUTES = 100
+_STRAY_ERRORS = 2
 _ITERATIONS = 20
 _REGULARIZATION = 1e-3
 
@@ -23,18 +23,18 @@ def score_minutes(logs: DataFrame, incidents: DataFrame, train_before: Instant)
 
     ``in_incident`` is returned beside it for judging the model; later tickets never reach it.
     """
-    examples = materialize(minute_examples(logs, incidents, train_before), "outage-examples")
+    examples = materialize(minute_examples(logs, incidents), "outage-examples")
     is_training = F.col("minute_start") < at(train_before)
     score = _fit_score(examples.where(is_training)).alias("score")
     return examples.where(~is_training).select("service", "minute_start", "in_incident", score)
 
 
-def minute_examples(logs: DataFrame, incidents: DataFrame, train_before: Instant) -> DataFrame:
+def minute_examples(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     """Each service's minutes with their label ``in_incident`` and their ``features``.
 
-    The features look only backwards: the minute's errors, those of the five minutes before, and
-    how much of the service's training time until an hour ago was ticketed. Tickets are sorted in
-    among the minutes, where the latest end so far tells whether a minute is covered.
+    The features look only backwards: the minute's errors, and the errors of the five minutes before
+    beyond an ordinary rate and a few strays. Tickets are sorted in among the minutes, where the
+    latest end so far tells whether a minute is covered.
     """
     minutes = by_bucket(plausibly_timed(logs), MINUTE, "minute_start").agg(*traffic())
     tickets = by_minute(incidents).select(
@@ -53,13 +53,9 @@ def minute_examples(logs: DataFrame, incidents: DataFrame, train_before: Instant
         .where(F.col("events").isNotNull())
     )
 
-    known = F.when(F.col("minute_start") < at(train_before), F.col("in_incident").cast("int"))
-    past = timeline.rangeBetween(Window.unboundedPreceding, -HOUR)
-    features = F.array(
-        F.log1p("errors"),
-        F.log1p(zero_if_null(F.sum("errors").over(timeline.rangeBetween(-_RECENT_SECONDS, -1)))),
-        zero_if_null(F.sum(known).over(past)) / (F.count(known).over(past) + _QUIET_PRIOR_MINUTES),
-    )
+    lately = timeline.rangeBetween(-_RECENT_SECONDS, -1)
+    excess = F.sum(F.col("errors") - F.col("events") * ALARM_PERCENT / 100).over(lately) - _STRAY_ERRORS
+    features = F.array(F.log1p("errors"), F.log1p(F.greatest(excess, F.lit(0.0))))
     return labelled.select("service", "minute_start", "errors", "in_incident", features.alias("features"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import ColumnOrName, once
 from logtally.operators.messages import word_contexts
-from logtally.operators.skew import join_back, salts_seen, with_salt
+from logtally.operators.skew import join_back, look_back, salts_seen, with_salt
 from logtally.sources.folders import materialize
 
 SLOT = "<*>"
@@ -44,14 +44,14 @@ def tag_templates(
     known = counted.where(F.col("shape").isNotNull())
     shapes = materialize(known.withColumn("shape_no", F.monotonically_increasing_id()), "shapes")
     slots = _variable_positions(shapes, least_alternatives, rarity, rare_events)
-    templates = materialize(_templates(shapes.join(slots, "shape_no", "left")), "templates")
+    templates = _templates(shapes.join(slots, "shape_no", "left"))
 
     def parameter(slot: Column) -> Column:
         text = F.array_join(F.slice("pieces", slot.first + 1, slot.last - slot.first + 1), "")
         return F.substr(text, slot.indent + 1)
 
     return (
-        join_back(events, templates, ["shape"], "left")
+        look_back(events, templates, ["shape"], "left")
         .withColumn("pieces", once(F.when(F.size("slots") > 0, _parts("message", 0))))
         .select(
             *logs.columns,

@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for number in count(1):
         both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-        # Rebalancing, unlike plain partitioning, splits the edges of a hub over several tasks.
-        spread = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+        # Rebalancing, unlike plain partitioning, splits the edges of a hub over several tasks. The
+        # full sort makes a retried task cut the same chunks and so name the same pieces.
+        spread = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
         pieces = spread.mapInArrow(_merge_locally(number), "node bigint, piece bigint")
         sightings = Window.partitionBy("node").orderBy("piece")
         merged = pieces.withColumns(

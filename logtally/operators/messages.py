@@ -10,7 +10,7 @@ from logtally.operators.counts import by_date
 from logtally.operators.events import timed
 from logtally.operators.graph import connected_components
 from logtally.operators.ordered import in_slices, number_stretches, top_with_total
-from logtally.operators.skew import join_back, salts_seen, with_salt
+from logtally.operators.skew import look_back, salts_seen, with_salt
 from logtally.schema import LOG_ORDER
 from logtally.sources.folders import materialize
 
@@ -151,7 +151,7 @@ def families(logs: DataFrame, least_words: int = 5) -> DataFrame:
     contexts = with_salt(word_contexts(split, "node"), "node")
     hubs = contexts.groupBy(*context).agg(F.min("node").alias("hub"), F.count("*").alias("lines"), salts_seen())
     links = materialize(
-        join_back(contexts, hubs.where(F.col("lines") > 1), context)
+        look_back(contexts, hubs.where(F.col("lines") > 1), context)
         .where(F.col("node") != F.col("hub"))
         .select("node", "hub", "position"),
         "line-links",

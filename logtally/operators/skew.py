@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import ColumnOrName
+from logtally.sources.folders import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.logtally.broadcastLimitBytes"
-_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+_BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _LOOKUP_COPIES = 16
 _SALTS = 64
 
@@ -56,4 +57,15 @@ def join_back(
     every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
     seen = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
     copies = summary.withColumn("salt", F.explode(seen)).drop("salts")
-    return rows.join(copies, [*keys, "salt"], how).drop("salt")
+    return rows.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def look_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_back`` for a summary that is usually small.
+
+    It is written out and measured. If it is within the broadcast limit, the rows are not shuffled.
+    """
+    stored = materialize(summary, "summary")
+    if fits_broadcast(stored):
+        return rows.drop("salt").join(F.broadcast(stored.drop("salts")), list(keys), how)
+    return join_back(rows, stored, keys, how)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import sum_if, zero_if_null
@@ -12,7 +12,8 @@ from logtally.functions.utc import Instant, at
 from logtally.operators.counts import traffic
 from logtally.operators.events import timed
 from logtally.operators.ordered import top
-from logtally.schema import LOG_ORDER
+from logtally.operators.skew import fits_broadcast
+from logtally.schema import LOG_FIELDS, LOG_ORDER
 
 FEED_SIZE = 50
 
@@ -69,6 +70,26 @@ def with_overall_rate(counters: DataFrame) -> DataFrame:
     return total.unionByName(counters.where(~is_total), allowMissingColumns=True)
 
 
+def as_record(counters: DataFrame, feed: DataFrame) -> DataFrame:
+    """Named counters and a ``recent`` feed as one record: the total and three lists.
+
+    A record lives in one task, so it is refused if the counters exceed the broadcast limit.
+    """
+    if not fits_broadcast(counters):
+        raise ValueError("there are too many counters for one record; read them as rows")
+
+    def listed(condition: Column, *fields: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
+
+    counter = F.col("counter")
+    return counters.unionByName(feed, allowMissingColumns=True).agg(
+        sum_if(counter == "total", "events").alias("total"),
+        listed(counter == "service", "name", "events").alias("by_service"),
+        listed(counter == "level", "name", "events").alias("by_level"),
+        listed(counter.isNull(), "place", *LOG_FIELDS).alias("recent_logs"),
+    )
+
+
 def error_rates(events: DataFrame, *keys: str) -> DataFrame:
     """Events, errors, the error rate and its alarm, per ``keys`` or overall."""
     return events.groupBy(*keys).agg(*traffic()).select("*", *rate_columns("errors", "events"))

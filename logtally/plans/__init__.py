@@ -1,6 +1,6 @@
 """Ready-to-run queries: each takes a session and a data folder and returns a DataFrame.
 
 A query fixes the parameters of one job and wires it to the folder's tables. Jobs that write do so
-in the scratch space under ``spark.checkpoint.dir``. Where SQL can state a query's result, a DuckDB
-statement of the same name lies beside it as an independent check.
+in new folders; see ``outputs``. Where SQL can state a query's result, a DuckDB statement of the
+same name lies beside it as an independent check.
 """

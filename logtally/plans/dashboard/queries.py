@@ -9,10 +9,10 @@ from logtally.operators import dashboard, documents
 from logtally.operators.dashboard import View
 from logtally.operators.documents import ERROR_INDICES, REQUEST_INDICES, current, in_indices
 from logtally.operators.events import decode_levels, timed
+from logtally.plans.outputs import output_folder, write_output
 from logtally.plans.settings import CHARTED_SERVICES
 from logtally.schema import ERROR
 from logtally.sources.datasets import SCHEMAS, read_table
-from logtally.sources.folders import materialize, scratch_folder
 from logtally.sources.tables import SnapshotTable
 
 
@@ -31,7 +31,7 @@ def filled_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_services_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tree of each day's ten services with the most error documents; returns it flat."""
     tree = dashboard.service_tree(current(_error_documents(spark, data_dir)), DAY)
-    return dashboard.flatten_tree(materialize(tree, "service-tree"))
+    return dashboard.flatten_tree(write_output(tree, "service-tree"))
 
 
 def refresh_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def latest_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_count_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each request index as a folder, then read those matching a wildcard as one series."""
-    indices = SnapshotTable(spark, scratch_folder(spark, "indices"), SCHEMAS["request_count_docs"])
+    indices = SnapshotTable(spark, output_folder(spark, "indices"), SCHEMAS["request_count_docs"])
     indices.replace(read_table(spark, data_dir, "request_count_docs"), partition_by=["index_name"])
     # The wildcard is matched against the folder names, so other indices are never opened.
     matching = in_indices(indices.read(), REQUEST_INDICES)

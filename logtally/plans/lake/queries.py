@@ -11,9 +11,9 @@ from logtally.functions.utc import DAY, HOUR, in_period
 from logtally.jobs import ingest, upkeep
 from logtally.operators.counts import traffic
 from logtally.operators.documents import HISTORY_SCHEMA, as_history
+from logtally.plans.outputs import output_folder, write_output
 from logtally.schema import MESSAGE_ID
 from logtally.sources.datasets import read_table
-from logtally.sources.folders import materialize, scratch_folder
 from logtally.sources.lake import Lake, is_irregular
 from logtally.sources.tables import SnapshotTable
 
@@ -31,7 +31,7 @@ def lake_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is dropped afterwards, which leaves the files that the answer reads. Should the lake
     hold a line that Spark's JSON source misreads, the same SQL runs on the strictly decoded lines.
     """
-    home = scratch_folder(spark, "lake")
+    home = output_folder(spark, "lake")
     lake, landing = Lake(spark, f"{home}/service_logs"), Observation()
     lines = read_table(spark, data_dir, "lake_lines")
     lake.append(lines.observe(landing, F.count_if(is_irregular()).alias("irregular")))
@@ -46,7 +46,7 @@ def lake_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid messages into a clean table; returns the quarantined rest with their reasons."""
-    tables = ingest.ValidatedMessages(spark, scratch_folder(spark, "validated"))
+    tables = ingest.ValidatedMessages(spark, output_folder(spark, "validated"))
     tables.load(read_table(spark, data_dir, "topic_messages"))
     payload_bytes = F.octet_length("payload").cast("long").alias("payload_bytes")
     return tables.quarantine().select(*MESSAGE_ID, "reason", payload_bytes)
@@ -54,7 +54,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake's small JSON files as Parquet by event date; returns the new table's manifest."""
-    table = ingest.CompactedLake(spark, scratch_folder(spark, "compacted"))
+    table = ingest.CompactedLake(spark, output_folder(spark, "compacted"))
     table.load(_laid_out_lake(spark, data_dir))
     by_day = table.events().groupBy("event_date", "service")
     return by_day.agg(
@@ -74,7 +74,7 @@ def repair_lake_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount six days from the lake in a count table that missed late rows; returns the table."""
     logs = read_table(spark, data_dir, "service_logs")
-    table = upkeep.count_table(spark, scratch_folder(spark, "counts"))
+    table = upkeep.count_table(spark, output_folder(spark, "counts"))
     upkeep.store_punctual_counts(table, logs)
     upkeep.backfill(table, logs, date(2024, 2, 24), date(2024, 2, 29))
     return table.read()
@@ -83,7 +83,7 @@ def backfill_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a daily summary from three loads, merging late rows into days already written."""
     logs = read_table(spark, data_dir, "service_logs")
-    table = upkeep.summary_table(spark, scratch_folder(spark, "daily-summary"))
+    table = upkeep.summary_table(spark, output_folder(spark, "daily-summary"))
     periods = pairwise([None, "2024-02-24T12:00", "2024-02-29T12:00", None])
     for load, (start, end) in enumerate(periods, start=1):
         upkeep.merge_load(table, logs.where(in_period("received_at", start, end)), load)
@@ -92,7 +92,7 @@ def merge_late_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink a stored count history: current versions only, older periods by the hour or the day."""
-    table = SnapshotTable(spark, scratch_folder(spark, "count-history"), HISTORY_SCHEMA)
+    table = SnapshotTable(spark, output_folder(spark, "count-history"), HISTORY_SCHEMA)
     table.replace(as_history(read_table(spark, data_dir, "request_count_docs")))
     upkeep.compact_history(table, [("2024-02-05", DAY), ("2024-02-12", HOUR)])
     return table.read().drop("doc_id")
@@ -100,7 +100,7 @@ def downsample_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_old_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply retention, keeping errors five days longer; returns the rows kept and removed per day."""
-    table = upkeep.log_table(spark, scratch_folder(spark, "retained-logs"))
+    table = upkeep.log_table(spark, output_folder(spark, "retained-logs"))
     table.replace_days(read_table(spark, data_dir, "service_logs"))
     removed = upkeep.expire(table, errors_before="2024-02-23T12:00", others_before="2024-02-28T12:00")
     kept = table.read().select(table.day.alias("received_date"), "service")
@@ -113,11 +113,11 @@ def expire_old_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_logs_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the logs for long-term storage: all errors, a tenth of warnings, a hundredth of the rest."""
-    stored = materialize(upkeep.thin(read_table(spark, data_dir, "service_logs")), "thinned-logs")
+    stored = write_output(upkeep.thin(read_table(spark, data_dir, "service_logs")), "thinned-logs")
     return stored.select("log_id", "service", "level", "weight")
 
 
 def _laid_out_lake(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake = Lake(spark, output_folder(spark, "lake"))
     lake.append(read_table(spark, data_dir, "lake_lines"))
     return lake

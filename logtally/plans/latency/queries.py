@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import latency
+from logtally.plans.outputs import output_folder
 from logtally.sources.datasets import read_table
-from logtally.sources.folders import scratch_folder
 from logtally.sources.tables import DailyTable
 
 
@@ -33,7 +33,7 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_latency_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small latency summary per service and day; returns weekly percentiles from these."""
-    folder = scratch_folder(spark, "latency-summaries")
+    folder = output_folder(spark, "latency-summaries")
     summaries = DailyTable(spark, folder, latency.SUMMARY_SCHEMA, F.col("event_date"))
     summaries.replace_days(latency.daily_summaries(read_table(spark, data_dir, "service_logs")))
     return latency.weekly_percentiles(summaries.read())

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logtally.functions.utc import at
 from logtally.models import anomalies, forecast, levels, outages, rhythms, templates
+from logtally.plans.outputs import output_folder
 from logtally.sources.datasets import read_table
-from logtally.sources.folders import scratch_folder
 from logtally.streaming.alerts import AnomalyScores
 from logtally.streaming.replay import backlog
 
@@ -47,5 +47,5 @@ def mine_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each service's habits from the lake, and score the topic's minutes for breaking them."""
     habits = anomalies.learn_habits(read_table(spark, data_dir, "service_logs"))
-    job = AnomalyScores(spark, scratch_folder(spark, "anomalies"), habits=habits)
+    job = AnomalyScores(spark, output_folder(spark, "anomalies"), habits=habits)
     return job.catch_up(backlog(spark, data_dir))

@@ -3,55 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.plans.outputs import output_folder
 from logtally.plans.settings import RESTART_TIME
 from logtally.schema import MESSAGE_ID
 from logtally.sources.datasets import read_table, stream_table
-from logtally.sources.folders import scratch_folder
 from logtally.streaming import alerts, archive, boards, series
 from logtally.streaming.replay import Replay, backlog
 
 
 def archive_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream in the lake as JSON lines by event date; returns the files as read back."""
-    job = archive.LakeArchive(spark, scratch_folder(spark, "archive"))
+    job = archive.LakeArchive(spark, output_folder(spark, "archive"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def live_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all-time totals by service and level, the error rate and its alarm current."""
-    job = boards.LiveStats(spark, scratch_folder(spark, "live-stats"))
+    job = boards.LiveStats(spark, output_folder(spark, "live-stats"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_recent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feed of the latest 50 messages current."""
-    job = boards.RecentFeed(spark, scratch_folder(spark, "feed"))
+    job = boards.RecentFeed(spark, output_folder(spark, "feed"))
     return job.catch_up(backlog(spark, data_dir)).drop("broker_time")
 
 
 def stream_service_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of when each service was last heard from, marking those silent for 10 minutes."""
-    job = boards.ServiceLiveness(spark, scratch_folder(spark, "liveness"))
+    job = boards.ServiceLiveness(spark, output_folder(spark, "liveness"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per service how live events depart from the scenario catalog."""
     catalog = read_table(spark, data_dir, "scenarios")
-    job = boards.CatalogCheck(spark, scratch_folder(spark, "catalog-check"), catalog=catalog)
+    job = boards.CatalogCheck(spark, output_folder(spark, "catalog-check"), catalog=catalog)
     return job.catch_up(backlog(spark, data_dir))
 
 
 def upsert_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the append-only history of error documents into a table of each window's current value."""
-    job = series.CurrentCounts(spark, scratch_folder(spark, "current-counts"))
+    job = series.CurrentCounts(spark, output_folder(spark, "current-counts"))
     return job.catch_up(stream_table(spark, data_dir, "error_count_docs"))
 
 
 def stream_count_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a window's error count to a history whenever it changes, over two deliveries."""
     replay = Replay(spark, data_dir)
-    job = series.CountVersions(spark, scratch_folder(spark, "count-versions"))
+    job = series.CountVersions(spark, output_folder(spark, "count-versions"))
     job.catch_up(replay.advance(RESTART_TIME))
     # Spark also numbers the batches that only move the watermark, so ids are not consecutive.
     in_first_delivery = F.col("batch_id") <= job.history.last_number()
@@ -61,14 +61,14 @@ def stream_count_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each window's counts once, when it has closed, for sinks that cannot update."""
-    job = series.ClosedWindows(spark, scratch_folder(spark, "closed-windows"))
+    job = series.ClosedWindows(spark, output_folder(spark, "closed-windows"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the messages of a second delivery that come too late for their window."""
     replay = Replay(spark, data_dir)
-    job = archive.LateRows(spark, scratch_folder(spark, "late-rows"))
+    job = archive.LateRows(spark, output_folder(spark, "late-rows"))
     job.catch_up(replay.advance(RESTART_TIME))
     late = job.catch_up(replay.advance())
     return late.select(*MESSAGE_ID, "service", "level", "event_time", "watermark")
@@ -76,42 +76,42 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each service's five-minute error rate and its alarm, advancing every minute."""
-    job = series.SlidingErrorRate(spark, scratch_folder(spark, "sliding-rate"))
+    job = series.SlidingErrorRate(spark, output_folder(spark, "sliding-rate"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests and errors per window with every broker message taken once."""
-    job = series.DeduplicatedCounts(spark, scratch_folder(spark, "deduplicated"))
+    job = series.DeduplicatedCounts(spark, output_folder(spark, "deduplicated"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_approx_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep approximate hourly latency percentiles per service without retaining the rows."""
-    job = series.HourlyLatency(spark, scratch_folder(spark, "hourly-latency"))
+    job = series.HourlyLatency(spark, output_folder(spark, "hourly-latency"))
     return job.catch_up(backlog(spark, data_dir)).withColumnRenamed("window_start", "hour_start")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a service has over 10 errors in a window; critical above 30."""
-    job = alerts.ThresholdAlerts(spark, scratch_folder(spark, "threshold-alerts"))
+    job = alerts.ThresholdAlerts(spark, output_folder(spark, "threshold-alerts"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_error_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group errors into bursts that 30 quiet seconds separate, so one outage is one record."""
-    job = alerts.ErrorBursts(spark, scratch_folder(spark, "error-bursts"))
+    job = alerts.ErrorBursts(spark, output_folder(spark, "error-bursts"))
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on the minutes in which a service's error share is over twice its share in the lake."""
     history = read_table(spark, data_dir, "service_logs")
-    job = alerts.BaselineDeviations(spark, scratch_folder(spark, "deviations"), history=history)
+    job = alerts.BaselineDeviations(spark, output_folder(spark, "deviations"), history=history)
     return job.catch_up(backlog(spark, data_dir))
 
 
 def stream_warning_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the warnings that the same service follows with errors within 10 seconds."""
-    job = alerts.WarningEscalations(spark, scratch_folder(spark, "escalations"))
+    job = alerts.WarningEscalations(spark, output_folder(spark, "escalations"))
     return job.catch_up(backlog(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.functions.utc import HOUR
 from logtally.operators.counts import to_documents
 from logtally.operators.dashboard import View, error_status
+from logtally.plans.outputs import output_folder
 from logtally.plans.settings import CHARTED_SERVICES, RESTART_TIME
 from logtally.sources.datasets import table_path
-from logtally.sources.folders import scratch_folder
 from logtally.sources.results import ResultFolder
 from logtally.streaming.monitor import MonitorConfig, read_counts, run_monitor, start_afresh
 from logtally.streaming.replay import Replay
@@ -62,7 +62,7 @@ def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _config(spark: SparkSession, source: str) -> MonitorConfig:
-    home = scratch_folder(spark, "monitor")
+    home = output_folder(spark, "monitor")
     return MonitorConfig(
         source=source,
         error_target=f"{home}/error-counts",

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.jobs.emit import Emitter
 from logtally.operators import catalog, synthesis
 from logtally.operators.events import to_wire_format
+from logtally.plans.outputs import output_folder, write_output
 from logtally.sources.datasets import read_table
-from logtally.sources.folders import materialize, scratch_folder
 from logtally.sources.topics import open_topic
 
 
 def list_service_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one record per service with its actions in catalog order; returns the listing flat."""
     listing = catalog.service_listing(read_table(spark, data_dir, "scenarios"))
-    return catalog.flatten_listing(materialize(listing, "service-listing"))
+    return catalog.flatten_listing(write_output(listing, "service-listing"))
 
 
 def validate_emit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def validate_emit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emit_requested_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events that the valid requests ask for, and record the rejected requests."""
-    home = scratch_folder(spark, "emit")
+    home = output_folder(spark, "emit")
     emitter = Emitter(spark, open_topic(f"{home}/topic"), home)
     requests = read_table(spark, data_dir, "emit_requests")
     return emitter.serve(requests, read_table(spark, data_dir, "scenarios"))
@@ -35,7 +35,7 @@ def emit_requested_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored logs to a topic in the senders' wire format; returns each payload."""
     payloads = to_wire_format(read_table(spark, data_dir, "service_logs"))
-    open_topic(scratch_folder(spark, "topic")).publish(payloads)
+    open_topic(output_folder(spark, "topic")).publish(payloads)
     return payloads.select("log_id", "payload")
 
 
@@ -43,7 +43,7 @@ def generate_weighted_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a load-test table as large as the stored logs; returns how often each scenario came up."""
     scenarios = read_table(spark, data_dir, "scenarios")
     size = read_table(spark, data_dir, "service_logs").count()
-    events = materialize(synthesis.generate_logs(scenarios, size, "2024-03-06"), "generated-logs")
+    events = write_output(synthesis.generate_logs(scenarios, size, "2024-03-06"), "generated-logs")
     return synthesis.pick_report(events, scenarios, size)
 
 

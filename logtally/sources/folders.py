@@ -132,10 +132,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the planner the true
     size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows into an empty folder as Parquet, and scan that folder."""
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def _shared_root(spark: SparkSession) -> str:

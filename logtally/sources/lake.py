@@ -35,6 +35,8 @@ class Lake:
 
     def append(self, lines: DataFrame) -> None:
         """Add the values of ``line_text``, unchanged, as new files."""
+        if Folder(self.spark, self.path).has("_spark_metadata"):
+            raise ValueError(f"a stream writes to {self.path}; Spark would not read other files there")
         lines.select("line_text").write.mode("append").text(self.path, lineSep="\n")
 
     def lines(self) -> DataFrame:

@@ -116,18 +116,24 @@ class AppendTable(NumberedWrites):
 
 
 class DailyTable(NumberedWrites):
-    """A table with a folder per ``day``, in which a write replaces some days and keeps the others."""
+    """A table with a folder per ``day``, in which a write replaces some days and keeps the others.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
+    Rows are rebalanced before writing, which gives a small day one file and spreads a large day over
+    several tasks. Rows that already come ``in_day_order`` are spared that shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column, in_day_order: bool = False):
         super().__init__(spark, path, schema)
         self.day = day
+        self.in_day_order = in_day_order
         self.day_text = F.coalesce(day.cast("string"), F.lit(_UNDATED))
         self._contents: dict[int, list[str]] = {}
 
     def replace_days(self, rows: DataFrame, days: Collection[Day] = (), number: int | None = None) -> None:
         """Replace the days that occur in ``rows``. Any of ``days`` without rows becomes empty."""
-        # Rebalancing gives a small day one file and spreads a large day over several tasks.
-        by_day = self.typed(rows).withColumn("day", self.day_text).hint("rebalance", "day")
+        by_day = self.typed(rows).withColumn("day", self.day_text)
+        if not self.in_day_order:
+            by_day = by_day.hint("rebalance", "day")
         self.write(by_day, number, ["day"], [f"{_DAY_PREFIX}{day}" for day in days])
         self.release(needed={max(versions) for versions in self._versions().values()})
 

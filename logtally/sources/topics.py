@@ -5,7 +5,8 @@ and is published to from a ``payload`` column. Messages have no key.
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,36 +14,41 @@ from pyspark.sql import functions as F
 from logtally.schema import MESSAGE_SCHEMA
 from logtally.sources.folders import Folder, escape_glob, stream_pattern
 
-_KAFKA_SCHEME = "kafka://"
-
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the spark-sql-kafka package on the class path."""
+    """A Kafka topic. Needs the spark-sql-kafka package on the class path.
+
+    ``options`` go to the connector and override the defaults, as for security or ``minPartitions``.
+    """
 
     brokers: str
     name: str
-    starting: str = "latest"
     max_per_batch: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
 
     def read_options(self, position: str = "") -> dict[str, str]:
         """The source's options. Offsets lost to retention are skipped, not fatal."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
-            "startingOffsets": position or self.starting,
+            "startingOffsets": "latest",
             "failOnDataLoss": "false",
+            **self.options,
         }
+        if position:
+            options["startingOffsets"] = position
         if self.max_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_per_batch)
         return options
 
     def write_options(self) -> dict[str, str]:
         """The sink's options. A message counts as sent once all replicas have it."""
-        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all"}
+        defaults = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all"}
+        return defaults | self.options
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
@@ -111,13 +117,14 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(location: str, max_per_batch: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder of that path."""
-    if not location.startswith(_KAFKA_SCHEME):
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or in the folder of that path."""
+    address = urlsplit(location)
+    if address.scheme != "kafka":
         return FolderTopic(location, max_per_batch)
-    brokers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not brokers or not name:
-        raise ValueError(f"expected kafka://host:port/name, got {location}")
-    return KafkaTopic(brokers, name, max_per_batch=max_per_batch)
+    name = address.path.strip("/")
+    if not address.netloc or not name:
+        raise ValueError(f"expected kafka://host:port/name, got kafka://{address.netloc}{address.path}")
+    return KafkaTopic(address.netloc, name, max_per_batch, dict(parse_qsl(address.query)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

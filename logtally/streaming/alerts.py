@@ -20,13 +20,7 @@ from logtally.sources.folders import materialize
 from logtally.sources.tables import UpsertTable
 from logtally.streaming.carry import OpenEventsJob
 from logtally.streaming.series import WindowJob
-from logtally.streaming.windows import (
-    aggregate_windows,
-    all_events,
-    count_windows,
-    error_events,
-    watermarked,
-)
+from logtally.streaming.windows import aggregate_windows, all_events, count_windows, error_events
 
 
 @dataclass
@@ -38,7 +32,7 @@ class ThresholdAlerts(WindowJob):
     value_columns = "errors bigint, status string"
 
     def windows(self, messages: DataFrame) -> DataFrame:
-        counts = count_windows(error_events(messages), "errors", lateness_seconds=self.lateness_seconds)
+        counts = count_windows(self.tolerance.watermark(error_events(messages)), "errors")
         alerts = counts.where(F.col("errors") > self.warning)
         return alerts.withColumn("status", severity("errors", self.warning, self.critical))
 
@@ -61,7 +55,7 @@ class ErrorBursts(WindowJob):
             F.max("event_time").alias("last_error"),
             F.count("*").alias("errors"),
         ]
-        errors = watermarked(error_events(messages), self.lateness_seconds)
+        errors = self.tolerance.watermark(error_events(messages))
         return aggregate_windows(errors, extent, self.quiet_seconds)
 
     def read(self) -> DataFrame:
@@ -85,7 +79,7 @@ class BaselineDeviations(WindowJob):
         usual = named(self.history).groupBy("service").agg(*traffic("usual_events", "usual_errors"))
         events = lookup(named(all_events(messages)), materialize(usual, "baselines"), ["service"])
         baseline = [F.max(column).alias(column) for column in ("usual_events", "usual_errors")]
-        minutes = aggregate_windows(watermarked(events, self.lateness_seconds), traffic() + baseline, MINUTE)
+        minutes = aggregate_windows(self.tolerance.watermark(events), traffic() + baseline, MINUTE)
         above = wide("errors") * wide("usual_events") > wide("usual_errors") * wide("events") * self.factor
         return minutes.where(F.col("errors") > self.least_errors).withColumns(
             {

@@ -9,20 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.functions.utc import add_seconds, floor_time, utc_date
 from logtally.operators.events import decode, with_event_time
-from logtally.schema import (
-    LATENESS_SECONDS,
-    LOG_COLUMNS,
-    LOG_FIELDS,
-    MESSAGE_ID,
-    MESSAGE_ORDER,
-    MESSAGE_SCHEMA,
-    WINDOW_SECONDS,
-)
+from logtally.schema import LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA, WINDOW_SECONDS
 from logtally.sources.folders import escape_glob
 from logtally.sources.tables import AppendTable, SnapshotTable
 from logtally.streaming.carry import watermark_before
 from logtally.streaming.running import StreamJob, cached, write_batches
-from logtally.streaming.windows import all_events
+from logtally.streaming.windows import Tolerance, all_events
 
 
 @dataclass
@@ -56,7 +48,7 @@ class LateRows(StreamJob):
     """
 
     window_seconds: int = WINDOW_SECONDS
-    lateness_seconds: int = LATENESS_SECONDS
+    tolerance: Tolerance = Tolerance()
 
     @cached_property
     def table(self) -> AppendTable:
@@ -69,7 +61,7 @@ class LateRows(StreamJob):
         window_end = add_seconds(floor_time("event_time", self.window_seconds), self.window_seconds)
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            watermark = watermark_before(progress, batch_id, self.lateness_seconds)
+            watermark = watermark_before(progress, batch_id, self.tolerance)
             with cached(batch):
                 if watermark is not None:
                     late = batch.where(window_end <= watermark).withColumn("watermark", watermark)
@@ -79,7 +71,7 @@ class LateRows(StreamJob):
                 progress.replace(times.agg(F.max("event_time").alias("event_time")), batch_id)
 
         events = all_events(stream).select(*MESSAGE_ORDER, "payload", "service", "level", "event_time")
-        return write_batches(events, store)
+        return write_batches(self.tolerance.admit(events), store)
 
     def read(self) -> DataFrame:
         return self.table.read()

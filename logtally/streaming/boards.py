@@ -15,13 +15,14 @@ from logtally.functions.grading import is_error
 from logtally.functions.utc import MICROS_PER_SECOND, MINUTE
 from logtally.operators.catalog import with_verdict
 from logtally.operators.events import decode, named
-from logtally.operators.stats import FEED_SIZE, named_counters, recent, with_overall_rate
+from logtally.operators.stats import FEED_SIZE, as_record, named_counters, recent, with_overall_rate
 from logtally.schema import ENVELOPE_COLUMNS, LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER
 from logtally.sources.tables import SnapshotTable
 from logtally.streaming.running import StreamJob, write_batches, write_changes
 
 _FEED_SCHEMA = f"place int, {ENVELOPE_COLUMNS}, {LOG_COLUMNS}"
 _FEED_ENTRY = (*MESSAGE_ID, "broker_time", *LOG_FIELDS)
+_BUCKETS_PER_PLACE = 4
 
 
 @dataclass
@@ -82,6 +83,10 @@ class LiveStats(StreamJob):
         """The snapshot's events, with the newest in first place."""
         return self.snapshots.read(before).where(F.isnull("counter")).select("place", *_FEED_ENTRY)
 
+    def record(self) -> DataFrame:
+        """The snapshot as the one record that a status page polls."""
+        return as_record(self._counters(), self.latest_events())
+
     def _counters(self, before: int | None = None) -> DataFrame:
         return self.snapshots.read(before).where(F.isnull("place")).select("counter", "name", "events")
 
@@ -99,7 +104,9 @@ class ServiceLiveness(StreamJob):
     @cached_property
     def board(self) -> SnapshotTable:
         """The board after each batch."""
-        schema = "service string, last_seen timestamp, last_level string, last_error timestamp, silent boolean"
+        schema = (
+            "service string, last_seen timestamp, last_level string, last_error timestamp, silent boolean"
+        )
         return SnapshotTable(self.spark, f"{self.folder}/board", schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -143,8 +150,16 @@ class CatalogCheck(StreamJob):
 
 
 def _advance_feed(feed: DataFrame, messages: DataFrame, size: int) -> DataFrame:
-    """The feed after these messages. Only the ``size`` newest of them are ever decoded."""
-    newest = recent(messages.select(*MESSAGE_ORDER).distinct(), MESSAGE_ORDER, size)
-    arrivals = messages.join(F.broadcast(newest), list(MESSAGE_ORDER), "left_semi").distinct()
-    entries = feed.select(*_FEED_ENTRY).unionByName(decode(arrivals).select(*_FEED_ENTRY))
+    """The feed after these messages, of which only a few are shuffled and decoded.
+
+    The messages are hashed into buckets. The newest ones of ``size`` buckets are that many different
+    messages, so nothing older than all of these can make the feed.
+    """
+    bucket = F.pmod(F.xxhash64(*MESSAGE_ID), size * _BUCKETS_PER_PLACE)
+    newest = messages.groupBy(bucket).agg(F.unix_micros(F.max("broker_time")).alias("arrival"))
+    leaders = newest.orderBy(F.desc("arrival")).take(size)
+    if len(leaders) == size:
+        messages = messages.where(F.col("broker_time") >= F.timestamp_micros(F.lit(leaders[-1].arrival)))
+    arrivals = decode(recent(messages.distinct(), MESSAGE_ORDER, size))
+    entries = feed.select(*_FEED_ENTRY).unionByName(arrivals.select(*_FEED_ENTRY))
     return recent(entries.distinct(), MESSAGE_ORDER, size)

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.functions.utc import add_seconds
-from logtally.schema import ENVELOPE_COLUMNS, LATENESS_SECONDS
+from logtally.schema import ENVELOPE_COLUMNS
 from logtally.sources.folders import scratch_scope
 from logtally.sources.tables import SnapshotTable, UpsertTable
 from logtally.streaming.running import StreamJob, write_batches
+from logtally.streaming.windows import Tolerance
 
 
-def watermark_before(table: SnapshotTable, batch_id: int, lateness_seconds: int) -> Column | None:
+def watermark_before(table: SnapshotTable, batch_id: int, tolerance: Tolerance) -> Column | None:
     """The greatest ``event_time`` that earlier batches left in the table, minus the lateness."""
     if not any(number < batch_id for number in table.numbers()):
         return None
     latest = table.read(before=batch_id).agg(F.unix_micros(F.max("event_time"))).first()[0]
-    return None if latest is None else add_seconds(F.timestamp_micros(F.lit(latest)), -lateness_seconds)
+    return None if latest is None else add_seconds(F.timestamp_micros(F.lit(latest)), -tolerance.late_seconds)
 
 
 @dataclass
@@ -37,7 +38,7 @@ class OpenEventsJob(StreamJob):
     late if it only arrives by then. A redelivered message is taken once.
     """
 
-    lateness_seconds: int = LATENESS_SECONDS
+    tolerance: Tolerance = Tolerance()
     event_columns: ClassVar[str]
 
     @property
@@ -65,14 +66,15 @@ class OpenEventsJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self.table.create()
-        return write_batches(self.open_events.typed(self.events(stream)), self._store)
+        events = self.tolerance.admit(self.events(stream))
+        return write_batches(self.open_events.typed(events), self._store)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         events = self.open_events.read(before=batch_id).unionByName(batch)
-        watermark = watermark_before(self.open_events, batch_id, self.lateness_seconds)
+        watermark = watermark_before(self.open_events, batch_id, self.tolerance)
         if watermark is not None:
             events = events.where(self.closes() > watermark)
         self.open_events.replace(events.distinct(), batch_id)

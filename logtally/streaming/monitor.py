@@ -5,6 +5,7 @@ keeps the two together: new checkpoints count batches from zero again, and old r
 those for replays. Starting resumes the last run; only ``start_afresh`` begins another.
 """
 
+import json
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
@@ -13,23 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logtally.schema import LATENESS_SECONDS, TRIGGER_SECONDS, WINDOW_SECONDS
+from logtally.schema import TRIGGER_SECONDS, WINDOW_SECONDS
 from logtally.sources.folders import Folder
 from logtally.sources.results import ResultFolder, Target, last_run_among, open_target, run_name
 from logtally.sources.topics import open_topic
 from logtally.streaming.running import BatchHandler, launch, supervise, write_changes
-from logtally.streaming.windows import (
-    all_events,
-    count_both,
-    count_windows,
-    error_events,
-    watermarked,
-)
+from logtally.streaming.windows import Tolerance, all_events, count_both, count_windows, error_events
 
 _MEASURES = {"errors": "error_count", "requests": "request_count"}
 _EVENTS = {"errors": error_events, "requests": all_events}
-_SINGLE_PASS = "both"
-_POSITION_NOTE = "start-position"
+_START_NOTE = "start.json"
+_FIXED_FOR_A_RUN = ("window_seconds", "single_pass")
 
 
 @dataclass(frozen=True)
@@ -42,7 +37,7 @@ class MonitorConfig:
 
     Each series normally has its own checkpoint and watermark, so a late error can still be counted
     when its request no longer is. With ``single_pass`` one query feeds both: the topic is read and
-    parsed once, and errors never exceed requests. Changing that needs a fresh start.
+    parsed once, and errors never exceed requests. Changing that or the window needs a fresh start.
     """
 
     source: str
@@ -50,7 +45,7 @@ class MonitorConfig:
     request_target: str | None
     checkpoint: str
     window_seconds: int = WINDOW_SECONDS
-    lateness_seconds: int = LATENESS_SECONDS
+    tolerance: Tolerance = Tolerance()
     trigger_seconds: int | None = TRIGGER_SECONDS
     max_per_batch: int | None = None
     single_pass: bool = False
@@ -73,22 +68,12 @@ def run_monitor(spark: SparkSession, config: MonitorConfig) -> None:
 
 def start_monitor(spark: SparkSession, config: MonitorConfig) -> list[StreamingQuery]:
     """Start the monitor in the background, creating its tables or resuming from its checkpoints."""
-    targets = _targets(spark, config)
-    checkpoints = Folder(spark, config.checkpoint)
-    run = _last_run(checkpoints)
-    if any(target.last_run() > run for target in targets.values()):
-        raise ValueError(f"{config.checkpoint} has no checkpoint for the results; start afresh")
-    if not run:
-        run = 1
-        (checkpoints / run_name(run)).write_note(_POSITION_NOTE, "")
-    home = checkpoints / run_name(run)
-
+    run = _run_to_resume(spark, config)
+    home = Folder(spark, config.checkpoint) / run_name(run)
     topic = open_topic(config.source, config.max_per_batch)
-    messages = topic.read_stream(spark, home.read_note(_POSITION_NOTE))
-    stores = {series: target.open_run(run).upsert for series, target in targets.items()}
+    messages = topic.read_stream(spark, _read_start(home)["position"])
+    stores = {series: target.open_run(run).upsert for series, target in _targets(spark, config).items()}
     writers = (_one_writer if config.single_pass else _writer_per_series)(messages, stores, config)
-    if any(home.has(name) for name in (_MEASURES if config.single_pass else [_SINGLE_PASS])):
-        raise ValueError("single_pass differs from the run being resumed; start afresh")
     with ExitStack() as on_failure:
         queries = []
         for name, writer in writers.items():
@@ -101,10 +86,9 @@ def start_monitor(spark: SparkSession, config: MonitorConfig) -> list[StreamingQ
 def start_afresh(spark: SparkSession, config: MonitorConfig) -> None:
     """Begin a new run while the monitor is stopped: empty results, no checkpoints, no backlog."""
     targets = _targets(spark, config).values()
-    checkpoints = Folder(spark, config.checkpoint)
-    run = 1 + max(_last_run(checkpoints), *(target.last_run() for target in targets))
-    position = open_topic(config.source).end_position(spark)
-    (checkpoints / run_name(run)).write_note(_POSITION_NOTE, position)
+    last_run = _last_run(Folder(spark, config.checkpoint))
+    run = 1 + max(last_run, *(target.last_run() for target in targets))
+    _record_start(spark, config, run, open_topic(config.source).end_position(spark))
     for target in targets:
         target.open_run(run)
 
@@ -124,17 +108,43 @@ def _targets(spark: SparkSession, config: MonitorConfig) -> dict[str, Target]:
 
 
 def _last_run(checkpoints: Folder) -> int:
-    return last_run_among([n for n in checkpoints.names() if (checkpoints / n).has(_POSITION_NOTE)])
+    return last_run_among([name for name in checkpoints.names() if (checkpoints / name).has(_START_NOTE)])
+
+
+def _run_to_resume(spark: SparkSession, config: MonitorConfig) -> int:
+    """The last run, or a first one. Refuses what would silently mix up counts."""
+    checkpoints = Folder(spark, config.checkpoint)
+    run = _last_run(checkpoints)
+    if any(target.last_run() > run for target in _targets(spark, config).values()):
+        raise ValueError(f"{config.checkpoint} has no checkpoint for the results; start afresh")
+    if not run:
+        _record_start(spark, config, run=1, position="")
+        return 1
+    start = _read_start(checkpoints / run_name(run))
+    for setting in _FIXED_FOR_A_RUN:
+        if start[setting] != getattr(config, setting):
+            raise ValueError(f"the run began with {setting}={start[setting]}; start afresh to change that")
+    return run
+
+
+def _record_start(spark: SparkSession, config: MonitorConfig, run: int, position: str) -> None:
+    start = {"position": position} | {setting: getattr(config, setting) for setting in _FIXED_FOR_A_RUN}
+    (Folder(spark, config.checkpoint) / run_name(run)).write_note(_START_NOTE, json.dumps(start))
+
+
+def _read_start(home: Folder) -> dict:
+    return json.loads(home.read_note(_START_NOTE))
 
 
 def _writer_per_series(
     messages: DataFrame, stores: dict[str, BatchHandler], config: MonitorConfig
 ) -> dict[str, DataStreamWriter]:
-    timing = (config.window_seconds, config.lateness_seconds)
-    return {
-        series: write_changes(count_windows(_EVENTS[series](messages), _MEASURES[series], *timing), store)
-        for series, store in stores.items()
-    }
+    writers = {}
+    for series, store in stores.items():
+        events = config.tolerance.watermark(_EVENTS[series](messages))
+        counts = count_windows(events, _MEASURES[series], config.window_seconds)
+        writers[series] = write_changes(counts, store)
+    return writers
 
 
 def _one_writer(
@@ -147,5 +157,5 @@ def _one_writer(
             if not counted.isEmpty():
                 store(counted, batch_id)
 
-    events = watermarked(all_events(messages), config.lateness_seconds)
-    return {_SINGLE_PASS: write_changes(count_both(events, config.window_seconds), store_each)}
+    events = config.tolerance.watermark(all_events(messages))
+    return {"both": write_changes(count_both(events, config.window_seconds), store_each)}

@@ -1,5 +1,6 @@
 """Starting, resuming and awaiting streaming queries."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from logtally.schema import TRIGGER_SECONDS
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
+_ROWS_PER_FILE = 100_000
 
 
 def launch(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int | None) -> StreamingQuery:
@@ -38,13 +40,13 @@ def write_changes(aggregates: DataFrame, store: BatchHandler, mode: str = "updat
     """Hand each batch of a stateful stream to ``store``, unless it is empty.
 
     Counting the cached batch runs every state partition exactly once. Spark requires that even of
-    a replayed batch, which ``store`` will skip.
+    a replayed batch, which ``store`` will skip. The count also lets a small batch become one file.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if batch.count():
-                store(batch, batch_id)
+            if size := batch.count():
+                store(batch.coalesce(math.ceil(size / _ROWS_PER_FILE)), batch_id)
 
     return aggregates.writeStream.outputMode(mode).foreachBatch(handle)
 

@@ -17,17 +17,17 @@ from logtally.operators.counts import traffic
 from logtally.operators.documents import DOCUMENT_KEY, current
 from logtally.operators.events import decode
 from logtally.operators.latency import PERCENTS, measured
-from logtally.schema import LATENESS_SECONDS, MESSAGE_ID, WINDOW_KEY
+from logtally.schema import MESSAGE_ID, MESSAGE_ORDER, WINDOW_KEY
 from logtally.sources.folders import escape_glob
 from logtally.sources.tables import AppendTable, UpsertTable
 from logtally.streaming.running import StreamJob, write_batches, write_changes
 from logtally.streaming.windows import (
+    Tolerance,
     aggregate_windows,
     all_events,
     count_both,
     count_windows,
     error_events,
-    watermarked,
 )
 
 _WINDOW_COLUMNS = "window_start timestamp, service string"
@@ -38,7 +38,7 @@ _BOTH_COUNTS = "request_count bigint, error_count bigint"
 class WindowJob(StreamJob):
     """Keeps one row per window and service, and updates it in place whenever it changes."""
 
-    lateness_seconds: int = LATENESS_SECONDS
+    tolerance: Tolerance = Tolerance()
     value_columns: ClassVar[str]
 
     @abstractmethod
@@ -67,7 +67,7 @@ class SlidingErrorRate(WindowJob):
     value_columns = "events bigint, errors bigint, error_rate double, alarm boolean"
 
     def windows(self, messages: DataFrame) -> DataFrame:
-        events = watermarked(all_events(messages), self.lateness_seconds)
+        events = self.tolerance.watermark(all_events(messages))
         counts = aggregate_windows(events, traffic(), self.window_seconds, self.slide_seconds)
         return counts.select("*", *rate_columns("errors", "events"))
 
@@ -83,7 +83,7 @@ class HourlyLatency(WindowJob):
     value_columns = "timed bigint, " + ", ".join(f"p{percent}_ms int" for percent in PERCENTS)
 
     def windows(self, messages: DataFrame) -> DataFrame:
-        events = watermarked(measured(decode(messages)), self.lateness_seconds)
+        events = self.tolerance.watermark(measured(decode(messages)))
         sketch = F.percentile_approx("response_time_ms", [p / 100 for p in PERCENTS], self.accuracy)
         hours = aggregate_windows(events, [F.count("*").alias("timed"), sketch.alias("ms")], HOUR)
         return hours.withColumns({f"p{p}_ms": F.col("ms")[i] for i, p in enumerate(PERCENTS)})
@@ -106,9 +106,9 @@ class DeduplicatedCounts(WindowJob):
                 rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
                 yield from rows.aggregate([]).to_batches()
 
-        events = all_events(messages).select(*MESSAGE_ID, "event_time", "service", "level")
+        events = all_events(messages).select(*MESSAGE_ORDER, "event_time", "service", "level")
         thinned = events.mapInArrow(drop_nearby_copies, events.schema)
-        distinct = watermarked(thinned, self.lateness_seconds).dropDuplicates([*MESSAGE_ID, "clock"])
+        distinct = self.tolerance.watermark(thinned).dropDuplicates([*MESSAGE_ID, "clock"])
         return count_both(distinct)
 
 
@@ -116,7 +116,7 @@ class DeduplicatedCounts(WindowJob):
 class CountVersions(StreamJob):
     """An append-only history that repeats a window's running error count whenever it changes."""
 
-    lateness_seconds: int = LATENESS_SECONDS
+    tolerance: Tolerance = Tolerance()
 
     @cached_property
     def history(self) -> AppendTable:
@@ -128,9 +128,8 @@ class CountVersions(StreamJob):
         def store(changes: DataFrame, batch_id: int) -> None:
             self.history.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-        errors = error_events(stream)
-        counts = count_windows(errors, "error_count", lateness_seconds=self.lateness_seconds)
-        return write_changes(counts, store)
+        errors = self.tolerance.watermark(error_events(stream))
+        return write_changes(count_windows(errors, "error_count"), store)
 
     def read(self) -> DataFrame:
         return self.history.read()
@@ -140,10 +139,10 @@ class CountVersions(StreamJob):
 class ClosedWindows(StreamJob):
     """Each window's final counts, appended exactly once when the watermark has passed its end."""
 
-    lateness_seconds: int = LATENESS_SECONDS
+    tolerance: Tolerance = Tolerance()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        counts = count_both(watermarked(all_events(stream), self.lateness_seconds))
+        counts = count_both(self.tolerance.watermark(all_events(stream)))
         sink = counts.drop("window_end").writeStream.outputMode("append").format("parquet")
         return sink.option("path", f"{self.folder}/windows")
 

@@ -1,6 +1,7 @@
 """Event-time windows per service on a stream."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,33 @@ def error_events(messages: DataFrame) -> DataFrame:
     return timed(decode_levels(messages, ERROR))
 
 
-def watermarked(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Add ``clock``, the event time on which the stream's watermark is kept.
+@dataclass(frozen=True)
+class Tolerance:
+    """How far from the stream's progress an event's time may be.
 
-    Spark's first watermark is the epoch, so it would drop events from before 1970 as late even in
-    the first batch. On this clock they happen just after the epoch.
+    A window stays open until an event ``late_seconds`` past its end has been seen. One sender whose
+    clock is years ahead would thus close every window; ``early_seconds`` guards against that by
+    ignoring events dated further than that after their arrival at the broker.
     """
-    clock = F.greatest("event_time", F.timestamp_micros(F.lit(1)))
-    return events.withColumn("clock", clock).withWatermark("clock", f"{lateness_seconds} seconds")
+
+    late_seconds: int = LATENESS_SECONDS
+    early_seconds: int | None = None
+
+    def admit(self, events: DataFrame) -> DataFrame:
+        """The events that are not too early."""
+        if self.early_seconds is None:
+            return events
+        return events.where(F.col("event_time") <= add_seconds("broker_time", self.early_seconds))
+
+    def watermark(self, events: DataFrame) -> DataFrame:
+        """The admitted events with ``clock``, the event time on which the watermark is kept.
+
+        Spark's first watermark is the epoch, so it would drop events from before 1970 as late even
+        in the first batch. On this clock they happen just after the epoch.
+        """
+        clock = F.greatest("event_time", F.timestamp_micros(F.lit(1)))
+        clocked = self.admit(events).withColumn("clock", clock)
+        return clocked.withWatermark("clock", f"{self.late_seconds} seconds")
 
 
 def aggregate_windows(
@@ -37,7 +57,7 @@ def aggregate_windows(
     seconds: int = WINDOW_SECONDS,
     slide_seconds: int | None = None,
 ) -> DataFrame:
-    """Aggregate ``watermarked`` events per ``window_start``, ``window_end`` and service.
+    """Aggregate watermarked events per ``window_start``, ``window_end`` and service.
 
     Tasks aggregate before the shuffle, so a hot service costs one state row per window like any
     other. A window's state is dropped once the watermark passes its end.
@@ -54,17 +74,11 @@ def aggregate_windows(
     )
 
 
-def count_windows(
-    events: DataFrame,
-    measure: str,
-    seconds: int = WINDOW_SECONDS,
-    lateness_seconds: int = LATENESS_SECONDS,
-) -> DataFrame:
-    """The running number of events per window and service, called ``measure``."""
-    counted = [F.count("*").alias(measure)]
-    return aggregate_windows(watermarked(events, lateness_seconds), counted, seconds)
+def count_windows(events: DataFrame, measure: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The running number of watermarked events per window and service, called ``measure``."""
+    return aggregate_windows(events, [F.count("*").alias(measure)], seconds)
 
 
 def count_both(events: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The running ``request_count`` and ``error_count`` of ``watermarked`` events."""
+    """The running ``request_count`` and ``error_count`` of watermarked events."""
     return aggregate_windows(events, traffic("request_count", "error_count"), seconds)

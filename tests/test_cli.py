@@ -1,10 +1,16 @@
 """The command line, from generated events to the chart."""
 
+import json
+from collections import Counter
+
 import pytest
 
 from logtally.cli import build_parser, main
+from logtally.jobs.ingest import CompactedLake
 from logtally.plans.index import all_queries
+from logtally.plans.outputs import OUTPUT_DIR_SETTING
 from tests.comparing import records
+from tests.made_up import event
 
 
 @pytest.fixture
@@ -20,29 +26,47 @@ def run(spark, tmp_path_factory):
 
 
 def test_events_travel_from_the_senders_to_the_chart_and_the_lake(spark, run, tmp_path):
-    topic = ("--topic", str(tmp_path / "topic"))
-    main(["generate", *topic, "--size", "600", "--start", "2024-01-01"], spark)
-    burst = run("emit", "auth-service", "--action", "db-timeout", "--count", 40, *topic, "--folder", tmp_path / "emit")
+    topic = f"--topic={tmp_path / 'topic'}"
+    main(["generate", topic, "--size=600", "--start=2024-01-01"], spark)
+    burst = run("emit", "auth-service", "--action=db-timeout", "--count=40", topic, "--folder", tmp_path)
     assert [e["level"] for e in burst] == ["ERROR"] * 40
 
     folders = [f"--{name}={tmp_path / name}" for name in ("errors", "requests", "checkpoint")]
-    main(["monitor", *topic, *folders, "--once"], spark)
-    chart = run("chart", tmp_path / "err*", "--start", "2024-01-01", "--end", "2124-01-01")
-    counters = {row["name"]: row["events"] for row in run("stream", "stats", tmp_path / "stats", *topic, "--once")}
+    main(["monitor", topic, *folders, "--once"], spark)
+    chart = run("chart", tmp_path / "err*", "--start=2024-01-01", "--end=2124-01-01")
+    stats = run("stream", "stats", tmp_path / "stats", topic, "--once")
+    counters = {row["name"]: row["events"] for row in stats}
     assert counters[None] == 640 and counters["ERROR"] == sum(row["errors"] for row in chart)
-    assert len(run("show", "stats", tmp_path / "stats")) == len(counters)
-    assert len(run("peek-topic", *topic)) == len(run("peek-results", tmp_path / "errors")) == 5
+    assert run("show", "stats", tmp_path / "stats") == stats
+    assert len(run("peek-topic", topic)) == len(run("peek-results", tmp_path / "errors")) == 5
 
-    run("stream", "archive", tmp_path / "archive", *topic, "--once")
+    run("stream", "archive", tmp_path / "archive", topic, "--once")
     try:
-        assert run("sql", tmp_path / "archive/lake", "SELECT count(*) n FROM logs_db.service_logs") == [{"n": 640}]
+        answer = run("sql", tmp_path / "archive/lake", "SELECT count(*) AS n FROM logs_db.service_logs")
     finally:
         spark.sql("DROP TABLE logs_db.service_logs")
+    assert answer == [{"n": 640}]
 
-    main(["monitor", *topic, *folders, "--once", "--fresh"], spark)
+    main(["monitor", topic, *folders, "--once", "--fresh"], spark)
     assert run("peek-results", tmp_path / "errors") == []
 
 
+def test_lines_are_published_validated_repaired_and_compacted(spark, run, tmp_path):
+    # The last line is deliberately cut off.
+    lines = [json.dumps(event(1)), json.dumps(event(2, level="LOUD")), '{"service":']
+    (tmp_path / "all.json").write_text("\n".join(lines))
+    (tmp_path / "lake").mkdir()
+    (tmp_path / "lake" / "some.json").write_text(lines[0])
+    topic = f"--topic={tmp_path / 'topic'}"
+
+    main(["publish", str(tmp_path / "all.json"), topic], spark)
+    reasons = run("validate", tmp_path / "validated", topic)
+    assert reasons == [{"reason": "bad_level", "count": 1}, {"reason": "not_object", "count": 1}]
+    assert [row["line_text"] for row in run("repair", tmp_path / "lake", topic)] == [lines[1]]
+    main(["compact", str(tmp_path / "lake"), str(tmp_path / "table")], spark)
+    assert CompactedLake(spark, str(tmp_path / "table")).events().count() == 2
+
+
 def test_a_bad_emit_request_fails_with_its_reason(run, tmp_path):
     with pytest.raises(SystemExit, match="unknown_action"):
         run("emit", "auth-service", "--action", "refund", "--topic", tmp_path / "topic", "--folder", tmp_path)
@@ -55,6 +79,16 @@ def test_queries_are_listed_with_their_purpose_and_run_by_name(run, rough_dir, c
     assert [len(row["actions"]) for row in run("services")] == [5, 5, 5]
 
 
+def test_a_querys_tables_can_be_kept(spark, run, rough_dir, tmp_path):
+    try:
+        flat = run("query", "list_service_actions", rough_dir, "--keep", tmp_path)
+    finally:
+        spark.conf.unset(OUTPUT_DIR_SETTING)
+    listing = spark.read.parquet(str(tmp_path / "service-listing-*")).collect()
+    assert {row.service: len(row.actions) for row in listing} == Counter(row["service"] for row in flat)
+
+
 def test_default_locations_come_from_the_environment():
-    args = build_parser({"KAFKA_TOPIC": "logs", "ES_PORT": "9201"}).parse_args(["monitor", "--checkpoint", "c"])
+    parser = build_parser({"KAFKA_TOPIC": "logs", "ES_PORT": "9201"})
+    args = parser.parse_args(["monitor", "--checkpoint=c"])
     assert (args.topic, args.errors) == ("kafka://kafka:9092/logs", "es://elasticsearch:9201/error-counts")

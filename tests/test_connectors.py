@@ -57,16 +57,17 @@ def test_a_kafka_stream_starts_at_the_end_and_tolerates_lost_offsets(spark):
     options = session.readStream.format("kafka").options
     options().load.return_value = spark.createDataFrame([(None, b"{}", "logs", 3, 9, made_up.START)], schema)
 
-    topic = open_topic("kafka://one:9092/logs", max_per_batch=500)
+    topic = open_topic("kafka://one:9092/logs?kafka.security.protocol=SSL", max_per_batch=500)
+    connection = {"kafka.bootstrap.servers": "one:9092", "kafka.security.protocol": "SSL"}
     assert rows(topic.read_stream(session)) == [(3, 9, moment(0), b"{}")]
     assert options.call_args.kwargs == {
-        "kafka.bootstrap.servers": "one:9092",
+        **connection,
         "subscribe": "logs",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "500",
     }
-    assert topic.write_options() == {"kafka.bootstrap.servers": "one:9092", "topic": "logs", "kafka.acks": "all"}
+    assert topic.write_options() == {**connection, "topic": "logs", "kafka.acks": "all"}
 
 
 def test_each_run_gets_a_typed_index_behind_the_alias(monkeypatch):

@@ -11,6 +11,7 @@ from logtally.sources.tables import UpsertTable
 from logtally.sources.topics import FolderTopic
 from logtally.streaming.monitor import MonitorConfig, read_counts, run_monitor, start_afresh, start_monitor
 from logtally.streaming.running import supervise
+from logtally.streaming.windows import Tolerance
 from tests.comparing import rows
 from tests.crashing import crash_after
 from tests.made_up import event, messages, moment
@@ -89,11 +90,17 @@ def test_a_fresh_start_needs_neither_results_nor_messages(spark, config):
     assert step(spark, config, event(1, level="WARN")) == {("requests", 0): 1}
 
 
-def test_results_are_never_resumed_with_other_checkpoints(spark, config, tmp_path):
+def test_results_are_never_resumed_with_other_checkpoints_or_windows(spark, config, tmp_path):
     step(spark, config, event(1))
-    for changed in (replace(config, checkpoint=str(tmp_path / "other")), replace(config, single_pass=True)):
+    for change in ({"checkpoint": str(tmp_path / "other")}, {"single_pass": True}, {"window_seconds": 60}):
         with pytest.raises(ValueError, match="start afresh"):
-            run_monitor(spark, changed)
+            run_monitor(spark, replace(config, **change))
+
+
+def test_a_clock_far_ahead_can_be_kept_from_closing_all_windows(spark, config):
+    config = replace(config, request_target=None, tolerance=Tolerance(early_seconds=60))
+    step(spark, config, event(1), event(10**8))
+    assert step(spark, config, event(2)) == {("errors", 0): 2}
 
 
 def test_the_run_ends_when_either_series_stops(spark, config):

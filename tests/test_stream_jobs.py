@@ -95,7 +95,11 @@ def test_the_archive_has_a_folder_per_date_and_serves_as_a_lake(spark, tmp_path)
     runs.send(event(1, message=None))
     assert len({file.parent for file in first_files}) == 3
     assert all(file.stat().st_mtime_ns == written for file, written in first_files.items())
-    assert rows(Lake(spark, str(lake)).logs().select("message")) == [(None,), (None,), ("",), ("two\nlines",)]
+
+    as_lake = Lake(spark, str(lake))
+    assert rows(as_lake.logs().select("message")) == [(None,), (None,), ("",), ("two\nlines",)]
+    with pytest.raises(ValueError, match="a stream writes"):
+        as_lake.append(as_lake.lines())
 
 
 def test_a_window_is_written_once_and_only_when_it_has_closed(spark, tmp_path):
@@ -166,7 +170,10 @@ def test_a_snapshot_holds_the_counters_and_the_latest_events(spark, tmp_path):
     runs.send(*(event(message=f"new {n}", level="INFO") for n in range(40)), arrival=9)
     counters = runs.send(*(event(message=f"old {n}") for n in range(20)), arrival=1)
     assert ("total", None, 60, 33.3, True) in rows(counters)
-    latest = [row["message"] for row in records(runs.job().latest_events())]
+    (record,) = runs.job().record().collect()
+    assert (record.total, dict(record.by_service)) == (60, {"a": 60})
+    assert dict(record.by_level) == {"ERROR": 20, "INFO": 40}
+    latest = [entry.message for entry in record.recent_logs]
     assert latest == [f"new {n}" for n in range(39, -1, -1)] + [f"old {n}" for n in range(19, 9, -1)]
 
 
