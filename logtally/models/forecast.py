@@ -1,4 +1,9 @@
-"""Forecast each service's hourly request volume."""
+"""Forecast each service's hourly request volume.
+
+A prediction is the service's volume times the fleet's rhythm for that hour on a weekday or a
+weekend, corrected by how the service itself departs from that rhythm. Bursts do not recur, so they
+are clipped before fitting.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,57 +16,55 @@ from logtally.sources.folders import materialize
 
 # A service departs from the fleet's rhythm as far as its own events outweigh this many.
 _PRIOR_EVENTS = 20.0
+_SATURDAY = 5
 
 
 def forecast_requests(logs: DataFrame, start: Instant, cutoff: Instant, end: Instant) -> DataFrame:
     """Learn from the hours ``start`` to ``cutoff`` and predict those up to ``end``.
 
-    A prediction is the service's volume times the fleet's rhythm for that hour on a weekday or a
-    weekend, corrected by how the service itself departs from it. Bursts do not recur, so they are
-    clipped before fitting. ``actual`` is returned for judging the forecast and never reaches it.
+    ``actual`` is returned for judging the forecast and never reaches it.
     """
-    bounds = [int(instant(bound).timestamp()) for bound in (start, cutoff, end)]
-    if any(bound % HOUR for bound in bounds) or bounds != sorted(set(bounds)):
+    hours = materialize(_with_observed(_hourly_grid(logs, start, cutoff, end)), "hourly-requests")
+    volume = zero_if_null(F.try_divide(_training_sum("observed"), _training_sum("rhythm")))
+    return (
+        hours.join(F.broadcast(_fleet_rhythm(hours)), ["weekend", "hour"])
+        .withColumn("expected", volume * F.col("rhythm"))
+        .withColumn("predicted", F.col("expected") * _correction("hour") * _correction("weekend"))
+        .where(~F.col("is_training"))
+        .select("service", "hour_start", "actual", "predicted")
+    )
+
+
+def _hourly_grid(logs: DataFrame, start: Instant, cutoff: Instant, end: Instant) -> DataFrame:
+    """The ``actual`` count of every hour, for each service that logged before the cutoff."""
+    first, middle, last = (int(instant(bound).timestamp()) for bound in (start, cutoff, end))
+    if first % HOUR or middle % HOUR or last % HOUR or not first < middle < last:
         raise ValueError("start, cutoff and end must be whole hours in increasing order")
     is_training = F.col("hour_start") < at(cutoff)
     events = timed(named(logs)).where(in_period("event_time", start, end))
-    counts = by_bucket(events, HOUR, "hour_start").agg(F.count("*").alias("actual"))
+    counts = by_bucket(events, HOUR, "hour_start").count()
 
-    # A service's list has one entry per hour of the period, so it is short.
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_start", "actual")))
+    # A service's map has at most one entry per hour of the period.
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_start", "count")))
     services = counts.groupBy("service").agg(by_hour.alias("by_hour"), F.bool_or(is_training).alias("known"))
-    every_hour = F.sequence(F.lit(bounds[0]), F.lit(bounds[2] - HOUR), F.lit(HOUR))
-    grid = (
-        services.where("known")
-        .withColumn("hour_start", F.explode(F.transform(every_hour, F.timestamp_seconds)))
-        .select(
-            "service",
-            "hour_start",
-            zero_if_null(F.try_element_at("by_hour", F.col("hour_start"))).alias("actual"),
-            utc_hour("hour_start").alias("hour"),
-            (F.weekday(utc_date("hour_start")) >= 5).alias("weekend"),
-        )
+    every_hour = F.transform(F.sequence(F.lit(first), F.lit(last - HOUR), F.lit(HOUR)), F.timestamp_seconds)
+    grid = services.where("known").withColumn("hour_start", F.explode(every_hour))
+    return grid.select(
+        "service",
+        "hour_start",
+        zero_if_null(F.try_element_at("by_hour", F.col("hour_start"))).alias("actual"),
+        is_training.alias("is_training"),
+        utc_hour("hour_start").alias("hour"),
+        (F.weekday(utc_date("hour_start")) >= _SATURDAY).alias("weekend"),
     )
-    seen = F.when(is_training, F.col("actual"))
-    usual = F.median(seen).over(Window.partitionBy("service", "hour"))
-    clipped = F.when(is_training, F.least(seen, 2 * usual + 3 * F.sqrt(usual) + 3))
-    hours = materialize(grid.withColumn("observed", clipped), "hourly-requests")
-
-    def training_sum(value: str, *keys: str) -> Column:
-        total = F.sum(F.when(is_training, F.col(value))).over(Window.partitionBy("service", *keys))
-        return zero_if_null(total)
 
-    def correction(key: str) -> Column:
-        return (training_sum("observed", key) + _PRIOR_EVENTS) / (training_sum("expected", key) + _PRIOR_EVENTS)
 
-    volume = zero_if_null(F.try_divide(training_sum("observed"), training_sum("rhythm")))
-    return (
-        hours.join(F.broadcast(_fleet_rhythm(hours)), ["weekend", "hour"])
-        .withColumn("expected", volume * F.col("rhythm"))
-        .withColumn("predicted", F.col("expected") * correction("hour") * correction("weekend"))
-        .where(~is_training)
-        .select("service", "hour_start", "actual", "predicted")
-    )
+def _with_observed(grid: DataFrame) -> DataFrame:
+    """Add ``observed``: a training hour's count, cut at twice the usual one plus chance variation."""
+    seen = F.when(F.col("is_training"), F.col("actual"))
+    usual = F.median(seen).over(Window.partitionBy("service", "hour"))
+    ceiling = 2 * usual + 3 * (F.sqrt(usual) + 1)
+    return grid.withColumn("observed", F.when(F.col("is_training"), F.least("actual", ceiling)))
 
 
 def _fleet_rhythm(hours: DataFrame) -> DataFrame:
@@ -69,3 +72,14 @@ def _fleet_rhythm(hours: DataFrame) -> DataFrame:
     means = hours.groupBy("weekend", "hour").agg(F.avg("observed").alias("rhythm"))
     either_kind = F.avg("rhythm").over(Window.partitionBy("hour"))
     return means.withColumn("rhythm", F.coalesce("rhythm", either_kind, F.lit(0.0)))
+
+
+def _training_sum(value: str, *keys: str) -> Column:
+    in_training = F.when(F.col("is_training"), F.col(value))
+    return zero_if_null(F.sum(in_training).over(Window.partitionBy("service", *keys)))
+
+
+def _correction(key: str) -> Column:
+    """How much more than expected the service logged in the training hours with the row's ``key``."""
+    observed, expected = _training_sum("observed", key), _training_sum("expected", key)
+    return (observed + _PRIOR_EVENTS) / (expected + _PRIOR_EVENTS)

@@ -45,7 +45,8 @@ def minute_examples(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     timeline = Window.partitionBy("service").orderBy("second")
     until_now = timeline.rangeBetween(Window.unboundedPreceding, 0)
-    covered = F.bool_or("is_open").over(until_now) | (F.max("ended_at").over(until_now) > F.col("minute_start"))
+    latest_end = F.max("ended_at").over(until_now)
+    covered = F.bool_or("is_open").over(until_now) | (latest_end > F.col("minute_start"))
     labelled = (
         minutes.unionByName(tickets, allowMissingColumns=True)
         .withColumn("second", F.unix_seconds("minute_start"))

@@ -20,8 +20,8 @@ def daily_profiles(logs: DataFrame, least_events: int = 24) -> DataFrame:
     counts = plausibly_timed(logs).groupBy("service", utc_hour("event_time").alias("hour")).count()
     by_hour = F.array(*(sum_if(F.col("hour") == hour, "count") for hour in _HOURS))
     services = counts.groupBy("service").agg(F.sum("count").alias("events"), by_hour.alias("by_hour"))
-    profile = F.transform("by_hour", lambda count: count / F.col("events"))
-    return services.where(F.col("events") >= least_events).select("service", "events", profile.alias("profile"))
+    profile = F.transform("by_hour", lambda count: count / F.col("events")).alias("profile")
+    return services.where(F.col("events") >= least_events).select("service", "events", profile)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 3, seed: int = 0) -> DataFrame:

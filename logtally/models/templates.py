@@ -4,7 +4,8 @@ A message is a sequence of words with white space between them; a block of inden
 a stack trace, counts as a single word. A word is variable if
 
 1. it holds a digit, or is such a block;
-2. many different words take its place in messages that are otherwise the same; or
+2. many different words take its place in messages that are otherwise the same, or it has been seen
+   in such a place and follows two words that lead into one; or
 3. it is much rarer than the common words of its message, as names and free text are.
 
 Neighbouring variable words form one slot, so a slot takes any number of words. Learning runs on
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import ColumnOrName, once
 from logtally.operators.messages import word_contexts
-from logtally.operators.skew import join_back, look_back, salts_seen, with_salt
+from logtally.operators.skew import join_back, look_back, lookup, salts_seen, with_salt
 from logtally.sources.folders import materialize
 
 SLOT = "<*>"
@@ -43,8 +44,9 @@ def tag_templates(
     counted = events.groupBy("shape").agg(F.count("*").alias("events"), salts_seen())
     known = counted.where(F.col("shape").isNotNull())
     shapes = materialize(known.withColumn("shape_no", F.monotonically_increasing_id()), "shapes")
-    slots = _variable_positions(shapes, least_alternatives, rarity, rare_events)
-    templates = _templates(shapes.join(slots, "shape_no", "left"))
+    words = _plain_words(shapes)
+    learned = _learned_positions(words, _alternating(words, least_alternatives), rarity, rare_events)
+    templates = _templates(shapes.join(learned, "shape_no", "left"))
 
     def parameter(slot: Column) -> Column:
         text = F.array_join(F.slice("pieces", slot.first + 1, slot.last - slot.first + 1), "")
@@ -72,24 +74,44 @@ def _parts(text: ColumnOrName, group: int) -> Column:
     return F.regexp_extract_all(text, F.lit(_PIECE), group)
 
 
-def _variable_positions(shapes: DataFrame, least_alternatives: int, rarity: int, rare_events: int) -> DataFrame:
-    """Per shape, the ``learned`` positions: those that the second or third rule makes variable."""
+def _is_numbered(word: Column) -> Column:
+    """Whether a shape's word is one of those that ``_shape`` put in."""
+    return word.endswith("0")
+
+
+def _plain_words(shapes: DataFrame) -> DataFrame:
+    """A salted row per word that is not variable on sight, with its contexts and its ``lead``-in."""
+
+    def is_plain(word: Column) -> Column:
+        return ~_is_numbered(word) & (word != "")
+
     split = shapes.withColumn("words", _parts("shape", 2))
-    fixed_words = F.size(F.filter("words", lambda word: ~word.endswith("0") & (word != "")))
-    words = word_contexts(split.withColumn("fixed_words", fixed_words), "shape_no", "events", "fixed_words")
-    words = with_salt(words.where(~F.col("word").endswith("0") & (F.col("word") != "")), "shape_no")
+    sized = split.withColumn("plain_words", F.size(F.filter("words", is_plain)))
+    words = word_contexts(sized, "shape_no", "events", "plain_words", "words").where(is_plain(F.col("word")))
+    lead = F.xxhash64(*(F.get("words", F.col("position") - back) for back in (2, 1)))
+    return with_salt(words.withColumn("lead", lead).drop("words"), "shape_no")
 
-    # Messages of one or two words would all merge into a template that says nothing.
+
+def _alternating(words: DataFrame, least_alternatives: int) -> DataFrame:
+    """The words that the second rule makes variable."""
     context = ("context_a", "context_b")
-    anchored = words.where(F.col("fixed_words") > 2)
-    crowded = anchored.groupBy(*context).agg(F.count("*").alias("alternatives"), salts_seen())
-    alternating = join_back(anchored, crowded.where(F.col("alternatives") >= least_alternatives), context)
+    # Messages of one or two words would all merge into a template that says nothing.
+    anchored = words.where(F.col("plain_words") > 2)
+    places = anchored.groupBy(*context).agg(F.count("*").alias("alternatives"), salts_seen())
+    proven = join_back(anchored, places.where(F.col("alternatives") >= least_alternatives), context)
+    proven = materialize(proven.select("lead", "word").distinct(), "slot-words")
+    for evidence in proven.columns:
+        words = lookup(words, proven.select(evidence).distinct(), [evidence], "inner")
+    return words
+
 
+def _learned_positions(words: DataFrame, alternating: DataFrame, rarity: int, rare_events: int) -> DataFrame:
+    """Per shape, the ``learned`` positions: the alternating ones, and those of the third rule."""
     support = words.groupBy("word").agg(F.sum("events").alias("support"), salts_seen())
-    supported = join_back(words, support, ["word"])
     is_rare = F.col("support") <= rare_events
     evidence = (
-        supported.unionByName(alternating, allowMissingColumns=True)
+        join_back(words, support, ["word"])
+        .unionByName(alternating, allowMissingColumns=True)
         .groupBy("shape_no")
         .agg(
             F.collect_list(F.when(F.isnull("support"), F.col("position"))).alias("alternating"),
@@ -120,7 +142,7 @@ def _templates(shapes: DataFrame) -> DataFrame:
         return F.struct(first.alias("first"), last.alias("last"), indent.alias("indent"))
 
     variable = F.transform(
-        "words", lambda word, i: word.endswith("0") | F.array_contains("learned", i).eqNullSafe(True)
+        "words", lambda word, i: _is_numbered(word) | F.array_contains("learned", i).eqNullSafe(True)
     )
     return (
         shapes.withColumns({"spaces": _parts("shape", 1), "words": _parts("shape", 2)})

@@ -149,7 +149,9 @@ def families(logs: DataFrame, least_words: int = 5) -> DataFrame:
     context = ("context_a", "context_b")
     split = lines.withColumn("words", F.split("line", " ")).where(F.size("words") >= least_words)
     contexts = with_salt(word_contexts(split, "node"), "node")
-    hubs = contexts.groupBy(*context).agg(F.min("node").alias("hub"), F.count("*").alias("lines"), salts_seen())
+    hubs = contexts.groupBy(*context).agg(
+        F.min("node").alias("hub"), F.count("*").alias("lines"), salts_seen()
+    )
     links = materialize(
         look_back(contexts, hubs.where(F.col("lines") > 1), context)
         .where(F.col("node") != F.col("hub"))

@@ -1,2 +1,3 @@
-SELECT partition_id, msg_offset, "timestamp", service, level, message, response_time_ms, status_code, event_time
+SELECT partition_id, msg_offset, "timestamp", service, level, message, response_time_ms, status_code,
+       event_time
 FROM {{messages}}

@@ -5,6 +5,7 @@ WITH kept AS (
 )
 SELECT bucket_start, count(doc_id) AS doc_count,
        CAST(coalesce(sum(error_count) FILTER (service IN {{charted_services}}), 0) AS BIGINT) AS errors
-FROM generate_series(TIMESTAMP '2024-01-28 12:00:00', TIMESTAMP '2024-02-18', INTERVAL 30 MINUTE) AS axis(bucket_start)
+FROM generate_series(TIMESTAMP '2024-01-28 12:00:00', TIMESTAMP '2024-02-18', INTERVAL 30 MINUTE)
+    AS axis(bucket_start)
 LEFT JOIN kept USING (bucket_start)
 GROUP BY ALL

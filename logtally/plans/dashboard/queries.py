@@ -7,7 +7,7 @@ from logtally.functions.grading import is_error
 from logtally.functions.utc import DAY, HOUR, MINUTE
 from logtally.operators import dashboard, documents
 from logtally.operators.dashboard import View
-from logtally.operators.documents import ERROR_INDICES, REQUEST_INDICES, current, in_indices
+from logtally.operators.documents import DOCUMENT_KEY, ERROR_INDICES, REQUEST_INDICES, current, in_indices
 from logtally.operators.events import decode_levels, timed
 from logtally.plans.outputs import output_folder, write_output
 from logtally.plans.settings import CHARTED_SERVICES
@@ -53,7 +53,7 @@ def latest_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     def preview(series: str, measure: str) -> DataFrame:
         newest = documents.newest(read_table(spark, data_dir, f"{measure}_docs"))
         events = F.col(measure).cast("long").alias("events")
-        return newest.select(F.lit(series).alias("series"), "place", "doc_id", *documents.DOCUMENT_KEY, events)
+        return newest.select(F.lit(series).alias("series"), "place", "doc_id", *DOCUMENT_KEY, events)
 
     return preview("errors", "error_count").unionByName(preview("requests", "request_count"))
 

@@ -4,7 +4,8 @@ WITH buckets AS (
     FROM (SELECT *, time_bucket(INTERVAL 1 DAY, window_start) AS bucket_start FROM {{current_errors}})
     GROUP BY bucket_start, service
 )
-SELECT bucket_start, CAST(row_number() OVER (PARTITION BY bucket_start ORDER BY doc_count DESC, service) AS INTEGER) AS place,
+SELECT bucket_start, CAST(row_number() OVER (PARTITION BY bucket_start ORDER BY doc_count DESC, service)
+    AS INTEGER) AS place,
        service, doc_count, total_errors, bucket_docs
 FROM buckets
 WHERE service IS NOT NULL

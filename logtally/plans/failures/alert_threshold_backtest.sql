@@ -10,7 +10,8 @@ WITH tickets AS (SELECT * FROM {{tickets}} WHERE service IS NOT NULL AND ended_a
 ), counted AS (
     SELECT threshold,
            (SELECT count(*) FROM loud WHERE errors > threshold) AS alerts,
-           (SELECT count(DISTINCT row(service, minute_start)) FROM matches WHERE errors > threshold) AS true_alerts,
+           (SELECT count(DISTINCT row(service, minute_start)) FROM matches WHERE errors > threshold)
+               AS true_alerts,
            (SELECT count(DISTINCT incident_id) FROM matches WHERE errors > threshold) AS caught
     FROM unnest([0, 5, 10, 30, 100]) AS thresholds(threshold)
 )

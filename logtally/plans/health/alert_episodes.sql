@@ -8,5 +8,5 @@ WITH loud AS (
 SELECT service, min(minute_start) AS started_at, max(minute_start) + INTERVAL 1 MINUTE AS ended_at,
        CAST(sum(errors) AS BIGINT) AS errors, max(errors) AS peak,
        CASE WHEN max(errors) > 30 THEN 'critical' ELSE 'warning' END AS status
-FROM (SELECT *, minute_start - to_minutes(row_number() OVER (PARTITION BY service ORDER BY minute_start)) AS episode FROM loud)
-GROUP BY service, episode
+FROM (SELECT *, row_number() OVER (PARTITION BY service ORDER BY minute_start) AS minute_no FROM loud)
+GROUP BY service, minute_start - to_minutes(minute_no)

@@ -3,7 +3,8 @@ WITH requests AS (SELECT * FROM {{timed_logs}} WHERE response_time_ms > 0), chan
     UNION ALL SELECT service, event_time, -1 FROM requests
 ), heights AS (
     SELECT service, count(*) OVER (PARTITION BY service) // 2 AS requests,
-           CAST(sum(change) OVER (PARTITION BY service ORDER BY instant) AS BIGINT) AS peak, instant AS peak_at
+           CAST(sum(change) OVER (PARTITION BY service ORDER BY instant) AS BIGINT) AS peak,
+           instant AS peak_at
     FROM changes
 )
 SELECT * FROM heights QUALIFY row_number() OVER (PARTITION BY service ORDER BY peak DESC, peak_at) = 1

@@ -4,11 +4,13 @@ WITH matched AS (
     FROM {{messages}} m
 ), judged AS (
     SELECT m.service,
-           CASE WHEN m.service IS NULL OR m.service NOT IN (SELECT service FROM scenarios) THEN 'unknown_service'
+           CASE WHEN m.service IS NULL
+               OR m.service NOT IN (SELECT service FROM scenarios) THEN 'unknown_service'
                 WHEN m.scenario_id IS NULL THEN 'unknown_message'
                 WHEN m.level IS DISTINCT FROM s.level THEN 'wrong_level'
                 WHEN m.status_code IS DISTINCT FROM s.status_code THEN 'wrong_status'
-                WHEN response_time_ms IS NULL OR response_time_ms < rt_min OR response_time_ms > rt_max THEN 'odd_latency'
+                WHEN response_time_ms IS NULL OR response_time_ms < rt_min
+                    OR response_time_ms > rt_max THEN 'odd_latency'
                 ELSE 'ok' END AS verdict
     FROM matched m LEFT JOIN scenarios s ON s.scenario_id = m.scenario_id
 )

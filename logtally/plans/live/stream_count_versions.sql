@@ -5,7 +5,8 @@ WITH errors AS (
     WHERE level = 'ERROR'
 )
 SELECT batch_no, window_start, service,
-       CAST(sum(count(*)) OVER (PARTITION BY window_start, service ORDER BY batch_no) AS BIGINT) AS error_count
+       CAST(sum(count(*)) OVER (PARTITION BY window_start, service ORDER BY batch_no) AS BIGINT)
+           AS error_count
 FROM errors
 WHERE batch_no = 1 OR latest IS NULL OR window_start + INTERVAL 30 SECOND > latest
 GROUP BY batch_no, window_start, service

@@ -5,5 +5,6 @@ WITH marked AS (
 )
 SELECT series, window_start, service, count(*) AS events
 FROM marked
-WHERE broker_time < TIMESTAMP '2024-03-05' OR watermark IS NULL OR window_start + INTERVAL 10 SECOND > watermark
+WHERE broker_time < TIMESTAMP '2024-03-05' OR watermark IS NULL
+    OR window_start + INTERVAL 10 SECOND > watermark
 GROUP BY ALL

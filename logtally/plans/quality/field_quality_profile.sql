@@ -5,6 +5,7 @@ SELECT service, count(*) AS events,
        count(*) FILTER (message IS NULL OR message = '') AS empty_messages,
        count(*) FILTER (response_time_ms IS NULL OR response_time_ms < 0) AS bad_latencies,
        count(*) FILTER (status_code IS NULL OR status_code NOT BETWEEN 100 AND 599) AS bad_statuses,
-       count(*) - count(DISTINCT row("timestamp", service, level, message, response_time_ms, status_code)) AS repeats
+       count(*) - count(DISTINCT row("timestamp", service, level, message, response_time_ms, status_code))
+           AS repeats
 FROM {{logs}}
 GROUP BY service

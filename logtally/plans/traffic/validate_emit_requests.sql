@@ -9,6 +9,7 @@ WITH judged AS (
 )
 SELECT request_id, outcome,
        CASE outcome WHEN 'accepted' THEN 200 WHEN 'service_required' THEN 400 ELSE 500 END AS http_status,
-       CASE WHEN outcome = 'accepted' THEN least(greatest(coalesce(burst_count, 1), 1), 1000) ELSE 0 END AS events,
+       CASE WHEN outcome = 'accepted' THEN least(greatest(coalesce(burst_count, 1), 1), 1000)
+            ELSE 0 END AS events,
        scenario_id, level, message, status_code
 FROM judged

@@ -100,7 +100,8 @@ class SnapshotTable(NumberedWrites):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest contents, or those that write number ``before`` started from."""
-        return self.scan([folder for n, folder in self.folders().items() if before is None or n < before][-1:])
+        earlier = [folder for number, folder in self.folders().items() if before is None or number < before]
+        return self.scan(earlier[-1:])
 
 
 class AppendTable(NumberedWrites):

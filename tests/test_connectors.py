@@ -25,8 +25,10 @@ class SearchStub:
     def __call__(self, request, timeout):
         resource = request.selector.lstrip("/")
         answer = {"acknowledged": True}
-        if request.method == "GET":
-            answer = dict.fromkeys(self.aliased) if resource.startswith("_alias/") else self.indices.get(resource)
+        if resource.startswith("_alias/"):
+            answer = dict.fromkeys(self.aliased)
+        elif request.method == "GET":
+            answer = self.indices.get(resource)
         elif request.method == "PUT":
             assert resource not in self.indices
             self.indices[resource] = json.loads(request.data)
@@ -88,4 +90,5 @@ def test_a_documents_id_depends_only_on_its_window_and_service(spark):
     once, twice = (records(target.documents(error_counts(made_up.logs(spark, *events * n)))) for n in (1, 2))
     identity = target.write_options()["es.mapping.id"]
     assert len({row[identity] for row in once + twice}) == len(events)
-    assert (once[0]["window_start"], once[0]["window_end"]) == ("2024-03-04T00:00:00.000Z", "2024-03-04T00:00:10.000Z")
+    assert once[0]["window_start"] == "2024-03-04T00:00:00.000Z"
+    assert once[0]["window_end"] == "2024-03-04T00:00:10.000Z"

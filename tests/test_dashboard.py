@@ -13,8 +13,8 @@ from tests.made_up import START, event, moment
 
 @pytest.fixture
 def series(spark):
-    events = [event(125, "b")] * 31 + [event(5, "b")] * 2 + [event(15, "a")] * 11 + [event(5, None), event(130, "a")]
-    return error_counts(made_up.logs(spark, *events))
+    events = [event(125, "b")] * 31 + [event(5, "b")] * 2 + [event(15, "a")] * 11
+    return error_counts(made_up.logs(spark, *events, event(5, None), event(130, "a")))
 
 
 @pytest.mark.parametrize(
@@ -26,8 +26,8 @@ def test_the_bucket_width_follows_the_range_unless_chosen(span, chosen, width):
 
 
 def test_the_chart_is_one_ordered_series_per_service(series):
-    chart = error_status(series, View(moment(0), moment(120), 60)).drop("bucket_start")
-    assert list(map(tuple, chart.collect())) == [("a", 11, "warning"), ("b", 2, "normal"), ("b", 31, "critical")]
+    chart = error_status(series, View(moment(0), moment(120), 60)).drop("bucket_start").collect()
+    assert list(map(tuple, chart)) == [("a", 11, "warning"), ("b", 2, "normal"), ("b", 31, "critical")]
 
 
 @pytest.mark.parametrize(

@@ -14,12 +14,14 @@ from tests.comparing import records, rows
 OBJECTS = {
     b"{}": {},
     b' {"level": "E", "extra": {"level": "X"}, "Service": "a"}\n': {"level": "E"},
-    b'{"service":7,"level":true,"message":{"a":[1]}}': {"service": "7", "level": "true", "message": '{"a":[1]}'},
+    b'{"service":7,"level":true}': {"service": "7", "level": "true"},
+    b'{"message":{"a":[1]}}': {"message": '{"a":[1]}'},
     b'{"status_code":"500","response_time_ms":-0,"level":"E"}': {"response_time_ms": 0, "level": "E"},
     b'{"status_code":2147483648,"response_time_ms":1.0,"level":""}': {"level": ""},
     b'{"status_code":1e2,"response_time_ms":{"a":1,"a":2},"level":"E"}': {"level": "E"},
     b'{"service":"a","service":"b","level":"E","level":null}': {"service": "b"},
-    b'{"status_code":1,"status_code":"1","response_time_ms":"x","response_time_ms":2}': {"response_time_ms": 2},
+    b'{"status_code":1,"status_code":"1"}': {},
+    b'{"status_code":"x","status_code":2}': {"status_code": 2},
     b'{"_flawed_text":"x","message":"a\\u0000\\ud83d\\ude00"}': {"message": "a\x00😀"},
 }
 NOT_OBJECTS = [

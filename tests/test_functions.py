@@ -74,7 +74,8 @@ def test_times_are_bucketed_and_written_in_utc(zoned):
 
 
 def test_floor_div_is_exact(spark):
-    check(spark, "v long", {v: v // 10 for v in (0, 9, 10, -1, -10, -11, 2**63 - 1)}, floor_div(F.col("v"), 10))
+    cases = {v: v // 10 for v in (0, 9, 10, -1, -10, -11, 2**63 - 1)}
+    check(spark, "v long", cases, floor_div(F.col("v"), 10))
 
 
 def test_severity_limits_are_strict(spark):

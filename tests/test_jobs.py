@@ -69,7 +69,8 @@ def test_each_message_is_clean_or_quarantined_however_often_it_is_loaded(spark,
         tables = ingest.ValidatedMessages(spark, str(tmp_path))
         tables.load(messages)
     clean, quarantine = tables.clean(), tables.quarantine()
-    assert rows(clean.select(*MESSAGE_ID).union(quarantine.select(*MESSAGE_ID))) == rows(messages.select(*MESSAGE_ID))
+    both = clean.select(*MESSAGE_ID).union(quarantine.select(*MESSAGE_ID))
+    assert rows(both) == rows(messages.select(*MESSAGE_ID))
     assert clean.dropna(subset=[c for c in clean.columns if c != "message"]).count() == clean.count() > 0
     assert set(rows(quarantine.select(messages.columns))) <= set(rows(messages))
 
@@ -126,9 +127,10 @@ def test_loads_are_merged_once_each_and_in_order(spark, tmp_path):
 
 
 def test_retention_rewrites_only_days_with_expired_rows(spark, tmp_path):
-    arrivals = {"03-01T00": "ERROR", "03-02T00": "ERROR", "03-03T11": None, "03-03T12": "INFO", "03-04T00": None}
+    levels = {"01T00": "ERROR", "02T00": "ERROR", "03T11": None, "03T12": "INFO", "04T00": None}
+    events = [event(level=level, received_at=utc(f"2024-03-{time}")) for time, level in levels.items()]
     table = upkeep.log_table(spark, str(tmp_path))
-    table.replace_days(made_up.logs(spark, *(event(level=v, received_at=utc(f"2024-{k}")) for k, v in arrivals.items())))
+    table.replace_days(made_up.logs(spark, *events))
     whole_days = [date(2024, 3, 2), date(2024, 3, 4)]
     untouched = set(table.read(whole_days).inputFiles())
 
@@ -200,4 +202,6 @@ def test_a_generated_stream_repeats_the_generated_table(spark, tmp_path):
     finally:
         query.stop()
     first_second = synthesis.generate_logs(catalog, 20, "2024-01-01", seed=4)
-    assert set(rows(first_second.select(*LOG_FIELDS[1:]))) <= set(rows(decode(topic.read(spark)).select(*LOG_FIELDS[1:])))
+    unstamped = [field for field in LOG_FIELDS if field != "timestamp"]
+    published = decode(topic.read(spark))
+    assert set(rows(first_second.select(unstamped))) <= set(rows(published.select(unstamped)))

@@ -79,14 +79,16 @@ def test_messages_are_used_only_where_they_tell_the_level(spark, sample_dir, rou
 def test_levels_are_predicted_from_one_class_or_none(spark, seen, guess):
     model = levels.learn_levels(made_up.logs(spark, *(event(level=seen, message=text) for text in "abcdef")))
     unknown = made_up.logs(spark, event(service="new", message="never seen"), {})
-    assert [row["predicted_level"] for row in records(levels.predict_levels(model, unknown))] == [guess, "INFO"]
+    predictions = records(levels.predict_levels(model, unknown))
+    assert [row["predicted_level"] for row in predictions] == [guess, "INFO"]
 
 
 def test_outage_scores_keep_up_with_the_error_count(spark, data_dir):
     tickets = grouped(fetch(data_dir, "{{tickets}} WHERE ended_at > started_at"), lambda t: t.service)
     minutes = grouped(fetch(data_dir, PLAUSIBLE_LOGS), lambda e: (e.service, minute_of(e.event_time)))
+    minute = timedelta(minutes=1)
     labels = [
-        (service, start, any(t.started_at - timedelta(minutes=1) < start < t.ended_at for t in tickets[service]))
+        (service, start, any(t.started_at - minute < start < t.ended_at for t in tickets[service]))
         for service, start in minutes
         if start >= datetime(2024, 2, 29)
     ]
@@ -95,15 +97,16 @@ def test_outage_scores_keep_up_with_the_error_count(spark, data_dir):
     assert all(0 <= row[3] <= 1 for row in scored)
 
     errors = [sum(e.level == "ERROR" for e in minutes[row[:2]]) for row in scored]
-    in_incident = [row[2] for row in scored]
-    assert area_under_roc([row[3] for row in scored], in_incident) >= area_under_roc(errors, in_incident) - 0.03
+    _, _, in_incident, scores = zip(*scored)
+    assert area_under_roc(scores, in_incident) >= area_under_roc(errors, in_incident) - 0.03
 
 
 def test_outage_scores_ignore_later_tickets_and_later_logs(spark, sample_dir):
     logs, tickets = (read_table(spark, sample_dir, name) for name in ("service_logs", "incidents"))
     early_logs = timed(logs).where(F.col("event_time") < utc("2024-03-01")).drop("event_time")
     early_tickets = tickets.where(F.col("started_at") < utc("2024-02-29"))
-    informed = outages.score_minutes(logs, tickets, "2024-02-29").where(F.col("minute_start") < utc("2024-03-01"))
+    is_early = F.col("minute_start") < utc("2024-03-01")
+    informed = outages.score_minutes(logs, tickets, "2024-02-29").where(is_early)
     blind = outages.score_minutes(early_logs, early_tickets, "2024-02-29")
     assert_same_rows(rows(informed.drop("in_incident")), rows(blind.drop("in_incident")))
 
@@ -126,7 +129,8 @@ def test_forecast_ignores_the_hours_that_it_predicts(spark, rough_dir):
     logs = read_table(spark, rough_dir, "service_logs")
     past = timed(logs).where(F.col("event_time") < utc("2024-03-01")).drop("event_time")
     period = ("2024-02-19", "2024-03-01", "2024-03-04")
-    informed, blind = (rows(forecast.forecast_requests(part, *period).drop("actual")) for part in (logs, past))
+    informed = rows(forecast.forecast_requests(logs, *period).drop("actual"))
+    blind = rows(forecast.forecast_requests(past, *period).drop("actual"))
     assert_same_rows(informed, blind)
     assert all(0 <= predicted < math.inf for *_, predicted in informed)
 
@@ -161,7 +165,7 @@ def test_templates_and_parameters_give_back_every_message(spark, data_dir):
     messages = {e.log_id: e.message for e in fetch(data_dir, "service_logs")}
     tagged = records(learning.mine_message_templates(spark, data_dir))
     rebuilt = {
-        row["log_id"]: None if row["template"] is None else fill(row["template"], json.loads(row["parameters"]))
+        row["log_id"]: row["parameters"] and fill(row["template"], json.loads(row["parameters"]))
         for row in tagged
     }
     assert len(tagged) == len(messages) and rebuilt == messages
@@ -182,12 +186,17 @@ def test_templates_survive_any_white_space_and_slot_marks(spark):
 def test_templates_have_slots_of_any_length(spark):
     colours = "red green blue cyan grey pink teal plum gold".split()
     texts = [f"Painted the {colour} wall in {n} minutes" for colour in colours for n in range(30)]
-    texts += ["Request refused because quota"] * 300 + ["Request refused because somebody unplugged everything"]
+    texts += ["Painted the teal door", "Painted the other door", "Saw red at dawn"] * 5
+    texts += ["Request refused because quota"] * 300
+    texts += ["Request refused because somebody unplugged everything"]
     texts += ["Job crashed" + "\n\tat step.run(step.src)" * depth for depth in (1, 2, 40)]
     tagged = templates.tag_templates(made_up.logs(spark, *(event(message=text) for text in texts)))
     examples = {row["template"]: row["parameters"] for row in reversed(records(tagged))}
     assert examples == {
         "Painted the <*> wall in <*> minutes": ["red", "0"],
+        "Painted the <*> door": ["teal"],
+        "Painted the other door": [],
+        "Saw red at dawn": [],
         "Request refused because quota": [],
         "Request refused because <*>": ["somebody unplugged everything"],
         "Job crashed<*>": ["\n\tat step.run(step.src)"],
@@ -218,7 +227,8 @@ def test_anomaly_scores_single_out_failing_minutes(spark, sample_dir):
     events = fetch(sample_dir, "(SELECT DISTINCT * FROM {{timed_messages}} WHERE service IS NOT NULL)")
     minutes = grouped(events, lambda e: (e.service, minute_of(e.event_time)))
     scores = records(learning.score_log_anomalies(spark, sample_dir))
-    assert {(r["service"], r["minute_start"]): r["events"] for r in scores} == {k: len(v) for k, v in minutes.items()}
+    sizes = {(row["service"], row["minute_start"]): row["events"] for row in scores}
+    assert sizes == {minute: len(own) for minute, own in minutes.items()}
 
     known = [row for row in scores if row["score"] is not None]
     failing = [sum(e.level == "ERROR" for e in minutes[r["service"], r["minute_start"]]) > 10 for r in known]

@@ -16,12 +16,14 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def largest_task_share(result) -> float:
-    sizes = [size for _, size in rows(result.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    tasks = result.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in rows(tasks.groupBy("task").count())]
     return max(sizes) / sum(sizes)
 
 
 def mostly_one_key(spark):
-    return spark.range(0, 32_000, 1, 32).withColumn("key", F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id"))
+    return spark.range(0, 32_000, 1, 32).withColumn("key", key)
 
 
 def test_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark):
@@ -44,8 +46,8 @@ def test_slices_spread_a_hot_key(spark):
 
 
 def test_preceding_aggregates_carry_across_slices(spark):
-    rng = random.Random(0)
-    data = [(rng.choice(["hot"] * 9 + [None] * 9 + ["a"]), n, rng.choice([None, *range(-n, n)])) for n in range(400)]
+    rng, keys = random.Random(0), ["hot"] * 9 + [None] * 9 + ["a"]
+    data = [(rng.choice(keys), n, rng.choice([None, *range(-n, n)])) for n in range(400)]
     expected = []
     for key, position, value in data:
         earlier = [v for k, p, v in data if k == key and p < position and v is not None]
@@ -67,7 +69,8 @@ def test_components_match_flooding_even_with_tiny_tasks(spark, monkeypatch, shap
     monkeypatch.setattr(graph, "_BATCHES_PER_CHUNK", 5)
     edges = GRAPHS[shape]
     labels = rows(graph.connected_components(spark.createDataFrame(edges, "a long, b long")))
-    found = {label: [node for node, _ in members] for label, members in grouped(labels, lambda r: r[1]).items()}
+    by_label = grouped(labels, lambda row: row[1])
+    found = {label: [node for node, _ in members] for label, members in by_label.items()}
     assert all(label in members for label, members in found.items())
     assert sorted(found.values()) == sorted(map(sorted, components({n for e in edges for n in e}, edges)))
 
@@ -76,10 +79,11 @@ def test_a_fleet_wide_outage_is_paired_in_tiles_and_grouped_as_one(spark, monkey
     monkeypatch.setattr(failures, "_SERVICES_PER_TILE", 7)
     rng = random.Random(1)
     minutes = {f"s{n}": {63, *rng.sample(range(-70, 140), rng.randrange(4))} for n in range(60)}
-    failing = spark.createDataFrame([(s, m) for s in minutes for m in minutes[s]], "service string, minute long")
+    pairs = [(service, minute) for service in minutes for minute in minutes[service]]
+    failing = spark.createDataFrame(pairs, "service string, minute long")
     expected = []
     for a, b in combinations(sorted(minutes), 2):
-        shared = len(minutes[a] & minutes[b])
-        expected.append((a, b, shared, len(minutes[a]), len(minutes[b]), shared / len(minutes[a] | minutes[b])))
+        shared, either = len(minutes[a] & minutes[b]), len(minutes[a] | minutes[b])
+        expected.append((a, b, shared, len(minutes[a]), len(minutes[b]), shared / either))
     assert_same_rows(rows(failures.co_failures(failing)), expected)
     assert Counter(row[2:] for row in rows(failures.groups(failing))) == {("s0", 60): 60}

@@ -77,7 +77,8 @@ def test_families_match_a_flood_over_one_word_differences(spark, data_dir):
 
 def test_distinct_messages_are_within_five_percent(spark, data_dir):
     logs = [e for e in fetch(data_dir, "{{timed_logs}}") if e.message is not None]
-    periods = grouped(logs, lambda e: (e.service, e.event_time.date())) | grouped(logs, lambda e: (e.service, None))
+    periods = grouped(logs, lambda e: (e.service, e.event_time.date()))
+    periods |= grouped(logs, lambda e: (e.service, None))
     estimates = rows(approx_distinct_messages(spark, data_dir))
     assert len(estimates) == len(periods)
     for service, day, events, estimate in estimates:
@@ -112,8 +113,8 @@ def test_streamed_percentiles_are_within_one_percentile(spark, data_dir):
 
 
 def test_sample_keeps_each_level_in_proportion(spark, data_dir):
-    weights = {"ERROR": 1, "WARN": 10}
-    everything = {(e.log_id, e.service, e.level, weights.get(e.level, 100)) for e in fetch(data_dir, "service_logs")}
+    logs, weights = fetch(data_dir, "service_logs"), {"ERROR": 1, "WARN": 10}
+    everything = {(e.log_id, e.service, e.level, weights.get(e.level, 100)) for e in logs}
     sample = rows(sample_logs_by_level(spark, data_dir))
     assert {row for row in everything if row[3] == 1} <= set(sample) <= everything
     for stratum in (lambda row: (row[3],), lambda row: (row[3], row[1])):
@@ -142,17 +143,18 @@ def test_generated_logs_follow_the_weights(spark, data_dir):
 
 def test_emitted_events_are_those_of_the_accepted_requests(spark, data_dir):
     scenarios = {(s.service, s.action): s for s in fetch(data_dir, "scenarios")}
-    services = {service for service, _ in scenarios}
+    acceptable = scenarios.keys() | {(service, None) for service, _ in scenarios}
     emitted = grouped(records(emit_requested_events(spark, data_dir)), lambda e: e["request_id"])
     for request in fetch(data_dir, "emit_requests"):
-        known = (request.service, request.action) in scenarios if request.action else request.service in services
+        known = (request.service, request.action or None) in acceptable
         size = min(max(request.burst_count or 1, 1), 1000) if request.service and known else 0
         events = emitted.pop(request.request_id, [])
         assert [e["event_no"] for e in events] == list(range(1, size + 1))
         for e in events:
             scenario = scenarios[request.service, request.action or e["action"]]
             assert e["timestamp"] == request.requested_at.isoformat(timespec="seconds")
-            assert all(e[f] == getattr(scenario, f) for f in ("service", "action", "level", "message", "status_code"))
+            for field in ("service", "action", "level", "message", "status_code"):
+                assert e[field] == getattr(scenario, field)
             assert scenario.rt_min <= e["response_time_ms"] <= scenario.rt_max
         if size == 1000 and not request.action:
             picks = Counter(e["action"] for e in events)

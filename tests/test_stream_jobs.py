@@ -70,7 +70,9 @@ def test_restarts_and_a_crash_give_the_result_of_a_single_batch(spark, tmp_path,
 
     def delivery(start: int):
         services, levels = ["a", "a", "a", "auth-service", None], ["ERROR", "ERROR", "ERROR", "WARN", None]
-        events = [event(start + rng.randrange(55), rng.choice(services), rng.choice(levels)) for _ in range(200)]
+        events = [
+            event(start + rng.randrange(55), rng.choice(services), rng.choice(levels)) for _ in range(200)
+        ]
         return messages(spark, *events, b"{made-up and broken", arrival=start)
 
     # Deliveries overlap by less than the allowed lateness, so windows span them and none is late.
@@ -115,7 +117,8 @@ def test_a_count_is_emitted_again_only_when_it_changes(spark, tmp_path):
     with crash_after(tables.AppendTable, "append"), pytest.raises(StreamingQueryException):
         runs.send(event(3))
     history = runs.send(event(4, level="INFO"))
-    assert [row[1:] for row in rows(history)] == [(moment(0), "a", 2), (moment(10), "a", 1), (moment(0), "a", 3)]
+    versions = [row[1:] for row in rows(history)]
+    assert versions == [(moment(0), "a", 2), (moment(10), "a", 1), (moment(0), "a", 3)]
     assert len(runs.job().history.numbers()) == 2
 
 
@@ -133,7 +136,8 @@ def test_late_rows_are_kept_against_a_watermark_that_never_falls(spark, tmp_path
     with crash_after(tables.AppendTable, "append"), pytest.raises(StreamingQueryException):
         runs.send(event(39), event(40))
     late = records(runs.send(event(35, message="still late")))
-    assert [(row["event_time"], row["watermark"]) for row in late] == [(moment(t), moment(40)) for t in (39, 35)]
+    assert [row["event_time"] for row in late] == [moment(39), moment(35)]
+    assert [row["watermark"] for row in late] == [moment(40)] * 2
     assert b"still late" in late[1]["payload"]
 
 
@@ -146,7 +150,8 @@ def test_an_alert_appears_at_once_and_grows_in_place(spark, tmp_path):
 
 def test_a_deviation_is_withdrawn_when_the_share_falls_again(spark, tmp_path):
     runs = Restarts(spark, tmp_path, with_inputs(spark, alerts.BaselineDeviations))
-    assert rows(runs.send(*[event(1)] * 12, *[event(2, level="INFO")] * 17)) == [(moment(0), "a", 29, 12, 0.2)]
+    minute = [event(1)] * 12 + [event(2, level="INFO")] * 17
+    assert rows(runs.send(*minute)) == [(moment(0), "a", 29, 12, 0.2)]
     assert rows(runs.send(event(3, level="INFO"))) == []
 
 

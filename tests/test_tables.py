@@ -68,7 +68,8 @@ def test_days_are_replaced_emptied_or_left_alone(spark, tmp_path):
     reopened = daily(spark, tmp_path)
     assert rows(reopened.read()) == [(None, 4), (MONDAY, 1), (TUESDAY, 20)]
     assert reopened.read([MONDAY]).inputFiles() == monday_files and len(monday_files) == 1
-    assert [Path(folder).name for folder in reopened.replaced_folders()] == [f"day={TUESDAY}", f"day={WEDNESDAY}"]
+    replaced = [Path(folder).name for folder in reopened.replaced_folders()]
+    assert replaced == [f"day={TUESDAY}", f"day={WEDNESDAY}"]
 
 
 @pytest.mark.parametrize("version", ["batch_id", "n"])
@@ -77,7 +78,7 @@ def test_upserts_match_a_dictionary_across_folds_replays_and_restarts(spark, tmp
     schema = "at timestamp, name string, n int"
     keys = [(utc(f"2024-03-0{day}T23:00"), name) for day in (4, 5, 6) for name in ("a", None)]
     for batch_id in range(7):
-        table = UpsertTable(spark, str(tmp_path), schema, ["at", "name"], "at", version, fold_every=3).create()
+        table = UpsertTable(spark, str(tmp_path), schema, ["at", "name"], "at", version, fold_every=3)
         batch = [(*key, rng.randrange(1000)) for key in rng.sample(keys, 2)]
         for _ in range(2):
             table.upsert(spark.createDataFrame(batch, schema), batch_id)
@@ -136,6 +137,7 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
