@@ -15,10 +15,10 @@ from logtally.operators import catalog, synthesis
 from logtally.operators.dashboard import View, error_status
 from logtally.operators.events import encode
 from logtally.operators.ordered import top
-from logtally.operators.stats import recent
+from logtally.operators.stats import PREVIEW_SIZE, peek
 from logtally.plans.index import all_queries
 from logtally.plans.outputs import OUTPUT_DIR_SETTING
-from logtally.schema import LATENESS_SECONDS, MESSAGE_ORDER, TRIGGER_SECONDS, WINDOW_SECONDS
+from logtally.schema import LATENESS_SECONDS, TRIGGER_SECONDS, WINDOW_SECONDS
 from logtally.session import build_session
 from logtally.sources.datasets import SCHEMAS
 from logtally.sources.lake import Lake
@@ -55,8 +55,6 @@ DEPLOYMENT_DEFAULTS = {
     "ES_REQUEST_INDEX": "request-counts",
 }
 
-_PREVIEW_ROWS = 5
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print or save the rows that it returns."""
@@ -209,13 +207,12 @@ def _chart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _peek_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the five newest windows in the monitor's result folders."""
     order = [F.desc("window_start"), F.asc_nulls_last("service"), "index_name"]
-    return top(read_results(spark, args.results, args.measure), order, _PREVIEW_ROWS)
+    return top(read_results(spark, args.results, args.measure), order, PREVIEW_SIZE)
 
 
 def _peek_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the five newest messages of the topic."""
-    newest = recent(open_topic(args.topic).read(spark), MESSAGE_ORDER, _PREVIEW_ROWS)
-    return newest.withColumn("payload", F.col("payload").cast("string"))
+    return peek(open_topic(args.topic).read(spark))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

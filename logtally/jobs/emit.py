@@ -7,6 +7,7 @@ from logtally.operators.events import encode
 from logtally.operators.stats import count_pairs
 from logtally.operators.synthesis import expand_requests, is_accepted, judge_requests
 from logtally.sources.datasets import SCHEMAS
+from logtally.sources.folders import Folder
 from logtally.sources.tables import AppendTable
 from logtally.sources.topics import Topic
 from logtally.streaming.running import launch, write_batches
@@ -42,4 +43,4 @@ def publish_stream(
 ) -> StreamingQuery:
     """Publish a stream of events in the background. A batch cut short by a crash is sent again."""
     writer = write_batches(encode(events), lambda batch, _: topic.publish(batch))
-    return launch(writer, checkpoint, trigger_seconds)
+    return launch(writer, Folder(events.sparkSession, checkpoint), trigger_seconds)

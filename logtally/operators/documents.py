@@ -15,6 +15,7 @@ from logtally.functions.grading import rate_columns, severity
 from logtally.functions.text import matches_wildcard
 from logtally.functions.utc import HOUR, Instant, at, floor_time, in_period, instant, utc_date
 from logtally.operators.ordered import top
+from logtally.operators.stats import PREVIEW_SIZE
 from logtally.schema import WINDOW_SECONDS
 
 ERROR_INDICES = "error-counts*"
@@ -53,7 +54,7 @@ def across_indices(series: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def newest(documents: DataFrame, size: int = 5) -> DataFrame:
+def newest(documents: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """A preview of the newest documents, whatever their index and version."""
     order = [F.desc("window_start"), F.asc_nulls_last("service"), F.desc("doc_id")]
     return top(documents, order, size)

@@ -9,6 +9,7 @@ from logtally.functions.utc import MINUTE, bucket_no
 from logtally.operators.counts import traffic
 from logtally.operators.events import named, timed
 from logtally.operators.graph import connected_components
+from logtally.session import fixed_partitions
 from logtally.sources.folders import materialize
 
 _MINUTES_PER_BLOCK = 64
@@ -46,7 +47,7 @@ def co_failures(failing: DataFrame) -> DataFrame:
         }
     )
     # The join yields far more than it reads, so its tasks must not be merged for being small.
-    tasks = int(failing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_partitions(failing.sparkSession)
 
     def side(name: str, tile: Column) -> DataFrame:
         own = (F.col(c).alias(f"{c}_{name}") for c in ("service", "mask", "minutes"))

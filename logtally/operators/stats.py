@@ -10,12 +10,13 @@ from logtally.functions.grading import error_rate, is_error, rate_alarm, rate_co
 from logtally.functions.text import contains_any, latency_label, time_of_day
 from logtally.functions.utc import Instant, at
 from logtally.operators.counts import traffic
-from logtally.operators.events import timed
+from logtally.operators.events import timed, utf8_text
 from logtally.operators.ordered import top
 from logtally.operators.skew import fits_broadcast
-from logtally.schema import LOG_FIELDS, LOG_ORDER
+from logtally.schema import LOG_FIELDS, LOG_ORDER, MESSAGE_ORDER
 
 FEED_SIZE = 50
+PREVIEW_SIZE = 5
 
 
 def count_pairs(events: DataFrame) -> DataFrame:
@@ -96,10 +97,15 @@ def error_rates(events: DataFrame, *keys: str) -> DataFrame:
 
 
 def recent(events: DataFrame, arrival: Sequence[str] = LOG_ORDER, size: int = FEED_SIZE) -> DataFrame:
-    """The events that arrived last, newest first. ``arrival`` must order them without ties."""
+    """The events that arrived last, newest first. ``arrival`` must tell different events apart."""
     return top(events, [F.desc(column) for column in arrival], size)
 
 
+def peek(messages: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
+    """The rows that a topic delivered last, with their payload as text; null if it is not UTF-8."""
+    return recent(messages, MESSAGE_ORDER, size).withColumn("payload", utf8_text("payload"))
+
+
 def feed_lines(events: DataFrame, *keep: str) -> DataFrame:
     """Events as the feed shows them, after the columns in ``keep``."""
     return events.select(

@@ -16,6 +16,7 @@ from logtally.operators.catalog import (
 )
 from logtally.operators.ordered import so_far
 from logtally.operators.skew import lookup
+from logtally.session import fixed_partitions
 
 MAX_BURST = 1000
 EVENTS_PER_SECOND = 20
@@ -68,8 +69,7 @@ def judge_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def expand_requests(judged: DataFrame, seed: int = 0) -> DataFrame:
     """The events of the accepted requests. Without an action, each draws its own scenario."""
     # A request grows up to a thousandfold, so the requests are spread over the cluster first.
-    tasks = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    accepted = judged.where(is_accepted()).repartition(tasks, "request_id")
+    accepted = judged.where(is_accepted()).repartition(fixed_partitions(judged.sparkSession), "request_id")
     stamped = accepted.withColumn("timestamp", wire_timestamp("requested_at"))
     events = stamped.withColumn("event_no", F.explode(F.sequence(F.lit(1), "events")))
 

@@ -14,6 +14,11 @@ def parse_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*MESSAGE_ID, *LOG_FIELDS, "event_time")
 
 
+def latest_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's five newest raw messages, to see that events are arriving."""
+    return stats.peek(read_table(spark, data_dir, "topic_messages"))
+
+
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many errors each service logged in each 10-second window."""
     return counts.to_documents(counts.error_counts(read_table(spark, data_dir, "service_logs")))

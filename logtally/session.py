@@ -1,9 +1,13 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; any session gives the same rows.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,15 +20,36 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_overriding = threading.RLock()
 
 
 def build_session(name: str = "logtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``settings`` or spark-submit."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        # A stream commits a state file per partition and batch, and 200 are too many for one machine.
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
-    return spark
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to give work that adaptive execution cannot size, such as a stream's state.
+
+    On a cluster that is the session's setting. On one machine, more than its cores only add files.
+    """
+    configured, context = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext
+    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block, and leave the session as it was."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

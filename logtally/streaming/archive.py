@@ -60,15 +60,20 @@ class LateRows(StreamJob):
         progress = SnapshotTable(self.spark, f"{self.folder}/progress", "event_time timestamp")
         window_end = add_seconds(floor_time("event_time", self.window_seconds), self.window_seconds)
 
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            times = progress.read(before=batch_id).union(batch.select("event_time"))
+            progress.replace(times.agg(F.max("event_time").alias("event_time")), batch_id)
+
         def store(batch: DataFrame, batch_id: int) -> None:
             watermark = watermark_before(progress, batch_id, self.tolerance)
+            if watermark is None:
+                advance(batch, batch_id)
+                return
             with cached(batch):
-                if watermark is not None:
-                    late = batch.where(window_end <= watermark).withColumn("watermark", watermark)
-                    if not late.isEmpty():
-                        self.table.append(late, batch_id)
-                times = progress.read(before=batch_id).union(batch.select("event_time"))
-                progress.replace(times.agg(F.max("event_time").alias("event_time")), batch_id)
+                late = batch.where(window_end <= watermark).withColumn("watermark", watermark)
+                if not late.isEmpty():
+                    self.table.append(late, batch_id)
+                advance(batch, batch_id)
 
         events = all_events(stream).select(*MESSAGE_ORDER, "payload", "service", "level", "event_time")
         return write_batches(self.tolerance.admit(events), store)

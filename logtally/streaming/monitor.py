@@ -77,7 +77,7 @@ def start_monitor(spark: SparkSession, config: MonitorConfig) -> list[StreamingQ
     with ExitStack() as on_failure:
         queries = []
         for name, writer in writers.items():
-            queries.append(launch(writer, (home / name).path, config.trigger_seconds))
+            queries.append(launch(writer, home / name, config.trigger_seconds))
             on_failure.callback(queries[-1].stop)
         on_failure.pop_all()
     return queries

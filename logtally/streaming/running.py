@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logtally.schema import TRIGGER_SECONDS
+from logtally.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
+from logtally.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -17,13 +19,20 @@ _POLL_SECONDS = 1
 _ROWS_PER_FILE = 100_000
 
 
-def launch(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int | None) -> StreamingQuery:
+def launch(writer: DataStreamWriter, checkpoint: Folder, trigger_seconds: int | None) -> StreamingQuery:
     """Start or resume a query. Without a trigger interval it ends once the backlog is done."""
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.option("checkpointLocation", checkpoint).start()
+    settings = {
+        SHUFFLE_PARTITIONS: str(fixed_partitions(checkpoint.spark)),
+        # Windows close, and late rows start to drop, only in a batch after the watermark has moved.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    }
+    # A query copies the session's settings as it starts.
+    with overridden(checkpoint.spark, settings):
+        return writer.option("checkpointLocation", checkpoint.path).start()
 
 
 def write_batches(stream: DataFrame, store: BatchHandler) -> DataStreamWriter:
@@ -92,7 +101,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, trigger_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
         """Start the job in the background."""
-        return launch(self.writer(stream), f"{self.folder}/checkpoint", trigger_seconds)
+        return launch(self.writer(stream), Folder(self.spark, self.folder) / "checkpoint", trigger_seconds)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the results."""

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from logtally.operators.skew import BROADCAST_LIMIT_SETTING
-from logtally.session import build_session
+from logtally.session import build_session, overridden
 from tests import made_up
 
 # Without coalescing and broadcasts, a few rows take the same paths as a large table would.
@@ -41,11 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Run the test under ``LARGE_DATA_SETTINGS``."""
-    for name, value in LARGE_DATA_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in LARGE_DATA_SETTINGS:
-        spark.conf.unset(name)
+    with overridden(spark, LARGE_DATA_SETTINGS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logtally.session import SHUFFLE_PARTITIONS, overridden
 from logtally.sources.results import read_results
 from logtally.sources.tables import UpsertTable
 from logtally.sources.topics import FolderTopic
@@ -58,6 +59,17 @@ def test_counts_are_updated_until_their_series_closes_the_window(spark, config,
     }
 
 
+def test_streams_choose_their_own_settings_and_leave_the_session_alone(spark, config):
+    unsuitable = {SHUFFLE_PARTITIONS: "5000", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    config = replace(config, request_target=None)
+    with overridden(spark, unsuitable):
+        step(spark, config, event(60))
+        assert step(spark, config, event(1)) == {("errors", 60): 1}
+        assert {name: spark.conf.get(name) for name in unsuitable} == unsuitable
+    state_partitions = list(Path(config.checkpoint).glob("*/errors/state/0/[0-9]*"))
+    assert len(state_partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_empty_batches_and_reruns_write_nothing(spark, config):
     before = step(spark, config, event(1))
     files = result_files(config)
