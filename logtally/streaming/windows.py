@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.utc import add_seconds, bucket_no
+from logtally.functions.columns import floor_div
+from logtally.functions.utc import add_seconds
 from logtally.operators.counts import traffic
 from logtally.operators.events import decode, decode_levels, timed
 from logtally.schema import ERROR, LATENESS_SECONDS, WINDOW_SECONDS
@@ -63,15 +64,15 @@ def aggregate_windows(
     other. A window's state is dropped once the watermark passes its end.
     """
     slide = slide_seconds or seconds
-    # Zero for every event since 1970; it moves the windows of earlier ones back where they belong.
-    setback = (bucket_no("event_time", slide) - bucket_no("clock", slide)) * slide
-    window = F.window("clock", f"{seconds} seconds", f"{slide} seconds")
-    grouped = events.groupBy(window, setback.alias("setback"), "service").agg(*measures)
-    return grouped.select(
-        add_seconds("window.start", F.col("setback")).alias("window_start"),
-        add_seconds("window.end", F.col("setback")).alias("window_end"),
-        *grouped.columns[2:],
-    )
+    if seconds % slide:
+        raise ValueError("a window must be a whole number of slides long")
+    windowed = events.withColumn("window", F.window("clock", f"{seconds} seconds", f"{slide} seconds"))
+    # Zero for every event since 1970. The clock's windows of an earlier one move back by whole
+    # lengths until they hold it.
+    setback = floor_div(F.unix_seconds("event_time") - F.unix_seconds("window.start"), seconds) * seconds
+    window_start = add_seconds("window.start", setback).alias("window_start")
+    grouped = windowed.groupBy("window", window_start, "service").agg(*measures)
+    return grouped.drop("window").withColumn("window_end", add_seconds("window_start", seconds))
 
 
 def count_windows(events: DataFrame, measure: str, seconds: int = WINDOW_SECONDS) -> DataFrame:

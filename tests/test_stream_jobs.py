@@ -111,6 +111,21 @@ def test_a_window_is_written_once_and_only_when_it_has_closed(spark, tmp_path):
     assert rows(runs.send(event(3))) == [(moment(0), "a", 2, 1)]
 
 
+def test_sliding_windows_reach_across_the_epoch(spark, tmp_path):
+    clocks = ["1969-12-31T23:58:30", "1970-01-01T00:00:00"]
+    windows = Restarts(spark, tmp_path, series.SlidingErrorRate).send(*(event(timestamp=c) for c in clocks))
+    counts = [(start.minute, events) for start, _, events, *_ in rows(windows)]
+    assert counts == [(54, 1), (55, 1), (56, 2), (57, 2), (58, 2), (59, 1), (0, 1)]
+
+
+def test_the_state_of_closed_windows_is_dropped(spark, tmp_path):
+    runs = Restarts(spark, tmp_path, series.SlidingErrorRate)
+    runs.topic.deliver(messages(spark, *(event(3600 * hour + 30) for hour in range(20))))
+    query = runs.job().start(runs.topic.read_stream(spark), trigger_seconds=None)
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [100, 5]
+
+
 def test_a_count_is_emitted_again_only_when_it_changes(spark, tmp_path):
     runs = Restarts(spark, tmp_path, series.CountVersions)
     runs.send(event(1), event(2), event(11))
