@@ -18,9 +18,8 @@ from logtally.operators.ordered import top
 from logtally.operators.stats import PREVIEW_SIZE, peek
 from logtally.plans.index import all_queries
 from logtally.plans.outputs import OUTPUT_DIR_SETTING
-from logtally.schema import LATENESS_SECONDS, TRIGGER_SECONDS, WINDOW_SECONDS
+from logtally.schema import LATENESS_SECONDS, SCHEMAS, TRIGGER_SECONDS, WINDOW_SECONDS
 from logtally.session import build_session
-from logtally.sources.datasets import SCHEMAS
 from logtally.sources.lake import Lake
 from logtally.sources.results import read_results
 from logtally.sources.topics import open_topic

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logtally.folders import Folder
 from logtally.operators.events import encode
 from logtally.operators.stats import count_pairs
 from logtally.operators.synthesis import expand_requests, is_accepted, judge_requests
-from logtally.sources.datasets import SCHEMAS
-from logtally.sources.folders import Folder
+from logtally.schema import SCHEMAS
 from logtally.sources.tables import AppendTable
 from logtally.sources.topics import Topic
 from logtally.streaming.running import launch, write_batches
@@ -30,9 +30,8 @@ class Emitter:
 
         The totals are recorded only after the publishing has succeeded.
         """
-        judged = judge_requests(requests, catalog)
-        self.rejected.append(judged.where(~is_accepted()))
-        events = expand_requests(judged, seed)
+        self.rejected.append(judge_requests(requests, catalog).where(~is_accepted()))
+        events = expand_requests(requests, catalog, seed)
         self.topic.publish(encode(events))
         self.published.append(count_pairs(events))
         return events

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.utc import utc_date
 from logtally.operators.events import decode, utf8_text, with_event_time
 from logtally.operators.ordered import with_preceding
 from logtally.operators.quality import with_rejection
 from logtally.operators.skew import look_back, salts_seen, with_salt
 from logtally.schema import LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA
-from logtally.sources.folders import materialize
 from logtally.sources.lake import Lake
 from logtally.sources.tables import SnapshotTable
 

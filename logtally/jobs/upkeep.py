@@ -6,23 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions import draws
 from logtally.functions.grading import is_error
-from logtally.functions.utc import (
-    Instant,
-    add_seconds,
-    at,
-    days_between,
-    floor_time,
-    instant,
-    utc_date,
-)
+from logtally.functions.utc import Instant, add_seconds, at, days_between, floor_time, instant, utc_date
 from logtally.operators.counts import by_date, combined_counts, traffic
 from logtally.operators.documents import downsample
 from logtally.operators.events import timed
-from logtally.schema import ERROR, LATENESS_SECONDS, WARN, WINDOW_SECONDS
-from logtally.sources.datasets import SCHEMAS
-from logtally.sources.folders import materialize
+from logtally.schema import ERROR, LATENESS_SECONDS, SCHEMAS, WARN, WINDOW_SECONDS
 from logtally.sources.tables import DailyTable, SnapshotTable
 
 # One in so many events of a level is kept when thinning.

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import zero_if_null
 from logtally.functions.grading import latency_band
 from logtally.functions.text import message_pattern
@@ -21,7 +22,6 @@ from logtally.operators.events import named, plausibly_timed
 from logtally.operators.ordered import with_preceding
 from logtally.operators.skew import lookup
 from logtally.schema import LOG_ORDER
-from logtally.sources.folders import materialize
 
 ASPECTS = ("message", "order", "status", "latency")
 

@@ -8,11 +8,11 @@ are clipped before fitting.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import zero_if_null
 from logtally.functions.utc import HOUR, Instant, at, in_period, instant, utc_date, utc_hour
 from logtally.operators.counts import by_bucket
 from logtally.operators.events import named, timed
-from logtally.sources.folders import materialize
 
 # A service departs from the fleet's rhythm as far as its own events outweigh this many.
 _PRIOR_EVENTS = 20.0

@@ -12,11 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.grading import has_level, latency_band
 from logtally.functions.text import mask_numbers
 from logtally.operators.skew import lookup
 from logtally.schema import INFO, LEVELS
-from logtally.sources.folders import materialize
 
 _TRAITS = ("wording", "service_term", "status_term", "latency_term")
 _HELD_OUT_ONE_IN = 5

@@ -5,12 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.grading import ALARM_PERCENT
 from logtally.functions.utc import MINUTE, Instant, at
 from logtally.operators.counts import by_bucket, traffic
 from logtally.operators.events import plausibly_timed
 from logtally.operators.incidents import by_minute
-from logtally.sources.folders import materialize
 
 _RECENT_SECONDS = 5 * MINUTE
 _STRAY_ERRORS = 2

@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import sum_if
 from logtally.functions.utc import utc_hour
 from logtally.operators.events import plausibly_timed
-from logtally.sources.folders import materialize
 
 _HOURS = range(24)
 _ATTEMPTS = 10

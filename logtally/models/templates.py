@@ -16,10 +16,10 @@ back into the template gives the message exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import ColumnOrName, once
 from logtally.operators.messages import word_contexts
 from logtally.operators.skew import join_back, look_back, lookup, salts_seen, with_salt
-from logtally.sources.folders import materialize
 
 SLOT = "<*>"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import zero_if_null
 from logtally.operators.ordered import with_preceding
 from logtally.operators.skew import lookup
-from logtally.sources.datasets import SCHEMAS
+from logtally.schema import SCHEMAS
 
 # How likely a scenario is within its service, by its level.
 LEVEL_WEIGHTS = {"INFO": 60, "WARN": 25, "ERROR": 15}

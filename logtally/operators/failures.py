@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import floor_div, zero_if_null
 from logtally.functions.grading import ALARM_PERCENT, WARNING_ERRORS
 from logtally.functions.utc import MINUTE, bucket_no
@@ -10,7 +11,6 @@ from logtally.operators.counts import traffic
 from logtally.operators.events import named, timed
 from logtally.operators.graph import connected_components
 from logtally.session import fixed_partitions
-from logtally.sources.folders import materialize
 
 _MINUTES_PER_BLOCK = 64
 _SERVICES_PER_TILE = 256
@@ -76,6 +76,7 @@ def groups(failing: DataFrame, overlap_percent: int = 10) -> DataFrame:
     Services that always fail together are represented by one of them, so an outage that takes
     down a whole fleet at once adds one node to the graph and no pairs.
     """
+    # A history has at most one entry per 64 minutes, so a year of failures is a short list.
     histories = (
         _block_masks(failing)
         .groupBy("service")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.sources.folders import materialize
+from logtally.folders import materialize
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CHUNK = 200

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import sum_if, zero_if_null
 from logtally.functions.grading import is_error
 from logtally.functions.utc import DAY, MINUTE, floor_time
 from logtally.operators.counts import error_counts, traffic
 from logtally.operators.events import named, timed
 from logtally.operators.skew import lookup
-from logtally.sources.folders import materialize
 
 
 def usable(incidents: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.grading import is_error
 from logtally.functions.text import headline, message_pattern
 from logtally.functions.utc import Instant, at
@@ -12,7 +13,6 @@ from logtally.operators.graph import connected_components
 from logtally.operators.ordered import in_slices, number_stretches, top_with_total
 from logtally.operators.skew import look_back, salts_seen, with_salt
 from logtally.schema import LOG_ORDER
-from logtally.sources.folders import materialize
 
 # 2^14 registers give a standard error of 0.8 percent, in at most 16 KB.
 _DISTINCT_SKETCH_BITS = 14
@@ -40,6 +40,7 @@ def new_patterns(logs: DataFrame, since: Instant) -> DataFrame:
         .groupBy("service", "pattern")
         .agg(F.min("received_at").alias("first_seen"), F.count("*").alias("errors"))
     )
+    # By now a pattern has one row per service, however often it was logged.
     first_anywhere = F.min("first_seen").over(Window.partitionBy("pattern"))
     flagged = patterns.withColumn("new_everywhere", first_anywhere >= at(since))
     return flagged.where(F.col("first_seen") >= at(since))

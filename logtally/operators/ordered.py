@@ -7,8 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import ColumnOrName, floor_div, zero_if_null
-from logtally.sources.folders import materialize
 
 _NUMBERS_PER_BLOCK = 1 << 20
 

@@ -5,21 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import once, sum_if
 from logtally.functions.grading import has_latency, has_level, has_status
 from logtally.functions.text import is_blank
 from logtally.functions.utc import add_seconds, floor_time
-from logtally.operators.events import (
-    STRICT_JSON,
-    clock_is_off,
-    decode,
-    timed,
-    utf8_text,
-    with_event_time,
-)
+from logtally.operators.events import STRICT_JSON, clock_is_off, decode, timed, utf8_text, with_event_time
 from logtally.operators.ordered import sequence_gaps, with_preceding
 from logtally.schema import LOG_FIELDS, TRIGGER_SECONDS, WINDOW_SECONDS
-from logtally.sources.folders import materialize
 
 # A JSON string from its opening quote to its closing one, or to the end of a text that is cut off.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'

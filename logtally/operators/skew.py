@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import ColumnOrName
-from logtally.sources.folders import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.logtally.broadcastLimitBytes"
 _BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024

@@ -66,10 +66,11 @@ def judge_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def expand_requests(judged: DataFrame, seed: int = 0) -> DataFrame:
+def expand_requests(requests: DataFrame, catalog: DataFrame, seed: int = 0) -> DataFrame:
     """The events of the accepted requests. Without an action, each draws its own scenario."""
     # A request grows up to a thousandfold, so the requests are spread over the cluster first.
-    accepted = judged.where(is_accepted()).repartition(fixed_partitions(judged.sparkSession), "request_id")
+    spread = requests.repartition(fixed_partitions(requests.sparkSession), "request_id")
+    accepted = judge_requests(spread, catalog).where(is_accepted())
     stamped = accepted.withColumn("timestamp", wire_timestamp("requested_at"))
     events = stamped.withColumn("event_no", F.explode(F.sequence(F.lit(1), "events")))
 

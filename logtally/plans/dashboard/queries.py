@@ -11,8 +11,8 @@ from logtally.operators.documents import DOCUMENT_KEY, ERROR_INDICES, REQUEST_IN
 from logtally.operators.events import decode_levels, timed
 from logtally.plans.outputs import output_folder, write_output
 from logtally.plans.settings import CHARTED_SERVICES
-from logtally.schema import ERROR
-from logtally.sources.datasets import SCHEMAS, read_table
+from logtally.schema import ERROR, SCHEMAS
+from logtally.sources.datasets import read_table
 from logtally.sources.tables import SnapshotTable
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from logtally.functions.utc import at
 from logtally.models import anomalies, forecast, levels, outages, rhythms, templates
 from logtally.plans.outputs import output_folder
+from logtally.plans.replay import backlog
 from logtally.sources.datasets import read_table
 from logtally.streaming.alerts import AnomalyScores
-from logtally.streaming.replay import backlog
 
 
 def predict_log_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.plans.outputs import output_folder
+from logtally.plans.replay import Replay, backlog
 from logtally.plans.settings import RESTART_TIME
 from logtally.schema import MESSAGE_ID
 from logtally.sources.datasets import read_table, stream_table
 from logtally.streaming import alerts, archive, boards, series
-from logtally.streaming.replay import Replay, backlog
 
 
 def archive_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

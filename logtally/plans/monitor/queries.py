@@ -8,11 +8,11 @@ from logtally.functions.utc import HOUR
 from logtally.operators.counts import to_documents
 from logtally.operators.dashboard import View, error_status
 from logtally.plans.outputs import output_folder
+from logtally.plans.replay import Replay
 from logtally.plans.settings import CHARTED_SERVICES, RESTART_TIME
 from logtally.sources.datasets import table_path
 from logtally.sources.results import ResultFolder
 from logtally.streaming.monitor import MonitorConfig, read_counts, run_monitor, start_afresh
-from logtally.streaming.replay import Replay
 
 
 def monitor_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:

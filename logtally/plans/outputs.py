@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.sources.folders import Folder, OwnFolder, scratch_folder, write_and_read
+from logtally.folders import Folder, OwnFolder, scratch_folder, write_and_read
 
 OUTPUT_DIR_SETTING = "spark.logtally.outputDir"
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.folders import scratch_folder
 from logtally.functions.utc import Instant, in_period
 from logtally.sources.datasets import read_table, stream_table
-from logtally.sources.folders import scratch_folder
 from logtally.sources.topics import FolderTopic
 
 

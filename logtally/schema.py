@@ -1,4 +1,4 @@
-"""The fixed shapes of log events, broker messages and count series."""
+"""The fixed shapes of log events, broker messages, input tables and count series."""
 
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -21,6 +21,29 @@ LEVELS = (INFO, WARN, ERROR)
 ENVELOPE_COLUMNS = "partition_id bigint, msg_offset bigint, broker_time timestamp"
 MESSAGE_SCHEMA = f"{ENVELOPE_COLUMNS}, payload binary"
 
+_DOCUMENT = "doc_id bigint, index_name string, window_start timestamp, window_end timestamp"
+
+# The tables of a data folder.
+SCHEMAS = {
+    "service_logs": f"log_id bigint, received_at timestamp, {LOG_COLUMNS}",
+    "topic_messages": MESSAGE_SCHEMA,
+    "lake_lines": "file_name string, line_no bigint, line_text string",
+    "error_count_docs": f"{_DOCUMENT}, service string, error_count int",
+    "request_count_docs": f"{_DOCUMENT}, service string, request_count int",
+    "emit_requests": (
+        "request_id bigint, requested_at timestamp, service string, action string, burst_count int"
+    ),
+    "scenarios": (
+        "scenario_id bigint, service string, action string, level string, message string, "
+        "status_code int, rt_min int, rt_max int"
+    ),
+    "dashboard_views": (
+        "view_id bigint, range_start timestamp, range_end timestamp, interval_seconds int, "
+        "services array<string>, min_error_count int"
+    ),
+    "incidents": "incident_id bigint, service string, started_at timestamp, ended_at timestamp",
+}
+
 # What identifies a broker message, and the order in which messages and stored logs arrived.
 MESSAGE_ID = ("partition_id", "msg_offset")
 MESSAGE_ORDER = ("broker_time", *MESSAGE_ID)

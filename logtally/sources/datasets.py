@@ -2,30 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.schema import LOG_COLUMNS, MESSAGE_SCHEMA
-from logtally.sources.folders import stream_pattern
-
-_DOCUMENT = "doc_id bigint, index_name string, window_start timestamp, window_end timestamp"
-
-SCHEMAS = {
-    "service_logs": f"log_id bigint, received_at timestamp, {LOG_COLUMNS}",
-    "topic_messages": MESSAGE_SCHEMA,
-    "lake_lines": "file_name string, line_no bigint, line_text string",
-    "error_count_docs": f"{_DOCUMENT}, service string, error_count int",
-    "request_count_docs": f"{_DOCUMENT}, service string, request_count int",
-    "emit_requests": (
-        "request_id bigint, requested_at timestamp, service string, action string, burst_count int"
-    ),
-    "scenarios": (
-        "scenario_id bigint, service string, action string, level string, message string, "
-        "status_code int, rt_min int, rt_max int"
-    ),
-    "dashboard_views": (
-        "view_id bigint, range_start timestamp, range_end timestamp, interval_seconds int, "
-        "services array<string>, min_error_count int"
-    ),
-    "incidents": "incident_id bigint, service string, started_at timestamp, ended_at timestamp",
-}
+from logtally.folders import stream_pattern
+from logtally.schema import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:

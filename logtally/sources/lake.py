@@ -3,27 +3,35 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.folders import Folder, escape_glob
 from logtally.operators.events import decode
 from logtally.schema import LOG_FIELDS, LOG_SCHEMA
-from logtally.sources.folders import Folder, escape_glob
 
 DATABASE = "logs_db"
 TABLE = "service_logs"
 
-# Lines that Spark's JSON source reads differently from ``decode``: an array, which it unpacks;
-# tabs alone, which it skips; a number field given twice; and a log field with a nested value,
-# where it keeps the earlier fields even if the line is cut off.
-_IRREGULAR_LINES = (
-    r"^\s*\[",
-    r"^ *[\t\r]\s*$",
-    r'("response_time_ms"|"status_code").*\1',
-    rf'"(?:{"|".join(LOG_FIELDS)})"\s*:\s*[{{\[]',
-)
+_ARRAY_OR_TABS = r"^\s*\[|^ *[\t\r]\s*$"
+_NESTED_FIELD = rf'"(?:{"|".join(LOG_FIELDS)})"\s*:\s*[{{\[]'
 
 
 def is_irregular() -> Column:
-    """``line_text`` is of a rare kind for which only ``Lake.logs`` follows the decoding rules."""
-    return F.col("line_text").rlike("(?s)" + "|".join(_IRREGULAR_LINES))
+    """``line_text`` is of a rare kind that Spark's JSON source reads differently from ``Lake.logs``.
+
+    That source unpacks an array, skips a line of tabs, keeps the first of two values of a number
+    field if the last is unreadable, and keeps the fields before a nested value that is cut off.
+    Substring tests spare ordinary lines the regular expressions.
+    """
+    line = F.col("line_text")
+
+    def holds_twice(text: str) -> Column:
+        return F.octet_length(F.substring_index(line, text, 2)) < F.octet_length(line)
+
+    return (
+        (~line.startswith("{") & line.rlike(_ARRAY_OR_TABS))
+        | holds_twice('response_time_ms"')
+        | holds_twice('status_code"')
+        | ((line.contains("[") | holds_twice("{")) & line.rlike(_NESTED_FIELD))
+    )
 
 
 class Lake:

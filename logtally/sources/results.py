@@ -20,9 +20,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.folders import Folder
 from logtally.operators.counts import to_documents
 from logtally.schema import WINDOW_KEY, count_schema
-from logtally.sources.folders import Folder
 from logtally.sources.tables import UpsertTable
 
 _RUN_NAME = re.compile(r"run-(\d+)")
@@ -69,7 +69,7 @@ class ResultFolder:
 class SearchIndex:
     """A count series in Elasticsearch. Needs the elasticsearch-spark package on the class path.
 
-    ``name`` is an alias of the newest run's index.
+    ``name`` is an alias of the newest run's index, so no index may have that name itself.
     """
 
     host: str

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logtally.folders import Folder, OwnFolder, escape_glob
 from logtally.functions.utc import utc_date
-from logtally.sources.folders import Folder, OwnFolder, escape_glob
 
 # A replaced folder outlives this many later writes, so that running readers can finish.
 GRACE_WRITES = 100
@@ -63,9 +63,10 @@ class NumberedWrites:
         subfolders: Collection[str] = (),
     ) -> None:
         """Write a new folder, by default under the next number, unless the table is already past it."""
-        last = self.last_number()
-        number = last + 1 if number is None else number
-        if number <= last:
+        if number is None:
+            number = self.last_number() + 1
+        # A stream knows its own last batch, so it need not list a long history again and again.
+        elif number <= (max(self._own) if self._own else self.last_number()):
             return
         folder = OwnFolder(self.root, f"{number:010d}")
         rows.write.partitionBy(*partition_by).parquet(folder.path)

@@ -11,8 +11,8 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.folders import Folder, escape_glob, stream_pattern
 from logtally.schema import MESSAGE_SCHEMA
-from logtally.sources.folders import Folder, escape_glob, stream_pattern
 
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 _ROWS_PER_TASK = 1 << 33

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import wide
 from logtally.functions.grading import CRITICAL_ERRORS, WARNING_ERRORS, severity
 from logtally.functions.utc import MINUTE, add_seconds, floor_time
@@ -16,7 +17,6 @@ from logtally.operators.events import decode_levels, named, timed
 from logtally.operators.precursors import escalations
 from logtally.operators.skew import lookup
 from logtally.schema import ERROR, MESSAGE_ID, MESSAGE_ORDER, WARN
-from logtally.sources.folders import materialize
 from logtally.sources.tables import UpsertTable
 from logtally.streaming.carry import OpenEventsJob
 from logtally.streaming.series import WindowJob

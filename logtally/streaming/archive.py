@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logtally.folders import escape_glob
 from logtally.functions.utc import add_seconds, floor_time, utc_date
 from logtally.operators.events import decode, with_event_time
 from logtally.schema import LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA, WINDOW_SECONDS
-from logtally.sources.folders import escape_glob
 from logtally.sources.tables import AppendTable, SnapshotTable
 from logtally.streaming.carry import watermark_before
 from logtally.streaming.running import StreamJob, cached, write_batches
@@ -22,8 +22,11 @@ class LakeArchive(StreamJob):
     """Lands every message as a JSON line, in a folder per event date and one for those without.
 
     Spark's file sink logs the files of each batch, so a restart neither loses nor doubles a row.
+    Another ``file_format``, such as Parquet, gives a table that is cheaper to scan.
     """
 
+    file_format: str = "json"
+
     @property
     def path(self) -> str:
         """The lake folder."""
@@ -32,11 +35,11 @@ class LakeArchive(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         event_date = utc_date("event_time").alias("event_date")
         rows = with_event_time(decode(stream)).select(*MESSAGE_ID, *LOG_FIELDS, event_date)
-        return rows.writeStream.format("json").partitionBy("event_date").option("path", self.path)
+        return rows.writeStream.format(self.file_format).partitionBy("event_date").option("path", self.path)
 
     def read(self) -> DataFrame:
         schema = f"partition_id bigint, msg_offset bigint, {LOG_COLUMNS}, event_date date"
-        rows = self.spark.read.schema(schema).json(escape_glob(self.path))
+        rows = self.spark.read.schema(schema).load(escape_glob(self.path), self.file_format)
         return rows.select(*MESSAGE_ID, "event_date", *LOG_FIELDS)
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logtally.folders import scratch_scope
 from logtally.functions.utc import add_seconds
 from logtally.schema import ENVELOPE_COLUMNS
-from logtally.sources.folders import scratch_scope
 from logtally.sources.tables import SnapshotTable, UpsertTable
 from logtally.streaming.running import StreamJob, write_batches
 from logtally.streaming.windows import Tolerance

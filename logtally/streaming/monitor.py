@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logtally.folders import Folder
 from logtally.schema import TRIGGER_SECONDS, WINDOW_SECONDS
-from logtally.sources.folders import Folder
 from logtally.sources.results import ResultFolder, Target, last_run_among, open_target, run_name
 from logtally.sources.topics import open_topic
 from logtally.streaming.running import BatchHandler, launch, supervise, write_changes

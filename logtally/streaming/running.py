@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logtally.folders import Folder
 from logtally.schema import TRIGGER_SECONDS
 from logtally.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
-from logtally.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logtally.folders import escape_glob
 from logtally.functions.grading import rate_columns
 from logtally.functions.utc import HOUR, MINUTE
 from logtally.operators.counts import traffic
@@ -18,7 +19,6 @@ from logtally.operators.documents import DOCUMENT_KEY, current
 from logtally.operators.events import decode
 from logtally.operators.latency import PERCENTS, measured
 from logtally.schema import MESSAGE_ID, MESSAGE_ORDER, WINDOW_KEY
-from logtally.sources.folders import escape_glob
 from logtally.sources.tables import AppendTable, UpsertTable
 from logtally.streaming.running import StreamJob, write_batches, write_changes
 from logtally.streaming.windows import (

@@ -8,7 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logtally.sources.datasets import SCHEMAS, table_path
+from logtally.schema import SCHEMAS
+from logtally.sources.datasets import table_path
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.schema import LOG_FIELDS
-from logtally.sources.datasets import SCHEMAS, table_path
+from logtally.schema import LOG_FIELDS, SCHEMAS
+from logtally.sources.datasets import table_path
 from tests.comparing import utc
 
 START = utc("2024-03-04T00:00:00")

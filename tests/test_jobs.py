@@ -170,8 +170,8 @@ def test_emitted_events_reach_the_topic_and_are_accounted_for(spark, rough_dir,
     answered = events.select("request_id").distinct().union(emitter.rejected.read().select("request_id"))
     assert rows(answered) == rows(requests.select("request_id"))
 
-    reshuffled = synthesis.judge_requests(requests.repartition(7), catalog.repartition(2))
-    assert rows(synthesis.expand_requests(reshuffled)) == rows(events)
+    reshuffled = synthesis.expand_requests(requests.repartition(7), catalog.repartition(2))
+    assert rows(reshuffled) == rows(events)
 
 
 def test_events_that_could_not_be_published_are_not_counted(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The monitor's updates, late rows, restarts and fresh starts."""
+"""The monitor's updates, late rows, restarts and fresh starts. The broken payloads are made up."""
 
 from dataclasses import replace
 from pathlib import Path

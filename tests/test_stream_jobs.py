@@ -19,7 +19,11 @@ from tests.comparing import assert_same_rows, records, rows
 from tests.crashing import crash_after
 from tests.made_up import event, messages, moment
 
-FILE_SINK_JOBS = [archive.LakeArchive, series.ClosedWindows]
+FILE_SINK_JOBS = [
+    archive.LakeArchive,
+    partial(archive.LakeArchive, file_format="parquet"),
+    series.ClosedWindows,
+]
 TABLE_JOBS = [
     alerts.AnomalyScores,
     alerts.BaselineDeviations,

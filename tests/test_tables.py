@@ -10,8 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from logtally.folders import Folder, materialize, scratch_folder, scratch_scope
 from logtally.sources import tables
-from logtally.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 from logtally.sources.tables import AppendTable, DailyTable, SnapshotTable, UpsertTable
 from tests.comparing import ordered, rows, utc
 
