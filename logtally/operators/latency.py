@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import floor_div
 from logtally.functions.grading import has_latency, latency_band
-from logtally.functions.utc import MICROS_PER_SECOND, MINUTE, utc_date
+from logtally.functions.utc import MINUTE, utc_date
 from logtally.operators.counts import by_bucket, by_date
 from logtally.operators.events import timed
-from logtally.operators.ordered import so_far, top_per_group
+from logtally.operators.ordered import in_slices, so_far, top_per_group
 
 PERCENTS = (50, 95, 99)
 
@@ -19,7 +18,7 @@ _GROWTH = 1.02
 _ZERO_BUCKET = -1
 SUMMARY_SCHEMA = "event_date date, service string, buckets map<int,bigint>"
 
-_SWEEP_CHUNK_MICROS = 10 * MINUTE * MICROS_PER_SECOND
+_VALUES_PER_BLOCK = 1 << 14
 _NEGLIGIBLE = 1e-6
 
 
@@ -31,8 +30,7 @@ def measured(logs: DataFrame) -> DataFrame:
 def daily_percentiles(logs: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles per service and day.
 
-    Rows are first counted per millisecond value, so what gets sorted is a histogram whose size
-    does not follow the traffic.
+    Rows are first counted per millisecond value, so only a histogram gets sorted.
     """
     histogram = by_date(measured(logs), "response_time_ms").agg(F.count("*").alias("events"))
     return _percentiles(histogram, ["event_date", "service"], "response_time_ms")
@@ -75,9 +73,9 @@ def slowest(logs: DataFrame, size: int = 5) -> DataFrame:
 def peak_in_flight(logs: DataFrame) -> DataFrame:
     """The most requests that each service had in flight at once, and when that first happened.
 
-    A request adds one at its start and removes one at its end, which is its event time. The
-    changes are netted per instant and swept in ten-minute chunks, each on its own. A chunk's true
-    peak is its own plus what the service's earlier chunks left open.
+    A request adds one at its start and removes one at its end, which is its event time. The changes
+    are netted per instant and swept in equal-sized slices, each on its own. A slice's true peak is
+    its own plus what the service's earlier slices left open.
     """
     requests = timed(logs.where(F.col("response_time_ms") > 0))
     end = F.unix_micros("event_time")
@@ -87,28 +85,17 @@ def peak_in_flight(logs: DataFrame) -> DataFrame:
         requests.select("service", edges)
         .groupBy("service", "instant")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("requests"))
-        .withColumn("chunk", floor_div(F.col("instant"), _SWEEP_CHUNK_MICROS))
     )
-
-    def sweep(*keys: str, order: str):
-        return F.sum("net").over(so_far(Window.partitionBy(*keys).orderBy(order)))
-
-    # The least pair of negated height and instant is the earliest highest point.
-    summit = F.min(F.struct((-F.col("height")).alias("depth"), "instant"))
-    highest = [(-summit.depth).alias("height"), summit.instant.alias("instant")]
-    chunks = (
-        instants.withColumn("height", sweep("service", "chunk", order="instant"))
-        .groupBy("service", "chunk")
-        .agg(F.sum("net").alias("net"), F.sum("requests").alias("requests"), *highest)
+    in_slice = so_far(Window.partitionBy("service", "slice").orderBy("instant"))
+    slices = (
+        in_slices(instants, ["service"], ["instant"])
+        .withColumn("peak", F.sum("net").over(in_slice))
+        .groupBy("service", "slice")
+        .agg(F.sum("net").alias("net"), *_earliest_peak())
     )
-    left_open = sweep("service", order="chunk") - F.col("net")
-    services = (
-        chunks.withColumn("height", F.col("height") + left_open)
-        .groupBy("service")
-        .agg(F.sum("requests").alias("requests"), *highest)
-    )
-    peak_at = F.timestamp_micros("instant").alias("peak_at")
-    return services.select("service", "requests", F.col("height").alias("peak"), peak_at)
+    left_open = F.sum("net").over(so_far(Window.partitionBy("service").orderBy("slice"))) - F.col("net")
+    services = slices.withColumn("peak", F.col("peak") + left_open).groupBy("service").agg(*_earliest_peak())
+    return services.select("service", "requests", "peak", F.timestamp_micros("instant").alias("peak_at"))
 
 
 def load_regression(logs: DataFrame) -> DataFrame:
@@ -127,14 +114,31 @@ def load_regression(logs: DataFrame) -> DataFrame:
     )
 
 
+def _earliest_peak() -> list[Column]:
+    """Aggregates: all ``requests``, the greatest ``peak``, and the first ``instant`` with it."""
+    summit = F.min(F.struct((-F.col("peak")).alias("depth"), "instant"))
+    requests = F.sum("requests").alias("requests")
+    return [requests, (-summit.depth).alias("peak"), summit.instant.alias("instant")]
+
+
 def _percentiles(histogram: DataFrame, keys: list[str], value: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    ranked = histogram.withColumns(
-        {
-            "reached": F.sum("events").over(so_far(group.orderBy(value))),
-            "all_events": F.sum("events").over(group),
-        }
+    """Nearest-rank percentiles from the number of ``events`` per key and value.
+
+    Values are ranked within blocks, and the blocks among each other, so no task sorts more than a
+    block even if a hot group's values all differ.
+    """
+    block_no = F.floor(F.col(value) / _VALUES_PER_BLOCK).alias("number")
+    # As a struct, the block also joins where a key is null.
+    blocked = histogram.withColumn("block", F.struct(*keys, block_no))
+    group = Window.partitionBy(*(F.col("block")[key] for key in keys))
+    through_block = F.sum("size").over(so_far(group.orderBy("block.number")))
+    blocks = (
+        blocked.groupBy("block")
+        .agg(F.sum("events").alias("size"))
+        .withColumns({"lower": through_block - F.col("size"), "all_events": F.sum("size").over(group)})
     )
+    in_block = F.sum("events").over(so_far(Window.partitionBy("block").orderBy(value)))
+    ranked = blocked.join(blocks, "block").withColumn("reached", F.col("lower") + in_block)
     enough = {p: F.col("reached") * 100 >= F.col("all_events") * p for p in PERCENTS}
     return ranked.groupBy(*keys).agg(
         F.sum("events").alias("timed"),

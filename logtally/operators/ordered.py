@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.folders import materialize
 from logtally.functions.columns import ColumnOrName, floor_div, zero_if_null
+from logtally.session import fixed_partitions
 
 _NUMBERS_PER_BLOCK = 1 << 20
 
@@ -63,7 +64,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     A hot key simply spans many slices. The cuts come from a sample, so whatever is computed from
     them must be materialized before it is used twice.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    return _deal(_cut(rows, [*keys, *order]))
 
 
 def with_preceding(
@@ -78,7 +79,7 @@ def with_preceding(
     Each slice is scanned on its own and then given what the key's earlier slices came to.
     """
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    sliced = materialize(in_slices(rows, keys, order), "slices")
+    sliced = materialize(_cut(rows, [*keys, *order]), "slices")
 
     across = _earlier(Window.partitionBy(*keys).orderBy("slice"))
     totals = sliced.groupBy("slice", *keys).agg(*(f(c).alias(c) for c, f in aggregates.items()))
@@ -89,7 +90,7 @@ def with_preceding(
     ).where(F.col("earlier_slices") > 0)
     # Only a slice's first key can have begun earlier, so this is at most one row per slice.
     continued = reduce(and_, (F.col(c).eqNullSafe(F.col(f"carried_{c}")) for c in ("slice", *keys)))
-    joined = sliced.join(F.broadcast(carried), continued, "left")
+    joined = _deal(sliced).join(F.broadcast(carried), continued, "left")
 
     within = _earlier(Window.partitionBy("slice", *keys).orderBy(*order))
     before = {c: zero_if_null(F.sum(c).over(within)) + zero_if_null(f"carried_{c}") for c in sums}
@@ -124,5 +125,15 @@ def sequence_gaps(rows: DataFrame, key: str, number: str, detail: str) -> DataFr
     return inside.unionByName(between).where(F.col("higher")[number] - 1 > F.col("lower")[number])
 
 
+def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    ranges = rows.repartitionByRange(fixed_partitions(rows.sparkSession), *order)
+    return ranges.withColumn("slice", F.spark_partition_id())
+
+
+def _deal(sliced: DataFrame) -> DataFrame:
+    """Give each slice its own task. A window would hash them, and pile several on one."""
+    return sliced.repartitionById(fixed_partitions(sliced.sparkSession), "slice")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

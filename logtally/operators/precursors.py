@@ -1,90 +1,78 @@
 """Relate each service's warnings and errors that lie close together in time.
 
-An interval join would pair every warning of a burst with every error. Instead, events are merged
-per instant and swept once within short chunks of time; an instant near a chunk's edge is also
-lent to the neighbouring chunk. The answer for each instant is then joined back to its events.
+An interval join would pair every warning of a burst with every error. Instead both are put on one
+timeline, where running aggregates give the answer. The timeline is cut into equal-sized slices, so
+even one service's worst minute is spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import zero_if_null
 from logtally.functions.grading import is_error, is_warning
-from logtally.functions.utc import MICROS_PER_SECOND, add_seconds, bucket_no
+from logtally.functions.utc import MICROS_PER_SECOND, add_seconds
 from logtally.operators.events import named, timed
-from logtally.operators.ordered import so_far
+from logtally.operators.ordered import with_preceding
 from logtally.operators.skew import join_back, salts_seen, with_salt
 from logtally.schema import MESSAGE_ID
 
-_INSTANT = ("service", "event_time")
-
-# A chunk is this many times as long as the reach, so one instant in so many is lent.
-_REACHES_PER_CHUNK = 4
-
 
 def last_warnings(logs: DataFrame, within_seconds: int = 300) -> DataFrame:
-    """Each error with the latest warning that its service gave up to ``within_seconds`` before."""
+    """Each error with the latest warning that its service gave up to ``within_seconds`` before.
+
+    Of warnings at one instant the greatest id wins. The timeline has one row per service and
+    instant, however many events share it; each instant's answer is joined back to its errors.
+    """
+    instant = ("service", "event_time")
     events = with_salt(timed(logs.where(is_error() | is_warning())), "log_id")
     warning = F.struct(
-        F.col("log_id").alias("warning_log_id"),
         F.col("event_time").alias("warning_time"),
+        F.col("log_id").alias("warning_log_id"),
         F.col("message").alias("warning_message"),
     )
     instants = (
         named(events)
         .withColumn("warning", F.when(is_warning(), warning))
-        .groupBy(*_INSTANT)
+        .groupBy(*instant)
         .agg(F.max("warning").alias("warning"), salts_seen(is_error()))
     )
-    forwards = so_far(Window.partitionBy("service", "chunk").orderBy("event_time"))
     answers = (
-        _in_chunks(instants, F.col("warning").isNotNull(), within_seconds)
-        .withColumn("warning", F.last("warning", ignorenulls=True).over(forwards))
-        .where(~F.col("is_lent"))
-        .where(F.col("event_time") <= add_seconds("warning.warning_time", within_seconds))
-        .select(*_INSTANT, "salts", "warning.*")
+        with_preceding(instants, ["service"], ["event_time"], maxima=["warning"])
+        .withColumn("latest", F.coalesce("warning", "warning_before"))
+        .where(F.col("event_time") <= add_seconds("latest.warning_time", within_seconds))
+        .select(*instant, "salts", "latest.*")
     )
-    errors = events.where(is_error()).select("log_id", *_INSTANT, "salt")
-    return join_back(errors, answers, _INSTANT, "left").select(
-        "log_id", *_INSTANT, "warning_log_id", "warning_time", "warning_message"
+    errors = events.where(is_error()).select("log_id", *instant, "salt")
+    return join_back(errors, answers, instant, "left").select(
+        "log_id", *instant, "warning_log_id", "warning_time", "warning_message"
     )
 
 
 def escalations(messages: DataFrame, within_seconds: int = 10) -> DataFrame:
     """The warnings that errors of the same service follow by up to ``within_seconds``.
 
-    Takes distinct decoded messages with an event time. An error at the warning's own instant does
-    not count.
+    Takes distinct decoded messages with an event time. The timeline runs backwards, and a warning
+    stands on it twice: at its own time and at the end of its reach. Its errors are the difference
+    between the running counts there. An error at the warning's own instant does not count.
     """
-    events = with_salt(named(messages), *MESSAGE_ID)
-    instants = events.groupBy(*_INSTANT).agg(
-        F.count_if(is_error()).alias("errors"), salts_seen(is_warning())
-    )
-    has_errors = F.col("errors") > 0
-    chunked = _in_chunks(instants, has_errors, -within_seconds)
-
-    # Both frames only grow as the sweep goes back in time, which keeps it linear.
-    backwards = Window.partitionBy("service", "chunk").orderBy("countdown")
-    later = backwards.rangeBetween(Window.unboundedPreceding, -1)
     reach = within_seconds * MICROS_PER_SECOND
-    too_late = backwards.rangeBetween(Window.unboundedPreceding, -reach - 1)
-    swept = chunked.withColumn("countdown", -F.unix_micros("event_time")).select(
-        *_INSTANT,
-        "salts",
-        "is_lent",
-        (F.sum("errors").over(later) - zero_if_null(F.sum("errors").over(too_late))).alias("errors"),
-        F.min(F.when(has_errors, F.col("event_time"))).over(later).alias("first_error"),
+    offsets = F.when(is_warning(), F.lit([0, reach])).when(is_error(), F.lit([0]))
+    countdown = -(F.unix_micros("event_time") + F.col("offset"))
+    entries = named(messages).withColumn("offset", F.explode(offsets)).select(
+        *MESSAGE_ID,
+        "service",
+        "event_time",
+        countdown.alias("countdown"),
+        is_error().cast("int").alias("errors"),
+        F.when(is_error(), countdown).alias("error_countdown"),
     )
-    answers = swept.where(~F.col("is_lent") & has_errors)
-    return join_back(events.where(is_warning()), answers, _INSTANT).select(
-        *MESSAGE_ID, "service", F.col("event_time").alias("warning_time"), "errors", "first_error"
+    order = ["countdown", "errors", *MESSAGE_ID]
+    timeline = with_preceding(entries, ["service"], order, sums=["errors"], maxima=["error_countdown"])
+    return (
+        timeline.where(F.col("errors") == 0)
+        .groupBy(*MESSAGE_ID, "service", F.col("event_time").alias("warning_time"))
+        .agg(
+            (F.max("errors_before") - F.min("errors_before")).alias("errors"),
+            F.timestamp_micros(-F.max("error_countdown_before")).alias("first_error"),
+        )
+        .where(F.col("errors") > 0)
     )
-
-
-def _in_chunks(instants: DataFrame, lends: Column, reach_seconds: int) -> DataFrame:
-    """Add ``chunk``, and copy the instants that ``lends`` selects into the chunk they reach."""
-    width = _REACHES_PER_CHUNK * max(abs(reach_seconds), 1)
-    own = bucket_no("event_time", width)
-    reached = bucket_no(add_seconds("event_time", reach_seconds), width)
-    chunks = F.when(lends & (reached != own), F.array(own, reached)).otherwise(F.array(own))
-    return instants.withColumn("chunk", F.explode(chunks)).withColumn("is_lent", F.col("chunk") != own)

@@ -7,10 +7,11 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.operators import failures, graph, ordered, skew
-from tests import comparing
-from tests.brute_force import components, grouped
+from logtally.operators import failures, graph, latency, ordered, precursors, skew
+from tests import comparing, made_up
+from tests.brute_force import components, grouped, percentile
 from tests.comparing import assert_same_rows, rows
+from tests.made_up import event
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -42,7 +43,9 @@ def test_join_back_spreads_a_hot_key(spark):
 
 
 def test_slices_spread_a_hot_key(spark):
-    assert largest_task_share(ordered.in_slices(mostly_one_key(spark), ["key"], ["id"])) < 0.25
+    assert largest_task_share(ordered.in_slices(mostly_one_key(spark), ["key"], ["id"])) < 0.2
+    running = ordered.with_preceding(mostly_one_key(spark), ["key"], ["id"], sums=["id"])
+    assert largest_task_share(running.where("id_before >= 0")) < 0.2
 
 
 def test_preceding_aggregates_carry_across_slices(spark):
@@ -87,3 +90,22 @@ def test_a_fleet_wide_outage_is_paired_in_tiles_and_grouped_as_one(spark, monkey
         expected.append((a, b, shared, len(minutes[a]), len(minutes[b]), shared / either))
     assert_same_rows(rows(failures.co_failures(failing)), expected)
     assert Counter(row[2:] for row in rows(failures.groups(failing))) == {("s0", 60): 60}
+
+
+def test_one_hot_minute_of_all_different_instants_and_latencies(spark):
+    rng = random.Random(2)
+    times, latencies = sorted(rng.sample(range(60_000_000), 600)), rng.sample(range(1, 200_000), 600)
+    levels = ["WARN", *rng.choices(["WARN", "ERROR"], [1, 150], k=599)]
+    fields = list(zip(times, levels, latencies))
+    logs = made_up.logs(spark, *(event(t / 1e6, "a", level, response_time_ms=ms) for t, level, ms in fields))
+
+    ranks = tuple(percentile(latencies, percent) for percent in (50, 95, 99, 100))
+    assert [row[3:] for row in rows(latency.daily_percentiles(logs))] == [ranks]
+
+    spans = [(end - 1000 * ms, end) for end, _, ms in fields]
+    peak = max(sum(start <= instant < end for start, end in spans) for instant, _ in spans)
+    assert [row[:3] for row in rows(latency.peak_in_flight(logs))] == [("a", 600, peak)]
+
+    warnings = [n for n, level in enumerate(levels) if level == "WARN"]
+    expected = [(n, max(w for w in warnings if w < n)) for n in range(600) if n not in warnings]
+    assert rows(precursors.last_warnings(logs).select("log_id", "warning_log_id")) == expected

@@ -33,6 +33,8 @@ def plan(spark, rough_dir):
         ("service_health_hourly", 1),
         ("slowest_requests", 1),
         ("week_over_week_change", 2),
+        ("peak_concurrency", 4),
+        ("last_warning_before_error", 5),
     ],
 )
 def test_no_more_shuffles_than_needed(plan, name, shuffles):
