@@ -104,6 +104,10 @@ class SnapshotTable(NumberedWrites):
         earlier = [folder for number, folder in self.folders().items() if before is None or number < before]
         return self.scan(earlier[-1:])
 
+    def replaced_folders(self) -> list[str]:
+        """The folders that neither a reader nor a replay opens, for the storage's owner to reclaim."""
+        return [folder.path for folder in self.folders().values()][:-2]
+
 
 class AppendTable(NumberedWrites):
     """A table to which each write adds rows."""

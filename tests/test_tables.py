@@ -104,6 +104,7 @@ def test_a_writer_removes_only_the_replaced_folders_that_it_wrote_itself(spark,
     for n in range(1, 6):
         table.replace(numbers(spark, n))
     assert table.numbers() == [0, 4, 5]
+    assert table.replaced_folders() == [table.folders()[0].path]
     assert (tmp_path / "notes.txt").exists() and rows(table.read()) == [(5,)]
 
 
