@@ -40,6 +40,11 @@ class Folder:
         system, path = (self / name)._locate()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> "Folder":
         """Make the folder if it is absent."""
         system, path = self._locate()
@@ -51,13 +56,13 @@ class Folder:
         system, path = (self / name)._locate()
         system.createNewFile(path)
 
-    def write_note(self, name: str, text: str) -> None:
-        """Leave a new small text file, which appears whole or not at all."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Leave a new small file, which appears whole or not at all."""
         system, path = (self / name)._locate()
         draft = path.suffix(f".{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not system.rename(draft, path):
@@ -109,13 +114,20 @@ def stream_pattern(path: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that all executors can reach, kept until the application or a scope ends."""
+    scope = _scope.get()
+    if scope is None:
+        return application_folder(spark, label).path
+    folder = OwnFolder(Folder(spark, _shared_root(spark)), label)
+    scope.callback(folder.remove)
+    return folder.create().path
+
+
+def application_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder that all executors can reach, kept until the application ends."""
     folder = OwnFolder(Folder(spark, _shared_root(spark)), label)
     folder.create()
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    else:
-        folder.remove_at_exit()
-    return folder.path
+    folder.remove_at_exit()
+    return folder
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Small general helpers for building expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` or a loop within it uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact whole-number division by a positive divisor, rounding down."""
     return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))

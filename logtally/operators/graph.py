@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.folders import materialize
+from logtally.shipping import ship_library
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CHUNK = 200
@@ -22,6 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph. Pieces are named after a random member, so even a long chain shrinks by a constant factor
     per pass. Every pass is written out, which keeps the lineage short.
     """
+    ship_library(edges.sparkSession)
     passes = []
     for number in count(1):
         both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
@@ -51,6 +53,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def local_roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For the nodes 0 to ``size - 1``, the least node that the edges ``(a, b)`` within one task reach."""
+    root = np.arange(size)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        a, b = root[a], root[b]
+    return root
+
+
 def _merge_locally(seed: int):
     """The task function: name each node in a chunk of edges after a random node of its piece."""
 
@@ -67,13 +81,6 @@ def _merge_locally(seed: int):
             ends = np.concatenate([batch[side].to_numpy() for side in "ab" for batch in chunk])
             _, first_seen, ranks = np.unique(shuffled(ends), return_index=True, return_inverse=True)
             nodes, (a, b) = ends[first_seen], np.split(ranks, 2)
-            root = np.arange(len(nodes))
-            while (apart := a != b).any():
-                a, b = a[apart], b[apart]
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while not np.array_equal(root, above := root[root]):
-                    root = above
-                a, b = root[a], root[b]
-            yield pa.record_batch({"node": nodes, "piece": nodes[root]})
+            yield pa.record_batch({"node": nodes, "piece": nodes[local_roots(a, b, len(nodes))]})
 
     return merge

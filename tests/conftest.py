@@ -48,6 +48,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Two weeks of logs at a scale of 0.01."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
