@@ -21,7 +21,7 @@ SPOILED = {
     "odd_word_length": " ".join(word * 4 for word in WORDS),
     "few_letter_words": " ".join(f"{number + 100} {word}" for number, word in enumerate(WORDS)),
     "shouting": CLEAN.upper(),
-    "repeated_line_text": CLEAN + f"\n{'x' * 750}." * 2 + "\n" + " ".join(f"w{n}" for n in range(10)) + ".",
+    "repeated_line_text": CLEAN + f"\n{'x' * 400}." * 3,
     "repeated_lines": CLEAN + "".join(f"\nok.\nline{number}." for number in range(30)),
     "unfinished_lines": CLEAN.replace(".", ""),
     "too_long": " ".join(f"w{number}" for number in range(100_001)) + ".",
