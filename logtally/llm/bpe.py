@@ -106,7 +106,7 @@ class BpeCodec:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._decodes_bytes = spec["decoder"] is not None
         self._pre_tokens = pre_tokenizer_of(tokenizer)
-        self._encode = chunkwise(tokenizer, lambda texts: list(map(self._encode_one, texts)))
+        self._encode = chunkwise(tokenizer, lambda texts: map(self._encode_one, texts))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -1,7 +1,7 @@
 """Cut texts into word-sized chunks, and tokenise each different chunk only once.
 
-Most of a corpus is made of few different words. A tokenizer that never joins across the start of white
-space gives the same tokens for a text as for its chunks, so nearly all of its work can be looked up.
+Most of a corpus is made of few different words. A tokenizer that never joins a word with what follows
+it gives the same tokens for a text as for its chunks, so nearly all of its work can be looked up.
 """
 
 from collections.abc import Callable
@@ -14,16 +14,23 @@ from logtally.llm.batches import from_bytes, offsets_of, raw_bytes
 
 _CACHE_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 8192
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(b'.,;:!?)"'))
 # The white space characters beyond ASCII, as the numbers that their UTF-8 bytes spell.
 _WIDE_SPACES = [int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 
 def split_chunks(texts: pa.Array) -> pa.ListArray:
-    """Cut each text before every space or line feed that follows a visible character. No byte is lost."""
+    """Cut texts where words end. No byte is lost.
+
+    That is before a space or line feed that follows a visible character, and before a closing mark that
+    follows a small ASCII letter.
+    """
     data, bounds = raw_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    after_wide = np.flatnonzero(is_cut[1:-1] & (data[:-1] >= 0x80)) + 1
+    before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    marks = np.flatnonzero((before - ord("a") < 26) & (after - ord("!") <= ord("?") - ord("!")))
+    is_cut[marks + 1] = _IS_CLOSING_MARK[after[marks]]
+    after_wide = np.flatnonzero(is_cut[1:-1] & (before >= 0x80)) + 1
     tail = sum(data[after_wide - 1 - back].astype(np.int32) << 8 * back for back in range(3))
     is_cut[after_wide[np.isin(tail, _WIDE_SPACES) | np.isin(tail & 0xFFFF, _WIDE_SPACES)]] = False
     is_cut[bounds] = True
@@ -47,14 +54,16 @@ class ChunkCache:
     def results(self, chunks: pa.Array) -> pa.Array:
         """The function's result for every chunk. It is called only for chunks that are not remembered."""
         numbered = chunks.dictionary_encode()
-        distinct = numbered.dictionary
-        found = self._known.filter(pc.is_in(self._known["chunk"], distinct)).combine_chunks()
-        fresh = self._computed(distinct.filter(pc.invert(pc.is_in(distinct, found["chunk"]))))
+        places = pc.index_in(self._known["chunk"], numbered.dictionary)
+        found, remembered = self._known.filter(places.is_valid()).combine_chunks(), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(numbered.dictionary)), remembered)
+        fresh = self._computed(numbered.dictionary.take(missing))
         used = pa.concat_tables([found, fresh])
         # A full cache starts over with the chunks just used, among which are all the frequent ones.
         self._known = used if self._known.nbytes > self._limit else pa.concat_tables([self._known, fresh])
-        by_number = used["result"].take(pc.index_in(distinct, used["chunk"])).combine_chunks()
-        return by_number.take(numbered.indices)
+        row_of = np.empty(len(used), np.int32)
+        row_of[np.concatenate([remembered, missing])] = np.arange(len(used))
+        return used["result"].combine_chunks().take(pc.take(row_of, numbered.indices))
 
     def _computed(self, chunks: pa.Array) -> pa.Table:
         parts = (chunks.slice(first, _CHUNKS_PER_CALL) for first in range(0, len(chunks), _CHUNKS_PER_CALL))

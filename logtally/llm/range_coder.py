@@ -22,7 +22,8 @@ _WORD = np.dtype("<u4")
 # A prime, so that lanes seldom meet repeating records at the same point and all learn the same thing.
 _LANE_IDS = 509
 _DIGIT_BITS, _LEAST_SPAN = 32, 2**31
-_WEIGHT_BITS, _PAIR_SLOTS = 8, 2**18
+_WEIGHT_BITS = 8
+_PAIR_SLOTS, _PAIR_FACTOR = 2**18, 162_013
 
 
 class CorruptBlock(ValueError):
@@ -68,9 +69,9 @@ class _Mixture:
     On the coder's scale every symbol has its order-0 share, preceded by a spike for each guess of it.
     """
 
-    # The change of trust, by whether the guess was right and by the present trust.
-    _TRUST_STEP = np.array([0, -1, -1, -1, 1, 1, 1, 0], np.int32)
     _SITUATIONS = 32
+    # The weights settle early, so after this many steps only every eighth one is counted towards them.
+    _EAGER_STEPS = 16
 
     def __init__(self, symbols: int, lanes: int):
         self._share_bits = max(16, (symbols - 1).bit_length() + 2)
@@ -81,7 +82,8 @@ class _Mixture:
         self._slots = np.repeat([[0], [symbols]], lanes, axis=1)
         # Per situation, how often neither guess was right, only order 1, only order 2, or both.
         self._outcomes = np.zeros((self._SITUATIONS, 4), np.int64)
-        self._share_out()
+        self._last = np.zeros(lanes, np.int32)
+        self._refresh()
         self._predict()
 
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -99,39 +101,44 @@ class _Mixture:
         lower, own = self._spikes * (self._guesses < symbols), self._spikes * hits
         start = self._weight * self._before.take(symbols) + lower[0] + lower[1]
         width = self._weight * self._shares.take(symbols) + own[0] + own[1]
-        self._learn(symbols, hits.astype(np.int32))
+        self._learn(symbols, hits)
         self._predict()
         return start, width
 
     def _predict(self) -> None:
         self._entries = self._table.take(self._slots)
-        self._guesses, self._trust = guesses, trust = self._entries >> 2, self._entries & 3
-        self._situation = trust[0] * 8 + trust[1] * 2 + (guesses[0] == guesses[1])
-        neither, first, second, both = self._outcomes.T
-        rates = (np.array([first, second + both]) << _WEIGHT_BITS) // (neither + first + second + both + 1)
-        weights = np.array([rate.take(self._situation) for rate in rates.astype(np.int32)])
-        self._weight, self._spikes = 2**_WEIGHT_BITS - weights[0] - weights[1], weights << self._share_bits
+        self._guesses, self._trust = guesses, trust = self._entries >> 2, self._entries.astype(np.int8) & 3
+        self._situation = (trust[0] * 8 + trust[1] * 2 + (guesses[0] == guesses[1])).astype(np.intp)
+        weights = self._weights.take(self._situation, axis=1)
+        self._weight, self._spikes = weights[0], weights[1:]
 
     def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
-        outcomes = self._situation * 4 + hits[1] * 2 + hits[0]
-        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
+        if self._steps < self._EAGER_STEPS or self._steps % 8 == 0:
+            outcomes = self._situation * 4 + hits[1] * 2 + hits[0]
+            self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
         # A guess without trust gives way to the symbol just seen. Of lanes that share a slot, the last wins.
-        replaced = (self._trust == 0) * (symbols - self._guesses << 2)
-        self._table.put(self._slots, self._entries + self._TRUST_STEP.take(hits * 4 + self._trust) + replaced)
-        self._slots[1] = len(self._counts) + (self._slots[0] * 0x9E3779B1 + symbols & _PAIR_SLOTS - 1)
+        untrusted = self._trust == 0
+        trust_step = (hits & (self._trust < 3)).view(np.int8) - ~(hits | untrusted)
+        self._table[self._slots] = self._entries + trust_step + untrusted * (symbols - self._guesses << 2)
         self._slots[0] = symbols
+        self._slots[1] = len(self._counts) + (self._last * _PAIR_FACTOR + symbols & _PAIR_SLOTS - 1)
+        self._last = symbols
         self._uncounted.append(symbols)
         self._steps += 1
         if 4 * len(self._uncounted) >= self._steps:
             self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
             self._uncounted.clear()
-            self._share_out()
+            self._refresh()
 
-    def _share_out(self) -> None:
+    def _refresh(self) -> None:
+        """Turn the counts into shares and weights. This is done whenever the counts have grown by a third."""
         spare = 2**self._share_bits - len(self._counts)
         self._shares = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
         self._before = np.cumsum(self._shares, dtype=np.int32) - self._shares
         self._symbol_at = np.repeat(np.arange(len(self._shares), dtype=np.int32), self._shares)
+        _, first, second, both = self._outcomes.T
+        rates = (np.array([first, second + both]) << _WEIGHT_BITS) // (self._outcomes.sum(axis=1) + 1)
+        self._weights = np.array([2**_WEIGHT_BITS - rates.sum(axis=0), *rates << self._share_bits], np.int32)
 
 
 def _lanes_and_steps(count: int) -> tuple[int, int]:

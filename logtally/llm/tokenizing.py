@@ -1,8 +1,10 @@
 """Token ids from the ``tokenizers`` library, as the input of token files and of packing."""
 
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from logtally.llm.corpus import id_and_text
 ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.int32())
 
-# Every kind of character before every kind of white space.
-_PROBE = "".join(f"{word}{gap}" for gap in (" ", "\n", "  ", " \n", "\n\n") for word in "Ab 12 .) it's é 語".split())
+# Every kind of word before everything at which a chunk may begin.
+_PROBE = "".join(map("".join, product(["Ab", "12", ".)", "it's", "é", "語"], [*' \n.,;:!?)"', "  ", " \n", "\n\n"])))
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -64,12 +66,16 @@ def pre_tokenizer_of(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
 
 
 def chunkwise(
-    tokenizer: Tokenizer, encode: Callable[[list[str]], list[list[int]]]
+    tokenizer: Tokenizer, encode: Callable[[list[str]], Iterator[list[int]]]
 ) -> Callable[[pa.Array], pa.ListArray]:
     """``encode`` for arrays of texts: by remembered chunks if that cannot change this tokenizer's ids."""
 
     def whole(texts: pa.Array) -> pa.ListArray:
-        return pa.array(encode(texts.to_pylist()), ID_LISTS)
+        ids, offsets = array("i"), [0]
+        for own in encode(texts.to_numpy(zero_copy_only=False).tolist()):
+            ids.fromlist(own)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
 
     def by_chunks(texts: pa.Array) -> pa.ListArray:
         chunks = split_chunks(texts.cast(pa.string()))
@@ -80,18 +86,21 @@ def chunkwise(
 
 
 def _respects_chunks(tokenizer: Tokenizer) -> bool:
+    def chunks_of(text: str) -> list[str]:
+        return split_chunks(pa.array([text])).values.to_pylist()
+
     for token in tokenizer.get_added_tokens_decoder().values():
-        if token.lstrip or token.rstrip or any(map(str.isspace, token.content)):
+        if token.lstrip or token.rstrip or token.single_word or len(chunks_of(token.content)) > 1:
             return False
-    pre_tokens, chunks = pre_tokenizer_of(tokenizer), split_chunks(pa.array([_PROBE])).values.to_pylist()
-    return pre_tokens(_PROBE) == [token for chunk in chunks for token in pre_tokens(chunk)]
+    pre_tokens = pre_tokenizer_of(tokenizer)
+    return pre_tokens(_PROBE) == [token for chunk in chunks_of(_PROBE) for token in pre_tokens(chunk)]
 
 
 @lru_cache(maxsize=1)
 def _library_encoder(path: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = load_tokenizer(path)
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(texts: list[str]) -> Iterator[list[int]]:
+        return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     return chunkwise(tokenizer, encode)

@@ -37,7 +37,7 @@ CLASHING_NAMES = (
 )
 
 awkward_texts = strategies.lists(
-    strategies.sampled_from([*" \n\t\r'.sé\u00a0▁\u0301語", "  ", "the", "ing", "7", "<|endoftext|>"])
+    strategies.sampled_from([*" \n\t\r'.,)sé\u00a0▁\u0301語", "  ", "the", "ing", "7", "<|endoftext|>"])
     | strategies.text(max_size=3),
     max_size=25,
 ).map("".join)
