@@ -30,16 +30,34 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries, in order; none if the folder does not exist."""
-        system, path = self._locate()
-        if not system.exists(path):
+        return [name for (name,) in self.glob("*")]
+
+    def glob(self, pattern: str) -> list[list[str]]:
+        """The paths within that match a pattern such as ``*/marker``, in order, each as a list of names.
+
+        They cross from the JVM as one text, so their number adds no calls.
+        """
+        jvm, system = self.spark._jvm, self._locate()[0]
+        found = system.globStatus(jvm.org.apache.hadoop.fs.Path(f"{escape_glob(self.path)}/{pattern}"))
+        if not found:
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)).mkString("\0")
+        return sorted(path.split("/")[-1 - pattern.count("/") :] for path in paths.split("\0"))
 
     def has(self, name: str) -> bool:
         """Whether an entry of that name exists."""
-        system, path = (self / name)._locate()
+        return (self / name).exists()
+
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        system, path = self._locate()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is no file."""
+        system, path = self._locate()
+        return system.isDirectory(path)
+
     def size(self) -> int:
         """The bytes of all files within."""
         system, path = self._locate()
@@ -56,6 +74,12 @@ class Folder:
         system, path = (self / name)._locate()
         system.createNewFile(path)
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file into another folder of the same file system."""
+        system, path = (self / name)._locate()
+        if not system.rename(path, (target.create() / name)._locate()[1]):
+            raise OSError(f"could not move {path.toString()} to {target.path}")
+
     def write_note(self, name: str, content: str | bytes) -> None:
         """Leave a new small file, which appears whole or not at all."""
         system, path = (self / name)._locate()

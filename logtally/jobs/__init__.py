@@ -1 +1 @@
-"""Batch jobs that write: loading, repairing and thinning the lake, and publishing events."""
+"""Batch jobs on storage: loading, repairing and thinning the lake, taking stock, and publishing events."""

@@ -1,12 +1,12 @@
 """Keep stored tables right and small: backfills, late loads, retention and thinning."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.folders import materialize
+from logtally.folders import Folder, materialize
 from logtally.functions import draws
 from logtally.functions.grading import is_error
 from logtally.functions.utc import Instant, add_seconds, at, days_between, floor_time, instant, utc_date
@@ -14,7 +14,8 @@ from logtally.operators.counts import by_date, combined_counts, traffic
 from logtally.operators.documents import downsample
 from logtally.operators.events import timed
 from logtally.schema import ERROR, LATENESS_SECONDS, SCHEMAS, WARN, WINDOW_SECONDS
-from logtally.sources.tables import DailyTable, SnapshotTable
+from logtally.sources.results import earlier_runs
+from logtally.sources.tables import DailyTable, SnapshotTable, table_in
 
 # One in so many events of a level is kept when thinning.
 SAMPLE_WEIGHTS = {ERROR: 1, WARN: 10}
@@ -97,6 +98,21 @@ def expire(table: DailyTable, errors_before: Instant, others_before: Instant) ->
     return removed
 
 
+def reclaimable(folder: Folder) -> Iterator[Folder]:
+    """Everything below a folder that nothing reads any more: replaced and crashed writes, and earlier runs.
+
+    Nothing is removed here; that is left to the storage's owner.
+    """
+    if table := table_in(folder):
+        yield from (Folder(folder.spark, path) for path in table.replaced_folders())
+    elif not folder.has("offsets"):
+        # Neither a stream's checkpoint nor the partitions of a lake hold tables.
+        names = [name for name in folder.names() if "=" not in name and (folder / name).is_folder()]
+        outdated = earlier_runs(names)
+        for name in names:
+            yield from [folder / name] if name in outdated else reclaimable(folder / name)
+
+
 def compact_history(table: SnapshotTable, tiers: Sequence[tuple[Instant, int]]) -> None:
     """Replace a stored count history with its downsampled form."""
     table.replace(downsample(table.read(), tiers))

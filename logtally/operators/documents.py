@@ -54,6 +54,20 @@ def across_indices(series: DataFrame, measure: str) -> DataFrame:
     )
 
 
+def index_contents(documents: DataFrame, measure: str) -> DataFrame:
+    """What each index holds: its documents, the current ones with their ``events``, and its span of windows."""
+    windows = documents.groupBy(*DOCUMENT_KEY).agg(
+        F.count("*").alias("versions"), F.max_by(measure, "doc_id").alias("events")
+    )
+    return windows.groupBy("index_name").agg(
+        F.sum("versions").alias("documents"),
+        F.count("*").alias("current_documents"),
+        F.sum("events").alias("events"),
+        F.min("window_start").alias("first_window"),
+        F.max("window_start").alias("last_window"),
+    )
+
+
 def newest(documents: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """A preview of the newest documents, whatever their index and version."""
     order = [F.desc("window_start"), F.asc_nulls_last("service"), F.desc("doc_id")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.grading import is_error
 from logtally.functions.utc import DAY, HOUR, MINUTE
+from logtally.jobs.inventory import report_indices
 from logtally.operators import dashboard, documents
 from logtally.operators.dashboard import View
 from logtally.operators.documents import DOCUMENT_KEY, ERROR_INDICES, REQUEST_INDICES, current, in_indices
@@ -13,6 +14,7 @@ from logtally.plans.outputs import output_folder, write_output
 from logtally.plans.settings import CHARTED_SERVICES
 from logtally.schema import ERROR, SCHEMAS
 from logtally.sources.datasets import read_table
+from logtally.sources.stores import open_store
 from logtally.sources.tables import SnapshotTable
 
 
@@ -67,6 +69,14 @@ def union_count_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.across_indices(current(matching), "request_count")
 
 
+def read_search_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both count series into a store, read them back by pattern and range, and report on each index."""
+    errors, requests = (read_table(spark, data_dir, f"{kind}_count_docs") for kind in ("error", "request"))
+    store = open_store(spark, output_folder(spark, "search-store"))
+    store.load(errors.unionByName(requests, allowMissingColumns=True))
+    return report_indices(store, "2024-01-30", "2024-02-18")
+
+
 def calendar_request_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored request counts rolled up to calendar days, weeks and months."""
     return documents.calendar_rollup(current(_request_documents(spark, data_dir)))

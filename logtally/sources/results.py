@@ -4,17 +4,13 @@ Both hold one table per run of the monitor and show readers only the newest. Sta
 clears the results in one step, and a mistyped location cannot destroy anything.
 """
 
-import json
 import posixpath
 import re
-import urllib.error
-import urllib.request
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from fnmatch import fnmatchcase
 from functools import reduce
-from http import HTTPStatus
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +18,12 @@ from pyspark.sql import functions as F
 
 from logtally.folders import Folder
 from logtally.operators.counts import to_documents
+from logtally.operators.documents import current
 from logtally.schema import WINDOW_KEY, count_schema
+from logtally.sources.stores import CONNECTOR, SEARCH_PORT, SearchServer, open_store
 from logtally.sources.tables import UpsertTable
 
 _RUN_NAME = re.compile(r"run-(\d+)")
-_SEARCH_PORT = 9200
-_SEARCH_TIMEOUT_SECONDS = 30
 
 
 def run_name(run: int) -> str:
@@ -40,6 +36,11 @@ def last_run_among(names: Collection[str]) -> int:
     return max((int(found[1]) for name in names if (found := _RUN_NAME.match(name))), default=0)
 
 
+def earlier_runs(names: Collection[str]) -> list[str]:
+    """Those of the names that are a run's folder, but for the newest."""
+    return sorted(filter(_RUN_NAME.fullmatch, names))[:-1]
+
+
 @dataclass(frozen=True)
 class ResultFolder:
     """A count series in Parquet, with one row per window and service."""
@@ -77,6 +78,11 @@ class SearchIndex:
     name: str
     measure: str
 
+    @property
+    def server(self) -> SearchServer:
+        """Where the index lies."""
+        return SearchServer(self.host, self.port)
+
     def last_run(self) -> int:
         """The run that readers see, or 0 before the first."""
         return last_run_among(self._aliased())
@@ -84,24 +90,14 @@ class SearchIndex:
     def open_run(self, run: int) -> "SearchIndex":
         """Create the run's index with fixed types if absent, and point the alias at it."""
         index = f"{run_name(run)}-{self.name}"
-        types = {"window_start": "date", "window_end": "date", "service": "keyword", self.measure: "long"}
-        if self._call("GET", index) is None:
-            properties = {field: {"type": kind} for field, kind in types.items()}
-            self._call("PUT", index, {"mappings": {"properties": properties}})
+        self.server.create_index(index, [self.measure])
         actions = [{"remove": {"index": old, "alias": self.name}} for old in self._aliased() if old != index]
-        self._call("POST", "_aliases", {"actions": [*actions, {"add": {"index": index, "alias": self.name}}]})
+        self.server.call("POST", "_aliases", {"actions": [*actions, {"add": {"index": index, "alias": self.name}}]})
         return self
 
     def write_options(self) -> dict[str, str]:
         """The connector's options. A document's id makes a changed count replace the old one."""
-        return {
-            "es.nodes": self.host,
-            "es.port": str(self.port),
-            "es.nodes.wan.only": "true",
-            "es.resource": self.name,
-            "es.mapping.id": "document_id",
-            "es.mapping.exclude": "document_id",
-        }
+        return self.server.write_options(self.name)
 
     def documents(self, counts: DataFrame) -> DataFrame:
         """Counts as documents, with an id that tells a null service from any named one."""
@@ -110,26 +106,11 @@ class SearchIndex:
 
     def upsert(self, counts: DataFrame, batch_id: int) -> None:
         """Write changed counts. A replayed batch writes the same documents again."""
-        writer = self.documents(counts).write.format("org.elasticsearch.spark.sql")
+        writer = self.documents(counts).write.format(CONNECTOR)
         writer.options(**self.write_options()).mode("append").save()
 
     def _aliased(self) -> list[str]:
-        return list(self._call("GET", f"_alias/{self.name}") or {})
-
-    def _call(self, method: str, resource: str, body: dict | None = None) -> dict | None:
-        request = urllib.request.Request(
-            f"http://{self.host}:{self.port}/{resource}",
-            None if body is None else json.dumps(body).encode(),
-            {"Content-Type": "application/json"},
-            method=method,
-        )
-        try:
-            with urllib.request.urlopen(request, timeout=_SEARCH_TIMEOUT_SECONDS) as response:
-                return json.load(response)
-        except urllib.error.HTTPError as error:
-            if method == "GET" and error.code == HTTPStatus.NOT_FOUND:
-                return None
-            raise
+        return list(self.server.call("GET", f"_alias/{self.name}") or {})
 
 
 Target = ResultFolder | SearchIndex
@@ -143,17 +124,22 @@ def open_target(spark: SparkSession, location: str, measure: str) -> Target:
     name = address.path.strip("/")
     if not address.hostname or not name:
         raise ValueError(f"expected es://host:port/name, got {location}")
-    return SearchIndex(address.hostname, address.port or _SEARCH_PORT, name, measure)
+    return SearchIndex(address.hostname, address.port or SEARCH_PORT, name, measure)
 
 
 def read_results(
     spark: SparkSession, pattern: str, measure: str, days: Collection[date] | None = None
 ) -> DataFrame:
-    """The current counts of all result folders matching, say, ``/results/error-counts*``.
+    """The current counts of all series that match, say, ``/results/errors*`` or ``es://host/errors*``.
 
-    Each row names its folder in ``index_name``; equal rows of different folders are all kept.
+    The series are result folders, or the indices of a document store. Each row names its own in
+    ``index_name``, and equal rows of different ones are all kept. ``days`` must be consecutive.
     """
     parent, wanted = posixpath.split(pattern.rstrip("/"))
+    if (store := open_store(spark, parent or ".")).exists():
+        period = (f"{min(days)}T00:00", f"{max(days)}T23:59:59.999999") if days else (None, None)
+        counts = current(store.read(wanted, measure, *period))
+        return counts.select("window_start", "window_end", "service", measure, "index_name")
     home = Folder(spark, parent or ".")
     names = [name for name in home.names() if fnmatchcase(name, wanted)]
     if not names:

@@ -1,26 +1,30 @@
 """Tables on plain Parquet that stay right when a job crashes or a batch is replayed.
 
 Overwriting a folder in place loses data if the job dies halfway. Here each write goes to a new
-folder, ``<number>-<attempt>``, and counts once its marker file exists. The number is the caller's
+folder, ``<number>-<kind>-<attempt>``, and counts once its marker exists. The number is the caller's
 batch or load number, so a repeated write is recognised and skipped. The kinds of table differ only
 in which folders a reader takes. A table has one writer at a time and any number of readers.
 """
 
+import re
 from collections.abc import Collection, Container, Sequence
 from datetime import date
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.folders import Folder, OwnFolder, escape_glob
-from logtally.functions.utc import utc_date
+from logtally.functions.utc import utc_date, utc_hour
 
 # A replaced folder outlives this many later writes, so that running readers can finish.
 GRACE_WRITES = 100
 
 _MARKER = "_COMMITTED"
-_DAY_PREFIX = "day="
+_WRITE_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+")
+_CHANGES, _FOLDED = "changes", "folded"
 _UNDATED = "undated"
 
 # A date, or its text as ``days_of`` gives it; text also covers years that Python's dates do not.
@@ -28,20 +32,25 @@ Day = date | str
 
 
 class NumberedWrites:
-    """Numbered, write-once Parquet folders under one root."""
+    """Numbered, write-once Parquet folders under one root. Listing them needs no schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    kind: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.root = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self._committed: set[str] = set()
+        self.file_format = file_format
+        self._columns = schema
         self._own: dict[int, OwnFolder] = {}
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromDDL(self._columns)
+
     def folders(self) -> dict[int, Folder]:
         """The completed writes by number, in order."""
-        names = self.root.names()
-        self._committed = {n for n in names if n in self._committed or (self.root / n).has(_MARKER)}
-        return {int(name.split("-")[0]): self.root / name for name in sorted(self._committed)}
+        return {int(name.split("-")[0]): self.root / name for name, _ in self.root.glob(f"*/{_MARKER}")}
 
     def numbers(self) -> list[int]:
         """The numbers of the completed writes, in order."""
@@ -62,14 +71,20 @@ class NumberedWrites:
         partition_by: Sequence[str] = (),
         subfolders: Collection[str] = (),
     ) -> None:
-        """Write a new folder, by default under the next number, unless the table is already past it."""
-        if number is None:
-            number = self.last_number() + 1
+        """Write a new folder, by default under the next number.
+
+        A repeat of the last write is a replay and is skipped. An earlier number cannot be one, and is refused.
+        """
         # A stream knows its own last batch, so it need not list a long history again and again.
-        elif number <= (max(self._own) if self._own else self.last_number()):
+        last = max(self._own) if self._own and number is not None else self.last_number()
+        if number is None:
+            number = last + 1
+        elif number == last:
             return
-        folder = OwnFolder(self.root, f"{number:010d}")
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        elif number < last:
+            raise ValueError(f"{self.root.path} is at write {last}, so write {number} comes from another history")
+        folder = OwnFolder(self.root, f"{number:010d}-{self.kind}")
+        rows.write.partitionBy(*partition_by).save(folder.path, self.file_format)
         for name in subfolders:
             (folder / name).create()
         folder.mark(_MARKER)
@@ -81,7 +96,7 @@ class NumberedWrites:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
         paths = [escape_glob(folder.path) for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).load(paths, self.file_format).select(self.schema.fieldNames())
 
     def release(self, needed: Container[int]) -> None:
         """Remove the writes that this very object made and that are not ``needed``, once they are old."""
@@ -89,10 +104,22 @@ class NumberedWrites:
         for number in [n for n in self._own if n < limit and n not in needed]:
             self._own.pop(number).remove()
 
+    def replaced_folders(self) -> list[str]:
+        """The folders that no reader or replay opens, for the storage's owner to reclaim.
+
+        In every kind of table these include the writes that crashed before a later attempt completed.
+        """
+        completed = self.folders()
+        last, writes = max(completed, default=-1), filter(None, map(_WRITE_NAME.fullmatch, self.root.names()))
+        attempts = {(self.root / write[0]).path for write in writes if int(write["number"]) <= last}
+        return sorted(attempts - {folder.path for folder in completed.values()})
+
 
 class SnapshotTable(NumberedWrites):
     """A table whose whole contents are replaced by each write."""
 
+    kind = "snapshot"
+
     def replace(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Replace the contents. ``rows`` may be computed from the table itself."""
         self.write(self.typed(rows), number, partition_by)
@@ -105,13 +132,14 @@ class SnapshotTable(NumberedWrites):
         return self.scan(earlier[-1:])
 
     def replaced_folders(self) -> list[str]:
-        """The folders that neither a reader nor a replay opens, for the storage's owner to reclaim."""
-        return [folder.path for folder in self.folders().values()][:-2]
+        return super().replaced_folders() + [folder.path for folder in self.folders().values()][:-2]
 
 
 class AppendTable(NumberedWrites):
     """A table to which each write adds rows."""
 
+    kind = "append"
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows, unless a write of this number has already completed."""
         self.write(self.typed(rows), number)
@@ -121,62 +149,126 @@ class AppendTable(NumberedWrites):
         return self.scan([folder for n, folder in self.folders().items() if numbers is None or n in numbers])
 
 
-class DailyTable(NumberedWrites):
-    """A table with a folder per ``day``, in which a write replaces some days and keeps the others.
+class PeriodTable(NumberedWrites):
+    """A table with a folder per ``period``, in which a write replaces some periods and keeps the others.
 
-    Rows are rebalanced before writing, which gives a small day one file and spreads a large day over
-    several tasks. Rows that already come ``in_day_order`` are spared that shuffle.
+    Rows are rebalanced before writing, which gives a small period one file and spreads a large one over
+    several tasks. Rows that already come ``in_order`` are spared that shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column, in_day_order: bool = False):
+    kind = "periods"
+    unit: ClassVar[str] = "period"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        period: Column | None = None,
+        in_order: bool = False,
+    ):
         super().__init__(spark, path, schema)
-        self.day = day
-        self.in_day_order = in_day_order
-        self.day_text = F.coalesce(day.cast("string"), F.lit(_UNDATED))
-        self._contents: dict[int, list[str]] = {}
-
-    def replace_days(self, rows: DataFrame, days: Collection[Day] = (), number: int | None = None) -> None:
-        """Replace the days that occur in ``rows``. Any of ``days`` without rows becomes empty."""
-        by_day = self.typed(rows).withColumn("day", self.day_text)
-        if not self.in_day_order:
-            by_day = by_day.hint("rebalance", "day")
-        self.write(by_day, number, ["day"], [f"{_DAY_PREFIX}{day}" for day in days])
+        self.in_order = in_order
+        self.period_text = F.coalesce(F.lit(period).cast("string"), F.lit(_UNDATED))
+
+    def replace_periods(self, rows: DataFrame, periods: Collection[Day] = (), number: int | None = None) -> None:
+        """Replace the periods that occur in ``rows``. Any of ``periods`` without rows becomes empty."""
+        parted = self.typed(rows).withColumn(self.unit, self.period_text)
+        if not self.in_order:
+            parted = parted.hint("rebalance", self.unit)
+        self.write(parted, number, [self.unit], [f"{self.unit}={period}" for period in periods])
         self.release(needed={max(versions) for versions in self._versions().values()})
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """All rows, or those of the given days. No other day's files are opened."""
+    def read(self, periods: Collection[Day] | None = None) -> DataFrame:
+        """All rows, or those of the given periods. No other period's files are opened."""
         versions = self._versions()
-        chosen = versions.keys() if days is None else versions.keys() & set(map(str, days))
-        return self.scan([versions[day][max(versions[day])] for day in sorted(chosen)])
+        chosen = versions.keys() if periods is None else versions.keys() & set(map(str, periods))
+        return self.scan([versions[period][max(versions[period])] for period in sorted(chosen)])
 
-    def days(self) -> list[str]:
-        """The days that have a folder, in order."""
+    def periods(self) -> list[str]:
+        """The periods that have a folder, in order."""
         return sorted(self._versions())
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that ``rows`` fall on. The calendar bounds how many there are."""
-        return [row[0] for row in rows.select(self.day_text).distinct().collect()]
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods that ``rows`` fall in. The calendar bounds how many there are."""
+        return [row[0] for row in rows.select(self.period_text).distinct().collect()]
 
     def replaced_folders(self) -> list[str]:
-        """The day folders that no reader opens any more, for the storage's owner to reclaim."""
-        return [folder.path for versions in self._versions().values() for folder in [*versions.values()][:-1]]
+        older = [folder.path for versions in self._versions().values() for folder in [*versions.values()][:-1]]
+        return super().replaced_folders() + older
 
     def _versions(self) -> dict[str, dict[int, Folder]]:
-        versions = {}
-        for number, write in self.folders().items():
-            if number not in self._contents:
-                self._contents[number] = [name for name in write.names() if name.startswith(_DAY_PREFIX)]
-            for name in self._contents[number]:
-                versions.setdefault(name.removeprefix(_DAY_PREFIX), {})[number] = write / name
+        numbers, versions = {folder.path: number for number, folder in self.folders().items()}, {}
+        for write, name in self.root.glob("*/*=*"):
+            if (folder := self.root / write).path in numbers:
+                versions.setdefault(name.partition("=")[2], {})[numbers[folder.path]] = folder / name
         return versions
 
 
-class UpsertTable:
+class DailyTable(PeriodTable):
+    """A ``PeriodTable`` whose periods are the dates in ``day``."""
+
+    unit = "day"
+    replace_days, days, days_of = PeriodTable.replace_periods, PeriodTable.periods, PeriodTable.periods_of
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column, in_day_order: bool = False):
+        super().__init__(spark, path, schema, day, in_day_order)
+        self.day = day
+
+
+class FoldedTable:
+    """A table behind an endless stream: each batch is a small write, and many are folded into a large one."""
+
+    def __init__(self, changes: AppendTable, folded: NumberedWrites):
+        self._changes, self._folded = changes, folded
+
+    def numbers(self) -> list[int]:
+        """The batches that still have a folder of their own, in order."""
+        return self._changes.numbers()
+
+    def last_number(self) -> int:
+        """The newest stored batch, or -1."""
+        return max(self._changes.last_number(), self._folded.last_number())
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that no reader or replay opens, for the storage's owner to reclaim."""
+        last_fold = self._folded.last_number()
+        merged = [folder.path for number, folder in self._changes.folders().items() if number < last_fold]
+        return merged + self._changes.replaced_folders() + self._folded.replaced_folders()
+
+    def _pending(self) -> list[int]:
+        folded = self._folded.last_number()
+        return [number for number in self._changes.numbers() if number > folded]
+
+
+class HistoryTable(FoldedTable):
+    """A table to which each batch adds rows. A row is written twice: with its batch, and with its fold."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold_every: int = 360):
+        super().__init__(*(AppendTable(spark, f"{path}/{name}", schema) for name in (_CHANGES, _FOLDED)))
+        self.fold_every = fold_every
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. A repeated batch changes nothing."""
+        self._changes.append(rows, batch_id)
+        if len(pending := self._pending()) >= self.fold_every:
+            self._folded.append(self._changes.read(pending).hint("rebalance"), pending[-1])
+            self._changes.release(needed=pending)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        folds = self._folded.folders()
+        last_fold = max(folds, default=-1)
+        pending = [folder for number, folder in self._changes.folders().items() if number > last_fold]
+        return self._folded.scan([*folds.values(), *pending])
+
+
+class UpsertTable(FoldedTable):
     """A table with one row per key, updated batch by batch.
 
     A batch only appends its changed rows. Every ``fold_every`` batches these are folded into the
-    days of ``time_key`` that they touch, so neither writing nor reading gets slower as history
-    grows. Of a key's rows, the one with the greatest ``version`` wins: by default, the latest.
+    hours of ``time_key`` that they touch, so a closed hour is never rewritten. Of a key's rows, the
+    one with the greatest ``version`` wins: by default, the latest.
     """
 
     def __init__(
@@ -194,17 +286,20 @@ class UpsertTable:
         self.keys = list(keys)
         self.version = version
         self.fold_every = fold_every
+        self._day = F.coalesce(utc_date(time_key).cast("string"), F.lit(_UNDATED))
+        hour = F.concat_ws("T", self._day, F.lpad(utc_hour(time_key).cast("string"), 2, "0"))
         stored = f"{schema}, batch_id bigint"
-        self._changes = AppendTable(spark, f"{path}/changes", stored)
-        self._folded = DailyTable(spark, f"{path}/days", stored, utc_date(time_key))
+        super().__init__(
+            AppendTable(spark, f"{path}/{_CHANGES}", stored), PeriodTable(spark, f"{path}/{_FOLDED}", stored, hour)
+        )
 
     def create(self) -> "UpsertTable":
-        """Create the table with its fixed types if absent. An existing one must have the same."""
-        existing = self.root.read_note("_schema")
+        """Create the table with its fixed types and layout if absent. An existing one must have the same."""
+        existing, wanted = self.root.read_note("_schema"), f"{self.schema}; by hour"
         if existing is None:
-            self.root.write_note("_schema", self.schema)
-        elif existing != self.schema:
-            raise ValueError(f"{self.root.path} holds ({existing}), not ({self.schema})")
+            self.root.write_note("_schema", wanted)
+        elif existing != wanted:
+            raise ValueError(f"{self.root.path} holds ({existing}), not ({wanted})")
         return self
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -214,34 +309,41 @@ class UpsertTable:
             self.fold()
 
     def fold(self) -> None:
-        """Merge the pending batches into their days. What readers get does not change."""
+        """Merge the pending batches into their hours. What readers get does not change."""
         pending = self._pending()
         if pending:
             changes = self._changes.read(pending)
-            merged = self._folded.read(self._folded.days_of(changes)).unionByName(changes)
-            self._folded.replace_days(self._winners(merged), number=pending[-1])
+            merged = self._folded.read(self._folded.periods_of(changes)).unionByName(changes)
+            self._folded.replace_periods(self._winners(merged), number=pending[-1])
             self._changes.release(needed=pending)
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The current row of each key, on all days or the given ones.
 
-        Only the days that pending batches touch are shuffled.
+        Only the hours that pending batches touch are shuffled.
         """
         pending = self._pending()
-        changes, folded_days = self._changes.read(pending), set(self._folded.days())
+        changes, hours = self._changes.read(pending), set(self._folded.periods())
         if days is not None:
             wanted = set(map(str, days))
-            changes, folded_days = changes.where(self._folded.day_text.isin(wanted)), folded_days & wanted
-        if not folded_days:
+            changes = changes.where(self._day.isin(wanted))
+            hours = {hour for hour in hours if hour.partition("T")[0] in wanted}
+        if not hours:
             return (self._winners(changes) if len(pending) > 1 else changes).drop("batch_id")
-        touched = self._folded.days_of(changes)
+        touched = self._folded.periods_of(changes)
         merged = self._winners(self._folded.read(touched).unionByName(changes))
-        return self._folded.read(folded_days - set(touched)).unionByName(merged).drop("batch_id")
-
-    def _pending(self) -> list[int]:
-        folded = self._folded.last_number()
-        return [number for number in self._changes.numbers() if number > folded]
+        return self._folded.read(hours - set(touched)).unionByName(merged).drop("batch_id")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(c, self.version).alias(c) for c in rows.columns if c not in self.keys]
         return rows.groupBy(self.keys).agg(*values).select(rows.columns)
+
+
+def table_in(folder: Folder) -> NumberedWrites | FoldedTable | None:
+    """The table that a folder holds, if any, recognised by its layout. It can be listed but not read."""
+    names = folder.names()
+    if _CHANGES in names and isinstance(changes := table_in(folder / _CHANGES), AppendTable):
+        return FoldedTable(changes, table_in(folder / _FOLDED) or AppendTable(folder.spark, (folder / _FOLDED).path))
+    kinds = {write["kind"] for write in map(_WRITE_NAME.fullmatch, names) if write}
+    matching = (kind for kind in (SnapshotTable, AppendTable, PeriodTable) if kinds == {kind.kind})
+    return next((kind(folder.spark, folder.path) for kind in matching), None)

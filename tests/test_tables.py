@@ -4,6 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,8 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logtally.folders import Folder, materialize, scratch_folder, scratch_scope
+from logtally.jobs.upkeep import reclaimable
 from logtally.sources import tables
-from logtally.sources.tables import AppendTable, DailyTable, SnapshotTable, UpsertTable
+from logtally.sources.tables import AppendTable, DailyTable, HistoryTable, SnapshotTable, UpsertTable
 from tests.comparing import ordered, rows, utc
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
@@ -46,6 +48,8 @@ def test_a_replayed_write_is_skipped_even_after_a_restart(spark, tmp_path):
     restarted.append(numbers(spark, 1), 7)
     restarted.append(numbers(spark, 2), 8)
     assert rows(restarted.read()) == [(1,), (2,)]
+    with pytest.raises(ValueError, match="another history"):
+        restarted.append(numbers(spark, 3), 0)
 
 
 def test_a_write_that_fails_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -90,6 +94,49 @@ def test_upserts_match_a_dictionary_across_folds_replays_and_restarts(spark, tmp
         assert rows(table.read([TUESDAY])) == [row for row in current if row[0].date() == TUESDAY]
 
 
+def test_a_fold_leaves_closed_hours_untouched(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "at timestamp, n int", ["at"], "at", fold_every=1)
+    for n, time in enumerate(["08:59", "09:00", "09:01"]):
+        table.upsert(numbers(spark, n).withColumn("at", F.lit(utc(f"2024-03-04T{time}"))), n)
+    assert [n for _, n in rows(table.read())] == [0, 1, 2]
+    assert [len(list(tmp_path.glob(f"folded/*/*T{hour}"))) for hour in ("08", "09")] == [1, 2]
+
+
+def test_a_history_is_folded_into_few_files_across_replays_and_restarts(spark, tmp_path):
+    for n in range(7):
+        for _ in range(2):
+            history = HistoryTable(spark, str(tmp_path), "n int", fold_every=3)
+            history.append(numbers(spark, n).coalesce(1), n)
+        assert rows(history.read()) == [(earlier,) for earlier in range(n + 1)]
+    assert len(history.read().inputFiles()) == 3
+
+
+def test_opening_a_long_history_makes_no_call_per_batch(spark, tmp_path):
+    # The batches are made up: empty folders that stand for writes which have since been folded.
+    for number in range(10_000):
+        (folder := tmp_path / "changes" / f"{number:010d}-append-0").mkdir(parents=True)
+        (folder / "_COMMITTED").touch()
+    AppendTable(spark, str(tmp_path / "folded"), "n int").append(numbers(spark, 1), 9999)
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as calls:
+        history = HistoryTable(spark, str(tmp_path), "n int").read()
+    assert calls.call_count < 1000 and rows(history) == [(1,)]
+
+
+def test_reclaimable_folders_are_exactly_those_that_nothing_reads(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "counts/run-000002"), "at timestamp, n int", ["at"], "at", fold_every=2)
+    for n in range(5):
+        table.upsert(numbers(spark, n).withColumn("at", F.lit(utc("2024-03-04"))), n)
+    crashed, in_progress = (f"counts/run-000002/changes/000000000{n}-append-0" for n in (4, 5))
+    for made_up in ("counts/run-000001", "counts/notes", crashed, in_progress):
+        (tmp_path / made_up).mkdir()
+
+    listed = [Path(folder.path) for folder in reclaimable(Folder(spark, str(tmp_path)))]
+    assert {tmp_path / "counts/run-000001", tmp_path / crashed} < set(listed)
+    assert set(listed[1:]) == set(map(Path, table.replaced_folders())) and len(listed) == 6
+    assert not any(str(folder) in file for folder in listed for file in table.read().inputFiles())
+
+
 def test_a_table_keeps_the_types_it_was_created_with(spark, tmp_path):
     UpsertTable(spark, str(tmp_path), "at timestamp, n int", ["at"], "at").create().create()
     with pytest.raises(ValueError, match="holds"):
