@@ -10,6 +10,7 @@ from logtally.functions.utc import MINUTE, bucket_no
 from logtally.operators.counts import traffic
 from logtally.operators.events import named, timed
 from logtally.operators.graph import connected_components
+from logtally.operators.skew import lookup
 from logtally.session import fixed_partitions
 
 _MINUTES_PER_BLOCK = 64
@@ -33,84 +34,54 @@ def failing_minutes(logs: DataFrame) -> DataFrame:
 
 
 def co_failures(failing: DataFrame) -> DataFrame:
-    """The pairs of services that share failing minutes, with the overlap of their failures.
+    """The pairs of services that share failing minutes, with the overlap of their failures."""
+    pairs = _overlapping_pairs(_histories(failing).withColumn("camp", F.lit(None).cast("long")))
+    return pairs.withColumn("overlap", F.col("shared_minutes") / _either_fails())
 
-    Services are not paired minute by minute. Each one's failures are packed into a bit mask per
-    64 minutes, so one comparison settles a whole block and only pairs that do overlap leave the
-    join. A block in which many services fail is cut into tiles that run in different tasks.
-    """
-    crowd = F.count("*").over(Window.partitionBy("block"))
-    blocks = _block_masks(failing).withColumns(
-        {
-            "minutes": F.sum(F.bit_count("mask")).over(Window.partitionBy("service")),
-            "tiles": F.ceil(crowd / _SERVICES_PER_TILE),
-        }
-    )
-    # The join yields far more than it reads, so its tasks must not be merged for being small.
-    tasks = fixed_partitions(failing.sparkSession)
 
-    def side(name: str, tile: Column) -> DataFrame:
-        own = (F.col(c).alias(f"{c}_{name}") for c in ("service", "mask", "minutes"))
-        return blocks.select("block", tile.alias("tile"), *own).repartition(tasks, "block", "tile")
-
-    in_one_tile = side("a", F.pmod(F.xxhash64("service"), F.col("tiles")))
-    in_every_tile = side("b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    shared = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    either = F.col("minutes_a") + F.col("minutes_b") - F.col("shared_minutes")
-    return (
-        in_one_tile.join(in_every_tile.hint("merge"), ["block", "tile"])
-        .where((shared > 0) & (F.col("service_a") < F.col("service_b")))
-        .groupBy("service_a", "service_b")
-        .agg(
-            F.sum(shared).alias("shared_minutes"),
-            F.max("minutes_a").alias("minutes_a"),
-            F.max("minutes_b").alias("minutes_b"),
-        )
-        .withColumn("overlap", F.col("shared_minutes") / either)
+def groups(failing: DataFrame, overlap_percent: int = 10) -> DataFrame:
+    """Each failing service with the group that chains of overlapping failures put it in."""
+    services, links = group_links(failing, overlap_percent)
+    members = _with_component(services.drop("history"), links)
+    summary = members.groupBy("component").agg(F.min("service").alias("group_name"), F.count("*").alias("group_size"))
+    return members.join(summary, "component").select(
+        "service", F.col("minutes").alias("failing_minutes"), "group_name", "group_size"
     )
 
 
-def groups(failing: DataFrame, overlap_percent: int = 10) -> DataFrame:
-    """Each failing service with the group that chains of overlapping failures put it in.
+def group_links(failing: DataFrame, overlap_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The services, each with a ``node``, and links ``(a, b)`` that connect them as all linked pairs would.
 
-    Services that always fail together are represented by one of them, so an outage that takes
-    down a whole fleet at once adds one node to the graph and no pairs.
+    Each service is first checked against one hub per failing minute and one with its very history. That
+    gathers a fleet that fails together into a camp, at a cost linear in its size. Pairs are then built
+    only between different camps, so no link that matters is missed.
     """
-    # A history has at most one entry per 64 minutes, so a year of failures is a short list.
-    histories = (
-        _block_masks(failing)
-        .groupBy("service")
-        .agg(
-            F.sum(F.bit_count("mask")).alias("failing_minutes"),
-            F.sort_array(F.collect_list(F.struct("block", "mask"))).alias("history"),
-        )
-    )
-    twins = Window.partitionBy(F.sha2(F.to_json("history"), 256)).orderBy("service")
-    services = materialize(
-        histories.withColumn("speaker", F.first("service").over(twins))
-        .withColumn("node", F.monotonically_increasing_id())
-        .drop("history"),
-        "failing-services",
-    )
-    speakers = services.where(F.col("service") == F.col("speaker")).select("service", "node")
-
-    either = F.col("minutes_a") + F.col("minutes_b") - F.col("shared_minutes")
-    links = (
-        co_failures(failing.join(speakers, "service", "left_semi"))
-        .where(F.col("shared_minutes") * 100 >= either * overlap_percent)
-        .join(speakers.toDF("service_a", "a"), "service_a")
-        .join(speakers.toDF("service_b", "b"), "service_b")
-    )
-    components = speakers.join(connected_components(links.select("a", "b")), "node", "left").select(
-        F.col("service").alias("speaker"), F.coalesce("component", "node").alias("component")
-    )
-    members = services.join(components, "speaker")
-    summary = members.groupBy("component").agg(
-        F.min("service").alias("group_name"), F.count("*").alias("group_size")
-    )
-    return members.join(summary, "component").select(
-        "service", "failing_minutes", "group_name", "group_size"
+    services = materialize(_histories(failing).withColumn("node", F.monotonically_increasing_id()), "histories")
+    is_linked = F.col("shared_minutes") * 100 >= _either_fails() * overlap_percent
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return services.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+    by_minute = failing.join(services, "service").select("node", F.col("minute").alias("meeting"))
+    meetings = by_minute.union(services.select("node", F.xxhash64("history")))
+    hubs = meetings.groupBy("meeting").agg(F.min_by("node", F.xxhash64("node")).alias("b"))
+    spokes = meetings.join(hubs, "meeting").where(F.col("node") != F.col("b")).select("node", "b").toDF("a", "b")
+    masks = (F.map_from_entries(f"history_{name}") for name in "ab")
+    in_both = F.map_zip_with(*masks, lambda _, one, other: zero_if_null(F.bit_count(one.bitwiseAND(other))))
+    checked = (
+        spokes.distinct()
+        .join(side("a", "history", "minutes"), "a")
+        .join(side("b", "history", "minutes"), "b")
+        .withColumn("shared_minutes", F.aggregate(F.map_values(in_both), F.lit(0), lambda sum_, n: sum_ + n))
     )
+    proven = materialize(checked.where(is_linked).select("a", "b"), "hub-links")
+
+    members = _with_component(services, proven)
+    crowded = members.groupBy("component").count().where(F.col("count") > _SERVICES_PER_TILE)
+    camps = crowded.select("component", F.col("component").alias("camp"))
+    pairs = _overlapping_pairs(lookup(members, camps, ["component"])).where(is_linked)
+    others = pairs.join(side("a", "service"), "service_a").join(side("b", "service"), "service_b")
+    return services, proven.union(others.select("a", "b"))
 
 
 def origin_rank(failing: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -139,12 +110,63 @@ def origin_rank(failing: DataFrame, steps: int = 20, damping: float = 0.85) -> D
     return services.join(scores, "service")
 
 
-def _block_masks(failing: DataFrame) -> DataFrame:
+def _histories(failing: DataFrame) -> DataFrame:
+    """Per service, its failing ``minutes`` and their ``history``: a bit mask for each block of 64 with any."""
     minute = F.col("minute")
     offset = F.pmod(minute, _MINUTES_PER_BLOCK).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
     block = floor_div(minute, _MINUTES_PER_BLOCK).alias("block")
-    return failing.groupBy("service", block).agg(F.bit_or(bit).alias("mask"))
+    masks = failing.groupBy("service", block).agg(F.bit_or(bit).alias("mask"))
+    return masks.groupBy("service").agg(
+        F.sum(F.bit_count("mask")).alias("minutes"),
+        F.sort_array(F.collect_list(F.struct("block", "mask"))).alias("history"),
+    )
+
+
+def _overlapping_pairs(histories: DataFrame) -> DataFrame:
+    """The pairs of services that share minutes and are not of one ``camp``.
+
+    One comparison of masks settles a whole block. A block's services are cut into tiles of one camp and
+    one last failing minute. Two tiles meet at most once, in a task of their own, and only if their
+    combined masks share a minute.
+    """
+    masks = histories.select("service", "minutes", "camp", F.inline("history"))
+    masks = masks.withColumn("crowd", F.struct("block", "camp", F.length(F.bin("mask")).alias("last_minute")))
+    crowds = masks.groupBy("crowd").agg(F.ceil(F.count("*") / _SERVICES_PER_TILE).alias("tiles"))
+    tile = F.struct("crowd.*", F.pmod(F.xxhash64("service"), F.col("tiles")).alias("part")).alias("tile")
+    tiled = materialize(masks.join(crowds, "crowd").select(tile, "service", "mask", "minutes"), "tiles")
+    tiles = tiled.groupBy("tile").agg(F.bit_or("mask").alias("mask"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.toDF(*(f"{column}_{name}" for column in rows.columns))
+
+    a, b, shared = F.col("tile_a"), F.col("tile_b"), F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    may_meet = (a <= b) & (shared > 0) & F.coalesce(a.camp != b.camp, F.lit(True))
+    meetings = side(tiles, "a").join(side(tiles, "b"), (a.block == b.block) & may_meet).select(a, b)
+    # The join yields far more than it reads, so its tasks must not be merged for being small.
+    tasks = fixed_partitions(histories.sparkSession)
+    left, right = (side(tiled, name).join(meetings, f"tile_{name}").repartition(tasks, a, b) for name in "ab")
+    ends = [F.struct(*(F.col(f"{c}_{name}").alias(c) for c in ("service", "minutes"))) for name in "ab"]
+    first, second = F.least(*ends), F.greatest(*ends)
+    return (
+        left.join(right.hint("merge"), ["tile_a", "tile_b"])
+        .where((shared > 0) & ((a != b) | (F.col("service_a") < F.col("service_b"))))
+        .groupBy(first.service.alias("service_a"), second.service.alias("service_b"))
+        .agg(
+            F.sum(shared).alias("shared_minutes"),
+            F.max(first.minutes).alias("minutes_a"),
+            F.max(second.minutes).alias("minutes_b"),
+        )
+    )
+
+
+def _either_fails() -> Column:
+    return F.col("minutes_a") + F.col("minutes_b") - F.col("shared_minutes")
+
+
+def _with_component(services: DataFrame, links: DataFrame) -> DataFrame:
+    labelled = services.join(connected_components(links), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _blame_routes(onsets: DataFrame, damping: float, even_share: float) -> DataFrame:

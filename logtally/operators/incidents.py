@@ -7,21 +7,23 @@ meet the tickets.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.folders import materialize
-from logtally.functions.columns import sum_if, zero_if_null
+from logtally.functions.columns import sum_if, wide, zero_if_null
 from logtally.functions.grading import is_error
-from logtally.functions.utc import DAY, MINUTE, floor_time
+from logtally.functions.text import mask_numbers
+from logtally.functions.utc import DAY, MINUTE, bucket_no, floor_time
 from logtally.operators.counts import error_counts, traffic
 from logtally.operators.events import named, timed
+from logtally.operators.ordered import top_per_group
 from logtally.operators.skew import lookup
 
 
 def usable(incidents: DataFrame) -> DataFrame:
     """The tickets that name a service and cover some time."""
-    return named(incidents).where(F.isnull("ended_at") | (F.col("ended_at") > F.col("started_at")))
+    return named(incidents).where(_lasts_beyond("started_at"))
 
 
 def by_minute(incidents: DataFrame) -> DataFrame:
@@ -90,21 +92,68 @@ def backtest(logs: DataFrame, incidents: DataFrame, thresholds: Sequence[int]) -
     )
 
 
-def _with_segment(rows: DataFrame, time: str, tickets: DataFrame) -> DataFrame:
-    """Add ``segment``: the service's latest ticket start or end up to ``time``, or that midnight."""
-    ends = tickets.select("service", F.explode(F.array("started_at", "ended_at")).alias("cut"))
+def uncovered(episodes: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The episodes that overlap no ticket of their service. Merely touching one is not enough."""
+    spans = usable(incidents).groupBy("service").agg(F.collect_set(F.struct("started_at", "ended_at")).alias("spans"))
+
+    def overlaps(span: Column) -> Column:
+        return (span.started_at < F.col("ended_at")) & (span.ended_at.isNull() | (span.ended_at > F.col("started_at")))
+
+    return lookup(episodes, spans, ["service"]).where(F.isnull("spans") | ~F.exists("spans", overlaps)).drop("spans")
+
+
+def likely_causes(logs: DataFrame, incidents: DataFrame, size: int = 5) -> DataFrame:
+    """Per ticket, the ``size`` message patterns of any service that most exceeded their usual share meanwhile.
+
+    A pattern is ``expected`` in a ticket's span as often as its share of all logs implies. The excess is
+    compared in whole numbers, and ties go by service and pattern.
+    """
+    tickets = incidents.where(_lasts_beyond("started_at")).drop("service")
+    events = timed(logs.where(F.col("message").isNotNull())).withColumn("pattern", mask_numbers("message"))
+    cells = _with_segment(events, "event_time", tickets, keys=()).groupBy("segment", "service", "pattern").count()
+    # A pattern has one row per segment here, so the tickets and the calendar bound this window.
+    cells = materialize(cells.withColumn("usual", F.sum("count").over(Window.partitionBy("service", "pattern"))), "cells")
+    segments = cells.groupBy("segment", bucket_no("segment", DAY).alias("day")).agg(F.sum("count").alias("rows"))
+    total, first_day, last_day = (n or 0 for n in segments.agg(F.sum("rows"), F.min("day"), F.max("day")).first())
+
+    first = F.greatest(bucket_no("started_at", DAY), F.lit(first_day))
+    last = F.least(bucket_no("ended_at", DAY), F.lit(last_day))
+    ticket_days = tickets.where(first <= last).withColumn("day", F.explode(F.sequence(first, last)))
+    in_span = F.sum("rows").over(Window.partitionBy("incident_id")).alias("in_span")
+    spans = segments.join(ticket_days, "day").where(_holds("segment")).select("segment", "incident_id", in_span)
+    during = (
+        lookup(cells, materialize(spans, "spans"), ["segment"], "inner")
+        .groupBy("incident_id", "service", "pattern", "usual", "in_span")
+        .agg(F.sum("count").alias("events"))
+        .withColumn("excess", wide("events") * wide(F.lit(total)) - wide("usual") * wide("in_span"))
+    )
+    order = [F.desc("excess"), F.asc_nulls_last("service"), "pattern"]
+    expected = (F.col("usual") * (F.col("in_span") / max(total, 1))).alias("expected")
+    leading = top_per_group(during.where(F.col("excess") > 0), ["incident_id"], order, size)
+    return leading.select("incident_id", "place", "service", "pattern", "events", expected)
+
+
+def _with_segment(rows: DataFrame, time: str, tickets: DataFrame, keys: Sequence[str] = ("service",)) -> DataFrame:
+    """Add ``segment``: the latest start or end up to ``time`` of a ticket with equal keys, or that midnight."""
+    ends = tickets.select(*keys, F.explode(F.array("started_at", "ended_at")).alias("cut"))
     daily_cuts = (
         ends.where(F.col("cut").isNotNull())
-        .groupBy("service", floor_time("cut", DAY).alias("midnight"))
+        .groupBy(*keys, floor_time("cut", DAY).alias("midnight"))
         .agg(F.collect_set("cut").alias("cuts"))
     )
-    joined = lookup(rows.withColumn("midnight", floor_time(time, DAY)), daily_cuts, ["service", "midnight"])
+    joined = lookup(rows.withColumn("midnight", floor_time(time, DAY)), daily_cuts, [*keys, "midnight"])
     latest_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col(time)))
     return joined.withColumn("segment", F.coalesce(latest_cut, "midnight")).drop("cuts", "midnight")
 
 
 def _covered(segments: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per segment and ticket that covers it."""
-    segment = F.col("segment")
-    inside = (segment >= F.col("started_at")) & (F.isnull("ended_at") | (segment < F.col("ended_at")))
-    return lookup(segments, tickets, ["service"], "inner").where(inside)
+    return lookup(segments, tickets, ["service"], "inner").where(_holds("segment"))
+
+
+def _holds(time: str) -> Column:
+    return (F.col(time) >= F.col("started_at")) & _lasts_beyond(time)
+
+
+def _lasts_beyond(time: str) -> Column:
+    return F.isnull("ended_at") | (F.col("ended_at") > F.col(time))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.operators import failures, incidents
+from logtally.operators import alerts, failures, incidents
 from logtally.sources.datasets import read_table
 
 
@@ -18,6 +18,18 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.backtest(logs, read_table(spark, data_dir, "incidents"), [0, 5, 10, 30, 100])
 
 
+def unticketed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert episodes for which nobody filed a ticket."""
+    episodes = alerts.episodes(read_table(spark, data_dir, "service_logs"))
+    return incidents.uncovered(episodes, read_table(spark, data_dir, "incidents"))
+
+
+def explain_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident's likely cause: the five log patterns that were most over-represented while it lasted."""
+    logs = read_table(spark, data_dir, "service_logs")
+    return incidents.likely_causes(logs, read_table(spark, data_dir, "incidents"))
+
+
 def co_failing_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of services that fail in the same minutes, as a hint of shared dependencies."""
     return failures.co_failures(_failing_minutes(spark, data_dir))

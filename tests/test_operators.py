@@ -109,3 +109,22 @@ def test_one_hot_minute_of_all_different_instants_and_latencies(spark):
     warnings = [n for n, level in enumerate(levels) if level == "WARN"]
     expected = [(n, max(w for w in warnings if w < n)) for n in range(600) if n not in warnings]
     assert rows(precursors.last_warnings(logs).select("log_id", "warning_log_id")) == expected
+
+
+def test_a_fleet_with_private_failures_is_grouped_by_linearly_many_links(spark):
+    minutes = F.explode(F.array(F.lit(-1), "id")).alias("minute")
+    failing = spark.range(20_000).select(F.format_string("s%d", "id").alias("service"), minutes)
+    assert failures.group_links(failing, overlap_percent=10)[1].count() < 2 * 20_000
+    assert rows(failures.groups(failing).select("group_name", "group_size").distinct()) == [("s0", 20_000)]
+
+
+def test_groups_keep_the_links_that_no_hub_reveals(spark, monkeypatch):
+    monkeypatch.setattr(failures, "_SERVICES_PER_TILE", 2)
+    rng = random.Random(8)
+    minutes = {f"s{n:03}": set(rng.sample(range(58, 72), rng.randint(2, 5))) for n in range(90)}
+    groups = {service: {service} for service in minutes}
+    for a, b in combinations(minutes, 2):
+        if 100 * len(minutes[a] & minutes[b]) >= 60 * len(minutes[a] | minutes[b]):
+            groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
+    failing = spark.createDataFrame([(s, m) for s, own in minutes.items() for m in own], "service string, minute long")
+    assert rows(failures.groups(failing, 60)) == [(s, len(minutes[s]), min(g), len(g)) for s, g in groups.items()]
