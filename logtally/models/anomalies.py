@@ -1,8 +1,10 @@
 """Learn each service's normal behaviour, and score minutes for departing from it.
 
-An event has an outcome in each of four aspects: its message pattern, that pattern together with
-the one before it in the minute, its status, and its latency band. History gives each outcome's
-usual share. A minute's score in an aspect is in bits: were the service behaving as usual, the most
+An event has an outcome in each of four aspects: its whole message with the numbers masked, that
+pattern together with the one before it in the minute, its status, and its latency band. History gives
+each outcome's usual share.
+
+A minute's score in an aspect is in bits: were the service behaving as usual, the most
 over-represented outcome would be that frequent with a probability of at most 2 to the minus score.
 """
 
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from logtally.folders import materialize
 from logtally.functions.columns import zero_if_null
 from logtally.functions.grading import latency_band
-from logtally.functions.text import message_pattern
+from logtally.functions.text import mask_numbers
 from logtally.functions.utc import MINUTE, floor_time
 from logtally.operators.events import named, plausibly_timed
-from logtally.operators.ordered import with_preceding
+from logtally.operators.ordered import in_slices
 from logtally.operators.skew import lookup
 from logtally.schema import LOG_ORDER
 
@@ -48,15 +50,15 @@ class Habits:
 
 def traits(events: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Timed events cut down to what is judged. ``arrival`` orders events of the same instant."""
-    pattern = F.xxhash64(message_pattern("message")).alias("pattern")
+    pattern = F.xxhash64(mask_numbers("message")).alias("pattern")
     band = latency_band().alias("band_ms")
     return named(events).select(*arrival, "service", "event_time", pattern, "status_code", band)
 
 
 def learn_habits(logs: DataFrame) -> Habits:
     """Count what each service did in the stored logs."""
-    observed = _observations(traits(plausibly_timed(logs), LOG_ORDER), LOG_ORDER)
-    counts = observed.groupBy("service", "aspect", "outcome").agg(F.count("*").alias("seen"))
+    events = traits(plausibly_timed(logs), LOG_ORDER)
+    counts = _count_outcomes(events, LOG_ORDER, ["service"]).withColumnRenamed("count", "seen")
     outcomes = materialize(counts, "habits")
     return Habits(outcomes, outcomes.groupBy("service", "aspect").agg(F.sum("seen").alias("tried")))
 
@@ -67,7 +69,7 @@ def score_minutes(events: DataFrame, arrival: Sequence[str], habits: Habits) ->
     ``score`` is that of the worst aspect, which ``cause`` names if the minute is ``unusual``. A
     service without a history has no score, and is unusual for that reason.
     """
-    counts = _observations(events, arrival).groupBy(*_MINUTE_KEY, "aspect", "outcome").count()
+    counts = _count_outcomes(events, arrival, _MINUTE_KEY)
     # Of the outcomes that came equally often only the rarest matters. That leaves a minute of n
     # events at most the square root of 2n rows per aspect, however varied it is.
     rarest = (
@@ -94,20 +96,34 @@ def score_minutes(events: DataFrame, arrival: Sequence[str], habits: Habits) ->
     return minutes.withColumns({"score": score, "cause": cause, "unusual": unusual})
 
 
-def _observations(events: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """A row per event and aspect with a fingerprint of its ``outcome``."""
+def _count_outcomes(events: DataFrame, arrival: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of events per keys, aspect and fingerprint of the ``outcome``.
+
+    Events find their predecessor within equal-sized slices and are counted at once. A slice's first and
+    last event stay recognisable in the counts, so that the pairs across the cuts can be added.
+    """
     order = ["event_time", *arrival]
-    entries = events.withColumns(
-        {"minute_start": floor_time("event_time", MINUTE), "entry": F.struct(*order, "pattern")}
-    )
-    sequenced = with_preceding(entries, _MINUTE_KEY, order, maxima=["entry"])
-    previous = F.col("entry_before.pattern")
-    outcomes = (
-        F.col("pattern"),
-        F.when(previous.isNotNull(), F.xxhash64(previous, "pattern")),
-        F.xxhash64("status_code"),
-        F.xxhash64("band_ms"),
+    entry, previous = F.col("entry"), F.col("previous")
+    follows = (previous.service == entry.service) & (previous.minute_start == entry.minute_start)
+    succession = F.when(follows, F.xxhash64(previous.pattern, entry.pattern))
+
+    in_slice = Window.partitionBy("slice").orderBy("service", *order)
+    sequenced = (
+        in_slices(events, ["service"], order)
+        .withColumn("minute_start", floor_time("event_time", MINUTE))
+        .withColumn("entry", F.struct(*_MINUTE_KEY, "pattern"))
+        .withColumns({"previous": F.lag(entry).over(in_slice), "next": F.lead("pattern").over(in_slice)})
     )
+    end = F.when(previous.isNull() | F.isnull("next"), F.struct("slice", previous.isNull().alias("opens"), entry))
+    outcomes = (F.col("pattern"), succession, F.xxhash64("status_code"), F.xxhash64("band_ms"))
     cells = [cell for name, outcome in zip(ASPECTS, outcomes) for cell in (F.lit(name), outcome)]
     aspects = F.stack(F.lit(len(ASPECTS)), *cells).alias("aspect", "outcome")
-    return sequenced.select(*_MINUTE_KEY, aspects).where(F.col("outcome").isNotNull())
+    observed = sequenced.select(*keys, end.alias("end"), aspects)
+    counts = materialize(observed.groupBy(*keys, "aspect", "outcome", "end").count(), "outcomes")
+
+    # This window runs over at most two rows per slice.
+    ends = counts.where(F.col("end").isNotNull() & (F.col("aspect") == "message")).select("end.*")
+    cuts = ends.withColumn("previous", F.lag(entry).over(Window.orderBy("slice", F.desc("opens")))).where("opens")
+    across = cuts.select(*(entry[key] for key in keys), F.lit("order"), succession, F.lit(1))
+    together = counts.drop("end").union(across).where(F.col("outcome").isNotNull())
+    return together.groupBy(*keys, "aspect", "outcome").agg(F.sum("count").alias("count"))

@@ -1,121 +1,72 @@
 """Learn an event's level from its other fields, to fill in missing levels and expose wrong ones.
 
-Two models compete. A rule on the status code alone is hard to beat when messages say little; a
-regression on all fields replaces it only if it is clearly better on examples that neither has seen.
+The model is one multinomial logistic regression at every size of data. Its prior lets the status code
+decide: that weight is almost free, while those of message words, service and latency band are held near
+zero until enough events speak for them.
 """
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.folders import materialize
 from logtally.functions.grading import has_level, latency_band
 from logtally.functions.text import mask_numbers
-from logtally.operators.skew import lookup
-from logtally.schema import INFO, LEVELS
-
-_TRAITS = ("wording", "service_term", "status_term", "latency_term")
-_HELD_OUT_ONE_IN = 5
+from logtally.schema import LEVELS
 
 # Terms are hashed into this many features, so the model's size does not follow the vocabulary.
 _FEATURES = 1 << 14
-_ITERATIONS = 15
-_REGULARIZATION = 1e-4
-
-
-@dataclass(frozen=True)
-class StatusRule:
-    """Each status code's most frequent level, ties going by name; INFO for a code never seen."""
-
-    choices: DataFrame
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "StatusRule":
-        """Count the levels of each status code."""
-        counts = examples.groupBy("status_term", "level").agg(F.sum("count").alias("events"))
-        choices = counts.groupBy("status_term").agg(
-            F.min_by("level", F.struct(-F.col("events"), "level")).alias("predicted_level"),
-            ((F.max("events") + 1) / (F.sum("events") + len(LEVELS))).alias("confidence"),
-        )
-        return cls(choices)
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_level`` and ``confidence`` to rows that have the traits."""
-        unseen = {"predicted_level": INFO, "confidence": 1 / len(LEVELS)}
-        return lookup(rows, self.choices, ["status_term"]).fillna(unseen)
-
-
-@dataclass(frozen=True)
-class TermRegression:
-    """A multinomial logistic regression on message words, service, status code and latency band."""
-
-    fitted: LogisticRegressionModel
+_ITERATIONS = 30
+# The inverse variance of a weight's prior, and how many times wider the status code's prior is.
+_PRIOR_PRECISION = 4.0
+_STATUS_SCALE = 4
 
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "TermRegression":
-        """Fit on the weighted examples."""
-        label = (F.array_position(F.lit(list(LEVELS)), F.col("level")) - 1).cast("double")
-        learner = LogisticRegression(
-            family="multinomial", weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
-        )
-        return cls(learner.fit(_with_features(examples).withColumn("label", label)))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_level`` and ``confidence`` to rows that have the traits."""
-        scored = self.fitted.transform(_with_features(rows))
-        confidence = F.array_max("chances")
-        label = F.array_position("chances", confidence).cast("int")
-        return scored.withColumn("chances", vector_to_array("probability")).select(
-            *rows.columns,
-            F.element_at(F.lit(list(LEVELS)), label).alias("predicted_level"),
-            confidence.alias("confidence"),
-        )
-
-
-def learn_levels(logs: DataFrame) -> StatusRule | TermRegression:
-    """Choose a model by a hold-out trial, and fit it on all events that have one of the three levels.
+def learn_levels(logs: DataFrame) -> LogisticRegressionModel:
+    """Fit the model on all events that have one of the three levels.
 
     Events that look alike once their numbers are masked become one weighted example, so the
-    optimiser's passes read those and not the logs.
+    optimiser's passes read those and not the logs. Its weight grows only with the logarithm of their
+    number, because a burst of a thousand events is not a thousand independent observations.
     """
-    examples = _with_traits(logs.where(has_level())).groupBy("level", *_TRAITS).count()
-    examples = materialize(examples, "level-examples")
-    is_held_out = F.pmod(F.xxhash64(*_TRAITS), _HELD_OUT_ONE_IN) == 0
-    wins = _regression_wins(examples.where(~is_held_out), examples.where(is_held_out))
-    return (TermRegression if wins else StatusRule).fit(examples)
-
-
-def predict_levels(model: StatusRule | TermRegression, events: DataFrame) -> DataFrame:
-    """Add ``predicted_level`` and its ``confidence``. The events are not shuffled."""
-    return model.score(_with_traits(events)).select(*events.columns, "predicted_level", "confidence")
-
-
-def _regression_wins(training: DataFrame, held_out: DataFrame) -> bool:
-    """Whether it gets more events right than the rule, and more examples by three standard errors."""
-    if training.isEmpty():
-        return False
-    is_right = (F.col("predicted_level") == F.col("level")).cast("int")
-    tried = TermRegression.fit(training).score(held_out).select(*held_out.columns, is_right.alias("rival"))
-    gain = F.col("rival") - is_right
-    better = (F.sum(gain * F.col("count")) > 0) & (F.sum(gain) > 3 * F.sqrt(F.sum(F.abs(gain))))
-    return bool(StatusRule.fit(training).score(tried).agg(better).first()[0])
+    label = (F.array_position(F.lit(list(LEVELS)), F.col("level")) - 1).alias("label")
+    weight = F.log2(1 + F.count("*")).alias("weight")
+    seen = logs.where(has_level()).groupBy(label, _terms().alias("terms")).agg(weight)
+    # An example without terms moves no weight. It only makes its level known, however few events there are.
+    blank = logs.sparkSession.range(0, len(LEVELS), 1, 1).select("id", F.array().cast("array<string>"), F.lit(1))
+    examples = materialize(seen.union(blank), "level-examples")
+    learner = LogisticRegression(
+        family="multinomial",
+        weightCol="weight",
+        maxIter=_ITERATIONS,
+        regParam=_PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        fitIntercept=False,
+    )
+    return learner.fit(_with_features(examples))
+
+
+def predict_levels(model: LogisticRegressionModel, events: DataFrame) -> DataFrame:
+    """Add ``predicted_level``, INFO if nothing about an event is known, and its ``confidence``. No shuffle."""
+    scored = model.transform(_with_features(events.withColumn("terms", _terms())))
+    confidence = F.array_max("chances")
+    label = F.array_position("chances", confidence).cast("int")
+    return scored.withColumn("chances", vector_to_array("probability")).select(
+        *events.columns,
+        F.element_at(F.lit(list(LEVELS)), label).alias("predicted_level"),
+        confidence.alias("confidence"),
+    )
 
 
-def _with_traits(events: DataFrame) -> DataFrame:
-    traits = (
-        mask_numbers(F.lower(F.coalesce("message", F.lit("")))),
-        F.concat_ws(" ", F.lit("service"), "service"),
-        F.concat_ws(" ", F.lit("status code"), F.col("status_code").cast("string")),
-        F.concat_ws(" ", F.lit("latency band"), latency_band().cast("string")),
-    )
-    return events.withColumns(dict(zip(_TRAITS, traits)))
+def _terms() -> Column:
+    words = F.array_distinct(F.split(mask_numbers(F.lower(F.coalesce("message", F.lit("")))), r"\s+"))
+    status = F.concat_ws(" ", F.lit("status code"), F.col("status_code").cast("string"))
+    service = F.concat_ws(" ", F.lit("service name"), "service")
+    latency = F.concat_ws(" ", F.lit("latency band"), latency_band().cast("string"))
+    return F.concat(words, F.array(service, latency), F.array_repeat(status, _STATUS_SCALE))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    terms = F.concat(F.split("wording", r"\s+"), F.array(*_TRAITS[1:]))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("terms", terms))
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(rows)

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from logtally.models import anomalies, forecast, levels, outages, rhythms, templ
 from logtally.operators.events import timed
 from logtally.plans.learning import queries as learning
 from logtally.schema import LEVELS, LOG_ORDER
+from logtally.session import SHUFFLE_PARTITIONS, overridden
 from logtally.sources.datasets import read_table
 from tests import made_up
 from tests.brute_force import fetch, grouped, minute_of
@@ -40,6 +42,14 @@ def fill(template: str, parameters: list[str]) -> str:
 
 
 def test_predicted_levels_keep_up_with_guessing_from_the_status(spark, data_dir):
+    assert_levels_keep_up(spark, data_dir)
+
+
+def test_predicted_levels_keep_up_on_a_tenth_of_the_sample(spark, sample_dir):
+    assert_levels_keep_up(spark, str(Path(sample_dir).with_name("sf0.001")))
+
+
+def assert_levels_keep_up(spark, data_dir):
     logs = fetch(data_dir, "{{logs}}")
     training = [e for e in logs if e.received_at < MARCH and e.level in LEVELS]
     by_status = {
@@ -57,10 +67,8 @@ def test_predicted_levels_keep_up_with_guessing_from_the_status(spark, data_dir)
     assert accuracy >= baseline - 0.02
 
 
-def test_messages_are_used_only_where_they_tell_the_level(spark, sample_dir, rough_dir):
-    telling, random_text = (read_table(spark, folder, "service_logs") for folder in (sample_dir, rough_dir))
-    assert isinstance(levels.learn_levels(random_text), levels.StatusRule)
-
+def test_messages_overrule_the_status_where_they_tell_the_level(spark, sample_dir):
+    telling = read_table(spark, sample_dir, "service_logs")
     is_training = F.col("received_at") < utc("2024-03-01")
     model = levels.learn_levels(telling.where(is_training))
     held_out = levels.predict_levels(model, telling.where(~is_training & F.col("level").isin(*LEVELS)))
@@ -223,6 +231,25 @@ def test_anomaly_scores_name_what_was_planted(spark):
     assert causes == [None, "order", "status", "latency", "unknown_service"]
 
 
+def test_anomaly_scores_notice_a_change_below_the_first_line(spark):
+    def crashes(minutes: int, place: str):
+        return made_up.logs(spark, *(event(2 * n, message=f"Crashed\n\tat {place}({n})") for n in range(30 * minutes)))
+
+    habits = anomalies.learn_habits(crashes(20, "usual"))
+    for place, unusual in (("usual", False), ("elsewhere", True)):
+        live = anomalies.traits(timed(crashes(1, place)), LOG_ORDER)
+        assert rows(anomalies.score_minutes(live, LOG_ORDER, habits).select("unusual")) == [(unusual,)]
+
+
+@pytest.mark.parametrize("size", [9, 400])
+def test_habits_do_not_depend_on_where_the_slices_are_cut(spark, size):
+    rng = random.Random(size)
+    logs = made_up.logs(spark, *(event(n // 2, rng.choice("aab"), message=rng.choice("xyz")) for n in range(size)))
+    with overridden(spark, {SHUFFLE_PARTITIONS: "1"}):
+        uncut = rows(anomalies.learn_habits(logs).outcomes)
+    assert rows(anomalies.learn_habits(logs).outcomes) == uncut
+
+
 def test_anomaly_scores_single_out_failing_minutes(spark, sample_dir):
     events = fetch(sample_dir, "(SELECT DISTINCT * FROM {{timed_messages}} WHERE service IS NOT NULL)")
     minutes = grouped(events, lambda e: (e.service, minute_of(e.event_time)))
