@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.folders import Folder
+from logtally.folders import Folder, materialize
 from logtally.operators.events import encode
 from logtally.operators.stats import count_pairs
-from logtally.operators.synthesis import expand_requests, is_accepted, judge_requests
+from logtally.operators.synthesis import expand_judged, is_accepted, judge_requests
 from logtally.schema import SCHEMAS
 from logtally.sources.tables import AppendTable
 from logtally.sources.topics import Topic
@@ -30,8 +30,9 @@ class Emitter:
 
         The totals are recorded only after the publishing has succeeded.
         """
-        self.rejected.append(judge_requests(requests, catalog).where(~is_accepted()))
-        events = expand_requests(requests, catalog, seed)
+        judged = materialize(judge_requests(requests, catalog), "judged-requests")
+        self.rejected.append(judged.where(~is_accepted()))
+        events = expand_judged(judged, seed)
         self.topic.publish(encode(events))
         self.published.append(count_pairs(events))
         return events

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import zero_if_null
 from logtally.operators.ordered import with_preceding
-from logtally.operators.skew import lookup
+from logtally.operators.skew import fits_broadcast, lookup
 from logtally.schema import SCHEMAS
 
 # How likely a scenario is within its service, by its level.
@@ -58,6 +58,8 @@ def by_service(catalog: DataFrame, *more_fields: str) -> DataFrame:
 
 def number_services(services: DataFrame) -> DataFrame:
     """Add ``service_no`` to ``by_service`` rows, counting from 1 in catalog order."""
+    if fits_broadcast(services):
+        return services.withColumn("service_no", F.row_number().over(Window.orderBy(F.col("scenarios")[0].scenario_id)))
     keyed = services.withColumns({"first_id": F.col("scenarios")[0].scenario_id, "services": F.lit(1)})
     counted = with_preceding(keyed, [], ["first_id"], sums=["services"])
     return counted.select(*services.columns, (F.col("services_before") + 1).cast("int").alias("service_no"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions import draws
 from logtally.functions.columns import ColumnOrName, as_column, floor_div
 from logtally.functions.text import is_blank
@@ -14,7 +15,6 @@ from logtally.operators.catalog import (
     number_services,
     with_scenarios,
 )
-from logtally.operators.ordered import so_far
 from logtally.operators.skew import lookup
 from logtally.session import fixed_partitions
 
@@ -68,9 +68,13 @@ def judge_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def expand_requests(requests: DataFrame, catalog: DataFrame, seed: int = 0) -> DataFrame:
     """The events of the accepted requests. Without an action, each draws its own scenario."""
+    return expand_judged(judge_requests(requests, catalog), seed)
+
+
+def expand_judged(judged: DataFrame, seed: int = 0) -> DataFrame:
+    """``expand_requests`` for the result of ``judge_requests``."""
     # A request grows up to a thousandfold, so the requests are spread over the cluster first.
-    spread = requests.repartition(fixed_partitions(requests.sparkSession), "request_id")
-    accepted = judge_requests(spread, catalog).where(is_accepted())
+    accepted = judged.where(is_accepted()).repartition(fixed_partitions(judged.sparkSession), "request_id")
     stamped = accepted.withColumn("timestamp", wire_timestamp("requested_at"))
     events = stamped.withColumn("event_no", F.explode(F.sequence(F.lit(1), "events")))
 
@@ -88,23 +92,16 @@ def weighted_events(ticks: DataFrame, catalog: DataFrame, seed: int = 0) -> Data
     The service is drawn uniformly. Its scenarios share a run of tickets in proportion to their
     weights, and a second draw picks the ticket.
     """
-    service = Window.partitionBy("service")
-    tickets_end = F.sum(level_weight()).over(so_far(service.orderBy("scenario_id")))
-    ticket_columns = {
-        "tickets_start": tickets_end - level_weight(),
-        "tickets_end": tickets_end,
-        "tickets": F.sum(level_weight()).over(service),
-    }
-    services = number_services(by_service(catalog.withColumns(ticket_columns), *ticket_columns))
-    scenarios = services.select("service_no", "service", F.inline("scenarios"))
-
-    service_count = F.lit(max(catalog.select("service").distinct().count(), 1))
-    service_no = draws.below(draws.draw(seed, "service", "event_id"), service_count) + 1
-    ticket = draws.below(draws.draw(seed, "scenario", "event_id"), "tickets")
-    picked = lookup(ticks.withColumn("service_no", service_no), scenarios, ["service_no"], "inner")
+    tickets = F.flatten(F.transform("scenarios", lambda scenario, place: F.array_repeat(place, scenario.weight)))
+    services = number_services(by_service(catalog.withColumn("weight", level_weight()), "weight"))
+    services = materialize(services.withColumn("tickets", tickets), "weighted-services")
+
+    service_no = draws.below(draws.draw(seed, "service", "event_id"), F.lit(max(services.count(), 1))) + 1
+    ticket = draws.below(draws.draw(seed, "scenario", "event_id"), F.size("tickets")).cast("int")
+    picked = lookup(ticks.withColumn("service_no", service_no), services, ["service_no"], "inner")
     return (
-        picked.where((ticket >= F.col("tickets_start")) & (ticket < F.col("tickets_end")))
-        .withColumn("timestamp", wire_timestamp("event_time"))
+        picked.withColumn("scenario", F.get("scenarios", F.get("tickets", ticket)))
+        .select("event_id", wire_timestamp("event_time").alias("timestamp"), "service", "scenario.*")
         .select("event_id", "scenario_id", *_log_fields(draws.draw(seed, "latency", "event_id")))
     )
 
