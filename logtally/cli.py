@@ -4,26 +4,31 @@ import argparse
 import os
 import time
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.jobs import ingest
+from logtally.folders import Folder
+from logtally.jobs import ingest, upkeep
 from logtally.jobs.emit import Emitter, publish_stream
+from logtally.jobs.inventory import report_indices
 from logtally.operators import catalog, synthesis
 from logtally.operators.dashboard import View, error_status
+from logtally.operators.documents import ERROR_INDICES, REQUEST_INDICES
 from logtally.operators.events import encode
 from logtally.operators.ordered import top
 from logtally.operators.stats import PREVIEW_SIZE, peek
 from logtally.plans.index import all_queries
 from logtally.plans.outputs import OUTPUT_DIR_SETTING
-from logtally.schema import LATENESS_SECONDS, SCHEMAS, TRIGGER_SECONDS, WINDOW_SECONDS
+from logtally.schema import SCHEMAS, TRIGGER_SECONDS, WINDOW_SECONDS
 from logtally.session import build_session
 from logtally.sources.lake import Lake
 from logtally.sources.results import read_results
+from logtally.sources.stores import open_store
 from logtally.sources.topics import open_topic
-from logtally.streaming import alerts, archive, boards, series
+from logtally.streaming import accounting, alerts, archive, boards, series
 from logtally.streaming.monitor import MonitorConfig, run_monitor, start_afresh
 from logtally.streaming.running import supervise
 from logtally.streaming.windows import Tolerance
@@ -31,6 +36,7 @@ from logtally.streaming.windows import Tolerance
 STREAM_JOBS = {
     "archive": archive.LakeArchive,
     "late-rows": archive.LateRows,
+    "loss-report": accounting.AccountedCounts,
     "stats": boards.LiveStats,
     "feed": boards.RecentFeed,
     "liveness": boards.ServiceLiveness,
@@ -84,6 +90,8 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     paced.add_argument("--trigger", type=int, default=TRIGGER_SECONDS, help="seconds between batches")
     paced.add_argument("--once", action="store_true", help="work off the backlog and end")
     paced.add_argument("--max-per-batch", type=int, help="messages, or files of a folder, per batch")
+    paced.add_argument("--lateness", type=int, help="seconds for which a window stays open")
+    paced.add_argument("--earliness", type=int, help="ignore events dated over this many seconds ahead")
     drawn.add_argument("--catalog", help="Parquet table of scenarios; default: the demo catalog")
     drawn.add_argument("--seed", type=int, default=0)
 
@@ -107,8 +115,6 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     monitor.add_argument("--errors", default=search + deployment["ES_ERROR_INDEX"])
     monitor.add_argument("--requests", default=search + deployment["ES_REQUEST_INDEX"])
     monitor.add_argument("--window", type=int, default=WINDOW_SECONDS, help="in seconds")
-    monitor.add_argument("--lateness", type=int, default=LATENESS_SECONDS, help="in seconds")
-    monitor.add_argument("--earliness", type=int, help="ignore events dated over this many seconds ahead")
     monitor.add_argument("--single-pass", action="store_true", help="feed both series from one query")
     monitor.add_argument("--fresh", action="store_true", help="clear the results and skip the backlog")
 
@@ -118,8 +124,17 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         own.add_argument("job", choices=STREAM_JOBS)
         own.add_argument("folder", help="where the job keeps its checkpoint and results")
 
+    command(_snapshot, shown).add_argument("folder", help="the folder of a stats job")
+
+    indices = command(_indices, shown)
+    indices.add_argument("--store", default=search, help="a server or a folder; default: %(default)s")
+    indices.add_argument("--errors", default=ERROR_INDICES, help="default: %(default)s")
+    indices.add_argument("--requests", default=REQUEST_INDICES, help="default: %(default)s")
+    indices.add_argument("--start")
+    indices.add_argument("--end")
+
     chart = command(_chart, shown)
-    chart.add_argument("results", help="error result folders; the last part may hold wildcards")
+    chart.add_argument("results", help="error targets; the last part may hold wildcards")
     chart.add_argument("--start", required=True)
     chart.add_argument("--end", required=True)
     chart.add_argument("--interval", type=int, help="in seconds; default: one that suits the range")
@@ -138,7 +153,8 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     compact = command(_compact)
     compact.add_argument("lake")
     compact.add_argument("table", help="the folder of the Parquet table")
-    command(_repair, topic, shown).add_argument("lake", help="a folder of the topic's raw payloads as lines")
+    command(_repair, topic, shown).add_argument("lake", help="an archive, or a folder of raw payloads as lines")
+    command(_reclaimable, shown).add_argument("folder", help="a table, or any folder above tables")
     command(_publish, topic).add_argument("lines", help="a JSON-lines file, or a folder of them")
     command(_validate, topic, shown).add_argument("folder", help="where the two tables are written")
 
@@ -174,7 +190,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         request_target=args.requests,
         checkpoint=args.checkpoint,
         window_seconds=args.window,
-        tolerance=Tolerance(args.lateness, args.earliness),
+        tolerance=_tolerance(Tolerance(), args),
         trigger_seconds=None if args.once else args.trigger,
         max_per_batch=args.max_per_batch,
         single_pass=args.single_pass,
@@ -187,6 +203,10 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the other streaming jobs on the topic."""
     job = STREAM_JOBS[args.job](spark, args.folder)
+    if hasattr(job, "tolerance"):
+        job = replace(job, tolerance=_tolerance(job.tolerance, args))
+    elif (args.lateness, args.earliness) != (None, None):
+        raise SystemExit(f"{args.job} takes every message whenever it comes, so it has no lateness or earliness")
     messages = open_topic(args.topic, args.max_per_batch).read_stream(spark)
     supervise([job.start(messages, None if args.once else args.trigger)], until_all_end=True)
     return job.read()
@@ -197,21 +217,31 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return STREAM_JOBS[args.job](spark, args.folder).read()
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show a stats job's total, counts by service and level, and latest events as one record."""
+    return boards.LiveStats(spark, args.folder).record()
+
+
+def _indices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report what each index of the two count series holds in a time range."""
+    return report_indices(open_store(spark, args.store), args.start, args.end, args.errors, args.requests)
+
+
 def _chart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compute the graded error chart from the monitor's result folders."""
+    """Compute the graded error chart from the monitor's folders or indices."""
     view = View(args.start, args.end, args.interval, args.services, args.where)
     return error_status(read_results(spark, args.results, "error_count", view.days), view)
 
 
 def _peek_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show the five newest windows in the monitor's result folders."""
+    """Show the five newest windows in the monitor's folders or indices."""
     order = [F.desc("window_start"), F.asc_nulls_last("service"), "index_name"]
     return top(read_results(spark, args.results, args.measure), order, PREVIEW_SIZE)
 
 
 def _peek_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the five newest messages of the topic."""
-    return peek(open_topic(args.topic).read(spark))
+    return peek(open_topic(args.topic).read_tail(spark, PREVIEW_SIZE))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -230,6 +260,12 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.repair(Lake(spark, args.lake), open_topic(args.topic).read(spark))
 
 
+def _reclaimable(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders that no table reads any more, with their sizes. Nothing is removed."""
+    found = [(folder.path, folder.size()) for folder in upkeep.reclaimable(Folder(spark, args.folder))]
+    return spark.createDataFrame(found, "folder string, bytes bigint")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each line of JSON-lines files as one message, unchanged."""
     open_topic(args.topic).publish(Lake(spark, args.lines).lines().toDF("payload"))
@@ -270,6 +306,11 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
         topic.publish(encode(synthesis.generate_logs(scenarios, args.size, start, args.seed, args.rate)))
 
 
+def _tolerance(default: Tolerance, args: argparse.Namespace) -> Tolerance:
+    given = {"late_seconds": args.lateness, "early_seconds": args.earliness}
+    return replace(default, **{name: seconds for name, seconds in given.items() if seconds is not None})
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.catalog:
         return spark.read.schema(SCHEMAS["scenarios"]).parquet(args.catalog)

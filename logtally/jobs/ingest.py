@@ -8,9 +8,9 @@ from logtally.functions.utc import utc_date
 from logtally.operators.events import decode, utf8_text, with_event_time
 from logtally.operators.ordered import with_preceding
 from logtally.operators.quality import with_rejection
-from logtally.operators.skew import look_back, salts_seen, with_salt
+from logtally.operators.skew import look_back, lookup, salts_seen, with_salt
 from logtally.schema import LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA
-from logtally.sources.lake import Lake
+from logtally.sources.lake import Archive, Lake
 from logtally.sources.tables import SnapshotTable
 
 _MISSING_COLUMNS = (*MESSAGE_ID, "broker_time", "in_topic", "in_lake", "line_text")
@@ -112,9 +112,20 @@ def missing_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
     return candidates.where(F.col("in_lake") == 0).unionByName(surplus)
 
 
+def unarchived_messages(messages: DataFrame, archive: Archive) -> DataFrame:
+    """The messages whose partition and offset the archive lacks, each once. Only ids are compared."""
+    absent = messages.select(*MESSAGE_ID).distinct().subtract(archive.read().select(*MESSAGE_ID).distinct())
+    return lookup(messages, materialize(absent, "absent-ids"), MESSAGE_ID, "inner").distinct()
+
+
 def repair(lake: Lake, messages: DataFrame) -> DataFrame:
-    """Append the messages that the lake lacks, and return them. Existing files are not touched."""
-    missing = materialize(missing_messages(messages, lake.lines()), "missing-messages")
+    """Append the messages that the lake lacks, and return them. Existing files are not touched.
+
+    An archive is matched by offsets, and a lake of raw payloads by content.
+    """
+    archive = lake.as_archive()
+    missing = unarchived_messages(messages, archive) if archive else missing_messages(messages, lake.lines())
+    missing = materialize(missing, "missing-messages")
     if not missing.isEmpty():
-        lake.append(missing)
+        (archive.add_repaired if archive else lake.append)(missing)
     return missing

@@ -39,10 +39,11 @@ def episodes(logs: DataFrame, threshold: int = WARNING_ERRORS) -> DataFrame:
 def merge_bursts(pieces: DataFrame, quiet_seconds: int) -> DataFrame:
     """Join each service's pieces of error activity unless more than ``quiet_seconds`` part them.
 
-    A piece has ``first_error``, ``last_error`` and ``errors``; pieces must not overlap.
+    A piece has ``first_error``, ``last_error`` and ``errors``; pieces may overlap.
     """
     timeline = Window.partitionBy("service").orderBy("first_error")
-    continues = F.col("first_error") <= add_seconds(F.lag("last_error").over(timeline), quiet_seconds)
+    reached = F.max("last_error").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_error") <= add_seconds(reached, quiet_seconds)
     return (
         number_stretches(pieces, timeline, continues)
         .groupBy("service", "stretch")

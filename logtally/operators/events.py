@@ -5,18 +5,22 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField
 
 from logtally.functions.columns import once
 from logtally.functions.utc import DAY, MICROS_PER_SECOND, parse_time, wire_timestamp
-from logtally.schema import LOG_FIELDS, LOG_SCHEMA
+from logtally.schema import LOG_COLUMNS, LOG_FIELDS, LOG_SCHEMA
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The parser copies a payload into this field if any part of it is unreadable.
 _FLAW = "_flawed_text"
 _FLAGGING_JSON = {**STRICT_JSON, "columnNameOfCorruptRecord": _FLAW}
-_PARSED_SCHEMA = StructType([*LOG_SCHEMA.fields, StructField(_FLAW, StringType())])
+
+# What the parser makes of a string field that holds a number, or a nested value that may hold numbers.
+_RESPELLED = r"""^(?:-?\d++(?:\.\d++(?:E-?\d++)?)?$|"-?Infinity"$|[\[{])"""
+# All up to the next number that is not within a string, and that number.
+_UP_TO_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)"""
 
 
 def utf8_text(source: str) -> Column:
@@ -29,21 +33,19 @@ def decode(rows: DataFrame, source: str = "payload") -> DataFrame:
 
     Bad input never fails. A number field that holds anything but a 32-bit integer is null, and
     whatever is not one JSON object in UTF-8 gives six nulls. A clean payload is parsed once; only
-    the few that the parser flags get a second look, to tell a mistyped field from broken JSON.
+    the few that the parser flags get a second look, to tell a mistyped field from broken JSON. So do
+    those with numbers in a string field, which keep their own spelling.
     """
-    text = utf8_text(source)
-    parsed = rows.withColumn("parsed", once(F.from_json(text, _PARSED_SCHEMA, _FLAGGING_JSON)))
-    flawed = F.col("parsed")[_FLAW]
-    well_formed = F.from_json(flawed, f"{_FLAW} string", _FLAGGING_JSON)[_FLAW].isNull()
-    judged = parsed.withColumn("is_object", F.col("parsed").isNotNull() & well_formed)
+    parsed = rows.withColumn("parsed", F.expr(_parsed_sql(source)))
+    judged = parsed.withColumn("is_object", F.expr(_is_object_sql()))
+    return judged.withColumns({f.name: F.expr(_field_sql(f, source)) for f in LOG_SCHEMA}).drop("parsed")
+
 
-    fields = {}
-    for field in LOG_SCHEMA:
-        value = F.col("parsed")[field.name]
-        if field.dataType == IntegerType():
-            value = F.when(flawed.isNull(), value).otherwise(_integer_member(flawed, field.name))
-        fields[field.name] = F.when(F.col("is_object"), value)
-    return judged.withColumns(fields).drop("parsed")
+def decoding_sql(relation: str, source: str) -> str:
+    """``decode`` as a statement that selects the six log fields, for use in a stored view."""
+    parsed = f"SELECT {source}, {_parsed_sql(source)} AS parsed FROM {relation}"
+    fields = ", ".join(f"{_field_sql(field, source)} AS {field.name}" for field in LOG_SCHEMA)
+    return f"SELECT {fields} FROM (SELECT *, {_is_object_sql()} AS is_object FROM ({parsed}))"
 
 
 def decode_levels(messages: DataFrame, *levels: str) -> DataFrame:
@@ -96,6 +98,32 @@ def named(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("service").isNotNull())
 
 
-def _integer_member(text: Column, name: str) -> Column:
-    member = F.from_json(text, f"{name} variant", _FLAGGING_JSON)[name]
-    return F.when(F.schema_of_variant(member) == "BIGINT", F.try_variant_get(member, "$", "int"))
+def _from_json_sql(text: str, columns: str) -> str:
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _FLAGGING_JSON.items())
+    return f"from_json({text}, '{columns}', map({options}))"
+
+
+def _parsed_sql(source: str) -> str:
+    """The parse, behind a generator so that it runs ``once``."""
+    parse = _from_json_sql(f"try_validate_utf8(CAST({source} AS STRING))", f"{LOG_COLUMNS}, {_FLAW} string")
+    return f"explode(array({parse}))"
+
+
+def _is_object_sql() -> str:
+    return f"parsed IS NOT NULL AND {_from_json_sql(f'parsed.{_FLAW}', f'{_FLAW} string')}.{_FLAW} IS NULL"
+
+
+def _field_sql(field: StructField, source: str) -> str:
+    value = f"parsed.{field.name}"
+    if field.dataType == IntegerType():
+        member = f"{_from_json_sql(f'parsed.{_FLAW}', f'{field.name} variant')}.{field.name}"
+        doubtful = f"parsed.{_FLAW} IS NOT NULL"
+        exact = f"CASE WHEN schema_of_variant({member}) = 'BIGINT' THEN try_variant_get({member}, '$', 'int') END"
+    else:
+        # Numbers pass through the parser as marked strings. A payload cannot hold its own digest.
+        mark = f"md5({source})"
+        marked = f"""regexp_replace(CAST({source} AS STRING), r'{_UP_TO_NUMBER}', '$1"' || {mark} || '$2"')"""
+        member = f"{_from_json_sql(marked, f'{_FLAW} string, {field.name} string')}.{field.name}"
+        doubtful = f"{value} RLIKE r'{_RESPELLED}'"
+        exact = f"""regexp_replace({member}, '"?' || {mark} || '([^"]*)"?', '$1')"""
+    return f"CASE WHEN NOT is_object THEN NULL WHEN {doubtful} THEN {exact} ELSE {value} END"

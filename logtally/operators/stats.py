@@ -11,7 +11,7 @@ from logtally.functions.text import contains_any, latency_label, time_of_day
 from logtally.functions.utc import Instant, at
 from logtally.operators.counts import traffic
 from logtally.operators.events import timed, utf8_text
-from logtally.operators.ordered import top
+from logtally.operators.ordered import top, with_preceding
 from logtally.operators.skew import fits_broadcast
 from logtally.schema import LOG_FIELDS, LOG_ORDER, MESSAGE_ORDER
 
@@ -91,6 +91,23 @@ def as_record(counters: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def as_sections(counters: DataFrame, feed: DataFrame) -> DataFrame:
+    """The parts of ``as_record`` as rows of a ``section``, each with its ``place`` there. Names sort nulls last."""
+    section = F.col("section")
+    counters = counters.withColumnRenamed("counter", "section")
+    total = counters.agg(F.lit("total").alias("section"), F.lit(1).alias("place"), sum_if(section == "total", "events"))
+    named = counters.where(section != "total").withColumns({"unnamed": F.isnull("name"), "rows": F.lit(1)})
+    placed = with_preceding(named, ["section"], ["unnamed", "name"], sums=["rows"]).select(
+        "section",
+        (F.col("rows_before") + 1).cast("int").alias("place"),
+        "events",
+        *(F.when(section == field, F.col("name")).alias(field) for field in ("service", "level")),
+    )
+    latest = feed.select(F.lit("recent").alias("section"), "place", *LOG_FIELDS)
+    rows = total.toDF("section", "place", "events").unionByName(latest, allowMissingColumns=True)
+    return rows.unionByName(placed, allowMissingColumns=True)
+
+
 def error_rates(events: DataFrame, *keys: str) -> DataFrame:
     """Events, errors, the error rate and its alarm, per ``keys`` or overall."""
     return events.groupBy(*keys).agg(*traffic()).select("*", *rate_columns("errors", "events"))

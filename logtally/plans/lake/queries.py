@@ -3,7 +3,7 @@
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import zero_if_null
@@ -12,10 +12,12 @@ from logtally.jobs import ingest, upkeep
 from logtally.operators.counts import traffic
 from logtally.operators.documents import HISTORY_SCHEMA, as_history
 from logtally.plans.outputs import output_folder, write_output
+from logtally.plans.replay import backlog
 from logtally.schema import MESSAGE_ID
 from logtally.sources.datasets import read_table
-from logtally.sources.lake import Lake, is_irregular
+from logtally.sources.lake import Lake, passing_database
 from logtally.sources.tables import SnapshotTable
+from logtally.streaming.archive import LakeArchive
 
 _TRAFFIC_BY_STATUS = """
     SELECT service, level, status_code,
@@ -24,24 +26,35 @@ _TRAFFIC_BY_STATUS = """
     GROUP BY service, level, status_code
 """
 
+_MESSAGES_BY_DATE = """
+    SELECT event_date, service,
+           count(*) AS messages, count_if(level = 'ERROR') AS errors, count(repaired) AS repaired
+    FROM (SELECT DISTINCT partition_id, msg_offset, event_date, service, level, repaired FROM {archive})
+    GROUP BY event_date, service
+"""
+
 
 def lake_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the external table ``logs_db.service_logs`` over the lake's files and query it in SQL.
+    """Declare ``logs_db.service_logs`` over the lake's files and query it in SQL.
 
-    The table is dropped afterwards, which leaves the files that the answer reads. Should the lake
-    hold a line that Spark's JSON source misreads, the same SQL runs on the strictly decoded lines.
+    The catalog is left as it was found. That leaves the files, which the answer reads.
     """
-    home = output_folder(spark, "lake")
-    lake, landing = Lake(spark, f"{home}/service_logs"), Observation()
-    lines = read_table(spark, data_dir, "lake_lines")
-    lake.append(lines.observe(landing, F.count_if(is_irregular()).alias("irregular")))
-    table = lake.declare_table(database_path=f"{home}/logs_db")
-    try:
-        if landing.get.get("irregular"):
-            return spark.sql(_TRAFFIC_BY_STATUS, logs=lake.logs())
-        return spark.sql(_TRAFFIC_BY_STATUS.format(logs=table))
-    finally:
-        spark.sql(f"DROP TABLE {table}")
+    lake = _laid_out_lake(spark, data_dir)
+    with passing_database(spark) as database:
+        return spark.sql(_TRAFFIC_BY_STATUS.format(logs=lake.declare_table(database)))
+
+
+def topic_to_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the stream but for a night's outage, repair the gap from the topic, and count in SQL."""
+    job = LakeArchive(spark, output_folder(spark, "archive"))
+    outage = in_period("broker_time", "2024-03-04T18:00", "2024-03-05T06:00")
+    job.catch_up(backlog(spark, data_dir).where(~outage))
+    lake = Lake(spark, job.path)
+    ingest.repair(lake, read_table(spark, data_dir, "topic_messages"))
+    with passing_database(spark) as database:
+        # The table's partitions live in the catalog, so the answer is stored before they leave it.
+        table = lake.as_archive().declare_table(database)
+        return write_output(spark.sql(_MESSAGES_BY_DATE.format(archive=table)), "archive-counts")
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

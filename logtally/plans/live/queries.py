@@ -23,6 +23,13 @@ def live_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(backlog(spark, data_dir))
 
 
+def stats_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole statistics record as rows: the total, counts by service and level, and the latest 50 events."""
+    job = boards.LiveStats(spark, output_folder(spark, "live-stats"))
+    job.catch_up(backlog(spark, data_dir))
+    return job.sections()
+
+
 def stream_recent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feed of the latest 50 messages current."""
     job = boards.RecentFeed(spark, output_folder(spark, "feed"))

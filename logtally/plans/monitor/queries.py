@@ -8,10 +8,11 @@ from logtally.functions.utc import HOUR
 from logtally.operators.counts import to_documents
 from logtally.operators.dashboard import View, error_status
 from logtally.plans.outputs import output_folder
-from logtally.plans.replay import Replay
+from logtally.plans.replay import Replay, log_deliveries
 from logtally.plans.settings import CHARTED_SERVICES, RESTART_TIME
 from logtally.sources.datasets import table_path
 from logtally.sources.results import ResultFolder
+from logtally.streaming.accounting import AccountedCounts
 from logtally.streaming.monitor import MonitorConfig, read_counts, run_monitor, start_afresh
 
 
@@ -53,6 +54,14 @@ def monitor_fresh_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_counts(spark, config).drop("window_end")
 
 
+def monitor_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored logs in three batches; returns per batch and service what became of every row."""
+    job = AccountedCounts(spark, output_folder(spark, "accounted-counts"))
+    for stream in log_deliveries(spark, data_dir, ["2024-02-24T12:00", "2024-02-29T12:00"]):
+        job.catch_up(stream)
+    return job.read()
+
+
 def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path: raw messages, stored 10-second error counts, and the graded hourly chart."""
     config = replace(_config(spark, table_path(data_dir, "topic_messages")), request_target=None)

@@ -1,10 +1,13 @@
 """Feed recorded tables to streaming jobs, at once or delivery by delivery."""
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.folders import scratch_folder
 from logtally.functions.utc import Instant, in_period
-from logtally.sources.datasets import read_table, stream_table
+from logtally.sources.datasets import read_table, stream_table, table_path
 from logtally.sources.topics import FolderTopic
 
 
@@ -13,6 +16,15 @@ def backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
 
 
+def log_deliveries(spark: SparkSession, data_dir: str, cuts: Sequence[Instant]) -> Iterator[DataFrame]:
+    """Deliver the stored logs in parts, cut by their arrival, and yield their stream after each."""
+    logs, inbox = read_table(spark, data_dir, "service_logs"), scratch_folder(spark, "inbox")
+    for start, end in pairwise([None, *cuts, None]):
+        delivery = logs.where(in_period("received_at", start, end))
+        delivery.write.mode("append").parquet(table_path(inbox, "service_logs"))
+        yield stream_table(spark, inbox, "service_logs")
+
+
 class Replay:
     """Re-enacts the arrival of the recorded topic, so that a job can stop and resume along it."""
 

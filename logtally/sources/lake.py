@@ -1,37 +1,24 @@
-"""The lake: a folder of JSON-lines files, and the SQL table over it."""
+"""The lake: a folder of JSON-lines files, the archive of a topic in such a folder, and SQL over both."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.folders import Folder, escape_glob
-from logtally.operators.events import decode
-from logtally.schema import LOG_FIELDS, LOG_SCHEMA
+from logtally.folders import Folder, escape_glob, scratch_folder
+from logtally.functions.utc import utc_date
+from logtally.operators.events import decode, decoding_sql, with_event_time
+from logtally.schema import LOG_COLUMNS, LOG_FIELDS, LOG_SCHEMA, MESSAGE_ID
 
 DATABASE = "logs_db"
 TABLE = "service_logs"
+ARCHIVE_TABLE = "archived_messages"
 
-_ARRAY_OR_TABS = r"^\s*\[|^ *[\t\r]\s*$"
-_NESTED_FIELD = rf'"(?:{"|".join(LOG_FIELDS)})"\s*:\s*[{{\[]'
-
-
-def is_irregular() -> Column:
-    """``line_text`` is of a rare kind that Spark's JSON source reads differently from ``Lake.logs``.
-
-    That source unpacks an array, skips a line of tabs, keeps the first of two values of a number
-    field if the last is unreadable, and keeps the fields before a nested value that is cut off.
-    Substring tests spare ordinary lines the regular expressions.
-    """
-    line = F.col("line_text")
-
-    def holds_twice(text: str) -> Column:
-        return F.octet_length(F.substring_index(line, text, 2)) < F.octet_length(line)
-
-    return (
-        (~line.startswith("{") & line.rlike(_ARRAY_OR_TABS))
-        | holds_twice('response_time_ms"')
-        | holds_twice('status_code"')
-        | ((line.contains("[") | holds_twice("{")) & line.rlike(_NESTED_FIELD))
-    )
+_NOT_BLANK = "trim(line_text) <> ''"
+_ARCHIVE_NOTE = "_archive"
+_ARCHIVE_COLUMNS = f"partition_id bigint, msg_offset bigint, {LOG_COLUMNS}, repaired boolean, event_date date"
 
 
 class Lake:
@@ -41,10 +28,15 @@ class Lake:
         self.spark = spark
         self.path = path
 
+    def as_archive(self) -> "Archive | None":
+        """The lake as an archive, if it is one. Its lines then say which messages they are."""
+        file_format = Folder(self.spark, self.path).read_note(_ARCHIVE_NOTE)
+        return Archive(self.spark, self.path, file_format) if file_format else None
+
     def append(self, lines: DataFrame) -> None:
         """Add the values of ``line_text``, unchanged, as new files."""
-        if Folder(self.spark, self.path).has("_spark_metadata"):
-            raise ValueError(f"a stream writes to {self.path}; Spark would not read other files there")
+        if self.as_archive() or Folder(self.spark, self.path).has("_spark_metadata"):
+            raise ValueError(f"a stream writes to {self.path}; Spark would not read loose lines there")
         lines.select("line_text").write.mode("append").text(self.path, lineSep="\n")
 
     def lines(self) -> DataFrame:
@@ -54,45 +46,99 @@ class Lake:
 
     def decoded_lines(self) -> DataFrame:
         """The lines that hold more than spaces, with their log fields and ``is_object``."""
-        return decode(self.lines().where(F.trim("line_text") != ""), "line_text")
+        return decode(self.lines().where(_NOT_BLANK), "line_text")
 
     def logs(self) -> DataFrame:
         """The six log fields of each line that is not blank."""
         return self.decoded_lines().select(*LOG_FIELDS)
 
-    def declare_table(
-        self, database: str = DATABASE, table: str = TABLE, database_path: str | None = None
-    ) -> str:
-        """Declare an external table over the folder, if absent, and return its name for SQL.
+    def declare_table(self, database: str = DATABASE, table: str = TABLE) -> str:
+        """Make ``logs`` available to any SQL client of the catalog, if it is not yet, and return its name.
 
-        Dropping the table leaves the files. A table of that name over another folder is an error.
+        The external table ``<table>_lines`` lies over the folder, and ``table`` is a stored view of it
+        with six commented columns. Spark's own JSON tables would unpack arrays and skip lines of tabs.
+        Dropping either leaves the files. A table of that name over anything else is an error.
         """
-        name = f"{_identifier(database)}.{_identifier(table)}"
-        location = Folder(self.spark, self.path).create().uri()
-        home = f"LOCATION {_literal(database_path)}" if database_path else ""
-        columns = ", ".join(
-            f"{_identifier(f.name)} {f.dataType.simpleString()} COMMENT {_literal(f.metadata['comment'])}"
-            for f in LOG_SCHEMA
-        )
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {home}")
-        self.spark.sql(
-            f"""
-            CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns})
-            USING json
-            OPTIONS (lineSep '\\n', allowSingleQuotes false, allowNonNumericNumbers false)
-            LOCATION {_literal(location)}
-            """
-        )
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        declared = next(row.data_type for row in details if row.col_name == "Location")
-        if Folder(self.spark, declared).uri() != location:
-            raise ValueError(f"{name} is already declared over {declared}")
-        self.spark.catalog.refreshTable(name)
+        name = _qualified(database, table)
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "VIEW":
+            raise ValueError(f"{name} is already declared as another table")
+        definition = "(line_text string) USING text OPTIONS (lineSep '\\n', recursiveFileLookup true)"
+        lines = _declare_external(Folder(self.spark, self.path), database, f"{table}_lines", definition)
+        columns = ", ".join(f"{field.name} COMMENT {_literal(field.metadata['comment'])}" for field in LOG_SCHEMA)
+        logs = decoding_sql(f"(SELECT line_text FROM {lines} WHERE {_NOT_BLANK})", "line_text")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} ({columns}) AS {logs}")
+        return name
+
+
+class Archive:
+    """A topic's messages with their offsets, in a plain folder per event date and one for those without."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
+        self.root = Folder(spark, path)
+        self.file_format = file_format
+
+    @staticmethod
+    def records(messages: DataFrame) -> DataFrame:
+        """Messages as the archive stores them."""
+        event_date = utc_date("event_time").alias("event_date")
+        return with_event_time(decode(messages)).select(*MESSAGE_ID, *LOG_FIELDS, event_date)
+
+    def create(self) -> "Archive":
+        """Mark the folder as an archive, if it is not yet."""
+        if not self.root.has(_ARCHIVE_NOTE):
+            self.root.write_note(_ARCHIVE_NOTE, self.file_format)
+        return self
+
+    def take_in(self, staged: Folder) -> None:
+        """Move in the files of records that were written by date elsewhere. After a crash, call it again."""
+        for day, name in staged.glob("event_date=*/part-*"):
+            (staged / day).move(name, self.root / day)
+
+    def add_repaired(self, messages: DataFrame) -> None:
+        """Add messages as new files, with ``repaired`` set."""
+        records = self.records(messages).withColumn("repaired", F.lit(True))
+        records.write.mode("append").partitionBy("event_date").save(self.root.path, self.file_format)
+
+    def read(self) -> DataFrame:
+        """All records. ``repaired`` is null for those that the stream delivered."""
+        return self.root.spark.read.schema(_ARCHIVE_COLUMNS).load(escape_glob(self.root.path), self.file_format)
+
+    def declare_table(self, database: str = DATABASE, table: str = ARCHIVE_TABLE) -> str:
+        """Declare an external table of the records, if absent, add any new dates, and return its name."""
+        definition = f"({_ARCHIVE_COLUMNS}) USING {self.file_format} PARTITIONED BY (event_date)"
+        name = _declare_external(self.root, database, table, definition)
+        self.root.spark.catalog.recoverPartitions(name)
         return name
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+@contextmanager
+def passing_database(spark: SparkSession) -> Iterator[str]:
+    """A database that lasts for the block: ``logs_db``, or one beside it if that is already somebody's.
+
+    Its external tables go with it, which leaves their files and whatever was built on them.
+    """
+    name = f"{DATABASE}_{uuid.uuid4().hex}" if spark.catalog.databaseExists(DATABASE) else DATABASE
+    spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(scratch_folder(spark, 'database'))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def _declare_external(folder: Folder, database: str, table: str, definition: str) -> str:
+    spark, name, location = folder.spark, _qualified(database, table), folder.create().uri()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_qualified(database)}")
+    spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} {definition} LOCATION {_literal(location)}")
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    declared = next(row.data_type for row in details if row.col_name == "Location")
+    if Folder(spark, declared).uri() != location:
+        raise ValueError(f"{name} is already declared over {declared}")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def _qualified(*names: str) -> str:
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
 def _literal(text: str) -> str:

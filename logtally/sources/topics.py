@@ -4,6 +4,9 @@ Either is read as messages with ``partition_id``, ``msg_offset``, ``broker_time`
 and is published to from a ``payload`` column. Messages have no key.
 """
 
+import json
+import posixpath
+import time
 import uuid
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.folders import Folder, escape_glob, stream_pattern
+from logtally.functions.utc import DAY, HOUR, MINUTE
 from logtally.schema import MESSAGE_SCHEMA
 
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
@@ -55,6 +59,16 @@ class KafkaTopic:
         records = spark.read.format("kafka").options(**self.read_options("earliest")).load()
         return from_kafka_records(records)
 
+    def read_tail(self, spark: SparkSession, size: int) -> DataFrame:
+        """The messages of the last minute, hour or day: the shortest span that has ``size``, else all."""
+        for seconds in (MINUTE, HOUR, DAY):
+            since = str(round((time.time() - seconds) * 1000))
+            options = self.read_options("earliest") | {"startingOffsetsByTimestampStrategy": "latest"}
+            records = spark.read.format("kafka").options(**options, startingTimestamp=since).load()
+            if records.limit(size).count() == size:
+                return from_kafka_records(records)
+        return self.read(spark)
+
     def read_stream(self, spark: SparkSession, position: str = "") -> DataFrame:
         """The messages as a stream. A stream with a checkpoint resumes from there instead."""
         records = spark.readStream.format("kafka").options(**self.read_options(position)).load()
@@ -81,22 +95,23 @@ class FolderTopic:
         """All retained messages."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(escape_glob(self.path))
 
+    def read_tail(self, spark: SparkSession, size: int) -> DataFrame:
+        """Messages among which are the ``size`` newest. Any file may hold those."""
+        return self.read(spark)
+
     def read_stream(self, spark: SparkSession, position: str = "") -> DataFrame:
         """The messages as a stream, from the first one or from an ``end_position``."""
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_per_batch)
         messages = reader.parquet(stream_pattern(self.path))
-        if position:
-            return messages.where(F.col("broker_time") > F.timestamp_micros(F.lit(int(position))))
-        return messages
+        return messages.where(~F.col("_metadata.file_name").isin(json.loads(position))) if position else messages
 
     def end_position(self, spark: SparkSession) -> str:
-        """The position that skips the retained backlog: its latest arrival time."""
-        if not Folder(spark, self.path).names():
+        """The position that skips the retained backlog: the names of its files, which are then never opened."""
+        if not Folder(spark, self.path).exists():
             return ""
-        latest = self.read(spark).agg(F.unix_micros(F.max("broker_time"))).first()[0]
-        return "" if latest is None else str(latest)
+        return json.dumps(sorted(map(posixpath.basename, self.read(spark).inputFiles())))
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each payload as one message. Every task writes a topic partition of its own."""

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logtally.folders import materialize
 from logtally.functions.columns import wide
@@ -12,15 +13,18 @@ from logtally.functions.grading import CRITICAL_ERRORS, WARNING_ERRORS, severity
 from logtally.functions.utc import MINUTE, add_seconds, floor_time
 from logtally.models import anomalies
 from logtally.operators.alerts import merge_bursts
-from logtally.operators.counts import traffic
+from logtally.operators.counts import by_bucket, traffic
 from logtally.operators.events import decode_levels, named, timed
 from logtally.operators.precursors import escalations
 from logtally.operators.skew import lookup
 from logtally.schema import ERROR, MESSAGE_ID, MESSAGE_ORDER, WARN
-from logtally.sources.tables import UpsertTable
-from logtally.streaming.carry import OpenEventsJob
+from logtally.sources.tables import HistoryTable, SnapshotTable, UpsertTable
+from logtally.streaming.carry import OpenEventsJob, watermark_before
+from logtally.streaming.running import StreamJob, write_batches
 from logtally.streaming.series import WindowJob
-from logtally.streaming.windows import aggregate_windows, all_events, count_windows, error_events
+from logtally.streaming.windows import Tolerance, aggregate_windows, all_events, count_windows, error_events
+
+_BURST_COLUMNS = "service string, first_error timestamp, last_error timestamp, errors bigint, status string"
 
 
 @dataclass
@@ -38,28 +42,52 @@ class ThresholdAlerts(WindowJob):
 
 
 @dataclass
-class ErrorBursts(WindowJob):
+class ErrorBursts(StreamJob):
     """Each service's errors as bursts that more than ``quiet_seconds`` separate.
 
-    Errors within one window of that width always belong together, so the stream keeps only each
-    window's first and last error and reading joins the neighbours. Unlike a session window, this
-    spreads a hot service over tasks and shows a burst while it is still going on.
+    Errors within one window of that width always belong together, so a batch is cut down to each
+    window's first and last error before it meets the open bursts. Unlike a session window, this spreads
+    a hot service over tasks and shows a burst while it is still going on. Once no open window can reach
+    a burst, the next batch moves it to a history and it is never merged again.
     """
 
+    tolerance: Tolerance = Tolerance()
     quiet_seconds: int = 30
-    value_columns = "first_error timestamp, last_error timestamp, errors bigint"
 
-    def windows(self, messages: DataFrame) -> DataFrame:
-        extent = [
+    @cached_property
+    def open_bursts(self) -> SnapshotTable:
+        """The bursts that each batch may have changed."""
+        return SnapshotTable(self.spark, f"{self.folder}/open", _BURST_COLUMNS)
+
+    @cached_property
+    def closed_bursts(self) -> HistoryTable:
+        """The finished bursts, with the batch that took them out of the open ones."""
+        return HistoryTable(self.spark, f"{self.folder}/closed", f"{_BURST_COLUMNS}, batch_id bigint")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return write_batches(self.tolerance.admit(error_events(stream)).select("service", "event_time"), self._store)
+
+    def read(self) -> DataFrame:
+        last = self.open_bursts.last_number()
+        closed = self.closed_bursts.read().where(F.col("batch_id") <= last).drop("batch_id")
+        return closed.unionByName(self.open_bursts.read(before=last + 1))
+
+    def _store(self, errors: DataFrame, batch_id: int) -> None:
+        bursts = self.open_bursts.read(before=batch_id)
+        watermark = watermark_before(self.open_bursts, batch_id, self.tolerance, "last_error")
+        if watermark is not None:
+            first_open_window = floor_time(watermark, self.quiet_seconds)
+            is_closed = add_seconds("last_error", self.quiet_seconds) < first_open_window
+            if not (closed := bursts.where(is_closed)).isEmpty():
+                self.closed_bursts.append(closed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            bursts, errors = bursts.where(~is_closed), errors.where(F.col("event_time") >= first_open_window)
+        pieces = by_bucket(errors, self.quiet_seconds, "window_start").agg(
             F.min("event_time").alias("first_error"),
             F.max("event_time").alias("last_error"),
             F.count("*").alias("errors"),
-        ]
-        errors = self.tolerance.watermark(error_events(messages))
-        return aggregate_windows(errors, extent, self.quiet_seconds)
-
-    def read(self) -> DataFrame:
-        return merge_bursts(self.table.read(), self.quiet_seconds)
+        )
+        together = bursts.drop("status").unionByName(pieces.drop("window_start"))
+        self.open_bursts.replace(merge_bursts(together, self.quiet_seconds), batch_id)
 
 
 @dataclass

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logtally.folders import escape_glob
-from logtally.functions.utc import add_seconds, floor_time, utc_date
-from logtally.operators.events import decode, with_event_time
-from logtally.schema import LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA, WINDOW_SECONDS
-from logtally.sources.tables import AppendTable, SnapshotTable
+from logtally.functions.utc import add_seconds, floor_time
+from logtally.schema import LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_SCHEMA, WINDOW_SECONDS
+from logtally.sources.lake import Archive
+from logtally.sources.tables import HistoryTable, SnapshotTable
 from logtally.streaming.carry import watermark_before
 from logtally.streaming.running import StreamJob, cached, write_batches
 from logtally.streaming.windows import Tolerance, all_events
@@ -21,7 +20,8 @@ from logtally.streaming.windows import Tolerance, all_events
 class LakeArchive(StreamJob):
     """Lands every message as a JSON line, in a folder per event date and one for those without.
 
-    Spark's file sink logs the files of each batch, so a restart neither loses nor doubles a row.
+    A batch is written once to a staging table, and its files then move into the lake. So a restart
+    neither loses nor doubles a row, and the lake stays a plain folder that a repair can add to.
     Another ``file_format``, such as Parquet, gives a table that is cheaper to scan.
     """
 
@@ -33,14 +33,18 @@ class LakeArchive(StreamJob):
         return f"{self.folder}/lake"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        event_date = utc_date("event_time").alias("event_date")
-        rows = with_event_time(decode(stream)).select(*MESSAGE_ID, *LOG_FIELDS, event_date)
-        return rows.writeStream.format(self.file_format).partitionBy("event_date").option("path", self.path)
+        archive = Archive(self.spark, self.path, self.file_format).create()
+        staging = SnapshotTable(self.spark, f"{self.folder}/staging", file_format=self.file_format)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            staging.write(Archive.records(batch), batch_id, ["event_date"])
+            archive.take_in(staging.folders()[batch_id])
+            staging.release(needed=[batch_id])
+
+        return write_batches(stream, store)
 
     def read(self) -> DataFrame:
-        schema = f"partition_id bigint, msg_offset bigint, {LOG_COLUMNS}, event_date date"
-        rows = self.spark.read.schema(schema).load(escape_glob(self.path), self.file_format)
-        return rows.select(*MESSAGE_ID, "event_date", *LOG_FIELDS)
+        return Archive(self.spark, self.path, self.file_format).read().select(*MESSAGE_ID, "event_date", *LOG_FIELDS)
 
 
 @dataclass
@@ -54,10 +58,10 @@ class LateRows(StreamJob):
     tolerance: Tolerance = Tolerance()
 
     @cached_property
-    def table(self) -> AppendTable:
+    def table(self) -> HistoryTable:
         """The late messages, with their payload and the watermark that they missed."""
         schema = f"{MESSAGE_SCHEMA}, service string, level string, event_time timestamp, watermark timestamp"
-        return AppendTable(self.spark, f"{self.folder}/late", schema)
+        return HistoryTable(self.spark, f"{self.folder}/late", schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         progress = SnapshotTable(self.spark, f"{self.folder}/progress", "event_time timestamp")

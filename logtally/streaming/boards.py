@@ -15,7 +15,7 @@ from logtally.functions.grading import is_error
 from logtally.functions.utc import MICROS_PER_SECOND, MINUTE
 from logtally.operators.catalog import with_verdict
 from logtally.operators.events import decode, named
-from logtally.operators.stats import FEED_SIZE, as_record, named_counters, recent, with_overall_rate
+from logtally.operators.stats import FEED_SIZE, as_record, as_sections, named_counters, recent, with_overall_rate
 from logtally.schema import ENVELOPE_COLUMNS, LOG_COLUMNS, LOG_FIELDS, MESSAGE_ID, MESSAGE_ORDER
 from logtally.sources.tables import SnapshotTable
 from logtally.streaming.running import StreamJob, write_batches, write_changes
@@ -85,7 +85,16 @@ class LiveStats(StreamJob):
 
     def record(self) -> DataFrame:
         """The snapshot as the one record that a status page polls."""
-        return as_record(self._counters(), self.latest_events())
+        return as_record(*self._newest())
+
+    def sections(self) -> DataFrame:
+        """The record as rows, which holds any number of services."""
+        return as_sections(*self._newest())
+
+    def _newest(self) -> tuple[DataFrame, DataFrame]:
+        """The counters and the events of one and the same snapshot, even while batches complete."""
+        before = self.snapshots.last_number() + 1
+        return self._counters(before), self.latest_events(before)
 
     def _counters(self, before: int | None = None) -> DataFrame:
         return self.snapshots.read(before).where(F.isnull("place")).select("counter", "name", "events")

@@ -22,11 +22,13 @@ from logtally.streaming.running import StreamJob, write_batches
 from logtally.streaming.windows import Tolerance
 
 
-def watermark_before(table: SnapshotTable, batch_id: int, tolerance: Tolerance) -> Column | None:
-    """The greatest ``event_time`` that earlier batches left in the table, minus the lateness."""
+def watermark_before(
+    table: SnapshotTable, batch_id: int, tolerance: Tolerance, time: str = "event_time"
+) -> Column | None:
+    """The greatest ``time`` that earlier batches left in the table, minus the lateness."""
     if not any(number < batch_id for number in table.numbers()):
         return None
-    latest = table.read(before=batch_id).agg(F.unix_micros(F.max("event_time"))).first()[0]
+    latest = table.read(before=batch_id).agg(F.unix_micros(F.max(time))).first()[0]
     return None if latest is None else add_seconds(F.timestamp_micros(F.lit(latest)), -tolerance.late_seconds)
 
 

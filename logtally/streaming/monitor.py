@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logtally.folders import Folder
 from logtally.schema import TRIGGER_SECONDS, WINDOW_SECONDS
-from logtally.sources.results import ResultFolder, Target, last_run_among, open_target, run_name
+from logtally.sources.results import ResultFolder, Target, last_run_among, open_target, read_results, run_name
 from logtally.sources.topics import open_topic
 from logtally.streaming.running import BatchHandler, launch, supervise, write_changes
 from logtally.streaming.windows import Tolerance, all_events, count_both, count_windows, error_events
@@ -94,12 +94,14 @@ def start_afresh(spark: SparkSession, config: MonitorConfig) -> None:
 
 
 def read_counts(spark: SparkSession, config: MonitorConfig) -> DataFrame:
-    """The result folders as one table, with the count in ``events`` and its kind in ``series``."""
+    """The kept series as one table, with the count in ``events`` and its kind in ``series``."""
     parts = []
-    for series, path in config.locations.items():
-        measure = _MEASURES[series]
-        counts = ResultFolder(spark, path, measure).read().withColumnRenamed(measure, "events")
-        parts.append(counts.select(F.lit(series).alias("series"), "*"))
+    for series, target in _targets(spark, config).items():
+        if isinstance(target, ResultFolder):
+            counts = target.read()
+        else:
+            counts = read_results(spark, config.locations[series], target.measure).drop("index_name")
+        parts.append(counts.select(F.lit(series).alias("series"), "*").withColumnRenamed(target.measure, "events"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -124,6 +126,10 @@ def _run_to_resume(spark: SparkSession, config: MonitorConfig) -> int:
     for setting in _FIXED_FOR_A_RUN:
         if start[setting] != getattr(config, setting):
             raise ValueError(f"the run began with {setting}={start[setting]}; start afresh to change that")
+    for series, target in _targets(spark, config).items():
+        is_lost = not (checkpoints / run_name(run)).has("both" if config.single_pass else series)
+        if is_lost and isinstance(target, ResultFolder) and target.open_run(run).last_number() >= 0:
+            raise ValueError(f"{config.checkpoint} has no checkpoint for the {series}; start afresh")
     return run
 
 

@@ -1,6 +1,8 @@
 """Starting, resuming and awaiting streaming queries."""
 
+import logging
 import math
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +19,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
 _ROWS_PER_FILE = 100_000
+_IDENTITY_NOTE = "_identity"
+
+_log = logging.getLogger(__name__)
 
 
 def launch(writer: DataStreamWriter, checkpoint: Folder, trigger_seconds: int | None) -> StreamingQuery:
@@ -71,16 +76,39 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def supervise(queries: Sequence[StreamingQuery], until_all_end: bool) -> None:
-    """Wait until one query stops, or until all have, then stop the rest. A failure is raised."""
-    ended = all if until_all_end else any
+    """Wait until one query stops, or until all have, then stop the rest. A failure is raised.
+
+    Meanwhile each batch in which a watermark dropped rows is logged as a warning.
+    """
+    ended, reported = all if until_all_end else any, [-1] * len(queries)
     try:
-        while not ended([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            continue
+        while True:
+            stopped = [query.awaitTermination(_POLL_SECONDS) for query in queries]
+            reported = list(map(_report_drops, queries, reported))
+            if ended(stopped):
+                return
     finally:
         for query in queries:
             query.stop()
 
 
+def _report_drops(query: StreamingQuery, reported: int) -> int:
+    """Warn of the drops after batch ``reported``, and return the last batch seen."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId <= reported:
+        return reported
+    for progress in query.recentProgress:
+        # An idle query already reports under the number of its next batch.
+        if progress.batchId > reported and "addBatch" in progress.durationMs:
+            reported = progress.batchId
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                _log.warning(
+                    "Query %s, batch %d: the watermark %s dropped %d late rows or partial counts",
+                    *(query.id, reported, progress.eventTime.get("watermark"), dropped),
+                )
+    return reported
+
+
 @dataclass
 class StreamJob(ABC):
     """A streaming query over the log topic, with its checkpoint and its results in one folder.
@@ -100,8 +128,20 @@ class StreamJob(ABC):
         """The results so far."""
 
     def start(self, stream: DataFrame, trigger_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
-        """Start the job in the background."""
-        return launch(self.writer(stream), Folder(self.spark, self.folder) / "checkpoint", trigger_seconds)
+        """Start the job in the background.
+
+        Results are refused without the checkpoint that made them. Another one numbers its batches
+        differently, and the tables would take new batches for replays.
+        """
+        home = Folder(self.spark, self.folder)
+        checkpoint = home / "checkpoint"
+        if not home.has(_IDENTITY_NOTE):
+            if not checkpoint.has(_IDENTITY_NOTE):
+                checkpoint.write_note(_IDENTITY_NOTE, uuid.uuid4().hex)
+            home.write_note(_IDENTITY_NOTE, checkpoint.read_note(_IDENTITY_NOTE))
+        elif home.read_note(_IDENTITY_NOTE) != checkpoint.read_note(_IDENTITY_NOTE):
+            raise ValueError(f"{self.folder} lacks the checkpoint of its results; restore it or use a new folder")
+        return launch(self.writer(stream), checkpoint, trigger_seconds)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the results."""

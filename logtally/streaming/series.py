@@ -19,7 +19,7 @@ from logtally.operators.documents import DOCUMENT_KEY, current
 from logtally.operators.events import decode
 from logtally.operators.latency import PERCENTS, measured
 from logtally.schema import MESSAGE_ID, MESSAGE_ORDER, WINDOW_KEY
-from logtally.sources.tables import AppendTable, UpsertTable
+from logtally.sources.tables import HistoryTable, UpsertTable
 from logtally.streaming.running import StreamJob, write_batches, write_changes
 from logtally.streaming.windows import (
     Tolerance,
@@ -28,6 +28,7 @@ from logtally.streaming.windows import (
     count_both,
     count_windows,
     error_events,
+    in_windows,
 )
 
 _WINDOW_COLUMNS = "window_start timestamp, service string"
@@ -93,7 +94,7 @@ class HourlyLatency(WindowJob):
 class DeduplicatedCounts(WindowJob):
     """Request and error counts in which a redelivered message counts once.
 
-    A message is remembered until the watermark passes it; a copy that comes after that is late.
+    A message is remembered until its window closes; a copy that comes after that is late.
     """
 
     value_columns = _BOTH_COUNTS
@@ -108,7 +109,7 @@ class DeduplicatedCounts(WindowJob):
 
         events = all_events(messages).select(*MESSAGE_ORDER, "event_time", "service", "level")
         thinned = events.mapInArrow(drop_nearby_copies, events.schema)
-        distinct = self.tolerance.watermark(thinned).dropDuplicates([*MESSAGE_ID, "clock"])
+        distinct = in_windows(self.tolerance.watermark(thinned)).dropDuplicates([*MESSAGE_ID, "window"])
         return count_both(distinct)
 
 
@@ -119,10 +120,10 @@ class CountVersions(StreamJob):
     tolerance: Tolerance = Tolerance()
 
     @cached_property
-    def history(self) -> AppendTable:
+    def history(self) -> HistoryTable:
         """One write per batch that changed a count."""
         schema = f"batch_id bigint, {_WINDOW_COLUMNS}, error_count bigint"
-        return AppendTable(self.spark, f"{self.folder}/history", schema)
+        return HistoryTable(self.spark, f"{self.folder}/history", schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def store(changes: DataFrame, batch_id: int) -> None:

@@ -35,11 +35,15 @@ class Tolerance:
     late_seconds: int = LATENESS_SECONDS
     early_seconds: int | None = None
 
+    def is_early(self) -> Column:
+        """Whether an event is dated too far after its arrival."""
+        if self.early_seconds is None:
+            return F.lit(False)
+        return F.col("event_time") > add_seconds("broker_time", self.early_seconds)
+
     def admit(self, events: DataFrame) -> DataFrame:
         """The events that are not too early."""
-        if self.early_seconds is None:
-            return events
-        return events.where(F.col("event_time") <= add_seconds("broker_time", self.early_seconds))
+        return events.where(~self.is_early())
 
     def watermark(self, events: DataFrame) -> DataFrame:
         """The admitted events with ``clock``, the event time on which the watermark is kept.
@@ -52,6 +56,14 @@ class Tolerance:
         return clocked.withWatermark("clock", f"{self.late_seconds} seconds")
 
 
+def in_windows(events: DataFrame, seconds: int = WINDOW_SECONDS, slide_seconds: int | None = None) -> DataFrame:
+    """Put ``window`` in place of the clock. From then on an event is late only if its window has closed."""
+    slide = slide_seconds or seconds
+    if seconds % slide:
+        raise ValueError("a window must be a whole number of slides long")
+    return events.withColumn("window", F.window("clock", f"{seconds} seconds", f"{slide} seconds")).drop("clock")
+
+
 def aggregate_windows(
     events: DataFrame,
     measures: Sequence[Column],
@@ -61,12 +73,10 @@ def aggregate_windows(
     """Aggregate watermarked events per ``window_start``, ``window_end`` and service.
 
     Tasks aggregate before the shuffle, so a hot service costs one state row per window like any
-    other. A window's state is dropped once the watermark passes its end.
+    other. A window's state is dropped once the watermark passes its end. The events may already be
+    ``in_windows`` of that size.
     """
-    slide = slide_seconds or seconds
-    if seconds % slide:
-        raise ValueError("a window must be a whole number of slides long")
-    windowed = events.withColumn("window", F.window("clock", f"{seconds} seconds", f"{slide} seconds"))
+    windowed = events if "window" in events.columns else in_windows(events, seconds, slide_seconds)
     # Zero for every event since 1970. The clock's windows of an earlier one move back by whole
     # lengths until they hold it.
     setback = floor_div(F.unix_seconds("event_time") - F.unix_seconds("window.start"), seconds) * seconds

@@ -9,8 +9,12 @@ from logtally.cli import build_parser, main
 from logtally.jobs.ingest import CompactedLake
 from logtally.plans.index import all_queries
 from logtally.plans.outputs import OUTPUT_DIR_SETTING
+from logtally.plans.settings import CHARTED_SERVICES
+from logtally.sources.datasets import read_table
+from logtally.sources.stores import open_store
+from logtally.sources.topics import FolderTopic
 from tests.comparing import records
-from tests.made_up import event
+from tests.made_up import event, messages, moment
 
 
 @pytest.fixture
@@ -38,17 +42,47 @@ def test_events_travel_from_the_senders_to_the_chart_and_the_lake(spark, run, tm
     counters = {row["name"]: row["events"] for row in stats}
     assert counters[None] == 640 and counters["ERROR"] == sum(row["errors"] for row in chart)
     assert run("show", "stats", tmp_path / "stats") == stats
+    (record,) = run("snapshot", tmp_path / "stats")
+    assert record["total"] == sum(level["events"] for level in record["by_level"]) == 640
+    assert (len(record["by_service"]), len(record["recent_logs"])) == (3, 50)
     assert len(run("peek-topic", topic)) == len(run("peek-results", tmp_path / "errors")) == 5
 
     run("stream", "archive", tmp_path / "archive", topic, "--once")
     try:
         answer = run("sql", tmp_path / "archive/lake", "SELECT count(*) AS n FROM logs_db.service_logs")
     finally:
-        spark.sql("DROP TABLE logs_db.service_logs")
+        spark.sql("DROP DATABASE logs_db CASCADE")
     assert answer == [{"n": 640}]
 
     main(["monitor", topic, *folders, "--once", "--fresh"], spark)
     assert run("peek-results", tmp_path / "errors") == []
+    earlier_run = [f"{tmp_path}/{name}/run-000001" for name in ("checkpoint", "errors", "requests")]
+    assert [row["folder"] for row in run("reclaimable", tmp_path) if row["bytes"]] == earlier_run
+
+
+def test_the_snapshot_is_empty_before_any_message(run, tmp_path):
+    assert run("snapshot", tmp_path) == [{"total": 0, "by_service": [], "by_level": [], "recent_logs": []}]
+
+
+def test_streams_take_their_lateness_and_earliness(spark, run, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    options = [f"--topic={topic.path}", "--once", "--lateness=100", "--earliness=500"]
+    for delivery in ([event(400), event(501)], [event(299), event(300)]):
+        topic.deliver(messages(spark, *delivery))
+        counts = run("stream", "deduplicated-counts", tmp_path / "job", *options)
+    assert [row["window_start"] for row in counts] == [moment(300), moment(400)]
+    with pytest.raises(SystemExit, match="no lateness"):
+        run("stream", "stats", tmp_path / "stats", *options)
+
+
+def test_a_folder_store_is_reported_charted_and_previewed(spark, run, rough_dir, tmp_path):
+    open_store(spark, str(tmp_path)).load(read_table(spark, rough_dir, "error_count_docs"))
+    period = ["--start=2024-01-30", "--end=2024-02-18"]
+    expected = [row for row in run("query", "read_search_store", rough_dir) if row["series"] == "errors"]
+    assert run("indices", "--store", tmp_path, *period) == expected
+    chart = run("chart", tmp_path / "error-counts*", *period, "--interval=3600", "--services", *CHARTED_SERVICES)
+    assert chart == run("query", "error_status_dashboard", rough_dir)
+    assert len(run("peek-results", tmp_path / "error-counts")) == 5
 
 
 def test_lines_are_published_validated_repaired_and_compacted(spark, run, tmp_path):

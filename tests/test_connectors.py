@@ -4,13 +4,17 @@ import io
 import json
 import urllib.error
 import urllib.request
-from unittest.mock import Mock
+from datetime import date
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logtally.operators.counts import error_counts
-from logtally.sources.results import ResultFolder, SearchIndex, open_target
+from logtally.sources.results import ResultFolder, SearchIndex, open_target, read_results
+from logtally.sources.stores import open_store
 from logtally.sources.topics import FolderTopic, KafkaTopic, open_topic
+from logtally.streaming.monitor import MonitorConfig, read_counts
 from tests import made_up
 from tests.comparing import records, rows
 from tests.made_up import event, moment
@@ -27,6 +31,9 @@ class SearchStub:
         answer = {"acknowledged": True}
         if resource.startswith("_alias/"):
             answer = dict.fromkeys(self.aliased)
+        elif resource.endswith("/_alias"):
+            aliases = {index: {"error-counts": {}} if index in self.aliased else {} for index in self.indices}
+            answer = {index: {"aliases": own} for index, own in aliases.items()}
         elif request.method == "GET":
             answer = self.indices.get(resource)
         elif request.method == "PUT":
@@ -92,3 +99,49 @@ def test_a_documents_id_depends_only_on_its_window_and_service(spark):
     assert len({row[identity] for row in once + twice}) == len(events)
     assert once[0]["window_start"] == "2024-03-04T00:00:00.000Z"
     assert once[0]["window_end"] == "2024-03-04T00:00:10.000Z"
+
+
+def test_series_are_read_back_by_wildcard_and_time_range(spark, monkeypatch):
+    monkeypatch.setattr(urllib.request, "urlopen", SearchStub())
+    session = Mock()
+    with pytest.raises(FileNotFoundError):
+        read_results(session, "es://search/*counts*", "error_count")
+    target = SearchIndex("search", 9200, "error-counts", "error_count").open_run(1).open_run(2)
+    target.server.create_index("error-counts-site", ["error_count"])
+
+    start, later = made_up.START, made_up.START.replace(day=5)
+    newest_run, site = {"_index": "run-000002-error-counts"}, {"_index": "error-counts-site"}
+    found = [(start, None, 3, newest_run), (later, None, 4, newest_run), (start, 8, 5, site), (start, 7, 9, site)]
+    options = session.read.format("connector").options
+    schema = "window_start timestamp, doc_id long, error_count long, _metadata map<string, string>"
+    options().load.return_value = spark.createDataFrame(found, schema)
+
+    series = read_results(session, "es://search/*counts*", "error_count", [date(2024, 3, 4)])
+    assert rows(series.select("index_name", "error_count")) == [("error-counts", 3), ("error-counts-site", 5)]
+    sent = options.call_args.kwargs
+    assert sent["es.resource"] == "run-000002-error-counts,error-counts-site"
+    bounds = {"gte": "2024-03-04T00:00:00.000+00:00", "lte": "2024-03-04T23:59:59.999+00:00"}
+    assert json.loads(sent["es.query"]) == {"query": {"range": {"window_start": bounds}}}
+    counts = read_counts(session, MonitorConfig("topic", "es://search/error-counts", None, "checkpoint"))
+    assert rows(counts.select("series", "events")) == [("errors", 3), ("errors", 4), ("errors", 5)]
+
+
+def test_documents_are_loaded_into_typed_indices_of_their_own(spark, monkeypatch):
+    stub = SearchStub()
+    monkeypatch.setattr(urllib.request, "urlopen", stub)
+    documents = made_up.frame(spark, "error_count_docs", [{"index_name": name} for name in ("one", "two", "one")])
+    with patch.object(DataFrameWriter, "options") as options:
+        open_store(spark, "es://search").load(documents)
+    assert stub.indices.keys() == {"one", "two"}
+    assert stub.indices["one"]["mappings"]["properties"]["error_count"] == {"type": "long"}
+    assert options.call_args.kwargs["es.resource"] == "{index_name}"
+
+
+def test_a_preview_of_a_busy_topic_reads_only_its_last_minute(spark):
+    session, schema = Mock(), "value binary, partition int, offset long, timestamp timestamp"
+    options = session.read.format("kafka").options
+    options.return_value.load.return_value = spark.createDataFrame([(b"{}", 0, 1, made_up.START)] * 2, schema)
+    with patch("time.time", return_value=1000):
+        for size, since in ((2, "940000"), (3, None)):
+            KafkaTopic("one:9092", "logs").read_tail(session, size)
+            assert options.call_args.kwargs.get("startingTimestamp") == since

@@ -16,6 +16,16 @@ OBJECTS = {
     b' {"level": "E", "extra": {"level": "X"}, "Service": "a"}\n': {"level": "E"},
     b'{"service":7,"level":true}': {"service": "7", "level": "true"},
     b'{"message":{"a":[1]}}': {"message": '{"a":[1]}'},
+    b'{"timestamp":1709510400.123,"service":1.50,"level":1e400}': {
+        "timestamp": "1709510400.123",
+        "service": "1.50",
+        "level": "1e400",
+    },
+    b'{"x":{"level":2.0},"level":1.0,"level":-0,"service":"1.50"}': {"level": "-0", "service": "1.50"},
+    b'{"message":[0.10,"\\"2.50",{"a-1":-1E+2}],"level":"[$1 3.0"}': {
+        "message": '[0.10,"\\"2.50",{"a-1":-1E+2}]',
+        "level": "[$1 3.0",
+    },
     b'{"status_code":"500","response_time_ms":-0,"level":"E"}': {"response_time_ms": 0, "level": "E"},
     b'{"status_code":2147483648,"response_time_ms":1.0,"level":""}': {"level": ""},
     b'{"status_code":1e2,"response_time_ms":{"a":1,"a":2},"level":"E"}': {"level": "E"},

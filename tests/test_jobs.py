@@ -14,9 +14,10 @@ from logtally.operators import synthesis
 from logtally.operators.catalog import demo_catalog
 from logtally.operators.documents import HISTORY_SCHEMA, as_history, downsample
 from logtally.operators.events import decode
+from logtally.plans.lake.queries import lake_table_sql
 from logtally.schema import LOG_FIELDS, MESSAGE_ID
 from logtally.sources.datasets import read_table
-from logtally.sources.lake import Lake, is_irregular
+from logtally.sources.lake import Lake
 from logtally.sources.tables import SnapshotTable
 from logtally.sources.topics import FolderTopic
 from tests import made_up
@@ -46,21 +47,31 @@ def test_the_lake_table_is_external_commented_and_declared_only_once(spark, lake
     files = contents(lake.path)
     name = lake.declare_table(database)
     assert lake.declare_table(database) == name
-    assert spark.catalog.getTable(name).tableType == "EXTERNAL"
+    assert spark.catalog.getTable(f"{database}.service_logs_lines").tableType == "EXTERNAL"
     assert tuple(c.name for c in spark.catalog.listColumns(name) if c.description) == LOG_FIELDS
     assert not spark.table(name).isEmpty()
     with pytest.raises(ValueError, match="already declared"):
         Lake(spark, str(tmp_path / "elsewhere")).declare_table(database)
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP VIEW {name}")
+    spark.sql(f"DROP TABLE {database}.service_logs_lines")
     assert contents(lake.path) == files
 
 
-def test_the_lake_table_decodes_all_but_irregular_lines_by_the_rules(spark, lake, database, tmp_path):
-    samples = [(text or b"").decode(errors="replace").strip("\n") for text in (*OBJECTS, *NOT_OBJECTS)]
-    lines = lake.lines().union(spark.createDataFrame([(text,) for text in samples], "line_text string"))
-    regular = Lake(spark, str(tmp_path / "regular"))
-    regular.append(lines.where(~is_irregular()))
-    assert rows(spark.table(regular.declare_table(database))) == rows(regular.logs())
+def test_sql_reads_every_line_as_the_lake_does(spark, lake, database):
+    samples = [(text or b"").decode(errors="replace").strip("\n") for text in (*OBJECTS, *NOT_OBJECTS, b"\t")]
+    lake.append(spark.createDataFrame([(text,) for text in samples], "line_text string"))
+    assert rows(spark.table(lake.declare_table(database))) == rows(lake.logs())
+
+
+def test_the_lake_query_leaves_the_catalog_as_it_was(spark, lake, rough_dir):
+    answer = rows(lake_table_sql(spark, rough_dir))
+    assert not spark.catalog.databaseExists("logs_db")
+    try:
+        own_table = lake.declare_table()
+        assert rows(lake_table_sql(spark, rough_dir)) == answer
+        assert spark.table(own_table).count() == sum(row[3] for row in answer)
+    finally:
+        spark.sql("DROP DATABASE logs_db CASCADE")
 
 
 def test_each_message_is_clean_or_quarantined_however_often_it_is_loaded(spark, rough_dir, tmp_path):

@@ -95,6 +95,30 @@ def test_a_fresh_start_forgets_results_state_and_backlog(spark, config):
     assert step(spark, config, event(4), arrival=4) == {("errors", 0): 2, ("requests", 0): 2}
 
 
+def test_a_fresh_start_counts_new_messages_that_tie_with_the_backlog(spark, config):
+    deliver(spark, config, event(1), arrival=5)
+    start_afresh(spark, config)
+    deliver(spark, config, event(2), arrival=5)
+    assert step(spark, config, event(3), arrival=6) == {("errors", 0): 2, ("requests", 0): 2}
+
+
+def test_a_series_that_lost_its_own_checkpoint_is_not_resumed(spark, config, tmp_path):
+    step(spark, config, event(1))
+    partial_copy = tmp_path / "restored" / "run-000001"
+    partial_copy.mkdir(parents=True)
+    (partial_copy / "start.json").write_bytes(Path(config.checkpoint, "run-000001", "start.json").read_bytes())
+    with pytest.raises(ValueError, match="no checkpoint for the errors"):
+        run_monitor(spark, replace(config, checkpoint=str(partial_copy.parent)))
+
+
+def test_rows_that_the_watermark_drops_are_reported(spark, config, caplog):
+    config = replace(config, request_target=None)
+    step(spark, config, event(10**8))
+    assert "dropped" not in caplog.text
+    step(spark, config, event(1), event(11))
+    assert caplog.text.count("dropped 2 late rows") == 1
+
+
 def test_a_fresh_start_needs_neither_results_nor_messages(spark, config):
     start_afresh(spark, config)
     run_monitor(spark, config)

@@ -1,30 +1,30 @@
 """The streaming jobs across batches, restarts and crashes."""
 
 import random
+import shutil
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logtally.jobs import ingest
 from logtally.models.anomalies import learn_habits
 from logtally.operators.catalog import demo_catalog
 from logtally.sources import tables
 from logtally.sources.datasets import stream_table, table_path
 from logtally.sources.lake import Lake
 from logtally.sources.topics import FolderTopic
-from logtally.streaming import alerts, archive, boards, series
+from logtally.streaming import accounting, alerts, archive, boards, series
 from tests import made_up
 from tests.comparing import assert_same_rows, records, rows
 from tests.crashing import crash_after
 from tests.made_up import event, messages, moment
 
-FILE_SINK_JOBS = [
+FILE_SINK_JOBS = [series.ClosedWindows]
+TABLE_JOBS = [
     archive.LakeArchive,
     partial(archive.LakeArchive, file_format="parquet"),
-    series.ClosedWindows,
-]
-TABLE_JOBS = [
     alerts.AnomalyScores,
     alerts.BaselineDeviations,
     alerts.ErrorBursts,
@@ -108,6 +108,46 @@ def test_the_archive_has_a_folder_per_date_and_serves_as_a_lake(spark, tmp_path)
         as_lake.append(as_lake.lines())
 
 
+def test_the_archive_is_repaired_by_offsets_and_only_once(spark, tmp_path):
+    runs = Restarts(spark, tmp_path, archive.LakeArchive)
+    runs.send(event(0), None)
+    lake, missed = Lake(spark, runs.job().path), messages(spark, event(0), event(86_400), None)
+    files = {file: file.read_bytes() for file in Path(lake.path).glob("*/*.json")}
+    topic = runs.topic.read(spark).union(missed).union(missed)
+    assert rows(ingest.repair(lake, topic)) == rows(missed)
+    assert ingest.repair(lake, topic).isEmpty()
+    assert all(file.read_bytes() == content for file, content in files.items())
+    assert runs.send(event(1)).count() == lake.logs().count() == 6
+
+
+def test_results_without_their_checkpoint_are_refused(spark, tmp_path):
+    runs = Restarts(spark, tmp_path, boards.RecentFeed)
+    runs.send(event(1))
+    shutil.copytree(tmp_path / "job", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="lacks the checkpoint"):
+        boards.RecentFeed(spark, str(tmp_path / "restored")).catch_up(runs.topic.read_stream(spark))
+
+
+def test_every_row_is_accounted_for_once_and_a_wrong_clock_harms_no_other(spark, tmp_path):
+    runs = Restarts(spark, tmp_path, accounting.AccountedCounts)
+    runs.send(event(1), event(45), event(60), event(10**8), event(timestamp="soon"), arrival=40)
+    with crash_after(tables.UpsertTable, "upsert"), pytest.raises(StreamingQueryException):
+        runs.send(event(39.9), event(40), event(60.001), arrival=40)
+    report = runs.send(event(41), arrival=41)
+    assert rows(report) == [(1, "a", 5, 1, 1, 0, 3), (2, "a", 3, 0, 1, 1, 1), (3, "a", 1, 0, 0, 0, 1)]
+    assert rows(runs.job().counts.read()) == [(moment(0), "a", 1), (moment(40), "a", 3), (moment(60), "a", 1)]
+
+
+def test_a_burst_is_stored_for_good_once_nothing_can_extend_it(spark, tmp_path):
+    runs = Restarts(spark, tmp_path, alerts.ErrorBursts)
+    runs.send(event(0), event(60), event(139))
+    runs.send(event(89), event(90))
+    assert [row[1:4] for row in rows(runs.job().closed_bursts.read())] == [(moment(0), moment(0), 1)]
+    bursts = [row[1:4] for row in rows(runs.send(event(110)))]
+    assert bursts == [(moment(0), moment(0), 1), (moment(60), moment(139), 4)]
+    assert runs.job().open_bursts.read().count() == 1
+
+
 def test_a_window_is_written_once_and_only_when_it_has_closed(spark, tmp_path):
     runs = Restarts(spark, tmp_path, series.ClosedWindows)
     assert rows(runs.send(event(1), event(29.999))) == []
@@ -149,6 +189,14 @@ def test_redeliveries_never_count_again(spark, tmp_path):
     assert rows(runs.deliver(twins)) == [(moment(0), "a", 2, 2), (moment(500), "a", 1, 0)]
 
 
+def test_a_message_behind_the_watermark_counts_while_its_window_is_open(spark, tmp_path):
+    runs = Restarts(spark, tmp_path, series.DeduplicatedCounts)
+    ahead, behind = messages(spark, event(25)), messages(spark, event(3))
+    runs.deliver(ahead)
+    runs.deliver(behind.union(ahead))
+    assert rows(runs.deliver(behind)) == [(moment(0), "a", 1, 1), (moment(20), "a", 1, 1)]
+
+
 def test_late_rows_are_kept_against_a_watermark_that_never_falls(spark, tmp_path):
     runs = Restarts(spark, tmp_path, archive.LateRows)
     assert runs.send(event(-500), event(60)).isEmpty()
