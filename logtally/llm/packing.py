@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.folders import materialize
 from logtally.functions.columns import floor_div, let
-from logtally.llm.corpus import row_hash, unused_name
+from logtally.llm.corpus import row_hash
 from logtally.llm.tokenizing import ID_TYPE
 from logtally.operators.skew import lookup
 
@@ -66,14 +66,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Input columns of those two names are replaced. Every row is placed, repeated ones too. Equal lengths
     are ordered by a hash of the row, so the result does not depend on partitioning. A length that is
-    null or outside 1 to ``capacity`` is refused.
+    null or outside 1 to ``capacity`` is refused. The rows are stored once and shuffled once.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    tie = row_hash(stored)
-    rows = stored.select(
-        F.struct("*").alias("piece"), "length", tie.alias("tie"), F.pmod(tie, _SHARDS).alias("shard")
-    )
-    runs = plan_best_fit(dict(stored.groupBy("length").count().collect()), capacity)
+    pieces = pieces.drop("sequence_id", "offset")
+    keyed = pieces.select(F.struct("*").alias("piece"), "length", row_hash(pieces).alias("tie"))
+    rows = materialize(keyed, "pieces").withColumn("shard", F.pmod("tie", _SHARDS))
+    runs = plan_best_fit(dict(rows.groupBy("length").count().collect()), capacity)
 
     counts = rows.groupBy("length", "shard").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
@@ -81,7 +79,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("tie")) - 1
     ranked = rows.join(starts, ["length", "shard"]).withColumn("rank", F.col("earlier") + in_shard)
 
-    plan = stored.sparkSession.createDataFrame(runs, ", ".join(f"{name} long" for name in Run._fields))
+    plan = rows.sparkSession.createDataFrame(runs, ", ".join(f"{name} long" for name in Run._fields))
     in_run = F.col("rank") - F.col("first_rank")
     placed = lookup(ranked, plan, ["length"], "inner").where((in_run >= 0) & (in_run < F.col("pieces")))
     return placed.select(
@@ -96,18 +94,11 @@ def assemble(packed: DataFrame) -> DataFrame:
 
     The offsets tell a trainer where attention must not cross. The capacity bounds every group.
     """
-    name = unused_name(packed, "parts")
-    parts = F.col(name)
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order.alias(name))
-        .select(
-            "sequence_id",
-            F.aggregate(parts["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
-            parts["doc_id"].alias("doc_ids"),
-            parts["offset"].alias("offsets"),
-        )
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return packed.groupBy("sequence_id").agg(
+        F.aggregate(parts["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
     )
 
 

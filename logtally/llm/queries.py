@@ -76,7 +76,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as range-coded token files, and report each document as read back from them."""
     files = TokenFiles(spark, output_folder(spark, "token-files"))
     files.write(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), END_ID)
-    return _with_checksum(files.read())
+    return files.read().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and report where each piece lies."""
-    return packing_report(read_documents(spark, data_dir))
+    return packing.pack(training_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +111,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Tokenise, cut and pack documents. The pieces travel with checksums, so no ids are shuffled."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as pieces that fit a training sequence, with their ``ids`` and a checksum of those."""
     pieces = packing.cut_pieces(tokenize(docs, tokenizer_file(BYTE_TOKENIZER), END_ID), SEQUENCE_TOKENS)
-    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS)
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

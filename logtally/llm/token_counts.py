@@ -20,7 +20,7 @@ from logtally.llm.corpus import whole_text
 _END, _FIRST_PIECE = 0, 5
 _UTF8_STEPS = [0, 0x80, 0x800, 0x10000]
 _NO_RANK = 2**31 - 1
-# A sequence takes one round per merge, so the cost of a longer one would grow with its square.
+# A sequence takes one step per merge, so the cost of a longer one would grow with its square.
 _LONGEST_IN_STEP = 1024
 
 
@@ -99,7 +99,7 @@ class TokenCounter:
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Count the tokens of ragged sequences.
 
-        In each round every sequence merges its lowest-ranked pair, the leftmost of equals. Only the two
+        In each step every sequence merges its lowest-ranked pair, the leftmost of equals. Only the two
         pairs beside a merge are looked up again, and finished sequences leave the arrays.
         """
         counts, waiting = np.zeros_like(lengths), np.arange(len(lengths))

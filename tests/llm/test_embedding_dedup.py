@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm import binary_codes, queries
 from logtally.llm.embedding_dedup import Search, near_duplicate_vectors
-from logtally.llm.reference_sql import EMBEDDING_GROUPS
+from logtally.llm.statements import EMBEDDING_GROUPS
 from tests.comparing import assert_matches_sql, rows
 
 SCHEMA = "vec_id long, embedding array<double>, label int"

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.folders import scratch_folder
-from logtally.llm import bpe, language, licenses, quality, queries, secret_scan, simhash
+from logtally.llm import bpe, language, licenses, packing, quality, queries, secret_scan, simhash
 from logtally.llm.corpus import tokenizer_file
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import TokenFiles
@@ -18,6 +18,10 @@ def stored_and_read(docs):
     return files.read()
 
 
+def packed(docs):
+    return packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
+
+
 def identified(docs):
     return language.identify_languages(docs, language.learn_languages(docs, language.Training(steps=2)))
 
@@ -30,7 +34,7 @@ ROW_BY_ROW = {
     "bpe": lambda docs: bpe.round_trip(docs, tokenizer_file(queries.WORD_TOKENIZER)),
     "licences": licenses.scan_licenses,
 }
-OPERATORS = ROW_BY_ROW | {"simhash": simhash.near_duplicates, "files": stored_and_read, "packing": queries.packing_report}
+OPERATORS = ROW_BY_ROW | {"simhash": simhash.near_duplicates, "files": stored_and_read, "packing": packed}
 
 
 @pytest.fixture(scope="module")

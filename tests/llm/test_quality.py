@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logtally.llm import quality, queries
-from logtally.llm.reference_sql import BASE_QUALITY_MEASURES
+from logtally.llm.statements import BASE_QUALITY_MEASURES
 from tests.comparing import assert_matches_sql, records, rows
 from tests.llm.corpora import LONG_TEXTS, ODD_TEXTS, by_id, documents, prose
 
