@@ -6,9 +6,9 @@ ones included, and an empty input gives an empty result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.llm import language, quality, secret_scan, simhash
+from logtally.llm import language, packing, quality, secret_scan, simhash
 from logtally.llm.corpus import read_documents
-from logtally.llm.queries import packing_report
+from logtally.llm.queries import SEQUENCE_TOKENS, training_pieces
 from logtally.plans.outputs import write_output
 
 
@@ -36,8 +36,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens: one row per piece. A null text is its end id alone."""
-    return packing_report(docs)
+    """Pack the documents into sequences of 1,024 tokens. A null text is its end id alone.
+
+    There is one row per piece, with its place and its ids. ``packing.assemble`` joins them into sequences.
+    """
+    packed = packing.pack(training_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
