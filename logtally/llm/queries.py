@@ -115,3 +115,18 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     """Documents as pieces that fit a training sequence, with their ``ids`` and a checksum of those."""
     pieces = packing.cut_pieces(tokenize(docs, tokenizer_file(BYTE_TOKENIZER), END_ID), SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+QUERIES = (
+    document_token_counts,
+    document_secrets,
+    simhash_groups,
+    document_languages,
+    document_quality,
+    quality_rule_ablations,
+    stored_token_ids,
+    bpe_round_trip,
+    document_licenses,
+    packed_documents,
+    embedding_groups,
+)
