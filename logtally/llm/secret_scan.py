@@ -63,6 +63,7 @@ ALLOW_LIST = (
 
 _CANDIDATE = "[0-9A-Za-z+/_-]{%d,}={0,2}"
 _NO_SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
+_STRETCH_WINDOWS = 256
 _SCAN_BLOCK = 128
 
 
@@ -94,7 +95,10 @@ class Scanner:
 
     def _judge_entropy(self, candidate: Column) -> Column:
         def reaches(chars: CharacterClass) -> Column:
-            runs = F.regexp_extract_all(candidate, F.lit(f"[{chars.alphabet}]{{{chars.window},}}"), 0)
+            # A long run is read in overlapping stretches, which bounds memory and stops at the first finding.
+            one, longest = f"[{chars.alphabet}]", _STRETCH_WINDOWS + chars.window - 1
+            stretch = f"(?=({one}{{{chars.window},{longest}}})){one}{{1,{_STRETCH_WINDOWS}}}"
+            runs = F.array_distinct(F.regexp_extract_all(candidate, F.lit(stretch), 1))
             return F.exists(runs, lambda run: peak_entropy(run, chars.window) >= chars.min_bits)
 
         allowed = candidate.rlike("|".join(f"(?:{regex})" for regex in self.allow_list) or "(?!)")
