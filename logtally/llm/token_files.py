@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from logtally.llm.tokenizing import ended_ids
 from logtally.operators.skew import lookup
 from logtally.shipping import ship_library
 
-_BLOCKS = "shard int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
+_BLOCKS = (
+    "shard int, start long, n_tokens long, first_id long, last_id long, "
+    "doc_ids array<long>, lengths array<long>, payload binary"
+)
 _INDEX = "shard int, shard_start long"
 # A block is megabytes of bytes that cannot be compressed further, so sizes are checked after every row.
 _CONTAINER_OPTIONS = {
@@ -58,6 +62,8 @@ class TokenFiles:
                         "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),
                         "start": [start],
                         "n_tokens": [len(ids)],
+                        "first_id": pa.repeat(pc.min(rows["doc_id"]), 1),
+                        "last_id": pa.repeat(pc.max(rows["doc_id"]), 1),
                         "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                         "lengths": [np.diff(offsets)],
                         "payload": [encode_block(ids)],
@@ -79,14 +85,22 @@ class TokenFiles:
 
         ``ids`` is binary, of little-endian unsigned 32-bit integers. A damaged block fails the read.
         """
-        index = self.spark.read.schema(_INDEX).parquet(escape_glob(f"{self.path}/index"))
-        placed = lookup(self.blocks(), index, ["shard"]).withColumn("start", F.col("shard_start") + F.col("start"))
-        return placed.mapInArrow(_to_documents, "doc_id long, start long, n_tokens long, ids binary")
+        return self._decoded(self.blocks())
+
+    def read_range(self, first_id: int, last_id: int) -> DataFrame:
+        """``read`` for the documents from one id through another. Only their blocks are decoded."""
+        blocks = self.blocks().where((F.col("last_id") >= first_id) & (F.col("first_id") <= last_id))
+        return self._decoded(blocks).where(F.col("doc_id").between(first_id, last_id))
 
     def blocks(self) -> DataFrame:
         """The stored blocks, still coded."""
         return self.spark.read.schema(_BLOCKS).parquet(escape_glob(f"{self.path}/blocks"))
 
+    def _decoded(self, blocks: DataFrame) -> DataFrame:
+        index = self.spark.read.schema(_INDEX).parquet(escape_glob(f"{self.path}/index"))
+        placed = lookup(blocks, index, ["shard"]).withColumn("start", F.col("shard_start") + F.col("start"))
+        return placed.mapInArrow(_to_documents, "doc_id long, start long, n_tokens long, ids binary")
+
 
 def _to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

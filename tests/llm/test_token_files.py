@@ -50,7 +50,9 @@ def test_blocks_round_trip(name):
 
 
 @settings(max_examples=40, deadline=None)
-@given(strategies.lists(strategies.integers(0, 4) | strategies.integers(0, MAX_ID), min_size=1), strategies.integers(1, 60))
+@given(
+    strategies.lists(strategies.integers(0, 4) | strategies.integers(0, MAX_ID), min_size=1), strategies.integers(1, 60)
+)
 def test_any_ids_round_trip(ids, repeats):
     assert decode_block(encode_block(np.array(ids * repeats))).tolist() == ids * repeats
 
@@ -83,6 +85,7 @@ def test_documents_come_back_in_order_from_many_shards_and_blocks(spark, as_if_l
     files = TokenFiles(spark, str(tmp_path))
     files.write(documents(spark, texts[::-1], doc_ids[::-1]), path, end_id=2, block_bytes=1000)
     assert rows(files.read()) == expected_documents(path, doc_ids, texts)
+    assert rows(files.read_range(doc_ids[30], doc_ids[40])) == rows(files.read())[30:41]
     assert 1 < files.blocks().select("shard").distinct().count() < files.blocks().count()
 
 
