@@ -15,13 +15,15 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from logtally.llm.batches import over_texts
 from logtally.llm.license_templates import Template, common_templates
 
 MIN_DICE = 0.8
 
-# The templates travel to every task. All SPDX texts together are about a third of this.
+# The templates travel to every task, so their size is bounded.
 _MAX_TEMPLATE_CHARS = 16 << 20
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
@@ -34,7 +36,6 @@ _SPELLINGS = {
     "non-infringement": "noninfringement",
 }
 _FINDINGS = "array<struct<license: string, category: string, score: double, start: long, end: long>>"
-_FINDING_FIELDS = {"license": pa.string(), "category": pa.string(), "score": pa.float64()}
 
 
 class Finding(NamedTuple):
@@ -56,7 +57,7 @@ def scan_licenses(
     passage, then the first licence by name. A null or empty text has no findings. Nothing is shuffled.
     """
     matcher = LicenseMatcher(common_templates() if templates is None else templates, min_dice)
-    kind = pa.list_(pa.struct(_FINDING_FIELDS | {"start": pa.int64(), "end": pa.int64()}))
+    kind = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([matcher.find(text) for text in texts.to_pylist()], kind)

@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +80,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("tie")) - 1
     ranked = rows.join(starts, ["length", "shard"]).withColumn("rank", F.col("earlier") + in_shard)
 
-    plan = rows.sparkSession.createDataFrame(runs, ", ".join(f"{name} long" for name in Run._fields))
+    columns = {name: pa.array([run[place] for run in runs], pa.int64()) for place, name in enumerate(Run._fields)}
+    plan = rows.sparkSession.createDataFrame(pa.table(columns))
     in_run = F.col("rank") - F.col("first_rank")
     placed = lookup(ranked, plan, ["length"], "inner").where((in_run >= 0) & (in_run < F.col("pieces")))
     return placed.select(

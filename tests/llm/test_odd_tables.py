@@ -39,10 +39,13 @@ OPERATORS = ROW_BY_ROW | {"simhash": simhash.near_duplicates, "files": stored_an
 
 @pytest.fixture(scope="module")
 def odd_docs(spark, tmp_path_factory):
-    docs = documents(spark, ["twice", "twice", None, "", "other", "broken"], [1, 1, 2, None, 1, 3], lang=["x", "x", *[None] * 4])
-    not_utf8 = F.when(F.col("doc_id") == 3, F.lit(b"caf\xe9 \xff").cast("string")).otherwise(F.col("text"))
+    texts, ids = ["twice", "twice", None, "", "other", "broken"], [1, 1, 2, None, 1, 3]
+    docs = documents(spark, texts, ids, lang=["x", "x", *[None] * 4])
+    # Bytes that are deliberately no UTF-8.
+    broken = F.when(F.col("doc_id") == 3, F.lit(b"caf\xe9 \xff").cast("string")).otherwise(F.col("text"))
+    clashing = dict.fromkeys(CLASHING_NAMES, F.create_map(F.lit(1), F.lit(2)))
     path = str(tmp_path_factory.mktemp("odd") / "documents.parquet")
-    docs.withColumns({"text": not_utf8, **dict.fromkeys(CLASHING_NAMES, F.create_map(F.lit(1), F.lit(2)))}).write.parquet(path)
+    docs.withColumns({"text": broken, **clashing}).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -39,7 +39,9 @@ def test_fingerprints_of_odd_and_very_long_texts(spark, size):
     assert [value % 2**64 for value in by_id(prints, "print")] == [plain_fingerprint(text, size) for text in texts]
 
 
-@pytest.mark.parametrize(("distance", "variants_per_cell"), [(0, 50), (1, 900), (3, 10**7), (4, 10**7), (4, 5000), (5, 10**6)])
+@pytest.mark.parametrize(
+    ("distance", "variants_per_cell"), [(0, 50), (1, 900), (3, 10**7), (4, 10**7), (4, 5000), (5, 10**6)]
+)
 def test_ball_hashing_connects_exactly_what_all_pairs_connect(spark, distance, variants_per_cell):
     draw, prints = random.Random(distance), {0, -1}
     for _ in range(40):
@@ -48,7 +50,8 @@ def test_ball_hashing_connects_exactly_what_all_pairs_connect(spark, distance, v
             walker ^= sum(1 << bit for bit in draw.sample(range(64), draw.choice([1, distance, distance + 1])))
             prints.add(walker - 2**63)
     nodes = spark.createDataFrame([(value,) for value in prints], "node long")
-    links, expected = rows(simhash.ball_links(nodes, distance, variants_per_cell)), close_pairs({p: p for p in prints}, distance)
+    links = rows(simhash.ball_links(nodes, distance, variants_per_cell))
+    expected = close_pairs({p: p for p in prints}, distance)
     assert least_reached(prints, links) == least_reached(prints, expected)
 
 
