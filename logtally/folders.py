@@ -30,19 +30,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries, in order; none if the folder does not exist."""
-        return [name for (name,) in self.glob("*")]
+        system, path = self._locate()
+        return [name for (name,) in self._listed(system.listStatus(path), 1)] if system.exists(path) else []
 
     def glob(self, pattern: str) -> list[list[str]]:
-        """The paths within that match a pattern such as ``*/marker``, in order, each as a list of names.
-
-        They cross from the JVM as one text, so their number adds no calls.
-        """
-        jvm, system = self.spark._jvm, self._locate()[0]
-        found = system.globStatus(jvm.org.apache.hadoop.fs.Path(f"{escape_glob(self.path)}/{pattern}"))
-        if not found:
-            return []
-        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)).mkString("\0")
-        return sorted(path.split("/")[-1 - pattern.count("/") :] for path in paths.split("\0"))
+        """The paths within that match a pattern such as ``*/marker``, in order, each as a list of names."""
+        system, path = Folder(self.spark, f"{escape_glob(self.path)}/{pattern}")._locate()
+        return self._listed(system.globStatus(path), 1 + pattern.count("/"))
 
     def has(self, name: str) -> bool:
         """Whether an entry of that name exists."""
@@ -103,6 +97,14 @@ class Folder:
         finally:
             stream.close()
 
+    def _listed(self, statuses, depth: int) -> list[list[str]]:
+        """The last names of each path. All cross from the JVM as one text, so their number adds no calls."""
+        if not statuses:
+            return []
+        jvm = self.spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        return sorted(path.split("/")[-depth:] for path in paths.mkString("\0").split("\0"))
+
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -112,7 +112,8 @@ def likely_causes(logs: DataFrame, incidents: DataFrame, size: int = 5) -> DataF
     events = timed(logs.where(F.col("message").isNotNull())).withColumn("pattern", mask_numbers("message"))
     cells = _with_segment(events, "event_time", tickets, keys=()).groupBy("segment", "service", "pattern").count()
     # A pattern has one row per segment here, so the tickets and the calendar bound this window.
-    cells = materialize(cells.withColumn("usual", F.sum("count").over(Window.partitionBy("service", "pattern"))), "cells")
+    usual = F.sum("count").over(Window.partitionBy("service", "pattern"))
+    cells = materialize(cells.withColumn("usual", usual), "cells")
     segments = cells.groupBy("segment", bucket_no("segment", DAY).alias("day")).agg(F.sum("count").alias("rows"))
     total, first_day, last_day = (n or 0 for n in segments.agg(F.sum("rows"), F.min("day"), F.max("day")).first())
 

@@ -144,12 +144,9 @@ def open_store(spark: SparkSession, location: str) -> SearchStore | FolderStore:
 
 def _complete(documents: DataFrame) -> DataFrame:
     """Documents in the fixed types, with null for the fields that they lack."""
-    return documents.select(
-        [
-            (F.col(field.name) if field.name in documents.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(_DOCUMENTS)
-        ]
-    )
+    fields = StructType.fromDDL(_DOCUMENTS)
+    filled = documents.withColumns({name: F.lit(None) for name in fields.names if name not in documents.columns})
+    return filled.select([F.col(field.name).cast(field.dataType) for field in fields])
 
 
 def _chosen(documents: DataFrame, measure: str, start: Instant | None, end: Instant | None) -> DataFrame:
