@@ -29,13 +29,18 @@ def build_session(name: str = "logtally", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether the master runs all tasks in one process. A ``local-cluster`` has executors of its own."""
+    return master.partition("[")[0] == "local"
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """How many partitions to give work that adaptive execution cannot size, such as a stream's state.
 
     On a cluster that is the session's setting. On one machine, more than its cores only add files.
     """
     configured, context = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext
-    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
+    return min(configured, context.defaultParallelism) if is_local(context.master) else configured
 
 
 @contextmanager
