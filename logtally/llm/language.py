@@ -8,13 +8,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.functions.columns import ColumnOrName, let
 from logtally.llm.batches import offsets_of, over_texts, raw_bytes
 from logtally.llm.corpus import whole_text
 from logtally.llm.recurrent import PADDING, Network, label_positions, random_network, train
+from logtally.operators.ordered import top_per_group
+from logtally.operators.skew import lookup
 
 UNDETERMINED = "und"
 
@@ -84,15 +87,15 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``. Rows with a null ``lang`` or without a letter teach nothing.
 
-    The sample is chosen by a hash of the text, so it does not depend on order or partitioning. Every
+    The sample is chosen by a hash of id and text, so it does not depend on order or partitioning. Every
     language gets an equal share of the training, however rare it is.
     """
     excerpts = defaultdict(list)
-    for language, excerpt in _sample(docs, training).collect():
-        excerpts[language].append(excerpt)
+    for row in _sample(docs, training).collect():
+        excerpts[row.lang].append(row.excerpt)
     languages, random = tuple(sorted(excerpts)), np.random.default_rng(training.seed)
     network = random_network(len(languages), training.hidden, random)
-    pools = [_windows(pa.array(excerpts[language]))[0] for language in languages]
+    pools = [_windows(pa.array(sorted(excerpts[language])))[0] for language in languages]
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         while pools:
@@ -127,16 +130,17 @@ def is_held_out(folds: int = 5) -> Column:
 
 
 def _sample(docs: DataFrame, training: Training) -> DataFrame:
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang is not null")
-    draw = F.xxhash64("text", F.lit(training.seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1)))
-    excerpt = F.substring("text", start.cast("int"), F.lit(training.excerpt_chars))
-    excerpts = labelled.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    # Each task passes on only its own first rows of a language, so a dominant language is no hot key.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    ranked = excerpts.where(F.col("excerpt").rlike(_LETTER)).withColumn("place", place)
-    chosen = ranked.where(F.col("place") <= training.docs_per_language)
-    return chosen.orderBy("place", "lang").limit(training.max_docs).select("lang", "excerpt")
+    """Each language is first thinned, where it lies, to about twice its quota. So a dominant one is no hot key."""
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").where("lang is not null")
+    rates = labelled.groupBy("lang").agg((2 * training.docs_per_language / F.count("*")).alias("rate"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(training.seed)), 1)
+    drawn = lookup(labelled, materialize(rates, "rates"), ["lang"], "inner").where(draw / 2.0**63 <= F.col("rate"))
+
+    start = 1 + draw % F.greatest(F.length(whole_text()) - training.excerpt_chars + 1, F.lit(1))
+    excerpt = F.substring(whole_text(), start.cast("int"), F.lit(training.excerpt_chars)).alias("excerpt")
+    excerpts = drawn.select("lang", draw.alias("draw"), excerpt).distinct()
+    chosen = top_per_group(excerpts, ["lang"], ["draw", "excerpt"], training.docs_per_language)
+    return chosen.orderBy("place", "lang").limit(training.max_docs).where(F.col("excerpt").rlike(_LETTER))
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
