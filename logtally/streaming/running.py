@@ -135,11 +135,13 @@ class StreamJob(ABC):
         """
         home = Folder(self.spark, self.folder)
         checkpoint = home / "checkpoint"
-        if not home.has(_IDENTITY_NOTE):
+        has_results = any(name != "checkpoint" and not name.startswith("_") for name in home.names())
+        if not has_results and not home.has(_IDENTITY_NOTE):
             if not checkpoint.has(_IDENTITY_NOTE):
                 checkpoint.write_note(_IDENTITY_NOTE, uuid.uuid4().hex)
             home.write_note(_IDENTITY_NOTE, checkpoint.read_note(_IDENTITY_NOTE))
-        elif home.read_note(_IDENTITY_NOTE) != checkpoint.read_note(_IDENTITY_NOTE):
+        identity = home.read_note(_IDENTITY_NOTE)
+        if identity is None or identity != checkpoint.read_note(_IDENTITY_NOTE):
             raise ValueError(f"{self.folder} lacks the checkpoint of its results; restore it or use a new folder")
         return launch(self.writer(stream), checkpoint, trigger_seconds)
 
