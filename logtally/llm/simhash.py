@@ -67,8 +67,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``near_duplicates``, its leader, with all its columns."""
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     groups = near_duplicates(docs, shingle_words, max_distance)
-    leaders = groups.where("leads").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    leaders = groups.where("leads").select(F.concat_ws(":", "doc_id", "text_hash").alias(key)).distinct()
+    keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
     # The window and the join share one shuffle, ahead of which each task drops its own repeated rows.
     repeats = Window.partitionBy(key).orderBy(row_hash(docs, without=["text"]))
     single = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
