@@ -24,6 +24,7 @@ from logtally.llm.groups import with_leader
 from logtally.operators.graph import local_roots
 from logtally.operators.skew import join_back, look_back, salts_seen, with_salt
 
+_PAIRS_PER_ROW = 4
 _CODED = "node long, copies long, space binary, vector array<double>, code binary, factor float, keys array<long>"
 
 
@@ -59,7 +60,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     nothing if its label is null, or its vector is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths never link.
     """
-    rows = materialize(_keyed(embeddings), "vectors")
+    rows = _keyed(embeddings)
     copies = rows.where("key is not null").groupBy("key", "space", "vector")
     nodes = copies.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), salts_seen())
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -87,7 +88,7 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     space = F.unhex(F.md5(F.to_json(F.struct("label", F.size(vector).alias("length")))))
     key = F.struct(*(F.xxhash64(F.lit(half), space, vector).alias(half) for half in ("high", "low")))
     rows = embeddings.select("vec_id", F.when(usable, key).alias("key"), space.alias("space"), vector.alias("vector"))
-    return with_salt(rows, "vec_id", F.spark_partition_id())
+    return with_salt(rows, "vec_id")
 
 
 def _coded(nodes: DataFrame, search: Search) -> DataFrame:
@@ -143,17 +144,25 @@ def _compare(tile: pa.Table, search: Search) -> pa.Table:
     unsure = estimates >= search.min_cosine - margins[:, None]
     if not sides.any():
         unsure = np.triu(unsure, 1)
-    rows, columns = unsure.any(axis=1), unsure.any(axis=0)
-    left, right, unsure = left[rows], right[columns], unsure[rows][:, columns]
+    at_left, at_right = np.nonzero(unsure)
+    a, b = left[at_left], right[at_right]
     # A pair that shares a bucket in several bands belongs to the first of them.
     for earlier in tile["keys"].flatten().to_numpy().reshape(len(tile), -1).T:
-        unsure &= earlier[left, None] != earlier[right]
-    at_left, at_right = np.nonzero(unsure & (units[left] @ units[right].T >= search.min_cosine))
-    a, b = left[at_left], right[at_right]
+        first_met = earlier[a] != earlier[b]
+        a, b = a[first_met], b[first_met]
+    linked = _cosines(units, a, b) >= search.min_cosine
+    a, b = a[linked], b[linked]
 
     links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
     return pa.table({"node": nodes, "root": nodes[local_roots(a, b, len(tile))], "links": links}).filter(links > 0)
 
 
+def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The exact cosines of pairs of rows. In a crowd of near copies one matrix product is the cheaper way."""
+    if len(a) > _PAIRS_PER_ROW * len(units):
+        return (units @ units.T)[a, b]
+    return np.einsum("ij,ij->i", units[a], units[b])
+
+
 def _units(vectors: pa.ListArray) -> np.ndarray:
     return binary_codes.unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
