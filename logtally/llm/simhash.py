@@ -26,6 +26,7 @@ from logtally.llm.corpus import row_hash, unused_name
 from logtally.llm.groups import with_leader
 from logtally.operators.graph import local_roots
 from logtally.operators.skew import join_back, salts_seen, with_salt
+from logtally.session import SHUFFLE_PARTITIONS
 from logtally.shipping import ship_library
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
@@ -95,20 +96,20 @@ def ball_links(nodes: DataFrame, max_distance: int, variants_per_cell: int = _VA
     bits = max(1, (variants // variants_per_cell).bit_length())
 
     def link(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("node")
         prints = cell["node"].to_numpy().view(np.uint64)
         a, b = _close_pairs(prints, cell["bundle"].to_numpy(), max_distance, bits)
         roots = local_roots(a, b, len(prints))
         moved = np.flatnonzero(roots != np.arange(len(prints)))
         return pa.table({"a": cell["node"].take(roots[moved]), "b": cell["node"].take(moved)})
 
-    home = _cell(F.col("node"), bits)
-    bundles = F.lit(np.unique(_bundled_flips(max_distance, bits)[0]))
-    sent = nodes.select("node", home.alias("home"), F.explode(bundles).alias("bundle"))
-    sent = sent.select("node", "bundle", F.col("home").bitwiseXOR(F.col("bundle")).alias("cell"))
     # Rows are small but stand for much work, so adaptive execution must not merge their partitions.
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = sent.repartition(tasks, "cell").groupBy("cell")
-    return cells.applyInArrow(lambda cell: link(cell.sort_by("node")), "a long, b long").distinct()
+    tasks = min(2**bits, int(nodes.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    bundles = F.lit(np.unique(_bundled_flips(max_distance, bits)[0]))
+    spread = nodes.select("node", _cell(F.col("node"), bits).alias("home")).repartition(tasks, "home")
+    sent = spread.withColumn("bundle", F.explode(bundles))
+    cells = sent.select("node", "bundle", F.col("home").bitwiseXOR(F.col("bundle")).alias("cell"))
+    return cells.repartition(tasks, "cell").groupBy("cell").applyInArrow(link, "a long, b long").distinct()
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -145,7 +146,8 @@ def _close_pairs(
     owners, variants = owners[collides], variants[collides]
     nearest_first = np.lexsort((np.bitwise_count(variants ^ prints[owners]), variants))
     owners, variants = owners[nearest_first], variants[nearest_first]
-    hubs, others = np.divmod(np.unique(owners[np.searchsorted(variants, variants)] * len(prints) + owners), len(prints))
+    hubs = owners[np.searchsorted(variants, variants)]
+    hubs, others = np.divmod(np.unique(hubs * len(prints) + owners), len(prints))
     verified = np.bitwise_count(prints[hubs] ^ prints[others]) <= max_distance
     return hubs[verified], others[verified]
 
