@@ -76,10 +76,7 @@ def group_links(failing: DataFrame, overlap_percent: int) -> tuple[DataFrame, Da
     )
     proven = materialize(checked.where(is_linked).select("a", "b"), "hub-links")
 
-    members = _with_component(services, proven)
-    crowded = members.groupBy("component").count().where(F.col("count") > _SERVICES_PER_TILE)
-    camps = crowded.select("component", F.col("component").alias("camp"))
-    pairs = _overlapping_pairs(lookup(members, camps, ["component"])).where(is_linked)
+    pairs = _overlapping_pairs(_with_camp(services, proven)).where(is_linked)
     others = pairs.join(side("a", "service"), "service_a").join(side("b", "service"), "service_b")
     return services, proven.union(others.select("a", "b"))
 
@@ -164,6 +161,15 @@ def _either_fails() -> Column:
     return F.col("minutes_a") + F.col("minutes_b") - F.col("shared_minutes")
 
 
+def _with_camp(services: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``camp``: a service's component if that fills more than a tile, which takes as many links."""
+    if links.count() < _SERVICES_PER_TILE:
+        return services.withColumn("camp", F.lit(None).cast("long"))
+    members = _with_component(services, links)
+    crowded = members.groupBy("component").count().where(F.col("count") > _SERVICES_PER_TILE)
+    return lookup(members, crowded.select("component", F.col("component").alias("camp")), ["component"])
+
+
 def _with_component(services: DataFrame, links: DataFrame) -> DataFrame:
     labelled = services.join(connected_components(links), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
