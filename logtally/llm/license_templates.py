@@ -1,14 +1,20 @@
 """The wording of common licences and licence notices, under their SPDX identifiers."""
 
+import re
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way of stating a licence, and the ``category`` of use that the licence allows."""
+    """One way of stating a licence, and the ``category`` of use that the licence allows.
+
+    A passage must share all ``keywords`` with the text. Most of a short notice is its lead-in, which would
+    otherwise match whatever licence it goes on to name.
+    """
 
     license: str
     category: str
     text: str
+    keywords: str = ""
 
 
 # Each licence's category, and the names by which notices refer to it.
@@ -43,6 +49,8 @@ _NAMES = {
 }
 
 _LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+# The parts of names that a notice may leave out.
+_OPTIONAL = re.compile(r"\b(\d+|license|version|general|public|international|universal|clause)\b", re.IGNORECASE)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -125,10 +133,12 @@ _TEXTS = {
 
 
 def common_templates() -> list[Template]:
-    """The texts and file headers above, and a one-line notice for each lead-in and name."""
+    """The texts and file headers above, SPDX tags, and a one-line notice for each lead-in and name."""
     templates = [Template(license, _NAMES[license][0], text) for license, text in _TEXTS.items()]
     for license, (category, names) in _NAMES.items():
+        notices = [(f"SPDX-License-Identifier: {license}", license)]
         for name in names:
             forms = [f"the {name}"] if "license" in name.lower() else [name, f"the {name} License"]
-            templates += [Template(license, category, f"{lead} {form}.") for lead in _LEAD_INS for form in forms]
+            notices += [(f"{lead} {form}.", name) for lead in _LEAD_INS for form in forms]
+        templates += [Template(license, category, text, _OPTIONAL.sub("", name)) for text, name in notices]
     return templates

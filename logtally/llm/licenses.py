@@ -1,8 +1,8 @@
 """Find licence texts and notices by the Dice coefficient of word bigrams.
 
-A passage is any run of whole sentences or lines. With a bigrams in the passage and b in the template, the
-coefficient is at most 2 min(a, b) / (a + b). So only templates of about a passage's size are compared with
-it, and only those of which the document holds enough bigrams at all.
+A passage is any run of words, so a notice is found inside a sentence too. With a bigrams in the passage and
+b in the template, the coefficient is at most 2 min(a, b) / (a + b). So a template is a candidate only if the
+document holds enough of its bigrams, and a passage is given up once it outgrows the template.
 """
 
 import re
@@ -26,7 +26,7 @@ MIN_DICE = 0.8
 # The templates travel to every task, so their size is bounded.
 _MAX_TEMPLATE_CHARS = 16 << 20
 _WORD = re.compile(r"[^\W_]+")
-_SENTENCE_END = re.compile(r"[.!?]\s|\n")
+_UNSPACED = re.compile(r"\S+")
 # Spellings that mean the same in a licence.
 _SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -39,7 +39,7 @@ _FINDINGS = "array<struct<license: string, category: string, score: double, star
 
 
 class Finding(NamedTuple):
-    """A passage that states a licence, from ``start`` to before ``end`` in code points."""
+    """A passage that states a licence, from ``start`` to before ``end`` in code points, widened to white space."""
 
     license: str
     category: str
@@ -72,10 +72,14 @@ def license_summary(scanned: DataFrame) -> DataFrame:
     return licenses.groupBy("license", "category").agg(F.count("*").alias("documents"))
 
 
-class _Sentence(NamedTuple):
-    start: int
-    end: int
-    words: list[str]
+class _Match(NamedTuple):
+    """The words ``first`` through ``last`` resemble a template of ``size`` bigrams."""
+
+    template: Template
+    size: int
+    score: float
+    first: int
+    last: int
 
 
 class LicenseMatcher:
@@ -90,6 +94,7 @@ class LicenseMatcher:
         # The least ratio of the smaller set, or of the overlap, to the other set that can reach the threshold.
         self._min_ratio = min_dice / (2 - min_dice) - 1e-9
         self._bigrams = [frozenset(pairwise(normalized_words(template.text))) for template in templates]
+        self._keywords = [frozenset(normalized_words(template.keywords)) for template in templates]
         self._holders = defaultdict(list)
         for number, bigrams in enumerate(self._bigrams):
             for bigram in bigrams:
@@ -97,51 +102,52 @@ class LicenseMatcher:
 
     def find(self, text: str) -> list[Finding]:
         """The passages that reach the threshold and overlap no better one."""
-        known = self._holders.keys() & pairwise(normalized_words(text))
+        words = normalized_words(text)
+        matches = sorted(self._matches(words), key=lambda m: (-m.score, -m.size, m.first, m.template, m.last))
+        if not matches:
+            return []
+        findings, taken, spans = [], bytearray(len(words)), _word_spans(text)
+        for template, _, score, first, last in matches:
+            if 1 not in taken[first : last + 1]:
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                findings.append(Finding(template.license, template.category, score, spans[first][0], spans[last][1]))
+        return findings
+
+    def _matches(self, words: list[str]) -> Iterator[_Match]:
+        known = self._holders.keys() & pairwise(words)
         shared = Counter(chain.from_iterable(map(self._holders.get, known)))
         candidates = [n for n, count in shared.items() if count >= self._min_ratio * len(self._bigrams[n])]
         if not candidates:
-            return []
-        sentences = list(_sentences(text))
-        having = defaultdict(list)
-        for place, sentence in enumerate(sentences):
-            onwards = sentences[place + 1].words[:1] if place + 1 < len(sentences) else []
-            for bigram in known.intersection(pairwise(sentence.words + onwards)):
-                having[bigram].append(place)
-
-        scored = []
+            return
+        # None stands for what lies beyond either end of the text.
+        bigrams, places = [*pairwise(words), None], defaultdict(list)
+        for place, bigram in enumerate(bigrams):
+            if bigram in known:
+                places[bigram].append(place)
         for number in candidates:
-            (license, category, _), bigrams = self._templates[number], self._bigrams[number]
-            for first in {place for bigram in bigrams & known for place in having[bigram]}:
-                for score, end in self._passages(sentences, first, bigrams):
-                    finding = Finding(license, category, score, sentences[first].start, end)
-                    scored.append((-score, -len(bigrams), finding.start, finding))
-        findings, taken = [], bytearray(len(text))
-        for *_, finding in sorted(scored):
-            if 1 not in taken[finding.start : finding.end]:
-                taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
-                findings.append(finding)
-        return findings
+            wanted = self._bigrams[number]
+            for first in chain.from_iterable(map(places.get, wanted & known)):
+                if bigrams[first - 1] not in wanted:
+                    yield from self._passages(bigrams, first, number)
 
-    def _passages(self, sentences: list[_Sentence], first: int, template: frozenset) -> Iterator[tuple[float, int]]:
-        """The scores and ends of the matching passages that begin with a sentence that shares a bigram.
+    def _passages(self, bigrams: list, first: int, number: int) -> Iterator[_Match]:
+        """The matches of a template that open with the run of its bigrams at ``first``.
 
-        A passage also ends where it has four words per bigram allowed, which only repetition reaches.
+        A further shared bigram never lowers the score, so the best passages begin and end with whole runs.
+        Once all of the opening run has come again, a later start does as well, so repetition costs little.
         """
-        least, most = self._min_ratio * len(template), len(template) / self._min_ratio
-        bigrams, last_word, words = set(), [], 0
-        for place in range(first, len(sentences)):
-            sentence = sentences[place]
-            if (words := words + len(sentence.words)) > 4 * most:
-                return
-            bigrams.update(pairwise(last_word + sentence.words))
-            last_word = sentence.words[-1:]
-            if len(bigrams) > most:
+        wanted, opening, shared, foreign = self._bigrams[number], set(), set(), set()
+        most_foreign = len(wanted) / self._min_ratio - len(wanted)
+        for place in range(first, len(bigrams) - 1):
+            bigram = bigrams[place]
+            (shared if bigram in wanted else foreign).add(bigram)
+            (opening.discard if foreign else opening.add)(bigram)
+            if len(foreign) > most_foreign or not opening:
                 return
-            if len(bigrams) >= least:
-                score = 2 * len(bigrams & template) / (len(bigrams) + len(template))
-                if score >= self._min_dice:
-                    yield score, sentence.end
+            if bigram in wanted and bigrams[place + 1] not in wanted:
+                score = 2 * len(shared) / (len(shared) + len(foreign) + len(wanted))
+                if score >= self._min_dice and self._keywords[number].issubset(chain.from_iterable(shared)):
+                    yield _Match(self._templates[number], len(wanted), score, first, place + 1)
 
 
 def normalized_words(text: str) -> list[str]:
@@ -152,8 +158,6 @@ def normalized_words(text: str) -> list[str]:
     return _WORD.findall(text)
 
 
-def _sentences(text: str) -> Iterator[_Sentence]:
-    cuts = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
-    for start, end in pairwise(cuts):
-        if words := normalized_words(part := text[start:end]):
-            yield _Sentence(end - len(part.lstrip()), start + len(part.rstrip()), words)
+def _word_spans(text: str) -> list[tuple[int, int]]:
+    """For each of the ``normalized_words``, the stretch between white space that it comes from."""
+    return [stretch.span() for stretch in _UNSPACED.finditer(text) for _ in normalized_words(stretch[0])]

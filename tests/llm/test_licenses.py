@@ -5,11 +5,12 @@ import textwrap
 from itertools import combinations, pairwise
 
 import pytest
+from hypothesis import given, settings
 
 from logtally.llm import licenses, queries
 from logtally.llm.license_templates import Template, common_templates
 from tests.comparing import rows
-from tests.llm.corpora import LONG_TEXTS, ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import LONG_TEXTS, ODD_TEXTS, awkward_texts, by_id, documents, prose
 
 NOTICES = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
@@ -46,7 +47,36 @@ def test_a_reworded_licence_is_found_with_its_place(matcher):
     assert 0.9 < finding.score < 1
 
 
-@pytest.mark.parametrize("text", ["Released under the Foo License.", "This work is licensed under the Acme License."])
+@pytest.mark.parametrize(
+    ("before", "notice", "after", "license"),
+    [
+        ("The parser, unlike the fonts, is ", "released under the MIT License", " and has no warranty.", "MIT"),
+        ("You may have the whole of it ", "under the Apache License 2.0,", " if you ask.", "Apache-2.0"),
+        ("ﬁne print © 2020 Acme Widgets, ", "all rights reserved", " | contact", "LicenseRef-All-Rights-Reserved"),
+        ("/* ", "SPDX-License-Identifier: GPL-2.0-only", " */ int main", "GPL-2.0"),
+    ],
+)
+def test_a_notice_is_found_within_a_sentence(matcher, before, notice, after, license):
+    (finding,) = matcher.find(before + notice + after)
+    assert (finding.license, finding.start, finding.end) == (license, len(before), len(before + notice))
+
+
+@settings(deadline=None)
+@given(before=awkward_texts)
+def test_places_hold_whatever_normalising_does_to_the_text_before(matcher, before):
+    (finding,) = matcher.find(f"{before} All rights reserved.")
+    assert (finding.start, finding.end) == (len(before) + 1, len(before) + 21)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Released under the Foo License.",
+        "This work is licensed under the Acme License.",
+        "This work is licensed under the new terms.",
+        "SPDX-License-Identifier: Acme-1.0",
+    ],
+)
 def test_an_unknown_licence_is_not_taken_for_a_known_one(matcher, text):
     assert matcher.find(text) == []
 
@@ -60,10 +90,10 @@ def test_pruning_keeps_the_best_of_all_passages_and_templates():
     templates = [Template(f"L{number}", "made up", words(12)) for number in range(25)]
     matcher, matches = licenses.LicenseMatcher(templates, min_dice=0.7), 0
     for _ in range(300):
-        lines = [words(5) for _ in range(5)]
-        passages = [" ".join(lines[first:end]) for first, end in combinations(range(len(lines) + 1), 2)]
+        text = words(16).split()
+        passages = [" ".join(text[first:end]) for first, end in combinations(range(len(text) + 1), 2)]
         best = max(dice(passage, template.text) for passage in passages for template in templates)
-        assert [finding.score for finding in matcher.find("\n".join(lines))[:1]] == [best] * (best >= 0.7)
+        assert [finding.score for finding in matcher.find(" ".join(text))[:1]] == [best] * (best >= 0.7)
         matches += best >= 0.7
     assert 20 < matches < 290
 
