@@ -7,7 +7,7 @@ the file's normaliser and pre-tokeniser, because the ids depend on its Unicode t
 import heapq
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -96,17 +96,17 @@ class BpeCodec:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         _require_supported(spec)
-        model, tokenizer = spec["model"], load_tokenizer(path)
+        model, self.tokenizer = spec["model"], load_tokenizer(path)
         self._ids = ids = model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         self._word_end, self._unknown = model.get("end_of_word_suffix") or "", ids.get(model.get("unk_token"))
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._decodes_bytes = spec["decoder"] is not None
-        self._pre_tokens = pre_tokenizer_of(tokenizer)
-        self._encode = chunkwise(tokenizer, lambda texts: map(self._encode_one, texts))
+        self._pre_tokens = pre_tokenizer_of(self.tokenizer)
+        self._encode = chunkwise(self.tokenizer, lambda texts: map(self._encode_one, texts))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -124,16 +124,20 @@ class BpeCodec:
         joined = pc.binary_join(per_text, b"" if self._decodes_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_one(self, text: str) -> list[int]:
-        ids = []
+    def unmerged(self, text: str) -> Iterator[list[int]]:
+        """The symbols of each of a text's pre-tokens, before any merge. A special token is one symbol."""
         for place, part in enumerate(self._added_pattern.split(text)):
             if place % 2:
-                ids.append(self._added[part])
+                yield [self._added[part]]
             elif part:
                 for word in filter(None, self._pre_tokens(part)):
                     letters = (*word[:-1], word[-1] + self._word_end)
-                    symbols = [s for letter in letters if (s := self._ids.get(letter, self._unknown)) is not None]
-                    ids += merge_by_priority(symbols, self._merges) if len(symbols) > 1 else symbols
+                    yield [s for letter in letters if (s := self._ids.get(letter, self._unknown)) is not None]
+
+    def _encode_one(self, text: str) -> list[int]:
+        ids = []
+        for symbols in self.unmerged(text):
+            ids += merge_by_priority(symbols, self.merges) if len(symbols) > 1 else symbols
         return ids
 
     @cached_property

@@ -1,5 +1,6 @@
-"""Count SentencePiece BPE tokens by merging whole batches of pre-tokens in step, without making any ids."""
+"""Count BPE tokens by merging whole batches of pre-tokens in step, without making any ids."""
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -12,23 +13,22 @@ from sentencepiece import SentencePieceProcessor
 
 from logtally.functions.columns import ColumnOrName
 from logtally.llm.batches import offsets_of, over_texts, raw_bytes
-from logtally.llm.bpe import merge_by_priority
+from logtally.llm.bpe import BpeCodec
 from logtally.llm.chunks import ChunkCache, split_chunks
 from logtally.llm.corpus import whole_text
+from logtally.llm.step_merging import PairTable, StepMerger
+from logtally.llm.tokenizing import chunkwise
 
-# Symbol 0 ends a sequence. Symbols 1 to 4 stand for characters of that many bytes that are in no piece.
-_END, _FIRST_PIECE = 0, 5
+# Symbols 1 to 4 stand for characters of that many bytes that are in no piece.
+_FIRST_PIECE = 5
 _UTF8_STEPS = [0, 0x80, 0x800, 0x10000]
-_NO_RANK = 2**31 - 1
-# A sequence takes one step per merge, so the cost of a longer one would grow with its square.
-_LONGEST_IN_STEP = 1024
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of the whole text, for each input row.
 
-    The count is the one that the ``sentencepiece`` library gives, without begin or end tokens. A null or
-    empty text has no bytes and no tokens. Nothing is shuffled.
+    The count is the one that the ``tokenizers`` library gives for a ``.json`` file, and ``sentencepiece`` for
+    any other, without begin or end tokens. A null or empty text has no bytes and no tokens. Nothing is shuffled.
     """
     return docs.select(
         "doc_id",
@@ -38,12 +38,31 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def token_count(text: ColumnOrName, model_path: str) -> Column:
-    """The number of tokens in a text under a SentencePiece BPE model with byte fallback."""
+    """The number of tokens in a text under a BPE tokenizer file or a SentencePiece BPE model."""
     return over_texts(lambda texts: _counter(model_path).count(texts), text, "long")
 
 
-class TokenCounter:
-    """A model's merges as sorted arrays. Any two neighbours that spell a piece merge, best score first."""
+class MergeListCounter:
+    """Counts by a ``tokenizers`` file, which lists its merges by rank."""
+
+    def __init__(self, tokenizer_path: str):
+        self._codec = codec = BpeCodec(tokenizer_path)
+        self._merger = StepMerger(codec.merges, [1] * (max(codec.tokenizer.get_vocab().values()) + 1))
+        self._chunk_counts = chunkwise(codec.tokenizer, self._count_chunks)
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each text."""
+        counts = self._chunk_counts(texts)
+        return pa.array(_sums(counts.values.to_numpy(), counts.offsets.to_numpy()))
+
+    def _count_chunks(self, chunks: list[str]) -> Iterator[list[int]]:
+        ragged = pa.array([list(self._codec.unmerged(chunk)) for chunk in chunks], pa.list_(pa.list_(pa.int32())))
+        counts = self._merger.count(ragged.values.values.to_numpy(), ragged.values.offsets.to_numpy())
+        return ([total] for total in _sums(counts, ragged.offsets.to_numpy()).tolist())
+
+
+class PieceCounter:
+    """Counts by a SentencePiece model with byte fallback: neighbours that spell a piece merge, best score first."""
 
     def __init__(self, model_path: str):
         self._model = model = SentencePieceProcessor(model_file=model_path)
@@ -57,17 +76,14 @@ class TokenCounter:
         self._symbol_of_code = np.digitize(np.arange(0x110000), _UTF8_STEPS).astype(np.int32)
         self._symbol_of_code[list(map(ord, letters))] = [symbol[letter] for letter in letters]
         fallen_back = (1 if piece in scores else len(piece.encode()) for piece in symbol)
-        self._tokens_of_symbol = np.array([*range(_FIRST_PIECE), *fallen_back])
-        self._merges = {
+        merges = {
             (symbol[piece[:cut]], symbol[piece[cut:]]): (ranks[score], symbol[piece])
             for piece, score in scores.items()
             for cut in range(1, len(piece))
             if piece[:cut] in symbol and piece[cut:] in symbol
         }
-        self._mergeable = _PairTable(sorted(self._merges))
-        outcomes = [*map(self._merges.get, sorted(self._merges)), (_NO_RANK, _END)]
-        self._rank, self._merged = np.array(outcomes).T.copy()
-        self._joinable = _PairTable(sorted({pair for piece in scores for pair in pairwise(map(symbol.get, piece))}))
+        self._merger = StepMerger(merges, [*range(_FIRST_PIECE), *fallen_back])
+        self._joinable = PairTable(sorted({pair for piece in scores for pair in pairwise(map(symbol.get, piece))}))
         self._cache = ChunkCache(self._count_chunks, pa.int64())
         self._require_supported(list(scores))
 
@@ -75,8 +91,7 @@ class TokenCounter:
         """The number of tokens of each text."""
         normalized = [_spaced(self._model.normalize(text)) for text in texts.to_pylist()]
         chunks = split_chunks(pa.array(normalized, pa.string()))
-        before = offsets_of(self._cache.results(chunks.values).to_numpy())
-        return pa.array(np.diff(before[chunks.offsets.to_numpy()]))
+        return pa.array(_sums(self._cache.results(chunks.values).to_numpy(), chunks.offsets.to_numpy()))
 
     def _count_chunks(self, chunks: pa.Array) -> pa.Array:
         """Cut chunks into pre-tokens between any two characters that no piece joins, and count them."""
@@ -87,37 +102,7 @@ class TokenCounter:
         is_start[1:-1] = self._joinable.find(symbols[:-1], symbols[1:]) == self._joinable.absent
         is_start[chunk_starts] = True
         starts = np.flatnonzero(is_start)
-        lengths = np.diff(starts)
-
-        counts, in_step = np.zeros_like(lengths), lengths <= _LONGEST_IN_STEP
-        counts[in_step] = self._merge_in_step(symbols[np.repeat(in_step, lengths)], lengths[in_step])
-        for long in np.flatnonzero(~in_step):
-            merged = merge_by_priority(symbols[starts[long] : starts[long + 1]].tolist(), self._merges)
-            counts[long] = self._tokens_of_symbol[merged].sum()
-        return pa.array(np.diff(offsets_of(counts)[np.searchsorted(starts, chunk_starts)]))
-
-    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Count the tokens of ragged sequences.
-
-        In each step every sequence merges its lowest-ranked pair, the leftmost of equals. Only the two
-        pairs beside a merge are looked up again, and finished sequences leave the arrays.
-        """
-        counts, waiting = np.zeros_like(lengths), np.arange(len(lengths))
-        symbols, lengths = np.insert(symbols, np.cumsum(lengths), _END), lengths + 1
-        pairs = self._mergeable.find(symbols, np.roll(symbols, -1))
-        while len(waiting):
-            starts = offsets_of(lengths)[:-1]
-            best = np.minimum.reduceat(self._rank[pairs] << 32 | np.arange(len(pairs)), starts)
-            done = best >> 32 == _NO_RANK
-            counts[waiting[done]] = np.add.reduceat(self._tokens_of_symbol[symbols], starts)[done]
-            at = best[~done] & 0xFFFFFFFF
-            symbols[at] = self._merged[pairs[at]]
-            pairs[at - 1] = self._mergeable.find(symbols[at - 1], symbols[at])
-            pairs[at] = self._mergeable.find(symbols[at], symbols[at + 2])
-            stays = np.repeat(~done, lengths)
-            stays[at + 1] = False
-            symbols, pairs, lengths, waiting = symbols[stays], pairs[stays], lengths[~done] - 1, waiting[~done]
-        return counts
+        return pa.array(_sums(self._merger.count(symbols, starts), np.searchsorted(starts, chunk_starts)))
 
     def _require_supported(self, pieces: list[str]) -> None:
         probe = "".join(pieces[::17]) + "\U0010fffd"
@@ -126,23 +111,14 @@ class TokenCounter:
             raise ValueError("the model must be BPE with byte fallback, and its pieces must lie within words")
 
 
-class _PairTable:
-    """Finds the places of many pairs of symbols in a sorted list of pairs at once."""
-
-    def __init__(self, pairs: list[tuple[int, int]]):
-        self.absent = len(pairs)
-        self._keys = np.array([*(left << 32 | right for left, right in pairs), np.iinfo(np.int64).max])
-
-    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left << 32 | right
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, places, self.absent)
+def _sums(counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(counts)[offsets])
 
 
 def _spaced(text: str) -> str:
     return text.replace("▁", " ")
 
 
-@lru_cache(maxsize=1)
-def _counter(model_path: str) -> TokenCounter:
-    return TokenCounter(model_path)
+@lru_cache(maxsize=4)
+def _counter(model_path: str) -> MergeListCounter | PieceCounter:
+    return MergeListCounter(model_path) if model_path.endswith(".json") else PieceCounter(model_path)

@@ -1,13 +1,14 @@
-"""Token counts equal those of the sentencepiece library."""
+"""Token counts equal those of the sentencepiece and tokenizers libraries."""
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from logtally.llm import queries
 from logtally.llm.corpus import tokenizer_file
-from logtally.llm.token_counts import TokenCounter, count_tokens
+from logtally.llm.token_counts import MergeListCounter, PieceCounter, count_tokens
 from tests.llm.corpora import LONG_TEXTS, ODD_TEXTS, awkward_texts, by_id, documents
 
 
@@ -24,7 +25,7 @@ def expected(path):
 
 @pytest.fixture(scope="module")
 def counter(path):
-    return TokenCounter(path)
+    return PieceCounter(path)
 
 
 @settings(max_examples=300, deadline=None)
@@ -45,6 +46,24 @@ def test_odd_and_very_long_texts(spark, path, expected):
     assert by_id(counts, "n_bytes") == [len((text or "").encode()) for text in texts]
 
 
+def test_any_texts_count_as_under_a_tokenizer_file(tokenizer_path):
+    library, counter = Tokenizer.from_file(tokenizer_path), MergeListCounter(tokenizer_path)
+
+    @settings(max_examples=200, deadline=None)
+    @given(strategies.lists(awkward_texts, min_size=1, max_size=8))
+    def agrees(texts):
+        encoded = library.encode_batch(texts, add_special_tokens=False)
+        assert counter.count(pa.array(texts)).to_pylist() == list(map(len, encoded))
+
+    agrees()
+
+
+def test_a_tokenizer_file_counts_odd_long_and_sample_texts(spark, tokenizer_path, sample_texts):
+    texts, library = ODD_TEXTS + LONG_TEXTS + sample_texts, Tokenizer.from_file(tokenizer_path)
+    encoded = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert by_id(count_tokens(documents(spark, texts), tokenizer_path), "n_tokens") == list(map(len, encoded))
+
+
 def test_the_sample_is_counted_whole(spark, sample_dir, sample_texts, expected):
     result, counts = queries.document_token_counts(spark, sample_dir), expected(sample_texts)
     assert by_id(result, "n_tokens") == counts
