@@ -47,6 +47,7 @@ RULES = {
     "too_long": lambda m: m.n_words > 100_000,
 }
 _BITS = {name: 1 << place for place, name in enumerate(RULES)}
+_ALL_RULES = sum(_BITS.values())
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,14 @@ class Policy:
         if unknown := set(self.rules) - RULES.keys():
             raise ValueError(f"unknown rules: {', '.join(sorted(unknown))}")
 
+    @property
+    def mask(self) -> int:
+        """The bits of the policy's rules."""
+        return sum(_BITS[rule] for rule in set(self.rules))
+
     def violations(self, failures: ColumnOrName = "failures") -> Column:
         """The failure bits that count under this policy."""
-        return as_column(failures).bitwiseAND(sum(_BITS[rule] for rule in set(self.rules)))
+        return as_column(failures).bitwiseAND(self.mask)
 
     def accepts(self, failures: ColumnOrName = "failures") -> Column:
         """Whether none of the policy's rules failed."""
@@ -80,17 +86,28 @@ POLICIES = (BASE, STANDARD, STRICT)
 def build_ledger(docs: DataFrame) -> DataFrame:
     """For each input row: ``doc_id``, the ``Measures`` of the whole text, and one bit per rule in ``failures``.
 
-    A null, empty or blank text measures 0 throughout and fails only ``too_short``. A value exactly at a
-    threshold passes. Nothing is shuffled.
+    ``evaluated`` has the bits of the rules that existed then. A null, empty or blank text measures 0
+    throughout and fails only ``too_short``. A value exactly at a threshold passes. Nothing is shuffled.
+    """
+    return evaluate_rules(docs.select("doc_id", _measures().alias("measures")).select("doc_id", "measures.*"))
+
+
+def evaluate_rules(measured: DataFrame) -> DataFrame:
+    """Set ``failures`` and ``evaluated`` from the ``Measures``.
+
+    On a stored ledger this takes in new rules and changed thresholds without reading any text.
     """
-    measured = docs.select("doc_id", _measures().alias("measures"))
-    return measured.select("doc_id", "measures.*", _failures(F.col("measures")).alias("failures"))
+    failures = _failures(F.struct(*Measures._fields))
+    return measured.withColumns({"failures": failures, "evaluated": F.lit(_ALL_RULES).cast("long")})
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add ``kept``, ``policy_version`` and ``reasons``, the policy's failed rules joined by commas."""
+    """Add ``kept``, ``policy_version`` and ``reasons``, the policy's failed rules joined by commas.
+
+    A row that is older than one of the policy's rules fails the job, rather than passing that rule unseen.
+    """
     failed = (F.when(F.col("failures").bitwiseAND(_BITS[rule]) != 0, rule) for rule in policy.rules)
-    return ledger.withColumns(
+    return _covering(ledger, policy.mask).withColumns(
         {"kept": policy.accepts(), "policy_version": F.lit(policy.version), "reasons": F.concat_ws(",", *failed)}
     )
 
@@ -106,9 +123,10 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     Per ``policy_version`` and ``rule``: ``enforced``; ``failing``, the documents that fail the rule;
     ``kept``, those that the policy keeps; and ``decided`` and ``decided_words``, those that hang on this rule
     alone. They come back if an enforced rule is dropped, and go if another is added. An empty ledger
-    gives zeros.
+    gives zeros, and one that is older than a rule fails the job.
     """
-    patterns = ledger.groupBy("failures").agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
+    complete = _covering(ledger, _ALL_RULES)
+    patterns = complete.groupBy("failures").agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
 
     def effect(policy: Policy, rule: str) -> Column:
         fails = F.col("failures").bitwiseAND(_BITS[rule]) != 0
@@ -128,6 +146,12 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     return patterns.agg(effects.alias("effects")).select(F.inline("effects"))
 
 
+def _covering(ledger: DataFrame, mask: int) -> DataFrame:
+    refusal = F.raise_error("the ledger is older than a rule that is asked for; pass it through evaluate_rules")
+    is_covered = F.col("evaluated").bitwiseAND(mask) == mask
+    return ledger.withColumn("failures", F.when(is_covered, F.col("failures")).otherwise(refusal))
+
+
 def _failures(measures: Column) -> Column:
     named = Measures(*(measures[name] for name in Measures._fields))
     return sum(fails(named).cast("long") * _BITS[name] for name, fails in RULES.items())

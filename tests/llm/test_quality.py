@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from logtally.folders import materialize
 from logtally.llm import quality, queries
 from logtally.llm.statements import BASE_QUALITY_MEASURES
 from tests.comparing import assert_matches_sql, records, rows
@@ -45,7 +48,9 @@ def test_a_policy_rejects_by_its_own_rules_only(spark, policy):
 
 def test_ablations_equal_judging_again_with_one_rule_toggled(spark):
     masks = [0, 0, 1, 1, 3, 4, 4, 4, 36, 128, 132, 256, 384, 512]
-    ledger = spark.createDataFrame([(mask, 10) for mask in masks], "failures long, n_words long")
+    ledger = spark.createDataFrame(
+        [(mask, quality.STRICT.mask, 10) for mask in masks], "failures long, evaluated long, n_words long"
+    )
 
     def kept(rules):
         return sum(not any(mask >> list(quality.RULES).index(rule) & 1 for rule in rules) for mask in masks)
@@ -60,6 +65,17 @@ def test_ablations_equal_judging_again_with_one_rule_toggled(spark):
     assert set(rows(quality.ablations(ledger.limit(0)).select("documents", "decided"))) == {(0, 0)}
 
 
+def test_a_ledger_from_before_a_rule_is_refused_until_its_measures_are_judged_again(spark):
+    ledger = materialize(quality.build_ledger(documents(spark, [CLEAN, SPOILED["shouting"], None])), "ledger")
+    older = {"failures": quality.BASE.violations(), "evaluated": F.lit(quality.BASE.mask)}
+    stored = materialize(ledger.withColumns(older), "older")
+    assert by_id(quality.apply_policy(stored, quality.BASE), "kept") == [True, True, False]
+    for use in (quality.apply_policy, quality.ablations):
+        with pytest.raises(SparkRuntimeException, match="older than a rule"):
+            use(stored).collect()
+    assert rows(quality.evaluate_rules(stored)) == rows(ledger)
+
+
 def test_a_policy_with_an_unknown_rule_is_refused():
     with pytest.raises(ValueError, match="too_dull"):
         quality.Policy(4, ("too_dull",))
