@@ -25,6 +25,9 @@ _LETTER = r"\p{L}"
 # Texts are read in windows, so that thousands of them advance together however long any text is.
 _WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 768
+# In spans, a window takes the language that prevails over it and this many neighbours on either side.
+_SMOOTHING_WINDOWS = 2
+_SPANS = "array<struct<lang: string, start: long, end: long, score: double>>"
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,14 @@ class LanguageModel:
         """
         return over_texts(self._predict, text, "struct<lang_pred: string, score: double>", 1 << 20)
 
+    def spans(self, text: ColumnOrName = "text") -> Column:
+        """The text cut where its language changes: an array of ``lang``, ``start``, ``end`` and ``score``.
+
+        Spans count code points, exclude their end and leave no gaps. They are cut between windows of 64
+        bytes. A text that ``predict`` calls ``und`` has none.
+        """
+        return over_texts(self._spans, text, _SPANS, 1 << 20)
+
     def to_json(self) -> str:
         """The model as text, to be stored and used on other corpora."""
         return json.dumps({"languages": self.languages, "network": [part.tolist() for part in self.network]})
@@ -72,16 +83,42 @@ class LanguageModel:
         return cls(tuple(stored["languages"]), Network(*(np.array(part, np.float32) for part in stored["network"])))
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        # The first column stands for no language. It stays 0, and so wins only where nothing is added.
-        pooled = np.zeros((len(texts), 1 + len(self.languages)))
-        if self.languages:
-            windows, owners = _windows(pc.if_else(pc.match_substring_regex(texts, _LETTER), texts, ""))
-            for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-                some = slice(first, first + _WINDOWS_AT_ONCE)
-                np.add.at(pooled[:, 1:], owners[some], label_positions(self.network, windows[some]).sum(0).T)
-        names = pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(1))
-        scores = pooled.max(1) / np.maximum(pooled.sum(1), 1e-9)
-        return pa.StructArray.from_arrays([names, scores.round(4)], ["lang_pred", "score"])
+        _, owners, votes = self._votes(texts)
+        pooled = np.zeros((len(texts), votes.shape[1]))
+        np.add.at(pooled, owners, votes)
+        return pa.StructArray.from_arrays(self._named(pooled, pooled.argmax(1)), ["lang_pred", "score"])
+
+    def _spans(self, texts: pa.Array) -> pa.Array:
+        windows, owners, votes = self._votes(texts)
+        bounds, places = np.searchsorted(owners, np.arange(len(texts) + 1)), np.arange(len(windows))
+        first, end, before = bounds[owners], bounds[owners + 1], np.pad(votes.cumsum(0), ((1, 0), (0, 0)))
+        low, high = np.maximum(places - _SMOOTHING_WINDOWS, first), np.minimum(places + _SMOOTHING_WINDOWS + 1, end)
+        labels = (before[high] - before[low]).argmax(1)
+
+        starts = np.flatnonzero((places == first) | (labels != np.roll(labels, 1)))
+        ends = np.append(starts, len(windows))[1:]
+        names, scores = self._named(before[ends] - before[starts], labels[starts])
+        chars = offsets_of(((windows != PADDING) & (windows & 0xC0 != 0x80)).sum(1))
+        origins = chars[first[starts]]
+        fields = {"lang": names, "start": chars[starts] - origins, "end": chars[ends] - origins, "score": scores}
+        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), pa.record_batch(fields).to_struct_array())
+
+    def _votes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``_windows`` of the texts that have a letter, and each one's probabilities summed over its bytes.
+
+        The first column stands for no language. It stays 0, and so wins only where nothing is added.
+        """
+        is_read = pc.and_(pc.match_substring_regex(texts, _LETTER), bool(self.languages))
+        windows, owners = _windows(pc.if_else(is_read, texts, ""))
+        votes = np.zeros((len(windows), 1 + len(self.languages)))
+        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+            some = slice(first, first + _WINDOWS_AT_ONCE)
+            votes[some, 1:] = label_positions(self.network, windows[some]).sum(0).T
+        return windows, owners, votes
+
+    def _named(self, pooled: np.ndarray, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        scores = pooled[np.arange(len(labels)), labels] / np.maximum(pooled.sum(1), 1e-9)
+        return pa.array([UNDETERMINED, *self.languages]).take(labels), scores.round(4)
 
 
 def learn_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -111,6 +148,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", model.predict().alias("guess")).select("doc_id", "guess.*")
 
 
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id`` and the model's ``spans`` for each input row, which show the parts of a mixed document."""
+    return docs.select("doc_id", model.spans().alias("spans"))
+
+
 def keep_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.4, allowed: Collection[str] | None = None
 ) -> DataFrame:

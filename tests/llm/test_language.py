@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm import language, queries, recurrent
 from tests.comparing import records, rows
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import LONG_TEXTS, ODD_TEXTS, by_id, documents, prose
 
 # Two of these made-up languages use the same letters, so only their order tells them apart.
 SYLLABLES = {"ahead": "abc def abd cef", "back": "cba fed dba fec", "other": "ö ün gä ße"}
@@ -71,6 +71,22 @@ def test_an_even_mix_of_languages_is_rejected(spark, model):
     assert language.keep_languages(documents(spark, [mixed]), model).isEmpty()
 
 
+def test_spans_follow_the_changes_of_language(spark, model):
+    names = ["other", "ahead", "back", "other"]
+    parts = [text_in(name, seed, 150) + " " for seed, name in enumerate(names)]
+    plain, mixed = by_id(language.language_spans(documents(spark, [parts[2], "".join(parts)]), model), "spans")
+    assert [(span["lang"], span["start"], span["end"]) for span in plain] == [("back", 0, len(parts[2]))]
+    assert [span["lang"] for span in mixed] == names and all(span["score"] > 0.8 for span in mixed)
+    assert [span["end"] for span in mixed] == pytest.approx(np.cumsum(list(map(len, parts))), abs=64)
+
+
+def test_spans_cover_every_text_that_has_a_letter(spark, model):
+    texts = ODD_TEXTS + LONG_TEXTS
+    for text, spans in zip(texts, by_id(language.language_spans(documents(spark, texts), model), "spans")):
+        length = len(text) if any(map(str.isalpha, text or "")) else 0
+        assert [0, *(span["end"] for span in spans)] == [*(span["start"] for span in spans), length]
+
+
 def test_the_model_ignores_partitioning_and_survives_storage(labelled, model):
     stored = language.learn_languages(labelled.repartition(5), QUICK).to_json()
     assert language.LanguageModel.from_json(stored).to_json() == model.to_json()
@@ -81,6 +97,7 @@ def test_without_labels_nothing_is_determined_and_texts_with_letters_stay(spark)
     blank = language.learn_languages(docs)
     assert rows(language.identify_languages(docs, blank)) == [(0, "und", 0.0), (1, "und", 0.0)]
     assert by_id(language.keep_languages(docs, blank), "text") == ["words"]
+    assert by_id(language.language_spans(docs, blank), "spans") == [[], []]
 
 
 def test_held_out_documents_are_right_and_their_labels_unused(spark, sample_dir, sample_docs, tmp_path):
