@@ -5,11 +5,14 @@ meet in tiles of bounded size. There the codes estimate the cosines, and only pa
 reaches the threshold are recomputed exactly. A tile reports link counts and a spanning forest, never pairs.
 
 To keep the tiles few, a label is hashed into buckets by random hyperplanes, in as many bands as the allowed
-risk requires. A bucket that is still too large is cut into blocks, and every two blocks make a tile.
+risk requires. A bucket that is still too large is cut into parts, and every two parts make a tile. A part
+holds several blocks, which are compared in turn: large parts save shuffling, and small blocks memory.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,8 @@ from logtally.llm.groups import with_leader
 from logtally.operators.graph import local_roots
 from logtally.operators.skew import join_back, look_back, salts_seen, with_salt
 
+_BLOCKS_PER_PART = 4
 _PAIRS_PER_ROW = 4
-_CODED = "node long, copies long, space binary, vector array<double>, code binary, factor float, keys array<long>"
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,8 @@ class Search:
     """What links, and how surely it is found.
 
     No pair below ``min_cosine`` is ever linked. A pair exactly at it is missed with a probability of at most
-    ``risk``, at any size of table, and a closer pair far more rarely. A tile compares about ``block_rows``
-    vectors with as many others.
+    ``risk``, at any size of table, and a closer pair far more rarely. A task compares ``block_rows``
+    vectors with as many others at a time.
     """
 
     min_cosine: float = 0.93
@@ -47,7 +50,7 @@ class Search:
             raise ValueError("the cosine and the risk must lie between 0 and 1, and a block needs rows")
 
     def layout(self, size_bits: int) -> tuple[int, int]:
-        """The bands, and bits per band, that send each of ``2**size_bits`` vectors to the fewest tiles."""
+        """The bands, and bits per band, with which each of ``2**size_bits`` vectors meets the fewest blocks."""
         layouts = [(binary_codes.bands_needed(b, self.min_cosine, self.risk / 2), b) for b in range(size_bits + 1)]
         return min(layouts, key=lambda layout: layout[0] * max(1, 2 ** (size_bits - layout[1]) / self.block_rows))
 
@@ -58,7 +61,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     ``n_links`` counts the other rows that it links with directly, repeated rows included. ``component_id``
     is the least id that links lead to, its own included; null ids are passed over. A row links with
     nothing if its label is null, or its vector is null, empty or zero or has a null or non-finite
-    component. Vectors of different lengths never link.
+    component. Vectors of different lengths never link, and a cosine equal to the threshold does. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = _keyed(embeddings)
     copies = rows.where("key is not null").groupBy("key", "space", "vector")
@@ -82,7 +86,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
     """Name each usable vector's ``space`` (label and length) and its copies (``key``) by digests."""
-    vector = F.col("embedding").cast("array<double>")
+    # Floats travel as they are, and are widened only for the arithmetic.
+    is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     usable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     space = F.unhex(F.md5(F.to_json(F.struct("label", F.size(vector).alias("length")))))
@@ -95,7 +101,9 @@ def _coded(nodes: DataFrame, search: Search) -> DataFrame:
     salted = with_salt(nodes.select("node", "copies", "space", "vector"), "node")
     sizes = salted.groupBy("space").agg(F.floor(F.log2(F.count("*"))).alias("size_bits"), salts_seen())
     sized = look_back(salted, sizes, ["space"]).select("node", "copies", "space", "vector", "size_bits")
-    return map_slices(sized, "vector", partial(_encode, search=search), _CODED)
+    passed_on = ", ".join(map(" ".join, sized.drop("size_bits").dtypes))
+    coded = f"{passed_on}, code binary, factor float, keys array<long>"
+    return map_slices(sized, "vector", partial(_encode, search=search), coded)
 
 
 def _encode(rows: pa.RecordBatch, search: Search) -> pa.RecordBatch:
@@ -115,54 +123,63 @@ def _encode(rows: pa.RecordBatch, search: Search) -> pa.RecordBatch:
 
 
 def _tiles(coded: DataFrame, search: Search) -> DataFrame:
-    """Copy each vector into every tile that pairs its ``block`` of a bucket with a block of that bucket."""
-    bucket = ["space", "band", "bucket"]
+    """Copy each vector into every tile that pairs its ``part`` of a bucket with a part of that bucket."""
+    bucket, part_rows = ["space", "band", "bucket"], _BLOCKS_PER_PART * search.block_rows
     banded = with_salt(coded.select("*", F.posexplode("keys").alias("band", "bucket")), "node")
-    sizes = banded.groupBy(*bucket).agg(F.ceil(F.count("*") / search.block_rows).alias("blocks"), salts_seen())
-    sized = look_back(banded, sizes.where("blocks > 1"), bucket, "left").fillna({"blocks": 1})
-    block = F.pmod(F.xxhash64("node", "band"), F.col("blocks"))
-    paired = sized.withColumns({"block": block, "keys": F.slice("keys", 1, F.col("band"))}).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sizes = banded.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).alias("parts"), salts_seen())
+    sized = look_back(banded, sizes.where("parts > 1"), bucket, "left").fillna({"parts": 1})
+    part = F.pmod(F.xxhash64("node", "band"), F.col("parts"))
+    paired = sized.withColumns({"part": part, "keys": F.slice("keys", 1, F.col("band"))}).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     )
-    tile = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-    side = F.sign(F.col("block") - F.col("other")).cast("byte")
-    return paired.withColumns({"tile": tile, "side": side}).drop("blocks", "block", "other")
+    tile = F.least("part", "other") * F.col("parts") + F.greatest("part", "other")
+    side = F.sign(F.col("part") - F.col("other")).cast("byte")
+    return paired.withColumns({"tile": tile, "side": side}).drop("parts", "part", "other")
 
 
 def _compare(tile: pa.Table, search: Search) -> pa.Table:
     """For each vector with links in the tile: the least node that they reach, and the rows that it links with.
 
-    ``side`` is -1 in the tile's first block, 1 in its second, and 0 if the two are the same.
+    ``side`` is -1 in the tile's first part, 1 in its second, and 0 if the two are the same.
     """
     (tile,) = tile.sort_by("node").combine_chunks().to_batches()
     nodes, copies, sides, factors = (tile[name].to_numpy() for name in ("node", "copies", "side", "factor"))
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     units, codes = _units(tile["vector"]), raw_bytes(tile["code"])[0].reshape(len(tile), -1)
+    rotated = binary_codes.rotate(units, search.seed)
+    bounds = search.min_cosine - binary_codes.margin(factors, 8 * codes.shape[1], search.min_cosine, search.risk / 2)
+    earlier_bands = tile["keys"].flatten().to_numpy().reshape(len(tile), -1).T
 
-    estimates = binary_codes.estimate(codes[left], factors[left], binary_codes.rotate(units[right], search.seed))
-    margins = binary_codes.margin(factors[left], 8 * codes.shape[1], search.min_cosine, search.risk / 2)
-    unsure = estimates >= search.min_cosine - margins[:, None]
-    if not sides.any():
-        unsure = np.triu(unsure, 1)
-    at_left, at_right = np.nonzero(unsure)
-    a, b = left[at_left], right[at_right]
-    # A pair that shares a bucket in several bands belongs to the first of them.
-    for earlier in tile["keys"].flatten().to_numpy().reshape(len(tile), -1).T:
-        first_met = earlier[a] != earlier[b]
-        a, b = a[first_met], b[first_met]
-    linked = _cosines(units, a, b) >= search.min_cosine
-    a, b = a[linked], b[linked]
-
-    links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
-    return pa.table({"node": nodes, "root": nodes[local_roots(a, b, len(tile))], "links": links}).filter(links > 0)
-
-
-def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right in _block_pairs(sides, search.block_rows):
+        unsure = binary_codes.estimate(codes[left], factors[left], rotated[right]) >= bounds[left, None]
+        a, b = np.nonzero(np.triu(unsure, 1) if left is right else unsure)
+        # A pair that shares a bucket in several bands belongs to the first of them.
+        for earlier in earlier_bands:
+            first_met = earlier[left[a]] != earlier[right[b]]
+            a, b = a[first_met], b[first_met]
+        linked = _cosines(units[left], units[right], a, b) >= search.min_cosine
+        a, b = left[a[linked]], right[b[linked]]
+        links += (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
+        roots = local_roots(roots[a], roots[b], len(tile))[roots]
+    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _block_pairs(sides: np.ndarray, block_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of blocks of a tile's rows, in which any two rows that the tile compares meet once."""
+
+    def blocks(side: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(sides == side)
+        return [rows[first : first + block_rows] for first in range(0, len(rows), block_rows)]
+
+    return product(blocks(-1), blocks(1)) if sides.any() else combinations_with_replacement(blocks(0), 2)
+
+
+def _cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The exact cosines of pairs of rows. In a crowd of near copies one matrix product is the cheaper way."""
-    if len(a) > _PAIRS_PER_ROW * len(units):
-        return (units @ units.T)[a, b]
-    return np.einsum("ij,ij->i", units[a], units[b])
+    if len(a) > _PAIRS_PER_ROW * len(left):
+        return (left @ right.T)[a, b]
+    return np.einsum("ij,ij->i", left[a], right[b])
 
 
 def _units(vectors: pa.ListArray) -> np.ndarray:
-    return binary_codes.unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+    return binary_codes.unit_vectors(vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1))

@@ -68,6 +68,16 @@ def test_queries_match_all_pairs(spark, sample_dir, planted_dir):
         assert_matches_sql(queries.embedding_groups(spark, folder), EMBEDDING_GROUPS, folder)
 
 
+def test_floats_are_compared_in_double_precision(spark):
+    # Made-up neighbouring floats, whose cosines with (1, 0) lie closer to the threshold than floats resolve.
+    edge = np.float32(math.tan(math.acos(0.93)))
+    heights = [float(edge + step * np.spacing(edge)) for step in range(-4, 5)]
+    made = [(2 * n + lifted, [1.0, lifted * height], n) for n, height in enumerate(heights) for lifted in (0, 1)]
+    groups = near_duplicate_vectors(spark.createDataFrame(made, SCHEMA.replace("double", "float")))
+    expected = [int(1 / math.hypot(1, height) >= 0.93) for height in heights for _ in range(2)]
+    assert [n_links for _, n_links, _ in rows(groups)] == expected and set(expected) == {0, 1}
+
+
 @pytest.mark.parametrize(("block_rows", "is_banded"), [(32, False), (3, True)])
 def test_bands_and_tiles_count_every_link_once(spark, as_if_large, planted_dir, block_rows, is_banded):
     search = Search(block_rows=block_rows)
