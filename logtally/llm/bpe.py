@@ -33,6 +33,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No special tokens are added, but their strings within a text give their ids. A null or empty text
     gives no ids. A text of any length takes time proportional to n log n.
+    Repeated rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
     """
 
     def kernel(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -144,7 +144,11 @@ def learn_languages(docs: DataFrame, training: Training = Training()) -> Languag
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for each input row, from its whole text alone."""
+    """``doc_id``, ``lang_pred`` and ``score`` for each input row, from its whole text alone.
+
+    A text that is null or has no letter is ``und`` with score 0. Of equally probable languages the first wins.
+    Repeated rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.predict().alias("guess")).select("doc_id", "guess.*")
 
 

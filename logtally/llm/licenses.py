@@ -55,6 +55,7 @@ def scan_licenses(
 
     Of overlapping passages the best score stays; of equal scores the larger template, then the earlier
     passage, then the first licence by name. A null or empty text has no findings. Nothing is shuffled.
+    Repeated rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
     """
     matcher = LicenseMatcher(common_templates() if templates is None else templates, min_dice)
     kind = to_arrow_type(DataType.fromDDL(_FINDINGS))

@@ -67,7 +67,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Input columns of those two names are replaced. Every row is placed, repeated ones too. Equal lengths
     are ordered by a hash of the row, so the result does not depend on partitioning. A length that is
-    null or outside 1 to ``capacity`` is refused. The rows are stored once and shuffled once.
+    null or outside 1 to ``capacity`` is refused. An empty table gives no rows. The rows are stored once
+    and shuffled once.
     """
     pieces = pieces.drop("sequence_id", "offset")
     keyed = pieces.select(F.struct("*").alias("piece"), "length", row_hash(pieces).alias("tie"))

@@ -88,6 +88,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
 
     ``evaluated`` has the bits of the rules that existed then. A null, empty or blank text measures 0
     throughout and fails only ``too_short``. A value exactly at a threshold passes. Nothing is shuffled.
+    Repeated rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
     """
     return evaluate_rules(docs.select("doc_id", _measures().alias("measures")).select("doc_id", "measures.*"))
 

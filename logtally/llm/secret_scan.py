@@ -106,7 +106,10 @@ class Scanner:
 
 
 def scan_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
-    """``doc_id`` and the ``spans`` of the whole text, for each input row. A null or empty text has none."""
+    """``doc_id`` and the ``spans`` of the whole text, for each input row. A null or empty text has none.
+
+    Repeated rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", scanner.spans().alias("spans"))
 
 

@@ -45,6 +45,7 @@ def near_duplicates(
     group's least id, null only if all are null) and ``leads`` (whether the row has the group's least id
     and, among equal ids, the least text hash). Null, empty and blank texts have fingerprint 0 and so form
     one group. Copies are merged before the search, however many there are.
+    Repeated rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
     """
     prints = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text", shingle_words).alias("node")

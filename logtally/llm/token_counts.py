@@ -29,6 +29,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     The count is the one that the ``tokenizers`` library gives for a ``.json`` file, and ``sentencepiece`` for
     any other, without begin or end tokens. A null or empty text has no bytes and no tokens. Nothing is shuffled.
+    Repeated rows and null ids each get a row, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select(
         "doc_id",

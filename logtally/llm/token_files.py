@@ -50,7 +50,8 @@ class TokenFiles:
 
         A null or empty text gives the end id alone. Rows with equal ids are all stored, in an order fixed
         by their texts, and null ids come last. A block holds about ``block_bytes`` of text, or one longer
-        text. A folder that already holds token files is refused.
+        text. Other columns are ignored, and an empty table reads back as no rows. A folder that already
+        holds token files is refused.
         """
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
