@@ -35,11 +35,13 @@ class Training:
     """How much is learned from, and how.
 
     The sample is bounded: an excerpt of ``excerpt_chars`` from each of at most ``docs_per_language``
-    documents of a language, and from ``max_docs`` in all. Dozens of languages need more ``hidden`` units
-    and ``steps``.
+    documents of a language, and from ``max_docs`` in all. Languages with ``full_share_docs`` or more in the
+    sample are trained on equally often, and rarer ones in proportion. Dozens of languages need more
+    ``hidden`` units and ``steps``.
     """
 
     docs_per_language: int = 1000
+    full_share_docs: int = 100
     max_docs: int = 50_000
     excerpt_chars: int = 512
     hidden: int = 8
@@ -124,8 +126,9 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``. Rows with a null ``lang`` or without a letter teach nothing.
 
-    The sample is chosen by a hash of id and text, so it does not depend on order or partitioning. Every
-    language gets an equal share of the training, however rare it is.
+    The sample is chosen by a hash of the text, so it does not depend on order or partitioning, and a text
+    teaches a label once however often it is copied. A stray label on a few documents gets little weight,
+    and so does not split the probability of the language that they are really in.
     """
     excerpts = defaultdict(list)
     for row in _sample(docs, training).collect():
@@ -133,10 +136,11 @@ def learn_languages(docs: DataFrame, training: Training = Training()) -> Languag
     languages, random = tuple(sorted(excerpts)), np.random.default_rng(training.seed)
     network = random_network(len(languages), training.hidden, random)
     pools = [_windows(pa.array(sorted(excerpts[language])))[0] for language in languages]
+    weights = np.array([min(len(excerpts[language]), training.full_share_docs) for language in languages])
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         while pools:
-            labels = random.integers(len(pools), size=training.batch_windows)
+            labels = random.choice(len(pools), training.batch_windows, p=weights / weights.sum())
             yield np.stack([pools[label][random.integers(len(pools[label]))] for label in labels]), labels
 
     train(network, batches(), np.linspace(training.learning_rate, 0, training.steps, endpoint=False))
@@ -177,9 +181,9 @@ def is_held_out(folds: int = 5) -> Column:
 
 def _sample(docs: DataFrame, training: Training) -> DataFrame:
     """Each language is first thinned, where it lies, to about twice its quota. So a dominant one is no hot key."""
-    labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").where("lang is not null")
-    rates = labelled.groupBy("lang").agg((2 * training.docs_per_language / F.count("*")).alias("rate"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(training.seed)), 1)
+    labelled = docs.select(F.col("lang").cast("string"), "text").where("lang is not null")
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 1)
+    rates = labelled.groupBy("lang").agg((2 * training.docs_per_language / F.approx_count_distinct(draw)).alias("rate"))
     drawn = lookup(labelled, materialize(rates, "rates"), ["lang"], "inner").where(draw / 2.0**63 <= F.col("rate"))
 
     start = 1 + draw % F.greatest(F.length(whole_text()) - training.excerpt_chars + 1, F.lit(1))

@@ -87,6 +87,23 @@ def test_spans_cover_every_text_that_has_a_letter(spark, model):
         assert [0, *(span["end"] for span in spans)] == [*(span["start"] for span in spans), length]
 
 
+def test_stray_labels_do_not_unsettle_the_language_that_they_are_put_on(spark):
+    names = ["ahead", "back"] * 100
+    texts = [text_in(name, seed) for seed, name in enumerate([*names, *["ahead"] * 6])]
+    docs = documents(spark, texts, lang=[*names, "", "Ahead", "AHEAD", "ahead ", "ahead-x", "unknown"])
+    learned = language.learn_languages(docs, language.Training(steps=120))
+    unseen = documents(spark, [text_in("ahead", 1000 + seed) for seed in range(10)])
+    assert all(name == "ahead" and score > 0.85 for _, name, score in rows(language.identify_languages(unseen, learned)))
+
+
+def test_a_text_teaches_once_however_often_it_is_copied(spark, labelled):
+    def learned_with(copies):
+        added = documents(spark, [text_in("ahead", 500)] * copies, range(100, 100 + copies), lang=["back"] * copies)
+        return language.learn_languages(labelled.union(added), QUICK).to_json()
+
+    assert len({learned_with(1), learned_with(400)}) == 1
+
+
 def test_the_model_ignores_partitioning_and_survives_storage(labelled, model):
     stored = language.learn_languages(labelled.repartition(5), QUICK).to_json()
     assert language.LanguageModel.from_json(stored).to_json() == model.to_json()
