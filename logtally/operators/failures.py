@@ -1,5 +1,7 @@
 """Which services fail together, and where spreading failures begin."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from logtally.functions.utc import MINUTE, bucket_no
 from logtally.operators.counts import traffic
 from logtally.operators.events import named, timed
 from logtally.operators.graph import connected_components
-from logtally.operators.skew import lookup
+from logtally.operators.skew import join_back, lookup, salts_seen, with_salt
 from logtally.session import fixed_partitions
 
 _MINUTES_PER_BLOCK = 64
@@ -19,6 +21,7 @@ _SERVICES_PER_TILE = 256
 # A service blames those that began failing this many minutes before it.
 _BLAME_DELAYS = (1, 2)
 _STEPS_PER_WRITE = 4
+_TAKERS_PER_LANE = 4096
 
 
 def failing_minutes(logs: DataFrame) -> DataFrame:
@@ -34,9 +37,25 @@ def failing_minutes(logs: DataFrame) -> DataFrame:
 
 
 def co_failures(failing: DataFrame) -> DataFrame:
-    """The pairs of services that share failing minutes, with the overlap of their failures."""
-    pairs = _overlapping_pairs(_histories(failing).withColumn("camp", F.lit(None).cast("long")))
-    return pairs.withColumn("overlap", F.col("shared_minutes") / _either_fails())
+    """The pairs of services that share failing minutes, with the overlap of their failures.
+
+    One comparison of masks settles a whole block of minutes.
+    """
+    masks = _histories(failing).select("service", "minutes", F.inline("history"))
+    shared, last_minute = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))), F.length(F.bin("mask"))
+    ends = [F.struct(*(F.col(f"{c}_{name}").alias(c) for c in ("service", "minutes"))) for name in "ab"]
+    first, second = F.least(*ends), F.greatest(*ends)
+    pairs = (
+        _matching_pairs(masks, "block", last_minute, {"mask": F.bit_or}, shared > 0)
+        .groupBy(first.service.alias("service_a"), second.service.alias("service_b"))
+        .agg(
+            F.sum(shared).alias("shared_minutes"),
+            F.max(first.minutes).alias("minutes_a"),
+            F.max(second.minutes).alias("minutes_b"),
+        )
+    )
+    either_fails = F.col("minutes_a") + F.col("minutes_b") - F.col("shared_minutes")
+    return pairs.withColumn("overlap", F.col("shared_minutes") / either_fails)
 
 
 def groups(failing: DataFrame, overlap_percent: int = 10) -> DataFrame:
@@ -52,33 +71,51 @@ def groups(failing: DataFrame, overlap_percent: int = 10) -> DataFrame:
 def group_links(failing: DataFrame, overlap_percent: int) -> tuple[DataFrame, DataFrame]:
     """The services, each with a ``node``, and links ``(a, b)`` that connect them as all linked pairs would.
 
-    Each service is first checked against one hub per failing minute and one with its very history. That
-    gathers a fleet that fails together into a camp, at a cost linear in its size. Pairs are then built
-    only between different camps, so no link that matters is missed.
+    Each service is first checked against two hubs per failing minute and one with its very history. That
+    gathers a fleet that fails together into a camp, at a cost linear in its size. Then the
+    ``promising_pairs`` between different camps are checked, so no link that matters is missed.
     """
     services = materialize(_histories(failing).withColumn("node", F.monotonically_increasing_id()), "histories")
-    is_linked = F.col("shared_minutes") * 100 >= _either_fails() * overlap_percent
-
-    def side(name: str, *columns: str) -> DataFrame:
-        return services.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-
-    by_minute = failing.join(services, "service").select("node", F.col("minute").alias("meeting"))
-    meetings = by_minute.union(services.select("node", F.xxhash64("history")))
-    hubs = meetings.groupBy("meeting").agg(F.min_by("node", F.xxhash64("node")).alias("b"))
-    spokes = meetings.join(hubs, "meeting").where(F.col("node") != F.col("b")).select("node", "b").toDF("a", "b")
-    masks = (F.map_from_entries(f"history_{name}") for name in "ab")
-    in_both = F.map_zip_with(*masks, lambda _, one, other: zero_if_null(F.bit_count(one.bitwiseAND(other))))
-    checked = (
-        spokes.distinct()
-        .join(side("a", "history", "minutes"), "a")
-        .join(side("b", "history", "minutes"), "b")
-        .withColumn("shared_minutes", F.aggregate(F.map_values(in_both), F.lit(0), lambda sum_, n: sum_ + n))
-    )
-    proven = materialize(checked.where(is_linked).select("a", "b"), "hub-links")
 
-    pairs = _overlapping_pairs(_with_camp(services, proven)).where(is_linked)
-    others = pairs.join(side("a", "service"), "service_a").join(side("b", "service"), "service_b")
-    return services, proven.union(others.select("a", "b"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        a, b = (_side(services.select("node", "history", "minutes"), name) for name in "ab")
+        masks = (F.map_from_entries(f"history_{name}") for name in "ab")
+        in_both = F.map_zip_with(*masks, lambda _, one, other: zero_if_null(F.bit_count(one.bitwiseAND(other))))
+        shared = F.aggregate(F.map_values(in_both), F.lit(0), lambda sum_, n: sum_ + n)
+        checked = pairs.toDF("node_a", "node_b").distinct().join(a, "node_a").join(b, "node_b")
+        return checked.where(_suffices(shared, overlap_percent)).select("node_a", "node_b").toDF("a", "b")
+
+    by_minute = failing.join(services, "service").select("node", "minutes", F.col("minute").alias("meeting"))
+    meetings = by_minute.union(services.select("node", "minutes", F.xxhash64("history")))
+    # A random hub is likely to be of the largest fleet, and a shared minute weighs most with the briefest.
+    draw = F.xxhash64("node")
+    chosen = F.array(F.min_by("node", draw), F.min_by("node", F.struct("minutes", draw)))
+    hubs = meetings.groupBy("meeting").agg(F.explode(F.array_distinct(chosen)).alias("hub"))
+    spokes = meetings.join(hubs, "meeting").where(F.col("node") != F.col("hub")).select("node", "hub")
+    proven = materialize(linked(spokes), "hub-links")
+
+    timeline = failing.join(_with_camp(services, proven).drop("history"), "service")
+    return services, proven.union(linked(promising_pairs(timeline, overlap_percent)))
+
+
+def promising_pairs(timeline: DataFrame, overlap_percent: int) -> DataFrame:
+    """Pairs of ``node``, among which are all that overlap enough and are not of one ``camp``.
+
+    ``timeline`` has a row per service and failing minute. Two services share no more than their rarest
+    common minute and those that are more crowded, so a wide outage pairs only the services that it could
+    link alone. This is the positional filter of Xiao, Wang, Lin and Yu (WWW 2008).
+    """
+    salted = with_salt(timeline, "node")
+    crowds = salted.groupBy("minute").agg(F.count("*").alias("failing"), salts_seen())
+    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("failing"), "minute"))
+    ranked = join_back(salted, crowds, ["minute"]).withColumn("reach", reach).drop("failing")
+    hopeful = ranked.where(F.col("reach").cast("long") * 100 >= F.col("minutes") * overlap_percent)
+
+    alike = F.struct("camp", *(F.floor(4 * F.log2(count)).alias(count) for count in ("minutes", "reach")))
+    apart = F.coalesce(F.col("camp_a") != F.col("camp_b"), F.lit(True))
+    may_link = apart & _suffices(F.least("reach_a", "reach_b"), overlap_percent)
+    pairs = _matching_pairs(hopeful, "minute", alike, {"camp": F.max, "minutes": F.min, "reach": F.max}, may_link)
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
 
 
 def origin_rank(failing: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -92,16 +129,18 @@ def origin_rank(failing: DataFrame, steps: int = 20, damping: float = 0.85) -> D
     flagged = failing.withColumn("goes_on", F.lag("minute").over(timeline) == F.col("minute") - 1)
     onsets = flagged.where(~F.col("goes_on").eqNullSafe(True)).drop("goes_on")
     services = onsets.groupBy("service").agg(F.count("*").alias("onsets"))
-    even_share = 1 / max(failing.select("service").distinct().count(), 1)
+    fleet = max(failing.select("service").distinct().count(), 1)
 
-    routes = materialize(_blame_routes(onsets, damping, even_share), "blame-routes")
-    gives = routes.where(F.col("gives") != 0).select("service", "relay", F.col("gives").alias("part"))
-    takes = routes.where(F.col("takes") != 0).select("service", "relay", F.col("takes").alias("part"))
+    routes = materialize(_blame_routes(onsets, damping, fleet), "blame-routes")
+    gives = routes.where(F.col("gives") != 0).select("service", "relay", "lanes", F.col("gives").alias("part"))
+    own_lane = F.pmod(F.xxhash64("service"), F.col("lanes")).alias("lane")
+    takes = routes.where(F.col("takes") != 0).select("service", "relay", own_lane, F.col("takes").alias("part"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     passed_on = F.sum(F.col("score") * F.col("part")).alias("score")
-    scores = services.select("service", F.lit(even_share).alias("score"))
+    scores = services.select("service", F.lit(1 / fleet).alias("score"))
     for step in range(1, steps + 1):
-        relayed = gives.join(scores, "service").groupBy("relay").agg(passed_on)
-        scores = takes.join(relayed, "relay").groupBy("service").agg(passed_on)
+        relayed = gives.join(scores, "service").groupBy("relay", "lanes").agg(passed_on)
+        scores = takes.join(relayed.withColumn("lane", every_lane), ["relay", "lane"]).groupBy("service").agg(passed_on)
         if step % _STEPS_PER_WRITE == 0:
             scores = materialize(scores, "blame-scores")
     return services.join(scores, "service")
@@ -120,45 +159,36 @@ def _histories(failing: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(histories: DataFrame) -> DataFrame:
-    """The pairs of services that share minutes and are not of one ``camp``.
+def _matching_pairs(
+    rows: DataFrame, place: str, alike: Column, bounds: Mapping[str, Callable[[str], Column]], matches: Column
+) -> DataFrame:
+    """Each two services' rows of one ``place`` for which ``matches`` holds, as columns ending in _a and _b.
 
-    One comparison of masks settles a whole block. A block's services are cut into tiles of one camp and
-    one last failing minute. Two tiles meet at most once, in a task of their own, and only if their
-    combined masks share a minute.
+    The rows that are ``alike`` there are cut into tiles. ``bounds`` aggregates a tile's columns so that two
+    tiles match whenever any of their rows do. Only such tiles meet, once, in a task of their own.
     """
-    masks = histories.select("service", "minutes", "camp", F.inline("history"))
-    masks = masks.withColumn("crowd", F.struct("block", "camp", F.length(F.bin("mask")).alias("last_minute")))
-    crowds = masks.groupBy("crowd").agg(F.ceil(F.count("*") / _SERVICES_PER_TILE).alias("tiles"))
+    salted = with_salt(rows.withColumn("crowd", F.struct(place, alike.alias("alike"))), "service")
+    crowds = salted.groupBy("crowd").agg(F.ceil(F.count("*") / _SERVICES_PER_TILE).alias("tiles"), salts_seen())
     tile = F.struct("crowd.*", F.pmod(F.xxhash64("service"), F.col("tiles")).alias("part")).alias("tile")
-    tiled = materialize(masks.join(crowds, "crowd").select(tile, "service", "mask", "minutes"), "tiles")
-    tiles = tiled.groupBy("tile").agg(F.bit_or("mask").alias("mask"))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.toDF(*(f"{column}_{name}" for column in rows.columns))
+    tiled = materialize(join_back(salted, crowds, ["crowd"]).select(tile, *rows.drop(place).columns), "tiles")
+    tiles = tiled.groupBy("tile").agg(*(bound(column).alias(column) for column, bound in bounds.items()))
 
-    a, b, shared = F.col("tile_a"), F.col("tile_b"), F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    may_meet = (a <= b) & (shared > 0) & F.coalesce(a.camp != b.camp, F.lit(True))
-    meetings = side(tiles, "a").join(side(tiles, "b"), (a.block == b.block) & may_meet).select(a, b)
+    a, b = F.col("tile_a"), F.col("tile_b")
+    meetings = _side(tiles, "a").join(_side(tiles, "b"), (a[place] == b[place]) & (a <= b) & matches).select(a, b)
     # The join yields far more than it reads, so its tasks must not be merged for being small.
-    tasks = fixed_partitions(histories.sparkSession)
-    left, right = (side(tiled, name).join(meetings, f"tile_{name}").repartition(tasks, a, b) for name in "ab")
-    ends = [F.struct(*(F.col(f"{c}_{name}").alias(c) for c in ("service", "minutes"))) for name in "ab"]
-    first, second = F.least(*ends), F.greatest(*ends)
-    return (
-        left.join(right.hint("merge"), ["tile_a", "tile_b"])
-        .where((shared > 0) & ((a != b) | (F.col("service_a") < F.col("service_b"))))
-        .groupBy(first.service.alias("service_a"), second.service.alias("service_b"))
-        .agg(
-            F.sum(shared).alias("shared_minutes"),
-            F.max(first.minutes).alias("minutes_a"),
-            F.max(second.minutes).alias("minutes_b"),
-        )
-    )
+    tasks = fixed_partitions(rows.sparkSession)
+    left, right = (_side(tiled, name).join(meetings, f"tile_{name}").repartition(tasks, a, b) for name in "ab")
+    once = (a != b) | (F.col("service_a") < F.col("service_b"))
+    return left.join(right.hint("merge"), ["tile_a", "tile_b"]).where(matches & once)
+
+
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.toDF(*(f"{column}_{name}" for column in rows.columns))
 
 
-def _either_fails() -> Column:
-    return F.col("minutes_a") + F.col("minutes_b") - F.col("shared_minutes")
+def _suffices(shared: Column, overlap_percent: int) -> Column:
+    """Whether so many shared minutes are that percentage of those in which either service fails."""
+    return shared.cast("long") * (100 + overlap_percent) >= (F.col("minutes_a") + F.col("minutes_b")) * overlap_percent
 
 
 def _with_camp(services: DataFrame, links: DataFrame) -> DataFrame:
@@ -175,12 +205,13 @@ def _with_component(services: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _blame_routes(onsets: DataFrame, damping: float, even_share: float) -> DataFrame:
+def _blame_routes(onsets: DataFrame, damping: float, fleet: int) -> DataFrame:
     """The part of its score that a service ``gives`` to a relay, and the part it ``takes`` from it.
 
     A minute is a relay: it is given one unit of blame by each onset shortly after it, and hands
     the sum to each onset in it. A service's own relay takes back what it gave itself that way. The
-    last relay collects what is not passed on as blame and shares it evenly.
+    last relay collects what is not passed on as blame and shares it evenly. A relay with many
+    takers hands out its sum in several ``lanes``, so that it is no hot key.
     """
     roles = [(0, 0, 1), *((delay, 1, 0) for delay in _BLAME_DELAYS)]
     contacts = [
@@ -200,12 +231,14 @@ def _blame_routes(onsets: DataFrame, damping: float, even_share: float) -> DataF
     )
     unit = zero_if_null(F.try_divide(F.lit(damping), "pairs"))
 
-    def route(rows: DataFrame, relay: Column, gives: Column, takes: Column) -> DataFrame:
-        return rows.select("service", relay.alias("relay"), gives.alias("gives"), takes.alias("takes"))
+    def route(rows: DataFrame, relay: Column, takers: Column, gives: Column, takes: Column) -> DataFrame:
+        lanes = F.ceil(takers / _TAKERS_PER_LANE).alias("lanes")
+        return rows.select("service", relay.alias("relay"), lanes, gives.alias("gives"), takes.alias("takes"))
 
     unblamed = F.when(F.col("pairs") > 0, 1 - damping).otherwise(1.0)
+    minute, own = F.format_string("minute %d", "minute"), F.format_string("own %s", "service")
     return (
-        route(minutes.join(services, "service"), F.format_string("minute %d", "minute"), blames * unit, began)
-        .union(route(services, F.format_string("own %s", "service"), -F.col("own_pairs") * unit, F.lit(1)))
-        .union(route(services, F.lit("everyone"), unblamed, F.lit(even_share)))
+        route(minutes.join(services, "service"), minute, F.col("all_began"), blames * unit, began)
+        .union(route(services, own, F.lit(1), -F.col("own_pairs") * unit, F.lit(1)))
+        .union(route(services, F.lit("everyone"), F.lit(fleet), unblamed, F.lit(1 / fleet)))
     )

@@ -118,13 +118,38 @@ def test_a_fleet_with_private_failures_is_grouped_by_linearly_many_links(spark):
     assert rows(failures.groups(failing).select("group_name", "group_size").distinct()) == [("s0", 20_000)]
 
 
-def test_groups_keep_the_links_that_no_hub_reveals(spark, monkeypatch):
+def test_a_wide_outage_does_not_pair_the_services_that_it_cannot_link(spark):
+    # All fail in minute -1 and in five or more of their own. Each also shares one with a single neighbour.
+    own = F.sequence(F.col("id") * 10, F.col("id") * 10 + 4 + F.col("id") % 3)
+    minutes = F.concat(F.array(F.lit(-1), -2 - F.floor(F.col("id") / 2)), own)
+    timeline = spark.range(20_000).select(
+        F.format_string("s%d", "id").alias("service"),
+        F.col("id").alias("node"),
+        F.lit(None).cast("long").alias("camp"),
+        F.size(minutes).alias("minutes"),
+        F.explode(minutes).alias("minute"),
+    )
+    pairs = failures.promising_pairs(timeline, overlap_percent=10)
+    assert sorted(map(tuple, pairs.collect())) == [(n, n + 1) for n in range(0, 20_000, 2)]
+
+
+def test_blame_is_the_same_when_relays_are_split_into_lanes(spark, monkeypatch):
+    rng = random.Random(3)
+    minutes = [(f"s{n}", minute) for n in range(20) for minute in rng.sample(range(8), 3)]
+    failing = spark.createDataFrame(minutes, "service string, minute long")
+    whole = {row.service: row.score for row in failures.origin_rank(failing, steps=3).collect()}
+    monkeypatch.setattr(failures, "_TAKERS_PER_LANE", 2)
+    assert {row.service: row.score for row in failures.origin_rank(failing, steps=3).collect()} == pytest.approx(whole)
+
+
+@pytest.mark.parametrize(("end", "most", "percent"), [(72, 5, 60), (140, 30, 27)])
+def test_groups_keep_the_links_that_no_hub_reveals(spark, monkeypatch, end, most, percent):
     monkeypatch.setattr(failures, "_SERVICES_PER_TILE", 2)
     rng = random.Random(8)
-    minutes = {f"s{n:03}": set(rng.sample(range(58, 72), rng.randint(2, 5))) for n in range(90)}
+    minutes = {f"s{n:03}": set(rng.sample(range(58, end), rng.randint(2, most))) for n in range(90)}
     groups = {service: {service} for service in minutes}
     for a, b in combinations(minutes, 2):
-        if 100 * len(minutes[a] & minutes[b]) >= 60 * len(minutes[a] | minutes[b]):
+        if 100 * len(minutes[a] & minutes[b]) >= percent * len(minutes[a] | minutes[b]):
             groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
     failing = spark.createDataFrame([(s, m) for s, own in minutes.items() for m in own], "service string, minute long")
-    assert rows(failures.groups(failing, 60)) == [(s, len(minutes[s]), min(g), len(g)) for s, g in groups.items()]
+    assert rows(failures.groups(failing, percent)) == [(s, len(minutes[s]), min(g), len(g)) for s, g in groups.items()]
