@@ -11,7 +11,7 @@ from logtally.operators.counts import by_date
 from logtally.operators.events import timed
 from logtally.operators.graph import connected_components
 from logtally.operators.ordered import in_slices, number_stretches, top_with_total
-from logtally.operators.skew import look_back, salts_seen, with_salt
+from logtally.operators.skew import join_back, look_back, salts_seen, with_salt
 from logtally.schema import LOG_ORDER
 
 # 2^14 registers give a standard error of 0.8 percent, in at most 16 KB.
@@ -40,10 +40,9 @@ def new_patterns(logs: DataFrame, since: Instant) -> DataFrame:
         .groupBy("service", "pattern")
         .agg(F.min("received_at").alias("first_seen"), F.count("*").alias("errors"))
     )
-    # By now a pattern has one row per service, however often it was logged.
-    first_anywhere = F.min("first_seen").over(Window.partitionBy("pattern"))
-    flagged = patterns.withColumn("new_everywhere", first_anywhere >= at(since))
-    return flagged.where(F.col("first_seen") >= at(since))
+    salted, is_new = materialize(with_salt(patterns, "service"), "patterns"), F.col("first_seen") >= at(since)
+    anywhere = salted.groupBy("pattern").agg(F.bool_and(is_new).alias("new_everywhere"), salts_seen(is_new))
+    return join_back(salted.where(is_new), anywhere, ["pattern"]).select(*patterns.columns, "new_everywhere")
 
 
 def collapse_repeats(logs: DataFrame) -> DataFrame:
