@@ -14,6 +14,8 @@ from logtally.llm.batches import from_bytes, offsets_of, raw_bytes
 
 _CACHE_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 8192
+# Such chunks are cut at both ends wherever they stand, and so is the divider between two of them.
+_WORD_CHUNK, _DIVIDER, _WORDS_PER_TEXT = r"^[ \n]\pL[\pL\pP\pS]*$", " 0", 64
 _IS_CLOSING_MARK = np.isin(np.arange(256), list(b'.,;:!?)"'))
 # The white space characters beyond ASCII, as the numbers that their UTF-8 bytes spell.
 _WIDE_SPACES = [int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -44,6 +46,29 @@ def join_lists(chunks: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends[chunks.offsets.to_numpy()], lists.flatten())
 
 
+def many_at_once(encode: Callable[[pa.Array], pa.ListArray]) -> Callable[[pa.Array], pa.ListArray]:
+    """``encode`` for arrays of chunks, for a tokenizer to which each text costs as much as a word does.
+
+    Words are strung into longer texts, and their ids are parted again at the id of a divider. Where that
+    id is not the divider's alone, the chunks are encoded one by one.
+    """
+    divider_ids = encode(pa.array([_DIVIDER])).values.to_numpy()
+
+    def strung(chunks: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(chunks, _WORD_CHUNK).to_numpy(zero_copy_only=False)
+        data, offsets = raw_bytes(pc.binary_join_element_wise(chunks.filter(is_word), _DIVIDER, ""))
+        texts = from_bytes(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1]), pa.string())
+        ids = encode(texts).values.to_numpy()
+        ends = np.flatnonzero(ids == divider_ids[0])
+        if len(ends) != is_word.sum():
+            return encode(chunks)
+        of_words = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        words_last = pa.concat_arrays([encode(chunks.filter(~is_word)), of_words])
+        return words_last.take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    return strung if len(divider_ids) == 1 else encode
+
+
 class ChunkCache:
     """Remembers what a function gave for each chunk, within a fixed number of bytes."""
 

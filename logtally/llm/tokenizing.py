@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from logtally.llm.batches import from_bytes, map_slices
-from logtally.llm.chunks import ChunkCache, join_lists, split_chunks
+from logtally.llm.chunks import ChunkCache, join_lists, many_at_once, split_chunks
 from logtally.llm.corpus import id_and_text
 
 # Runs of ids travel as binary values of this item type, which a trainer can map without parsing.
@@ -66,9 +66,12 @@ def pre_tokenizer_of(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
 
 
 def chunkwise(
-    tokenizer: Tokenizer, encode: Callable[[list[str]], Iterator[list[int]]]
+    tokenizer: Tokenizer, encode: Callable[[list[str]], Iterator[list[int]]], string_words: bool = False
 ) -> Callable[[pa.Array], pa.ListArray]:
-    """``encode`` for arrays of texts: by remembered chunks if that cannot change this tokenizer's ids."""
+    """``encode`` for arrays of texts: by remembered chunks if that cannot change this tokenizer's ids.
+
+    With ``string_words``, new chunks are encoded ``many_at_once``.
+    """
 
     def whole(texts: pa.Array) -> pa.ListArray:
         ids, offsets = array("i"), [0]
@@ -81,7 +84,7 @@ def chunkwise(
         chunks = split_chunks(texts.cast(pa.string()))
         return join_lists(chunks, cache.results(chunks.values))
 
-    cache = ChunkCache(whole, ID_LISTS)
+    cache = ChunkCache(many_at_once(whole) if string_words else whole, ID_LISTS)
     return by_chunks if _respects_chunks(tokenizer) else whole
 
 
@@ -103,4 +106,4 @@ def _library_encoder(path: str) -> Callable[[pa.Array], pa.ListArray]:
     def encode(texts: list[str]) -> Iterator[list[int]]:
         return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    return chunkwise(tokenizer, encode)
+    return chunkwise(tokenizer, encode, string_words=True)

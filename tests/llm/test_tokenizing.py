@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer, pre_tokenizers
 
 from logtally.llm.batches import slices
-from logtally.llm.chunks import ChunkCache, split_chunks
+from logtally.llm.chunks import ChunkCache, many_at_once, split_chunks
 from logtally.llm.tokenizing import ended_ids
 from tests.llm.corpora import awkward_texts
 
@@ -63,3 +63,16 @@ def test_slices_keep_every_row_and_exceed_their_size_by_one_row_at_most():
     parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], "text", 100)]
     assert [text for part in parts for text in part] == texts
     assert all(sum(map(len, part[:-1])) <= 100 for part in parts)
+
+
+@pytest.mark.parametrize(
+    "chunks",
+    [[], ["!", " 12"], [" ab", "?", "\nçde*", " 0", "fgh"], [" " + "w" * n for n in range(2, 200)], [" ab", " c", " de"]],
+    ids=["none", "no words", "mixed", "several texts", "a word with the divider's id"],
+)
+def test_words_that_are_strung_together_keep_their_own_ids(chunks):
+    def word_lengths(texts):
+        return pa.array([list(map(len, text.split())) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    chunks = pa.array(chunks, pa.string())
+    assert many_at_once(word_lengths)(chunks).to_pylist() == word_lengths(chunks).to_pylist()
