Store once-sent missing messages once in repair_lake_from_topic

Symptom: repair_lake_from_topic read 6,297,694 rows to compare 1,000,000 messages with 538,211 lines.
Evidence: The 460,000 missing rows were copied through three scratch tables, read back seven times and merge-joined with the whole topic, though only 7,245 of their payloads had been sent more than once.
Fix: The tally now carries the partition, offset and time of a payload that was sent once and writes it straight into the answer; only resent payloads are looked up in the topic and ranked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 542 -> 425 s, shuffle 3.11 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.02 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1865 -> 1603 s, shuffle 18.74 -> 16.02 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 12.31 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 507 -> 450 s, shuffle 3.11 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.02 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.folders import materialize
+from logtally.folders import Folder, escape_glob, materialize, scratch_folder
 from logtally.functions.utc import utc_date
 from logtally.operators.events import decode, utf8_text, with_event_time
 from logtally.operators.ordered import with_preceding
@@ -85,9 +85,9 @@ def missing_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines carry no offsets, so they are matched by content: of ``in_topic`` messages with equal
     payloads, the ``in_lake`` earliest count as archived. Everything is compared as counts first;
-    only the payloads that come up short are parsed.
+    only the payloads that come up short are parsed. The answer is stored, so it outlasts a change of the lake.
     """
-    line_text = F.col("line_text")
+    spark, line_text = messages.sparkSession, F.col("line_text")
     texts = messages.select(*MESSAGE_ORDER, utf8_text("payload").alias("line_text"))
     sent = with_salt(texts.where(~line_text.contains("\n")), *MESSAGE_ID)
     tally = (
@@ -98,18 +98,21 @@ def missing_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
             F.count("msg_offset").alias("in_topic"),
             F.count_if(F.isnull("msg_offset")).alias("in_lake"),
             salts_seen(),
+            *(F.min(column).alias(column) for column in MESSAGE_ORDER),
         )
     )
     short = decode(tally.where(F.col("in_topic") > F.col("in_lake")), "line_text").where("is_object")
-    candidates = look_back(sent, short.select(tally.columns), ["line_text"]).distinct()
-    candidates = materialize(candidates.select(*_MISSING_COLUMNS), "short-messages")
 
-    # Only a payload that the lake has some copies of needs its messages put in order.
-    partly_stored = candidates.where(F.col("in_lake") > 0)
-    copies = partly_stored.withColumns({"digest": F.sha2(line_text, 256), "copies": F.lit(1)})
-    ranked = with_preceding(copies, ["digest"], MESSAGE_ORDER, sums=["copies"])
-    surplus = ranked.where(F.col("copies_before") >= F.col("in_lake")).select(*_MISSING_COLUMNS)
-    return candidates.where(F.col("in_lake") == 0).unionByName(surplus)
+    # The tally of a payload that was sent once is its missing message, and goes straight into the answer.
+    folder = Folder(spark, scratch_folder(spark, "missing-messages"))
+    state = F.when(F.col("in_topic") == 1, "missing").otherwise("resent").alias("state")
+    short.select(*tally.columns, state).write.mode("append").partitionBy("state").parquet(folder.path)
+    missing, resent = ((folder / f"state={name}").create().path for name in ("missing", "resent"))
+
+    stored = spark.read.schema(tally.schema)
+    payloads = stored.parquet(escape_glob(resent)).drop(*MESSAGE_ORDER)
+    _missing_copies(sent, payloads).write.mode("append").parquet(missing)
+    return stored.parquet(escape_glob(missing)).select(*_MISSING_COLUMNS)
 
 
 def unarchived_messages(messages: DataFrame, archive: Archive) -> DataFrame:
@@ -124,8 +127,23 @@ def repair(lake: Lake, messages: DataFrame) -> DataFrame:
     An archive is matched by offsets, and a lake of raw payloads by content.
     """
     archive = lake.as_archive()
-    missing = unarchived_messages(messages, archive) if archive else missing_messages(messages, lake.lines())
-    missing = materialize(missing, "missing-messages")
+    if archive:
+        missing = materialize(unarchived_messages(messages, archive), "missing-messages")
+    else:
+        missing = missing_messages(messages, lake.lines())
     if not missing.isEmpty():
         (archive.add_repaired if archive else lake.append)(missing)
     return missing
+
+
+def _missing_copies(sent: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The messages with one of the tallied ``payloads``, but for the ``in_lake`` earliest of each."""
+    candidates = look_back(sent, payloads, ["line_text"]).distinct()
+    candidates = materialize(candidates.select(*_MISSING_COLUMNS), "short-messages")
+
+    # Only a payload that the lake has some copies of needs its messages put in order.
+    partly_stored = candidates.where(F.col("in_lake") > 0)
+    copies = partly_stored.withColumns({"digest": F.sha2("line_text", 256), "copies": F.lit(1)})
+    ranked = with_preceding(copies, ["digest"], MESSAGE_ORDER, sums=["copies"])
+    surplus = ranked.where(F.col("copies_before") >= F.col("in_lake")).select(*_MISSING_COLUMNS)
+    return candidates.where(F.col("in_lake") == 0).unionByName(surplus)

@@ -1,12 +1,14 @@
 """What the batch jobs leave behind, and what happens when they run twice."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logtally import folders
 from logtally.functions.utc import DAY, HOUR
 from logtally.jobs import ingest, upkeep
 from logtally.jobs.emit import Emitter, publish_stream
@@ -15,14 +17,14 @@ from logtally.operators.catalog import demo_catalog
 from logtally.operators.documents import HISTORY_SCHEMA, as_history, downsample
 from logtally.operators.events import decode
 from logtally.plans.lake.queries import lake_table_sql
-from logtally.schema import LOG_FIELDS, MESSAGE_ID
+from logtally.schema import LOG_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
 from logtally.sources.datasets import read_table
 from logtally.sources.lake import Lake
 from logtally.sources.tables import SnapshotTable
 from logtally.sources.topics import FolderTopic
 from tests import made_up
 from tests.comparing import records, rows, utc
-from tests.made_up import event
+from tests.made_up import event, moment
 from tests.test_events import NOT_OBJECTS, OBJECTS
 
 
@@ -39,6 +41,27 @@ def database(spark):
     spark.sql("DROP DATABASE IF EXISTS test_logs CASCADE")
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run the test with broadcasts, and again without."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch, tmp_path):
+    """Counts the rows that the test has written to the scratch space."""
+    scratch = tmp_path / "scratch [1]"
+    monkeypatch.setattr(folders, "_shared_root", lambda _: str(scratch))
+    return lambda: sum(pq.read_metadata(file).num_rows for file in scratch.rglob("*.parquet"))
+
+
+def topic_of(spark, *messages: tuple):
+    """Messages given as partition, offset, second of arrival and payload, any of which may be None."""
+    times = (None if second is None else made_up.START + timedelta(seconds=second) for _, _, second, _ in messages)
+    return spark.createDataFrame([(*row[:2], time, row[3]) for row, time in zip(messages, times)], MESSAGE_SCHEMA)
+
+
 def contents(folder: str) -> dict[Path, bytes]:
     return {file: file.read_bytes() for file in Path(folder).glob("part-*")}
 
@@ -107,6 +130,42 @@ def test_a_repair_only_appends_and_a_second_one_does_nothing(spark, rough_dir, l
     assert contents(lake.path) == repaired
 
 
+def test_a_repair_stores_a_message_that_was_sent_once_only_once(spark, lake, scratch_rows):
+    messages = made_up.messages(spark, *(event(second) for second in range(200)))
+    assert ingest.repair(lake, messages).count() == scratch_rows() == 200
+
+
+def test_a_repair_by_content_copes_with_nulls_and_repeats(spark, either_size, tmp_path):
+    # The payloads, broken ones included, are made up for the test.
+    lake = Lake(spark, str(tmp_path))
+    lines = ['{"kept":1}', '{"kept":1}', '{"partly":1}', "", None]
+    lake.append(spark.createDataFrame([(line,) for line in lines], "line_text string"))
+    topic = topic_of(
+        spark,
+        *[(0, 1, 9, b'{"redelivered":1}')] * 2,
+        (None, 2, None, b'{"bare":1}'),
+        (0, 3, 0, b'{"kept":1}'),
+        *[(0, 4, 3, b'{"partly":1}'), (1, 5, 1, b'{"partly":1}'), (1, 6, 2, b'{"partly":1}')] * 2,
+        *[(0, 8, 1, b'{"resent":1}'), (1, 7, 2, b'{"resent":1}')],
+        *[(2, 1, 1, b'{"same id":1}'), (2, 1, 2, b'{"same id":1}'), (2, 1, 3, b'{"same id":2}')],
+        *[(3, None, 1, b'{"no offset":1}'), (3, None, 1, b'{"no offset":2}'), (3, 1, 2, b'{"no offset":2}')],
+        *[(4, n, 0, payload) for n, payload in enumerate([None, b"", b"[]", b"{\n}", b'{"a":"\xff"}'])],
+    )
+    assert rows(ingest.repair(lake, topic)) == [
+        (None, 2, None, 1, 0, '{"bare":1}'),
+        (0, 1, moment(9), 1, 0, '{"redelivered":1}'),
+        (0, 4, moment(3), 3, 1, '{"partly":1}'),
+        (0, 8, moment(1), 2, 0, '{"resent":1}'),
+        (1, 6, moment(2), 3, 1, '{"partly":1}'),
+        (1, 7, moment(2), 2, 0, '{"resent":1}'),
+        (2, 1, moment(1), 2, 0, '{"same id":1}'),
+        (2, 1, moment(2), 2, 0, '{"same id":1}'),
+        (2, 1, moment(3), 1, 0, '{"same id":2}'),
+    ]
+    assert lake.lines().count() == len(lines) + 9
+    assert ingest.repair(lake, topic).isEmpty() and ingest.repair(lake, topic_of(spark)).isEmpty()
+
+
 def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
     first, second, third = (date(2024, 3, day) for day in (4, 5, 6))
     late = {"received_at": utc("2024-03-09")}
