Fetch only what the outage covers in topic_to_lake_table

Symptom: topic_to_lake_table read 5,297,720 rows to archive, repair and count 1,000,000 messages.
Evidence: The repair shuffled both id lists twice, stored 251,505 absent ids, read them back twice and then read every payload of the topic to pick out a quarter.
Fix: One aggregation now describes what the archive lacks as ranges of offsets and their period of arrival; the lookup uses the 1,102 ranges, and the payload scan skips files outside that period.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 480 s, shuffle 1.67 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.44 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 394 -> 201 MB; at 6 GB of input CPU 2052 -> 1519 s, shuffle 10.29 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 27.55 -> 26.47 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 570 -> 468 s, shuffle 1.67 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.44 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 394 -> 201 MB.

@@ -1,10 +1,11 @@
 """Get messages into the lake whole and clean: validation, compaction and repair."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.folders import Folder, escape_glob, materialize, scratch_folder
-from logtally.functions.utc import utc_date
+from logtally.functions.columns import floor_div
+from logtally.functions.utc import MINUTE, bucket_no, utc_date
 from logtally.operators.events import decode, utf8_text, with_event_time
 from logtally.operators.ordered import with_preceding
 from logtally.operators.quality import with_rejection
@@ -15,6 +16,10 @@ from logtally.sources.tables import SnapshotTable
 
 _MISSING_COLUMNS = (*MESSAGE_ID, "broker_time", "in_topic", "in_lake", "line_text")
 
+# Ranges of offsets end with their block, which bounds how many of them a message is compared with.
+_OFFSETS_PER_BLOCK = 256
+_BLOCK = ("partition_id", "block")
+
 
 class ValidatedMessages:
     """A clean table and a quarantine table, in the folders ``table=clean`` and ``table=quarantine``.
@@ -116,9 +121,20 @@ def missing_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def unarchived_messages(messages: DataFrame, archive: Archive) -> DataFrame:
-    """The messages whose partition and offset the archive lacks, each once. Only ids are compared."""
-    absent = messages.select(*MESSAGE_ID).distinct().subtract(archive.read().select(*MESSAGE_ID).distinct())
-    return lookup(messages, materialize(absent, "absent-ids"), MESSAGE_ID, "inner").distinct()
+    """The messages whose partition and offset the archive lacks, each once.
+
+    Only ids are compared. The absent ones are noted as ranges of offsets, and payloads are then read
+    only for the period in which those reached the broker.
+    """
+    observed = Observation()
+    ranges = _absent_ranges(messages, archive).observe(observed, *_whole_period())
+    ranges = materialize(ranges.select(*_BLOCK, "first", "last"), "absent-ranges")
+    minutes = observed.get
+    if minutes.get("since") is not None:
+        since, until = (F.lit(minutes[end] * MINUTE).cast("timestamp") for end in ("since", "until"))
+        messages = messages.where(F.isnull("broker_time") | F.col("broker_time").between(since, until))
+    nearby = lookup(_in_blocks(messages), ranges, _BLOCK, "inner")
+    return nearby.where(F.col("place").between(F.col("first"), F.col("last"))).select(messages.columns).distinct()
 
 
 def repair(lake: Lake, messages: DataFrame) -> DataFrame:
@@ -147,3 +163,34 @@ def _missing_copies(sent: DataFrame, payloads: DataFrame) -> DataFrame:
     ranked = with_preceding(copies, ["digest"], MESSAGE_ORDER, sums=["copies"])
     surplus = ranked.where(F.col("copies_before") >= F.col("in_lake")).select(*_MISSING_COLUMNS)
     return candidates.where(F.col("in_lake") == 0).unionByName(surplus)
+
+
+def _absent_ranges(messages: DataFrame, archive: Archive) -> DataFrame:
+    """The runs of consecutive offsets that only the topic has, from their ``first`` to their ``last`` place.
+
+    ``since`` and ``until`` enclose their arrival in whole minutes, which shuffle smaller than exact times.
+    """
+    minute = bucket_no("broker_time", MINUTE)
+    sent = messages.select(*MESSAGE_ID, minute.alias("since"), (minute + 1).alias("until"))
+    stored = archive.read().select(*MESSAGE_ID, F.lit(True).alias("archived"))
+    absent = (
+        sent.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*MESSAGE_ID)
+        .agg(F.bool_or("archived").alias("archived"), *_whole_period())
+        .where(F.isnull("archived"))
+    )
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("place"))
+    runs = _in_blocks(absent).withColumn("run", run).groupBy(*_BLOCK, "run")
+    return runs.agg(F.min("place").alias("first"), F.max("place").alias("last"), *_whole_period())
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Add the ``block`` of each offset, and its ``place`` in that block."""
+    offset = F.col("msg_offset")
+    block, place = floor_div(offset, _OFFSETS_PER_BLOCK), F.pmod(offset, _OFFSETS_PER_BLOCK)
+    return rows.withColumns({"block": block, "place": place})
+
+
+def _whole_period() -> list[Column]:
+    """Aggregates: the earliest ``since`` and the latest ``until``."""
+    return [F.min("since").alias("since"), F.max("until").alias("until")]

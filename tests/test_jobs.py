@@ -19,7 +19,7 @@ from logtally.operators.events import decode
 from logtally.plans.lake.queries import lake_table_sql
 from logtally.schema import LOG_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
 from logtally.sources.datasets import read_table
-from logtally.sources.lake import Lake
+from logtally.sources.lake import Archive, Lake
 from logtally.sources.tables import SnapshotTable
 from logtally.sources.topics import FolderTopic
 from tests import made_up
@@ -166,6 +166,34 @@ def test_a_repair_by_content_copes_with_nulls_and_repeats(spark, either_size, tm
     assert ingest.repair(lake, topic).isEmpty() and ingest.repair(lake, topic_of(spark)).isEmpty()
 
 
+def test_an_outage_is_noted_as_ranges_and_only_its_period_is_read_again(spark, tmp_path, scratch_rows, capsys):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.deliver(topic_of(spark, *((0, n, n, b"{}") for n in range(1000))))
+    archive, outage = Archive(spark, str(tmp_path / "archive")).create(), F.col("msg_offset").between(200, 599)
+    archive.add_repaired(topic.read(spark).where(~outage))
+    missing = ingest.unarchived_messages(topic.read(spark), archive)
+    assert rows(missing) == rows(topic.read(spark).where(outage))
+    assert scratch_rows() < 10
+    missing.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(broker_time" in plan and "LessThanOrEqual(broker_time" in plan
+
+
+@pytest.mark.parametrize("timed", [True, False])
+def test_a_repair_by_offsets_copes_with_nulls_repeats_and_holes(spark, either_size, tmp_path, timed):
+    # The payloads, broken ones included, are made up for the test.
+    kept = [(0, 3, 30, b"{}"), (0, 257, 30, b"{}"), (1, 2, 30, b"{}"), (None, 1, 30, b"{}")]
+    lost = [(0, offset, 59.5, b"{}") for offset in (-(2**63), -257, -1, 0, 1, 2, 4, 9, 255, 256, 258, 2**63 - 1)]
+    lost += [(1, 3, None, None), (2, 3, -(10**10), b"\xff"), (2, 3, 10**9 + 0.5, b"{}"), (2, 3, None, b"")]
+    if not timed:
+        lost = [(partition, offset, None, payload) for partition, offset, _, payload in lost]
+    unnamed = [(None, 2, None, b"{}"), (0, None, None, b"{}")]
+    Archive(spark, str(tmp_path)).create().add_repaired(topic_of(spark, *kept, *kept, (0, 5, 30, b"{}")))
+    lake, topic = Lake(spark, str(tmp_path)), topic_of(spark, *kept, *lost, *lost, *unnamed)
+    assert rows(ingest.repair(lake, topic)) == rows(topic_of(spark, *lost))
+    assert ingest.repair(lake, topic).isEmpty() and ingest.repair(lake, topic_of(spark)).isEmpty()
+
+
 def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
     first, second, third = (date(2024, 3, day) for day in (4, 5, 6))
     late = {"received_at": utc("2024-03-09")}
