@@ -5,11 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.folders import materialize
+from logtally.functions.columns import floor_div
 from logtally.functions.grading import has_latency, latency_band
-from logtally.functions.utc import MINUTE, utc_date
+from logtally.functions.utc import HOUR, MICROS_PER_SECOND, MINUTE, utc_date
 from logtally.operators.counts import by_bucket, by_date
 from logtally.operators.events import timed
 from logtally.operators.ordered import in_slices, so_far, top_per_group
+from logtally.session import fixed_partitions
 
 PERCENTS = (50, 95, 99)
 
@@ -21,6 +24,9 @@ SUMMARY_SCHEMA = "event_date date, service string, buckets map<int,bigint>"
 _VALUES_PER_BLOCK = 1 << 14
 _NEGLIGIBLE = 1e-6
 
+# One task sweeps a service's instants of such a period: at most 10,000, unless clocks are finer than milliseconds.
+_SWEEP_SECONDS = 10
+
 
 def measured(logs: DataFrame) -> DataFrame:
     """The logs that have both a usable latency and an event time."""
@@ -74,8 +80,8 @@ def peak_in_flight(logs: DataFrame) -> DataFrame:
     """The most requests that each service had in flight at once, and when that first happened.
 
     A request adds one at its start and removes one at its end, which is its event time. The changes
-    are netted per instant and swept in equal-sized slices, each on its own. A slice's true peak is
-    its own plus what the service's earlier slices left open.
+    are netted per instant and swept in short periods, each on its own. Only the periods' results go
+    on, to be joined up into hours, equal-sized slices and whole services.
     """
     requests = timed(logs.where(F.col("response_time_ms") > 0))
     end = F.unix_micros("event_time")
@@ -83,18 +89,14 @@ def peak_in_flight(logs: DataFrame) -> DataFrame:
     edges = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "change")
     instants = (
         requests.select("service", edges)
-        .groupBy("service", "instant")
+        .groupBy("instant", "service")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("requests"))
     )
-    in_slice = so_far(Window.partitionBy("service", "slice").orderBy("instant"))
-    slices = (
-        in_slices(instants, ["service"], ["instant"])
-        .withColumn("peak", F.sum("net").over(in_slice))
-        .groupBy("service", "slice")
-        .agg(F.sum("net").alias("net"), *_earliest_peak())
-    )
-    left_open = F.sum("net").over(so_far(Window.partitionBy("service").orderBy("slice"))) - F.col("net")
-    services = slices.withColumn("peak", F.col("peak") + left_open).groupBy("service").agg(*_earliest_peak())
+    periods = _sweep(_in_periods(instants, _SWEEP_SECONDS).withColumn("peak", F.col("net")), "period")
+    # Cutting slices reads its input twice, which must not repeat the sweeps.
+    hours = materialize(_sweep(_in_periods(periods, HOUR), "period"), "hourly-peaks")
+    slices = _sweep(in_slices(hours, ["service"], ["instant"]), "slice")
+    services = _sweep(slices)
     return services.select("service", "requests", "peak", F.timestamp_micros("instant").alias("peak_at"))
 
 
@@ -114,6 +116,23 @@ def load_regression(logs: DataFrame) -> DataFrame:
     )
 
 
+def _in_periods(parts: DataFrame, seconds: int) -> DataFrame:
+    """Gather each service's rows by ``period``. That column is added afterwards, to keep it out of the shuffle."""
+    period = floor_div(F.col("instant"), seconds * MICROS_PER_SECOND)
+    return parts.repartition(fixed_partitions(parts.sparkSession), period, "service").withColumn("period", period)
+
+
+def _sweep(parts: DataFrame, *within: str) -> DataFrame:
+    """Join up a service's successive parts, each with its ``net`` change and its own ``peak`` at an ``instant``.
+
+    A part's true peak is its own plus what the earlier parts left open.
+    """
+    keys = [*within, "service"]
+    left_open = F.sum("net").over(so_far(Window.partitionBy(*keys).orderBy("instant"))) - F.col("net")
+    raised = parts.withColumn("peak", F.col("peak") + left_open)
+    return raised.groupBy(*keys).agg(F.sum("net").alias("net"), *_earliest_peak()).drop(*within)
+
+
 def _earliest_peak() -> list[Column]:
     """Aggregates: all ``requests``, the greatest ``peak``, and the first ``instant`` with it."""
     summit = F.min(F.struct((-F.col("peak")).alias("depth"), "instant"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from logtally.operators import failures, graph, latency, ordered, precursors, sk
 from tests import comparing, made_up
 from tests.brute_force import components, grouped, percentile
 from tests.comparing import assert_same_rows, rows
-from tests.made_up import event
+from tests.made_up import event, moment
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -60,6 +61,37 @@ def test_preceding_aggregates_carry_across_slices(spark):
     assert rows(result) == comparing.ordered(expected)
 
 
+def test_only_hourly_peaks_are_cut_into_slices(spark, monkeypatch, capsys):
+    for name in ("in_slices", "materialize"):
+        monkeypatch.setattr(latency, name, Mock(wraps=getattr(ordered, name)), raising=False)
+    logs = made_up.logs(spark, *(event(second) for second in range(1, 7200, 6)))
+    assert rows(latency.peak_in_flight(logs)) == [("a", 1200, 1, moment(0.995))]
+    assert latency.in_slices.call_args.args[0].count() == 2
+    latency.materialize.call_args.args[0].explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 3
+
+
+def test_peaks_carry_across_periods_with_nulls_repeats_and_ties(spark):
+    rng, epoch = random.Random(0), -int(made_up.START.timestamp()) * 10**6
+    ends = [base + second * 10**6 for base in (0, epoch) for second in (-10, 0, 1, 10, 20, 3590, 3600, 7200)]
+    latencies = [None, -1, 0, 1, 1000, 9000, 10_000, 3_600_000, 2**31 - 1]
+    services = [None, "", *["hot"] * 20, *map(str, range(30))]
+    requests = [
+        (rng.choice(services), rng.choice(ends) + rng.choice([-1, 0, 0, 1]), rng.choice(latencies)) for _ in range(400)
+    ]
+    requests += requests[:40]
+    events = [event(end / 1e6, service, response_time_ms=ms, log_id=1) for service, end, ms in requests]
+    untimed = [event(service="untimed", timestamp=clock) for clock in (None, "", "soon")]
+
+    expected = []
+    for service, own in grouped([r for r in requests if (r[2] or 0) > 0], lambda r: r[0]).items():
+        spans = [(end - 1000 * ms, end) for _, end, ms in own]
+        heights = {instant: sum(start <= instant < end for start, end in spans) for instant, _ in sorted(spans)}
+        peak_at = max(heights, key=heights.get)
+        expected.append((service, len(own), heights[peak_at], moment(peak_at / 1e6)))
+    assert rows(latency.peak_in_flight(made_up.logs(spark, *events, *untimed))) == comparing.ordered(expected)
+
+
 GRAPHS = {
     "chain": list(pairwise(range(600))),
     "hub": [(2**62, -n) for n in range(600)] + [(5, 5), (6, 7), (7, 6)],
