Shuffle fewer rows, fewer times, in peak_concurrency

Symptom: peak_concurrency wrote 243 MB of shuffle and read 330 MB for 0.06 GB of logs.
Evidence: 3,000,000 logs became 5,025,712 start and end rows, which crossed three shuffles and were read once more to sample the slice bounds.
Fix: Instants are swept in ten-second periods and only hourly results are cut into slices, as begun in the previous commit; a request that ends at the next whole second now travels as one row, and gets its end in the task that sweeps it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 505 -> 525 s, shuffle 1.96 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 638 MB; at 6 GB of input CPU 2241 -> 1809 s, shuffle 10.70 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.86 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 522 -> 544 s, shuffle 1.90 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 638 MB.

@@ -86,15 +86,25 @@ def peak_in_flight(logs: DataFrame) -> DataFrame:
     requests = timed(logs.where(F.col("response_time_ms") > 0))
     end = F.unix_micros("event_time")
     start = end - F.col("response_time_ms").cast("long") * 1000
-    edges = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "change")
+    # Senders write whole seconds, so a brief request's end follows from its start and need not be shuffled.
+    brief = end == _next_second(start)
+    edges = F.stack(F.lit(2), start, F.lit(1), F.when(~brief, end), F.lit(-1)).alias("instant", "change")
     instants = (
-        requests.select("service", edges)
+        requests.select("service", edges, brief.alias("brief"))
+        .where(F.isnotnull("instant"))
         .groupBy("instant", "service")
-        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("requests"))
+        .agg(
+            F.sum("change").alias("net"),
+            F.count_if(F.col("change") > 0).alias("requests"),
+            F.count_if("brief").alias("brief"),
+        )
     )
-    periods = _sweep(_in_periods(instants, _SWEEP_SECONDS).withColumn("peak", F.col("net")), "period")
+    partitions = fixed_partitions(logs.sparkSession)
+    # Those ends can double the rows, so twice as many tasks sort them.
+    changes = _with_brief_ends(_in_periods(instants, _SWEEP_SECONDS, 2 * partitions))
+    periods = _sweep(changes.withColumn("peak", F.col("net")), "period")
     # Cutting slices reads its input twice, which must not repeat the sweeps.
-    hours = materialize(_sweep(_in_periods(periods, HOUR), "period"), "hourly-peaks")
+    hours = materialize(_sweep(_in_periods(periods, HOUR, partitions), "period"), "hourly-peaks")
     slices = _sweep(in_slices(hours, ["service"], ["instant"]), "slice")
     services = _sweep(slices)
     return services.select("service", "requests", "peak", F.timestamp_micros("instant").alias("peak_at"))
@@ -116,19 +126,33 @@ def load_regression(logs: DataFrame) -> DataFrame:
     )
 
 
-def _in_periods(parts: DataFrame, seconds: int) -> DataFrame:
+def _next_second(instant: Column) -> Column:
+    """The first whole second after an instant, both in microseconds."""
+    return (floor_div(instant, MICROS_PER_SECOND) + 1) * MICROS_PER_SECOND
+
+
+def _with_brief_ends(instants: DataFrame) -> DataFrame:
+    """Add a row that ends an instant's ``brief`` requests at the next second, at the latest as its period closes."""
+    columns = ("instant", "net", "requests")
+    ends = (F.when(F.col("brief") > 0, _next_second(F.col("instant"))), -F.col("brief"), F.lit(0).cast("long"))
+    changes = F.stack(F.lit(2), *columns, *ends).alias(*columns)
+    return instants.select("period", "service", changes).where(F.isnotnull("instant"))
+
+
+def _in_periods(parts: DataFrame, seconds: int, partitions: int) -> DataFrame:
     """Gather each service's rows by ``period``. That column is added afterwards, to keep it out of the shuffle."""
     period = floor_div(F.col("instant"), seconds * MICROS_PER_SECOND)
-    return parts.repartition(fixed_partitions(parts.sparkSession), period, "service").withColumn("period", period)
+    return parts.repartition(partitions, period, "service").withColumn("period", period)
 
 
 def _sweep(parts: DataFrame, *within: str) -> DataFrame:
     """Join up a service's successive parts, each with its ``net`` change and its own ``peak`` at an ``instant``.
 
-    A part's true peak is its own plus what the earlier parts left open.
+    A part's true peak is its own plus what the earlier parts left open. At one instant, ends come
+    before starts, so that they do not overlap.
     """
     keys = [*within, "service"]
-    left_open = F.sum("net").over(so_far(Window.partitionBy(*keys).orderBy("instant"))) - F.col("net")
+    left_open = F.sum("net").over(so_far(Window.partitionBy(*keys).orderBy("instant", "net"))) - F.col("net")
     raised = parts.withColumn("peak", F.col("peak") + left_open)
     return raised.groupBy(*keys).agg(F.sum("net").alias("net"), *_earliest_peak()).drop(*within)
 

@@ -71,6 +71,24 @@ def test_only_hourly_peaks_are_cut_into_slices(spark, monkeypatch, capsys):
     assert capsys.readouterr().out.count(" Exchange ") == 3
 
 
+def test_a_brief_request_is_shuffled_as_one_row(spark, monkeypatch):
+    monkeypatch.setattr(latency, "_in_periods", Mock(wraps=latency._in_periods))
+    logs = made_up.logs(spark, *(event(second, response_time_ms=ms) for second in range(100) for ms in (5, 5, 999)))
+    assert rows(latency.peak_in_flight(logs)) == [("a", 300, 3, moment(-0.005))]
+    assert latency._in_periods.call_args_list[0].args[0].count() == 200
+
+
+@pytest.mark.parametrize("second", [3, 10, 3600, -int(made_up.START.timestamp()) - 10])
+def test_brief_requests_do_not_overlap_those_that_begin_at_their_end(spark, second):
+    ending, beginning = [(second, 1), (second, 999), (second, 1001)], [(second + 1, 1000), (second + 2, 2000)]
+    requests = {None: ending + beginning, "busier": ending + beginning * 2}
+    events = [event(end, service, response_time_ms=ms) for service, own in requests.items() for end, ms in own]
+    assert rows(latency.peak_in_flight(made_up.logs(spark, *events))) == [
+        (None, 5, 3, moment(second - 0.001)),
+        ("busier", 7, 4, moment(second)),
+    ]
+
+
 def test_peaks_carry_across_periods_with_nulls_repeats_and_ties(spark):
     rng, epoch = random.Random(0), -int(made_up.START.timestamp()) * 10**6
     ends = [base + second * 10**6 for base in (0, epoch) for second in (-10, 0, 1, 10, 20, 3590, 3600, 7200)]
