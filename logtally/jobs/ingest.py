Store resent payloads once in repair_lake_from_topic

Symptom: repair_lake_from_topic wrote the tally of resent payloads to the scratch space twice.
Evidence: One stage only read the 7,245 stored payloads and wrote them out again, because look_back stores every summary it is given; the copy grows with the number of resent payloads.
Fix: look_back can be told that its summary is stored already, and the repair tells it so.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 542 -> 425 s, shuffle 3.11 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.02 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1865 -> 1603 s, shuffle 18.74 -> 16.02 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 12.31 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 507 -> 450 s, shuffle 3.11 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.02 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -153,8 +153,8 @@ def repair(lake: Lake, messages: DataFrame) -> DataFrame:
 
 
 def _missing_copies(sent: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The messages with one of the tallied ``payloads``, but for the ``in_lake`` earliest of each."""
-    candidates = look_back(sent, payloads, ["line_text"]).distinct()
+    """The messages with one of the tallied and stored ``payloads``, but for the ``in_lake`` earliest of each."""
+    candidates = look_back(sent, payloads, ["line_text"], is_stored=True).distinct()
     candidates = materialize(candidates.select(*_MISSING_COLUMNS), "short-messages")
 
     # Only a payload that the lake has some copies of needs its messages put in order.

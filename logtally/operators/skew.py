@@ -60,12 +60,15 @@ def join_back(
     return rows.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def look_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", is_stored: bool = False
+) -> DataFrame:
     """``join_back`` for a summary that is usually small.
 
-    It is written out and measured. If it is within the broadcast limit, the rows are not shuffled.
+    It is written out, unless it ``is_stored`` already, and measured. If it is within the broadcast
+    limit, the rows are not shuffled.
     """
-    stored = materialize(summary, "summary")
+    stored = summary if is_stored else materialize(summary, "summary")
     if fits_broadcast(stored):
         return rows.drop("salt").join(F.broadcast(stored.drop("salts")), list(keys), how)
     return join_back(rows, stored, keys, how)

@@ -135,6 +135,14 @@ def test_a_repair_stores_a_message_that_was_sent_once_only_once(spark, lake, scr
     assert ingest.repair(lake, messages).count() == scratch_rows() == 200
 
 
+def test_a_repair_stores_the_tally_of_a_resent_payload_only_once(spark, lake, either_size, scratch_rows):
+    payloads = [event(second) for second in range(100)]
+    missing = ingest.repair(lake, made_up.messages(spark, *payloads, *payloads)).count()
+    assert missing == 2 * len(payloads)
+    # Each message is stored as a candidate and in the answer.
+    assert scratch_rows() <= len(payloads) + 2 * missing
+
+
 def test_a_repair_by_content_copes_with_nulls_and_repeats(spark, either_size, tmp_path):
     # The payloads, broken ones included, are made up for the test.
     lake = Lake(spark, str(tmp_path))
